@@ -1,0 +1,118 @@
+"""Exact similarity joins.
+
+Both operators derive signatures that any two similar values are certain to share, join on those, and
+verify the few candidates. Nothing is missed, and values that are not alike are not compared.
+"""
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numbers import whole_quotient
+from tablewright.operators.grouping import count_by
+from tablewright.operators.joins import lookup
+from tablewright.operators.pairs import pairs_within
+from tablewright.sources.scratch import materialize
+
+_MIN_GAP = 2
+_MAX_GAPS = 32
+
+# (size of the larger set of a pair from which it applies, items per signature). Wide signatures are the
+# most selective, but their number grows quickly with the size of a set.
+_SIGNATURE_WIDTHS = ((0, 4), (35, 2), (200, 1))
+
+
+def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """The texts ``a`` < ``b`` of one block that differ by inserting, deleting or replacing one code point.
+
+    A text is tiled with short gaps. Two such texts agree outside the gap that holds the edit, so they
+    are joined on what is left without one gap. That stays selective however large a block is.
+    ``rows`` is read twice.
+    """
+    longer = _without_one_gap(rows, block, text, stretches=[0]).toDF(*block, "x", "signature")
+    shorter = _without_one_gap(rows, block, text, stretches=[0, 1]).toDF(*block, "y", "signature")
+    return (
+        longer.join(shorter.hint("merge"), ["signature", *block])
+        .where((F.col("x") != F.col("y")) & (F.levenshtein("x", "y", 1) == 1))
+        .select(*block, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .distinct()
+    )
+
+
+def _without_one_gap(rows: DataFrame, block: Sequence[str], text: str, stretches: list[int]) -> DataFrame:
+    """A signature per gap, with the gaps laid out as for a text that is longer by each of ``stretches``."""
+    length, gap, start = F.col("_length"), F.col("_gap"), F.col("_start")
+    before, after = F.left(text, start), F.right(text, length - start - gap)
+    return (
+        rows.withColumn("_length", F.explode(F.array(*(F.length(text) + stretch for stretch in stretches))))
+        .where(length > 0)
+        .withColumn("_gap", F.greatest(F.lit(_MIN_GAP), F.ceil(length / _MAX_GAPS).cast("int")))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, gap)))
+        .select(*block, text, F.xxhash64(*block, length, start, before, after))
+    )
+
+
+def similar_sets(rows: DataFrame, owner: str, item: str, min_similarity: float, min_size: int) -> DataFrame:
+    """The owners ``a`` < ``b`` whose sets of items reach a Jaccard ``similarity``, given distinct rows.
+
+    Sets with fewer than ``min_size`` items take no part. Equal sets are searched only once and their
+    owners are put back at the end.
+    """
+    if not 0 < min_similarity <= 1 or min_size < 1:
+        raise ValueError("min_similarity must be in (0, 1] and min_size at least 1")
+    threshold = Fraction(str(min_similarity))
+    owners = materialize(_sets_with_rarest_first(rows, owner, item).where(F.size("items") >= min_size))
+    sets = materialize(owners.select("set_id", "items").distinct())
+
+    candidates = pairs_within(_prefix_signatures(sets, threshold, min_size), "signature", "set_id").distinct()
+    for end in "ab":
+        candidates = lookup(candidates, sets.toDF(end, f"items_{end}"), [end], "inner")
+    similar = (
+        candidates.withColumn("both", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
+        .withColumn("either", F.size("items_a") + F.size("items_b") - F.col("both"))
+        .where(F.col("both") * threshold.denominator >= F.col("either") * threshold.numerator)
+        .select("a", "b", (F.col("both") / F.col("either")).alias("similarity"))
+    )
+    for end in "ab":
+        similar = lookup(similar, owners.select("set_id", owner).toDF(end, f"owner_{end}"), [end], "inner")
+
+    equal = pairs_within(owners, "set_id", owner).withColumn("similarity", F.lit(1.0))
+    return equal.union(similar.select(F.least("owner_a", "owner_b"), F.greatest("owner_a", "owner_b"), "similarity"))
+
+
+def _sets_with_rarest_first(rows: DataFrame, owner: str, item: str) -> DataFrame:
+    counted = lookup(rows, count_by(rows, [item], "owners"), [item], "inner")
+    items = F.sort_array(F.collect_list(F.struct("owners", item)))[item]
+    digest = F.unhex(F.sha2(F.to_json("items"), 256))
+    return counted.groupBy(owner).agg(items.alias("items")).withColumn("set_id", digest)
+
+
+def _prefix_signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Every choice of ``width`` items among the ``spare + width`` rarest of a set.
+
+    ``spare`` is how many of its items a similar set can lack, so the ``width`` rarest items that two
+    similar sets share are such a choice in both.
+    """
+    size, width, spare = F.size("items").cast("bigint"), F.col("width"), F.col("spare")
+    next_limits = [limit for limit, _ in _SIGNATURE_WIDTHS[1:]] + [math.inf]
+    widths: list[Column] = []
+    for (limit, items), next_limit in zip(_SIGNATURE_WIDTHS, next_limits, strict=True):
+        least_shared = math.ceil(threshold * max(limit, min_size))
+        widths.append(F.when((size >= least_shared) & (size < next_limit), min(items, least_shared)))
+
+    lacking = 1 - threshold
+    chosen = sets.select(
+        "*",
+        F.explode(F.array(*widths)).alias("width"),
+        whole_quotient(size * lacking.numerator, lacking.denominator).cast("int").alias("spare"),
+        F.lit(-1).alias("index"),
+        F.lit(0).cast("bigint").alias("signature"),
+    ).where(width.isNotNull())
+    for step in range(max(items for _, items in _SIGNATURE_WIDTHS)):
+        indexes = F.when(width > step, F.sequence(F.col("index") + 1, spare + step)).otherwise(F.array("index"))
+        chosen = chosen.withColumn("index", F.explode(indexes))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("items", "index")))
+    return chosen.select("signature", "set_id")
