@@ -44,16 +44,16 @@ def _pairs_inside(lists: DataFrame) -> DataFrame:
 
 def _pairs_between(blocks: DataFrame, group: str) -> DataFrame:
     meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = [group, "low", "high"]
 
     def side(low: str, high: str, name: str) -> DataFrame:
-        chosen = meetings.where(F.col(low) < F.col(high)).select(group, low, high, "members").toDF(*tile, name)
+        tile = F.struct(group, F.col(low).alias("low"), F.col(high).alias("high"))
+        chosen = meetings.where(F.col(low) < F.col(high)).select(tile, "members").toDF("tile", name)
         # A stated number of partitions is not coalesced: these rows are few, but each gives many pairs.
-        return chosen.repartition(shuffle_partitions(blocks.sparkSession), *tile)
+        return chosen.repartition(shuffle_partitions(blocks.sparkSession), "tile")
 
     return (
         side("block", "other", "left")
-        .join(side("other", "block", "right").hint("merge"), tile)
+        .join(side("other", "block", "right").hint("merge"), "tile")
         .select(F.explode("left").alias("x"), "right")
         .select("x", F.explode("right").alias("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

@@ -21,7 +21,7 @@ MIN_SHARED_STUDENTS = 2
 
 def is_held_out() -> Column:
     """The enrollments kept from training to judge a model: those whose two keys end in the same character."""
-    return F.right("sid", F.lit(1)) == F.right("cno", F.lit(1))
+    return (F.col("sid") != "") & (F.right("sid", F.lit(1)) == F.right("cno", F.lit(1)))
 
 
 def predict_points(graded: DataFrame, wanted: DataFrame, sweeps: int = 2) -> DataFrame:

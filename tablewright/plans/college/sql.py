@@ -6,7 +6,7 @@ _CURRENT_RECORDS = f"SELECT sid, fname, lname, {date_of('dob')} AS dob FROM curr
 _STUDENT_RECORDS = f"{_CURRENT_RECORDS} UNION ALL SELECT sid, fname, lname, dob FROM new_student"
 _LISTED = "(SELECT DISTINCT cno FROM raw_class WHERE cno IS NOT NULL)"
 _REPAIRED_CNO = f"CASE WHEN cno IN {_LISTED} THEN cno ELSE split_part(cno, '-', 1) END"
-_FULL_DEPT = "CASE dept WHEN 'CS' THEN 'Computer Science' WHEN 'Math' THEN 'Mathematics' ELSE dept END"
+FULL_DEPT = "CASE dept WHEN 'CS' THEN 'Computer Science' WHEN 'Math' THEN 'Mathematics' ELSE dept END"
 _BY_NAME_AND_DATE = "fname NULLS LAST, lname NULLS LAST, dob NULLS LAST"
 _NAME_PIECES = """
 if(contains(instructor, ','), string_split(instructor, ',')[2], string_split(instructor, ' ')[1]) AS first_piece,
@@ -38,7 +38,7 @@ QUALIFY row_number() OVER (
 
 CLEAN_TEACHERS = f"""
 SELECT * FROM (
-    SELECT tid, {title_of("first_piece")} AS fname, {title_of("last_piece")} AS lname, {_FULL_DEPT} AS dept
+    SELECT tid, {title_of("first_piece")} AS fname, {title_of("last_piece")} AS lname, {FULL_DEPT} AS dept
     FROM (SELECT *, {_NAME_PIECES} FROM ({STAGED_TEACHERS}))
 )
 QUALIFY row_number() OVER (
@@ -272,7 +272,7 @@ FROM grouped JOIN (
 ) USING (least_member)
 """
 
-_BEST_POINTS = f"""
+BEST_POINTS = f"""
 SELECT sid, cno,
        CAST(max(instr('FDCBA', grade[1]) - 1) FILTER (regexp_full_match(grade, '[ABCDF][+-]?')) AS INTEGER) AS points
 FROM ({CLEAN_TAKES}) GROUP BY sid, cno
@@ -282,7 +282,7 @@ GRADE_POINT_AVERAGES = f"""
 SELECT sid, count(*) AS classes,
        CAST(coalesce(sum(credits) FILTER (points IS NOT NULL), 0) AS BIGINT) AS graded_credits,
        sum(points * credits) / nullif(graded_credits, 0) AS gpa
-FROM ({_BEST_POINTS}) LEFT JOIN (
+FROM ({BEST_POINTS}) LEFT JOIN (
     SELECT cno, max(try_cast(credits AS BIGINT)) AS credits FROM raw_class
     WHERE regexp_full_match(credits, ' *[0-9]{{1,3}} *') GROUP BY cno
 ) USING (cno)
@@ -295,7 +295,7 @@ SELECT cno, cno IN {_LISTED} AS listed, * EXCLUDE (cno) FROM (
            count(*) FILTER (points = 3) AS grade_b, count(*) FILTER (points = 2) AS grade_c,
            count(*) FILTER (points = 1) AS grade_d, count(*) FILTER (points = 0) AS grade_f,
            count(sid) - count(points) AS ungraded
-    FROM ({_BEST_POINTS}) FULL JOIN {_LISTED} USING (cno)
+    FROM ({BEST_POINTS}) FULL JOIN {_LISTED} USING (cno)
     GROUP BY cno
 )
 """
@@ -303,7 +303,7 @@ SELECT cno, cno IN {_LISTED} AS listed, * EXCLUDE (cno) FROM (
 CLASS_RANKS = f"""
 SELECT cno, sid, points, rank() OVER (PARTITION BY cno ORDER BY points DESC) AS class_rank,
        count(*) OVER (PARTITION BY cno) AS graded_students
-FROM ({_BEST_POINTS}) WHERE points IS NOT NULL
+FROM ({BEST_POINTS}) WHERE points IS NOT NULL
 """
 
 TEACHER_LOADS = f"""
@@ -319,9 +319,9 @@ DEPARTMENT_SIZES = f"""
 SELECT grouping(dept) = 1 AS is_total, dept, count(DISTINCT tid) AS teachers, count(DISTINCT cno) AS classes,
        count(DISTINCT sid) AS students
 FROM (
-    SELECT {_FULL_DEPT} AS dept, tid, cno FROM raw_class
+    SELECT {FULL_DEPT} AS dept, tid, cno FROM raw_class
     UNION ALL BY NAME
-    SELECT dept, sid FROM (SELECT DISTINCT {_FULL_DEPT} AS dept, cno FROM raw_class) JOIN ({CLEAN_TAKES}) USING (cno)
+    SELECT dept, sid FROM (SELECT DISTINCT {FULL_DEPT} AS dept, cno FROM raw_class) JOIN ({CLEAN_TAKES}) USING (cno)
 )
 GROUP BY ROLLUP (dept)
 """

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import fold
+from tablewright.operators.grouping import count_by
 from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.routing import explode_delimited
 from tablewright.operators.similarity import similar_sets
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.scratch import checkpoint, materialize
+from tablewright.sources.scratch import materialize
 
 FOOD_TABLE = "restaurant_food"
 FOOD_SCHEMA = "id bigint, food string"
@@ -54,12 +55,21 @@ def similar_menus(restaurants: DataFrame, min_similarity: float = 0.8, min_foods
 
 
 def cluster_menus(restaurants: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Each restaurant with its number of ``foods`` and a ``cluster_id``, by k-means on menus of length 1."""
-    menus = foods_served(restaurants).groupBy("id").agg(F.collect_list("food").alias("menu"))
+    """Each restaurant with its number of ``foods`` and a ``cluster_id``, by k-means on what it serves.
+
+    Equal menus, such as those of a chain, enter the fit once, with their number as weight.
+    """
+    menus = materialize(foods_served(restaurants).groupBy("id").agg(F.sort_array(F.collect_list("food")).alias("menu")))
+    different = materialize(count_by(menus, ["menu"], "restaurants"))
+    foods = F.size("menu").cast("bigint").alias("foods")
+    clusters = min(clusters, different.count())
+    if clusters < 2:
+        return menus.select("id", foods, F.lit(0).alias("cluster_id"))
+    k_means = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="restaurants", predictionCol="cluster_id")
+    return k_means.fit(_with_features(different)).transform(_with_features(menus)).select("id", foods, "cluster_id")
+
+
+def _with_features(menus: DataFrame) -> DataFrame:
+    """Add the ``menu`` as a vector of length 1 in which every food weighs the same."""
     hashed = HashingTF(inputCol="menu", outputCol="served", numFeatures=FOOD_FEATURES, binary=True).transform(menus)
-    scaled = Normalizer(inputCol="served", outputCol="features").transform(hashed)
-    points = checkpoint(scaled.select("id", F.size("menu").cast("bigint").alias("foods"), "features"))
-    if points.isEmpty():
-        return points.select("id", "foods", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    return Normalizer(inputCol="served", outputCol="features").transform(hashed)

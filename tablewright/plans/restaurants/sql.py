@@ -4,12 +4,12 @@ from tablewright.plans.sql_terms import folded
 
 MENU_PIECES = "SELECT id, unnest(string_split(serves, ',')) AS food FROM restaurant"
 
-_SERVED = f"""
+FOODS_SERVED = f"""
 SELECT DISTINCT id, {folded("food")} AS food FROM ({MENU_PIECES}) WHERE id IS NOT NULL AND trim(food, ' ') <> ''
 """
 
 FREQUENT_FOOD_SETS = f"""
-WITH served AS ({_SERVED}),
+WITH served AS ({FOODS_SERVED}),
 support AS (SELECT greatest(3, (count(DISTINCT id) + 99) // 100) FROM served),
 twos AS (
     SELECT id, s.food || ',' || more.food AS foods, more.food FROM served s JOIN served more USING (id)
@@ -27,7 +27,7 @@ GROUP BY foods
 """
 
 SIMILAR_MENUS = f"""
-WITH served AS (SELECT *, count(*) OVER (PARTITION BY id) AS foods FROM ({_SERVED}) QUALIFY foods >= 5)
+WITH served AS (SELECT *, count(*) OVER (PARTITION BY id) AS foods FROM ({FOODS_SERVED}) QUALIFY foods >= 5)
 SELECT a.id AS id_a, b.id AS id_b, count(*) / (a.foods + b.foods - count(*)) AS similarity
 FROM served a JOIN served b ON a.food = b.food AND a.id < b.id
 GROUP BY a.id, b.id, a.foods, b.foods
@@ -58,7 +58,7 @@ GROUP BY employed_at
 """
 
 PAYROLLS = f"""
-WITH ids AS (SELECT id FROM restaurant UNION SELECT employed_at FROM employee), served AS ({_SERVED})
+WITH ids AS (SELECT id FROM restaurant UNION SELECT employed_at FROM employee), served AS ({FOODS_SERVED})
 SELECT id, id IN (SELECT id FROM restaurant WHERE id IS NOT NULL) AS listed,
        (SELECT count(*) FROM served WHERE served.id = ids.id) AS foods, count(employed_at) AS employees,
        CAST(sum(salary) AS DECIMAL(28, 2)) AS payroll, max(salary) AS top_salary
@@ -69,6 +69,6 @@ GROUP BY id
 
 SALARIES_BY_FOOD = f"""
 SELECT food, count(DISTINCT id) AS restaurants, count(employed_at) AS employees, avg(salary) AS avg_salary
-FROM ({_SERVED}) LEFT JOIN employee ON employed_at = id
+FROM ({FOODS_SERVED}) LEFT JOIN employee ON employed_at = id
 GROUP BY food
 """

@@ -99,7 +99,8 @@ class Dataset:
 
     def attach(self, table: str, path: str, schema: Schema) -> None:
         """Register Parquet files as a table without copying them. Dropping the table leaves them."""
-        self.spark.catalog.createTable(self.qualified(table), path, "parquet", as_struct(schema))
+        location = files.qualified(self.spark, path)
+        self.spark.catalog.createTable(self.qualified(table), location, "parquet", as_struct(schema))
 
     def create_view(self, view: str, query: str) -> None:
         """Create or replace a view, whose SQL is evaluated each time it is read."""

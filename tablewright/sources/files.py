@@ -16,14 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether the path is the folder or lies below it, however the two are spelled."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and without a final slash."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString().rstrip("/")
 
-    def qualified(location: str) -> str:
-        file_system, target = _resolve(spark, location)
-        return file_system.makeQualified(target).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or lies below it, however the two are spelled."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

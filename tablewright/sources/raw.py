@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources import files
 from tablewright.sources.dataset import Dataset
 
 _UPDATE_TIMES = "updated_at timestamp_ntz, received_at timestamp_ntz"
@@ -30,9 +31,14 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(folder, table))
 
 
+def delivered_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The raw tables that a delivery folder holds."""
+    return [table for table in RAW_SCHEMAS if files.exists(spark, raw_path(folder, table))]
+
+
 def attach_raw(dataset: Dataset, folder: str, *tables: str) -> Dataset:
     """Make raw tables available in a dataset without copying them."""
-    dataset.create()
+    dataset.create().require_absent(*tables)
     for table in tables:
         dataset.attach(table, raw_path(folder, table), RAW_SCHEMAS[table])
     return dataset

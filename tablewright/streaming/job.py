@@ -50,12 +50,13 @@ class StreamJob(ABC):
                 for name, writer in self.writers().items()
             ]
 
-    def catch_up(self) -> None:
-        """Process all files that have arrived since the last run, and stop."""
-        queries = self.start()
+    def run(self, every: str | None = None) -> None:
+        """`start` the job and wait until it has caught up or is stopped. If one query fails, all stop."""
+        queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -19,7 +19,7 @@ from tablewright.streaming.restaurants import AverageSalary
 def _follow(job: StreamJob, *feeds: Iterator[str]) -> DataFrame:
     """Let the job catch up after each delivery of the feeds, and return its final result."""
     for _ in zip(*feeds, strict=True):
-        job.catch_up()
+        job.run()
     return job.result()
 
 

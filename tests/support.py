@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.sources.raw import RAW_SCHEMAS, raw_path
 
@@ -73,3 +74,8 @@ def data_files(folder: str) -> dict[Path, int]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, the one that was run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that any task which computes them fails."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
