@@ -6,7 +6,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.errors import TablewrightError
 from tablewright.plans.awards import loading, nominations
 from tablewright.plans.awards import queries as award_queries
 from tablewright.plans.awards.reports import create_leaderboard

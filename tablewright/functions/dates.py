@@ -17,7 +17,6 @@ def normalize_date(text: ColumnOrName) -> Column:
 
     The shape is checked first because a plain cast also accepts a bare year, blanks and a time of day.
     """
-    year_first = F.when(matches_whole(text, _WITH_DASHES), as_column(text)).when(
-        matches_whole(text, _WITH_SLASHES), F.regexp_replace(text, _WITH_SLASHES, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+    from_slashes = F.when(matches_whole(text, _WITH_SLASHES), F.regexp_replace(text, _WITH_SLASHES, "$3-$1-$2"))
+    from_dashes = F.when(matches_whole(text, _WITH_DASHES), as_column(text))
+    return F.when(as_column(text).contains("/"), from_slashes).otherwise(from_dashes).try_cast("date")

@@ -14,11 +14,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_SMALL = r"\p{IsLowercase}"
-_CAPITAL = r"\p{IsUppercase}\p{IsTitlecase}"
-_CASED = _SMALL + _CAPITAL
-# A small letter that opens a word, a capital inside one, or a digraph whose title form is not its capital.
-_NOT_IN_TITLE_CASE = f"(?:^|[^{_CASED}]){_SMALL}|[{_CASED}][{_CAPITAL}]|[ǄǇǊǱ]"
+_CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_PLAIN_TITLE_CASE = "[A-Z][a-z]*+(?:[ ,'-]++[A-Z][a-z]*+){0,20}+"
 _WORD_BREAK = "\uffff "
 
 
@@ -69,9 +66,9 @@ def title_case(text: ColumnOrName) -> Column:
     """Capitalize each run of cased letters, in any script: ``o'neil day-ROSS`` gives ``O'Neil Day-Ross``.
 
     ``initcap`` starts a word only after a space, so a break is put before every run and taken out
-    again. Spaces get one too, which keeps text that happens to look like a break intact. Values that
-    are in title case already, as most names are, skip this work.
+    again. Spaces get one too, which keeps text that happens to look like a break intact. Plain names
+    that are in title case already, as most are, skip this work.
     """
-    broken = F.regexp_replace(text, f"[{_CASED}]+| ", _WORD_BREAK + "$0")
+    broken = F.regexp_replace(text, f"{_CASED_LETTER}+| ", _WORD_BREAK + "$0")
     titled = F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
-    return F.when(as_column(text).rlike(_NOT_IN_TITLE_CASE), titled).otherwise(as_column(text))
+    return F.when(matches_whole(text, _PLAIN_TITLE_CASE), as_column(text)).otherwise(titled)

@@ -18,3 +18,10 @@ def count_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
 def count_differences(sides: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of `count_sides` on which the tables disagree; none if they are equal."""
     return count_sides(sides).where(F.least(*sides) != F.greatest(*sides))
+
+
+def checksum(table: DataFrame) -> tuple:
+    """The number of rows and the sum of their 64-bit hashes. It takes one scan and no shuffle of rows."""
+    # Hashing skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*(part for name in table.columns for part in (F.isnull(name), F.col(name))))
+    return tuple(table.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())

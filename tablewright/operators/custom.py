@@ -18,7 +18,6 @@ from tablewright.errors import LookupTooLargeError
 from tablewright.operators.grouping import oversized_groups
 from tablewright.operators.joins import MAX_BROADCAST_BYTES, lookup, measured_bytes, with_keys_in, with_keys_not_in
 from tablewright.schemas import Schema, as_struct
-from tablewright.sources.scratch import materialize
 
 Record = dict[str, Any]
 Records = Iterable[Record] | None
@@ -104,10 +103,8 @@ def reduce_groups(
     def in_python(some_rows: DataFrame) -> DataFrame:
         return _transform(some_rows.repartition(*keys).sortWithinPartitions(*keys), per_group, schema)
 
-    large = oversized_groups(rows, keys, max_group_rows)
-    if for_large_groups is None or large.isEmpty():
+    if for_large_groups is None or (large := oversized_groups(rows, keys, max_group_rows)).isEmpty():
         return in_python(rows)
-    large = materialize(large)
     in_spark = for_large_groups(with_keys_in(rows, large, keys)).to(as_struct(schema))
     return in_python(with_keys_not_in(rows, large, keys)).union(in_spark)
 
@@ -118,8 +115,18 @@ def _transform(rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = function(record for batch in batches for record in batch.to_pylist())
+        results = function(record for batch in batches for record in _records(batch))
         for some_results in batched(results, _OUTPUT_BATCH_ROWS):
             yield pa.RecordBatch.from_struct_array(pa.array(some_results, pa.struct(arrow_schema)))
 
     return rows.mapInArrow(run, declared)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[Record]:
+    """The rows of a batch. Text goes by way of NumPy, which converts it several times faster."""
+    names = batch.schema.names
+    columns = [
+        column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
+        for column in batch.columns
+    ]
+    return (dict(zip(names, values, strict=True)) for values in zip(*columns, strict=True))

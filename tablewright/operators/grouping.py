@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName
 from tablewright.functions.numbers import exact_mean
 from tablewright.operators.joins import with_keys_not_in
+from tablewright.sources.scratch import materialize
 
 MAX_LISTED_ROWS = 50_000
 
@@ -33,8 +34,11 @@ def mean_by(rows: DataFrame, keys: Sequence[str], value: str, alias: str) -> Dat
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The keys that have more than ``max_rows`` rows, with that number as ``group_rows``."""
-    return count_by(rows, keys, "group_rows").where(F.col("group_rows") > max_rows)
+    """The keys that have more than ``max_rows`` rows, with that number as ``group_rows``.
+
+    They are computed now and stored, so that joins with them are planned by their true, small size.
+    """
+    return materialize(count_by(rows, keys, "group_rows").where(F.col("group_rows") > max_rows))
 
 
 def group_collect(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ def pairs_within(rows: DataFrame, group: str, member: str, block_size: int = BLO
     rows = rows.select(group, member)
     large = oversized_groups(rows, [group], block_size)
     if large.isEmpty():
-        return _pairs_inside(rows.groupBy(group).agg(F.collect_list(member).alias("members")))
+        return _pairs_in_small_groups(rows, group, member)
 
     blocks = materialize(
         lookup(rows, large, [group])
@@ -32,6 +32,10 @@ def pairs_within(rows: DataFrame, group: str, member: str, block_size: int = BLO
     return _pairs_inside(blocks).union(_pairs_between(blocks.where("blocks > 1"), group))
 
 
+def _pairs_in_small_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
+    return _pairs_inside(rows.groupBy(group).agg(F.collect_list(member).alias("members")))
+
+
 def _pairs_inside(lists: DataFrame) -> DataFrame:
     later_members = F.slice("members", F.col("index") + 2, F.size("members"))
     return (
@@ -71,8 +75,8 @@ def co_occurrences(
     """
     rows = rows.select(basket, item)
     huge = oversized_groups(rows, [basket], block_size)
-    if min_shared < 2 or huge.isEmpty():
-        counts = count_by(pairs_within(rows, basket, item, block_size), ["a", "b"], "shared")
+    if huge.isEmpty():
+        counts = count_by(_pairs_in_small_groups(rows, basket, item), ["a", "b"], "shared")
         return counts.where(F.col("shared") >= min_shared)
 
     largest_first = [F.desc("group_rows"), F.asc(basket)]

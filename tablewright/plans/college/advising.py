@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by
-from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
-from tablewright.operators.ordered import number_rows
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import OrderedGroups
 from tablewright.operators.pairs import co_occurrences
 from tablewright.plans.college.records import GRADE_POINTS, best_points, listed_enrollments
 from tablewright.sources.scratch import materialize
@@ -15,8 +15,8 @@ from tablewright.sources.scratch import materialize
 _EFFECT_PRIORS = {"cno": 1.0, "sid": 0.5}
 _LOWEST, _HIGHEST = float(min(GRADE_POINTS.values())), float(max(GRADE_POINTS.values()))
 
-NEIGHBOURS_PER_CLASS = 20
 MIN_SHARED_STUDENTS = 2
+_FIRST_PAGE_RULES = 24
 
 
 def is_held_out() -> Column:
@@ -57,24 +57,25 @@ def predict_with_holdout(current_student: DataFrame, raw_class: DataFrame) -> Da
 def recommend(takes: DataFrame, places: int = 10) -> DataFrame:
     """For each student of distinct (sid, cno) rows, ``places`` further classes, the best in ``place`` 1.
 
-    This is nearest-neighbour filtering on classes: each class of a student votes for the classes that
-    its students most often take too. Where that names too few, the most popular classes fill the list.
-    ``takes`` is read several times.
+    A rule says what share of the students of one class also take another. A class is as good for a student
+    as the most confident rule that suggests it. ``takes`` is read several times.
     """
-    sizes = materialize(count_by(takes, ["cno"], "students"))
-    voted = materialize(_best(_votes(takes, sizes), places))
-    too_few = with_keys_not_in(count_by(takes, ["sid"], "classes"), voted.where(F.col("place") == places), ["sid"])
-    too_few = materialize(too_few)
-
-    # Whichever n classes a student has, the n + places most popular ones hold enough others.
-    popularity = number_rows(sizes, [F.desc("students"), "cno"], "rank").select("rank", "cno")
-    ranks = too_few.select("sid", F.explode(F.sequence(F.lit(1), F.col("classes") + places)).alias("rank"))
-    popular = lookup(ranks, popularity, ["rank"], "inner").select("sid", "cno", -F.col("rank"))
-    own, short_lists = (with_keys_in(rows, too_few, ["sid"]) for rows in (takes, voted.drop("place")))
-    fillers = with_keys_not_in(popular, own.unionByName(short_lists.drop("score")), ["sid", "cno"])
-
-    filled = _best(short_lists.union(fillers), places)
-    return with_keys_not_in(voted, too_few, ["sid"]).union(filled).select("sid", "place", "cno")
+    students = materialize(count_by(takes, ["sid"], "classes"))
+    conditions = lookup(takes, students, ["sid"]).unionByName(students, allowMissingColumns=True)
+    # Whichever n classes a student has, the first n + places rules of a condition suggest enough others.
+    # Later rules cannot make the list, so leaving them out changes nothing.
+    depth = F.col("classes") + places
+    wanted = conditions.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+    suggestions = lookup(wanted, _ranked_rules(takes, students.count()), ["cno", "page"], "inner")
+    scored = (
+        suggestions.where(F.col("rank") <= depth)
+        .select("sid", F.col("suggested").alias("cno"), "confidence")
+        .unionByName(takes, allowMissingColumns=True)
+        .groupBy("sid", "cno")
+        .agg(F.max("confidence").alias("score"), F.bool_or(F.isnull("confidence")).alias("taken"))
+    )
+    best = top_per_key(scored.where("NOT taken"), ["sid"], [F.desc("score"), F.asc("cno")], places)
+    return best.select("sid", "place", "cno")
 
 
 def recommend_with_holdout(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
@@ -82,21 +83,19 @@ def recommend_with_holdout(current_student: DataFrame, raw_class: DataFrame) ->
     return recommend(materialize(listed_enrollments(current_student, raw_class).where(~is_held_out())))
 
 
-def _votes(takes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The ``score`` of each neighbouring class that a student does not have."""
-    pairs = materialize(co_occurrences(takes, "sid", "cno", MIN_SHARED_STUDENTS))
-    both_ways = pairs.union(pairs.select("b", "a", "shared")).toDF("cno", "neighbour", "shared")
-    nearest = top_per_key(both_ways, ["cno"], [F.desc("shared"), F.asc("neighbour")], NEIGHBOURS_PER_CLASS)
-    weights = lookup(nearest, sizes, ["cno"]).select("cno", "neighbour", F.col("shared") / F.col("students"))
-    # A class vetoes itself, which removes a student's own classes without another join.
-    vetoes = sizes.select("cno", "cno", F.lit(float("-inf")))
-    return (
-        lookup(takes, materialize(weights.union(vetoes).toDF("cno", "neighbour", "weight")), ["cno"], "inner")
-        .groupBy("sid", F.col("neighbour").alias("cno"))
-        .agg(F.sum("weight").alias("score"))
-        .where(F.col("score") > 0)
-    )
+def _ranked_rules(takes: DataFrame, student_count: int) -> DataFrame:
+    """The ``suggested`` classes of each ``cno``, by ``rank``. Those of a null cno hold for every student."""
+    sizes = count_by(takes, ["cno"], "students")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("cno", "suggested")
+    pairs = co_occurrences(takes, "sid", "cno", MIN_SHARED_STUDENTS).select(both_ways, "shared")
+    by_class = lookup(pairs, sizes, ["cno"]).select("cno", "suggested", F.col("shared") / F.col("students"))
+    by_popularity = sizes.select(F.lit(None), "cno", F.try_divide("students", F.lit(student_count)))
+    rules = materialize(by_class.union(by_popularity).toDF("cno", "suggested", "confidence"))
+    best_first = OrderedGroups.of(rules.withColumn("doubt", -F.col("confidence")), ["cno"], ["doubt", "suggested"])
+    ranked = best_first.with_running_sum("rank", F.lit(1)).rows.drop("doubt")
+    return materialize(ranked.withColumn("page", _page_of(F.col("rank"))))
 
 
-def _best(scored: DataFrame, places: int) -> DataFrame:
-    return top_per_key(scored, ["sid"], [F.desc("score"), F.asc("cno")], places)
+def _page_of(rank: Column) -> Column:
+    """Rules are joined in pages that double in size, so nobody meets all rules of a popular class."""
+    return F.floor(F.log2(F.ceil(rank / _FIRST_PAGE_RULES)))

@@ -26,7 +26,7 @@ from tablewright.plans.college.records import (
 )
 from tablewright.session import run_together
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.run_folder import RunFolder
+from tablewright.sources.run_folder import RunFolder, Stage
 from tablewright.sources.text import read_lines
 
 DUMPED_STAGES = {
@@ -42,7 +42,7 @@ def clean_students(dataset: Dataset, run: RunFolder) -> DataFrame:
     formatted = with_real_dob(staged)
     students = dedup_by_key(formatted, ["sid"], [_gaps("fname", "lname", "dob")])
     unreadable = staged.where(F.isnotnull("dob") & normalize_date("dob").isNull())
-    stages = [staged, formatted, group_overview(formatted, ["sid"]), students]
+    stages = [staged, formatted, partial(group_overview, formatted, ["sid"]), students]
     return _store(dataset, "student", STUDENT_SCHEMA, stages, run, {"unreadable_dates": unreadable})
 
 
@@ -53,7 +53,7 @@ def clean_teachers(dataset: Dataset, run: RunFolder, *, trim_names: bool = False
     formatted = with_full_department(named.select("tid", "name.*", "dept"))
     teachers = dedup_by_key(formatted, ["tid"], [_gaps("fname", "lname", "dept")])
     one_piece = named.where(F.isnotnull("instructor") & F.isnull("name.lname")).drop("name")
-    stages = [staged, formatted, group_overview(formatted, ["tid"]), teachers]
+    stages = [staged, formatted, partial(group_overview, formatted, ["tid"]), teachers]
     return _store(dataset, "teacher", TEACHER_SCHEMA, stages, run, {"incomplete_names": one_piece})
 
 
@@ -89,7 +89,7 @@ def _gaps(*columns: str) -> Column:
 
 
 def _store(
-    dataset: Dataset, table: str, schema: str, stages: list[DataFrame], run: RunFolder, reports: Mapping[str, DataFrame]
+    dataset: Dataset, table: str, schema: str, stages: list[Stage], run: RunFolder, reports: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Store the last stage as the table, and write the reports and dumps at the same time."""
     *earlier_names, last_name = DUMPED_STAGES[table]

@@ -2,33 +2,37 @@
 
 A row is compared with the known students on several levels, from the whole name and birth date down to
 parts of them. The strictest level on which anyone agrees proposes the student with most such rows. How
-far a proposal can be trusted is learned, by hiding the ids of some known rows and linking those. Levels
-are looked up in grouped indexes, so even a name that thousands share yields no pairs of records.
+far a proposal can be trusted is learned, by hiding the ids of some known rows and linking those as a trial.
+Levels are looked up in grouped indexes, so even a name that thousands share yields no pairs of records.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_present
-from tablewright.operators.dedup import dedup_by_key, union_all
+from tablewright.operators.dedup import dedup_by_key
 from tablewright.operators.grouping import count_by, sum_by
-from tablewright.operators.joins import lookup, with_keys_in
-from tablewright.operators.similarity import one_edit_pairs
+from tablewright.operators.joins import lookup, with_keys_not_in
+from tablewright.operators.similarity import one_edit_matches
 from tablewright.operators.sketches import is_sampled
 from tablewright.plans.college.identity import with_folded_names, with_full_name, without_placeholder_dob
-from tablewright.plans.college.records import with_real_dob
+from tablewright.plans.college.records import STUDENT_COLUMNS, with_real_dob
 from tablewright.sources.scratch import materialize
 
-# The levels of agreement, the strictest first, and the fields that must be equal on each.
+EXACT = "name and birth date"
+TYPO = "name but for a typo, and birth date"
+# The levels of agreement, the strictest first: which name must agree, and whether the birth date must.
 LEVELS = {
-    "name and birth date": ("name", "dob"),
-    "name but for a typo, and birth date": ("name", "dob"),
-    "first name and birth date": ("fname", "dob"),
-    "last name and birth date": ("lname", "dob"),
-    "name": ("name",),
+    EXACT: ("name", True),
+    TYPO: ("name", True),
+    "last name and birth date": ("lname", True),
+    "first name and birth date": ("fname", True),
+    "name": ("name", False),
 }
-_TYPO_LEVEL = 1
-_RECORD = ("fname", "lname", "dob")
+_LOOSE_LEVELS = [level for level in LEVELS if level not in (EXACT, TYPO)]
+
+_PROBE = ("trial", "fname", "lname", "dob")
+_LEVEL_KEY = ("matched_on", "key_name", "key_dob")
 _EVIDENCE = ("matched_on", "rivals")
 _MANY_RIVALS = 2
 
@@ -36,22 +40,17 @@ _MANY_RIVALS = 2
 class StudentLinker:
     """Links rows with the columns ``sid``, ``fname``, ``lname`` and a text ``dob``."""
 
-    def __init__(self, rows: DataFrame, hidden_share: float = 0.1) -> None:
+    def __init__(self, rows: DataFrame, trial_share: float = 0.1) -> None:
+        trial = F.isnotnull("sid") & is_sampled(F.struct(*rows.columns), trial_share)
         self._rows = rows
-        marked = rows.withColumn("hidden", F.isnotnull("sid") & is_sampled(F.struct(*rows.columns), hidden_share))
-        counted = count_by(_comparable(marked), ["sid", *_RECORD, "hidden"], "rows")
-        self._records = with_full_name(materialize(counted))
-        names = self._records.select("dob", "name").where(all_present("dob", "name")).distinct()
-        typos = materialize(one_edit_pairs(names, ["dob"], "name"))
-        self._typos = typos.union(typos.select("dob", "b", "a")).toDF("dob", "name", "similar_name")
+        self._records = materialize(_comparable(count_by(rows, [*STUDENT_COLUMNS, trial.alias("trial")], "rows")))
+        self._proposals = _propose(with_full_name(self._records))
 
     def reliability(self) -> DataFrame:
-        """The learned ``match_probability`` per level and number of rival students (0, 1 or more)."""
-        hidden = self._records.where("hidden")
-        proposals = self._propose(hidden, self._records.where("sid IS NOT NULL AND NOT hidden"))
+        """The learned ``match_probability`` per level and number of rival students (0, 1, or 2 for more)."""
         correct = F.when(F.col("sid") == F.col("proposed_sid"), F.col("rows")).otherwise(0)
         return (
-            lookup(hidden, proposals, _RECORD, "inner")
+            lookup(self._records.where("trial"), self._proposals, _PROBE, "inner")
             .groupBy(*_EVIDENCE)
             .agg(F.sum("rows").alias("trials"), F.sum(correct).alias("correct"))
             .withColumn("match_probability", (F.col("correct") + 1) / (F.col("trials") + 2))
@@ -61,45 +60,63 @@ class StudentLinker:
         """Each row without an id, with what it ``matched_on``, the ``match_probability`` and the ``sid``.
 
         The sid stays null where no student agrees or the probability is below ``min_probability``.
+        Evidence that no trial came across counts as an even chance.
         """
-        proposals = self._propose(self._records.where(F.isnull("sid")), self._records.where(F.isnotnull("sid")))
-        rated = lookup(proposals, self.reliability(), _EVIDENCE).fillna({"match_probability": 0.5})
-        unidentified = self._rows.where(F.isnull("sid")).drop("sid").withColumn("row", F.struct("*"))
+        rated = lookup(self._proposals.where("NOT trial"), self.reliability(), _EVIDENCE)
+        unidentified = self._rows.where(F.isnull("sid")).drop("sid")
+        probes = _comparable(unidentified.withColumns({"row": F.struct("*"), "trial": F.lit(False)}))
         probability = F.zeroifnull("match_probability")
-        return lookup(_comparable(unidentified), rated, _RECORD).select(
+        return lookup(probes, rated.fillna({"match_probability": 0.5}), _PROBE).select(
             "row.*",
             "matched_on",
             probability.alias("match_probability"),
             F.when(probability >= min_probability, F.col("proposed_sid")).alias("sid"),
         )
 
-    def _propose(self, unknown: DataFrame, known: DataFrame) -> DataFrame:
-        """For each different record of ``unknown`` that agrees with someone: the student, and the evidence."""
-        records = unknown.select(*_RECORD, "name").distinct()
-        respelled = lookup(records, self._typos, ["dob", "name"], "inner").withColumn("name", F.col("similar_name"))
-        probes = materialize(_with_level_keys(records, respelled))
-
-        votes = sum_by(with_keys_in(_with_level_keys(known, known), probes, ["key"]), ["key", "sid"], ["rows"])
-        index = votes.groupBy("key").agg(
-            F.min(F.struct(-F.col("rows"), "sid"))["sid"].alias("proposed_sid"),
-            F.max("rows").alias("votes"),
-            F.least(F.count("*") - 1, F.lit(_MANY_RIVALS)).alias("rivals"),
-        )
-        best = dedup_by_key(lookup(probes, index, ["key"], "inner"), _RECORD, [F.asc("level"), F.desc("votes")])
-        matched_on = F.lit(list(LEVELS))[F.col("level")].alias("matched_on")
-        return best.select(*_RECORD, "proposed_sid", matched_on, "rivals")
-
 
 def _comparable(rows: DataFrame) -> DataFrame:
     return without_placeholder_dob(with_folded_names(with_real_dob(rows)))
 
 
-def _with_level_keys(records: DataFrame, respelled: DataFrame) -> DataFrame:
-    """One row per record and ``level`` whose fields it has, with those fields as one ``key``."""
-    return union_all(
-        (respelled if level == _TYPO_LEVEL else records)
-        .where(all_present(*fields))
-        .select(*records.columns, F.lit(level).alias("level"))
-        .withColumn("key", F.to_json(F.struct("level", *fields)))
-        for level, fields in enumerate(LEVELS.values())
+def _propose(records: DataFrame) -> DataFrame:
+    """For each record that is on trial or lacks an id, and agrees with someone: that student and the evidence."""
+    known = records.where(F.isnotnull("sid")).withColumnRenamed("trial", "hidden")
+    probes = materialize(records.where("trial OR sid IS NULL").select(*_PROBE, "name").distinct())
+    exact = _best_candidates(_with_level_keys(probes, [EXACT]), _with_level_keys(known, [EXACT]))
+
+    # Most records match exactly, so few are left for the costlier levels.
+    rest = materialize(with_keys_not_in(probes, exact, _PROBE))
+    typos = materialize(one_edit_matches(rest, known, ["dob"], "name").toDF("dob", "name", "known_name"))
+    respelled = lookup(rest, typos, ["dob", "name"], "inner").withColumn("name", F.col("known_name")).drop("known_name")
+    keyed = _with_level_keys(respelled, [TYPO]).union(_with_level_keys(rest, _LOOSE_LEVELS))
+    return exact.union(_best_candidates(materialize(keyed), _with_level_keys(known, [TYPO, *_LOOSE_LEVELS])))
+
+
+def _with_level_keys(records: DataFrame, levels: list[str]) -> DataFrame:
+    """One row per record and level whose fields it has, with the columns of ``_LEVEL_KEY`` added."""
+    keys = []
+    for level in levels:
+        name, needs_dob = LEVELS[level]
+        fields = (F.lit(level), F.col(name), F.when(F.lit(needs_dob), F.col("dob")))
+        key = F.struct(*(field.alias(alias) for field, alias in zip(fields, _LEVEL_KEY, strict=True)))
+        keys.append(F.when(all_present(name, "dob") if needs_dob else all_present(name), key))
+    keyed = records.withColumn("key", F.explode(F.array(*keys))).where(F.isnotnull("key"))
+    return keyed.select(*records.columns, "key.*")
+
+
+def _best_candidates(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """Each probe's student on its strictest level with any. A trial does not see the rows that are hidden."""
+    wanted = probes.select(*_LEVEL_KEY, "trial").distinct()
+    visible = lookup(known, wanted, _LEVEL_KEY, "inner").where("NOT (trial AND hidden)")
+    index = (
+        sum_by(visible, [*wanted.columns, "sid"], ["rows"])
+        .groupBy(*wanted.columns)
+        .agg(
+            F.min(F.struct(-F.col("rows"), "sid"))["sid"].alias("proposed_sid"),
+            F.max("rows").alias("votes"),
+            F.least(F.count("*") - 1, F.lit(_MANY_RIVALS)).alias("rivals"),
+        )
     )
+    strictest_first = [F.array_position(F.lit(list(LEVELS)), F.col("matched_on")), F.desc("votes")]
+    best = dedup_by_key(lookup(probes, index, wanted.columns, "inner"), _PROBE, strictest_first)
+    return materialize(best.select(*_PROBE, "proposed_sid", *_EVIDENCE))

@@ -10,14 +10,14 @@ from tablewright.functions.columns import all_present, any_of
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.names import split_person_name
 from tablewright.operators.dedup import stack, union_all
-from tablewright.operators.grouping import count_by
+from tablewright.operators.grouping import count_by, oversized_groups
 from tablewright.operators.integrity import (
     audit_foreign_key,
     foreign_key_violations,
     longest_listed_prefix,
     unmatched_rows,
 )
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, with_keys_in
 from tablewright.operators.profiling import conflicting_columns
 from tablewright.operators.sketches import KeyFilter
 from tablewright.plans.college.records import enrollments, repair_class_numbers, student_records, without_section
@@ -98,9 +98,11 @@ def screen_class_numbers(current_student: DataFrame, listed_classes: KeyFilter)
 
 def repeated_enrollments(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
     """The (sid, cno) that ``takes`` holds several times, with their numbers of raw spellings and of grades."""
-    staged = enrollments(current_student).distinct().withColumn("raw_cno", F.col("cno"))
+    takes = repair_class_numbers(enrollments(current_student).withColumn("raw_cno", F.col("cno")), raw_class)
+    # Distinct counts are costly and most pairs occur once, so a plain count picks the others first.
     return (
-        repair_class_numbers(staged, raw_class)
+        with_keys_in(takes, oversized_groups(takes, ["sid", "cno"], 1), ["sid", "cno"])
+        .distinct()
         .groupBy("sid", "cno")
         .agg(
             F.count("*").alias("row_count"),

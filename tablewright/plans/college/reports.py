@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_whole
-from tablewright.operators.dedup import stack
 from tablewright.operators.grouping import count_by
 from tablewright.operators.integrity import distinct_keys
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import ranks_by_score
 from tablewright.operators.pairs import co_occurrences
+from tablewright.operators.reach import count_reached
 from tablewright.operators.sketches import distinct_sketches, merge_distinct_sketches
 from tablewright.plans.college.records import (
     GRADE_POINTS,
@@ -42,7 +42,8 @@ def grade_point_averages(current_student: DataFrame, raw_class: DataFrame) -> Da
 def grade_distributions(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
     """Per class, listed or not, taken or not: its students, each counted under their best letter."""
     per_letter = (
-        F.count_if(F.col("points") == points).alias(f"grade_{letter.lower()}") for letter, points in GRADE_POINTS.items()
+        F.count_if(F.col("points") == points).alias(f"grade_{letter.lower()}")
+        for letter, points in GRADE_POINTS.items()
     )
     taken = (
         best_points(current_student, raw_class)
@@ -86,16 +87,15 @@ def department_sizes(current_student: DataFrame, raw_class: DataFrame) -> DataFr
         .withColumn("is_total", F.explode(F.lit([False, True])))
         .withColumn("dept", F.when(~F.col("is_total"), F.col("dept")))
     )
-    takes = repair_class_numbers(enrollments(current_student), raw_class)
-    members = {
-        "teachers": scoped.select(*scope, "tid"),
-        "classes": scoped.select(*scope, "cno"),
-        "students": lookup(takes, scoped.select(*scope, "cno").distinct(), ["cno"], "inner").select(*scope, "sid"),
-    }
-    different = stack({kind: rows.toDF(*scope, "member") for kind, rows in members.items()}, "kind").distinct()
+    # This row makes the total appear even if there are no classes.
     empty_total = small_frame(raw_class.sparkSession, [[True]], "is_total boolean")
-    counts = (F.count(F.when(F.col("kind") == kind, F.col("member"))).alias(kind) for kind in members)
-    return different.unionByName(empty_total, allowMissingColumns=True).groupBy(*scope).agg(*counts)
+    staffing = (
+        scoped.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(*scope)
+        .agg(F.count_distinct("tid").alias("teachers"), F.count_distinct("cno").alias("classes"))
+    )
+    takes = repair_class_numbers(enrollments(current_student), raw_class)
+    return lookup(staffing, count_reached(scoped, scope, "cno", takes, "sid", "students"), scope).fillna(0)
 
 
 def co_enrolled_classes(current_student: DataFrame, raw_class: DataFrame, min_shared: int = 3) -> DataFrame:

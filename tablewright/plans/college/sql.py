@@ -101,7 +101,9 @@ FROM changes
 WINDOW student AS (PARTITION BY sid ORDER BY updated_at, update_id)
 """
 
-NUMBERED_TAKES = f"SELECT row_number() OVER (ORDER BY sid, cno, grade NULLS FIRST) AS line_number, * FROM ({STAGED_TAKES})"
+NUMBERED_TAKES = f"""
+SELECT row_number() OVER (ORDER BY sid, cno, grade NULLS FIRST) AS line_number, * FROM ({STAGED_TAKES})
+"""
 
 _RAW_COLUMNS = {
     "raw_class": ("tid", "instructor", "dept", "cno", "cname", "credits"),
@@ -115,7 +117,7 @@ COLUMN_PROFILES = " UNION ALL ".join(
            count(*) - count(value) AS null_count, count(*) FILTER (trim(value, ' ') = '') AS blank_count,
            count(DISTINCT value) AS distinct_count, CAST(max(length(value)) AS INTEGER) AS max_length,
            coalesce(max(copies), 0) AS top_count
-    FROM (SELECT CAST({column} AS VARCHAR) AS value, count({column}) OVER (PARTITION BY {column}) AS copies FROM {table})
+    FROM (SELECT {column}::VARCHAR AS value, count({column}) OVER (PARTITION BY {column}) AS copies FROM {table})
     """
     for table, columns in _RAW_COLUMNS.items()
     for column in columns

@@ -15,7 +15,8 @@ from tablewright.sources.scratch import materialize
 
 FOOD_TABLE = "restaurant_food"
 FOOD_SCHEMA = "id bigint, food string"
-# Foods are hashed into this many features, which fixes the size of a cluster centre whatever is served.
+# Clustering hashes foods to codes and codes to features, which bounds the size of a menu and of a centre.
+FOOD_CODES = 1 << 18
 FOOD_FEATURES = 1 << 13
 
 
@@ -59,14 +60,14 @@ def cluster_menus(restaurants: DataFrame, clusters: int = 8, seed: int = 0) -> D
 
     Equal menus, such as those of a chain, enter the fit once, with their number as weight.
     """
-    menus = materialize(foods_served(restaurants).groupBy("id").agg(F.sort_array(F.collect_list("food")).alias("menu")))
+    codes = F.sort_array(F.collect_set(F.pmod(F.hash("food"), F.lit(FOOD_CODES))))
+    menus = materialize(foods_served(restaurants).groupBy("id").agg(F.count("*").alias("foods"), codes.alias("menu")))
     different = materialize(count_by(menus, ["menu"], "restaurants"))
-    foods = F.size("menu").cast("bigint").alias("foods")
     clusters = min(clusters, different.count())
     if clusters < 2:
-        return menus.select("id", foods, F.lit(0).alias("cluster_id"))
+        return menus.select("id", "foods", F.lit(0).alias("cluster_id"))
     k_means = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="restaurants", predictionCol="cluster_id")
-    return k_means.fit(_with_features(different)).transform(_with_features(menus)).select("id", foods, "cluster_id")
+    return k_means.fit(_with_features(different)).transform(_with_features(menus)).select("id", "foods", "cluster_id")
 
 
 def _with_features(menus: DataFrame) -> DataFrame:

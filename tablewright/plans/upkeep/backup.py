@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tablewright.errors import require_no_rows
-from tablewright.operators.compare import count_differences
+from tablewright.operators.compare import checksum, count_differences
 from tablewright.operators.dedup import stack
 from tablewright.operators.profiling import summarize_table
 from tablewright.session import run_together
@@ -34,6 +34,13 @@ def differences(live: Dataset, backup: Dataset, table: str) -> DataFrame:
     return count_differences({"backup_copies": backup.read(table), "live_copies": live.read(table)})
 
 
+def verify(live: Dataset, backup: Dataset, table: str) -> None:
+    """Raise `BadRowsError` if a table differs from its backup. Rows are compared only if checksums differ."""
+    checksums = run_together(live.spark, *(partial(checksum, dataset.read(table)) for dataset in (live, backup)))
+    if len(set(checksums)) > 1:
+        require_no_rows(differences(live, backup, table), f"{table} differs from its backup")
+
+
 def restore(live: Dataset, backup: Dataset, table: str) -> DataFrame:
     """Replace a damaged or lost table from its backup, verify it, and return the `differences` it had."""
     live.require_apart_from(backup)
@@ -41,5 +48,5 @@ def restore(live: Dataset, backup: Dataset, table: str) -> DataFrame:
         live.create_table(table, backup.read(table).limit(0))
     damage = materialize(differences(live, backup, table))
     live.create_table(table, backup.read(table), overwrite=True)
-    require_no_rows(differences(live, backup, table), f"the restored {table} differs from its backup")
+    verify(live, backup, table)
     return damage

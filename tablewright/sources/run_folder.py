@@ -1,6 +1,6 @@
 """The folder in which one run of a job leaves its text outputs, reports and stage dumps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from tablewright.session import Step
 from tablewright.sources.text import write_records
 
+# A stage that takes work even to define is given as a function, which is called only if it is dumped.
+Stage = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunFolder:
@@ -35,6 +38,10 @@ class RunFolder:
         """A step that writes rows as text under ``name``."""
         return partial(write_records, rows, (self / name).path)
 
-    def dumping(self, stages: Mapping[str, DataFrame]) -> list[Step]:
+    def dumping(self, stages: Mapping[str, Stage]) -> list[Step]:
         """One step per named stage that writes it as text; none if dumps are off."""
-        return [self.writing(name, rows) for name, rows in stages.items()] if self.dump_stages else []
+
+        def dump(name: str, stage: Stage) -> None:
+            write_records(stage() if callable(stage) else stage, (self / name).path)
+
+        return [partial(dump, name, stage) for name, stage in stages.items()] if self.dump_stages else []

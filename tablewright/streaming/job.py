@@ -7,16 +7,18 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tablewright.session import default_settings
+from tablewright.session import temporary_settings
 from tablewright.sources.merged_table import MergedTable
 from tablewright.sources.raw import RAW_SCHEMAS
 
 # State grows with the number of keys, so it is kept in RocksDB, not on the heap, and only changes are saved.
+# A session's own values for these settings come first.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -25,6 +27,7 @@ class StreamJob(ABC):
     """A job that follows the files arriving in ``inbox`` and keeps its outputs and progress in ``folder``.
 
     A job made with the same folders goes on where the last one stopped, losing and doubling nothing.
+    Its first run fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -32,6 +35,7 @@ class StreamJob(ABC):
     folder: str
     _: KW_ONLY
     max_bytes_per_batch: int = 64 * 1024**3
+    state_partitions: int | None = None
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -44,7 +48,10 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Look for new files at an interval such as ``1 minute``; without one, stop after those there now."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with default_settings(self.spark, STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with temporary_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers().items()

@@ -9,12 +9,23 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.workspace import Workspace
+from tablewright.sources import files
+from tablewright.sources.raw import raw_path
 from tablewright.sources.replay import deliver
 from tablewright.streaming.awards import NominationsByRole, RoleNominationCounts
 from tablewright.streaming.college import CleanTakes, DailyEnrollment, OrphanClassNumbers, QuickDrops, StudentUpsert
 from tablewright.streaming.job import StreamJob
 from tablewright.streaming.restaurants import AverageSalary
 
+INPUT_BYTES_PER_STATE_PARTITION = 4 * 1024**3
+
+
+def _new_job(work: Workspace, job_type: type[StreamJob], table: str, *inputs: object) -> StreamJob:
+    """A job with one state partition per core, or more if the table that it will follow needs them."""
+    table_bytes = files.size_in_bytes(work.spark, raw_path(work.data_dir, table))
+    partitions = max(work.spark.sparkContext.defaultParallelism, table_bytes // INPUT_BYTES_PER_STATE_PARTITION)
+    return job_type(work.spark, work.path("inbox"), work.path("job"), *inputs, state_partitions=partitions)
+
 
 def _follow(job: StreamJob, *feeds: Iterator[str]) -> DataFrame:
     """Let the job catch up after each delivery of the feeds, and return its final result."""
@@ -24,7 +35,7 @@ def _follow(job: StreamJob, *feeds: Iterator[str]) -> DataFrame:
 
 
 def _backfill(work: Workspace, job_type: type[StreamJob], table: str, file_format: str = "parquet") -> DataFrame:
-    job = job_type(work.spark, work.path("inbox"), work.path("job"))
+    job = _new_job(work, job_type, table)
     return _follow(job, deliver(work.raw(table), job.inbox, file_format))
 
 
@@ -61,13 +72,13 @@ def stream_quick_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_takes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate arriving enrollments and repair their class numbers."""
     work = Workspace(spark, data_dir)
-    job = CleanTakes(spark, work.path("inbox"), work.path("job"), work.raw("raw_class"))
+    job = _new_job(work, CleanTakes, "current_student", work.raw("raw_class"))
     return _follow(job, deliver(work.raw("current_student"), job.inbox))
 
 
 def stream_orphan_class_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of unknown class numbers while both enrollments and classes arrive."""
     work = Workspace(spark, data_dir)
-    job = OrphanClassNumbers(spark, work.path("inbox"), work.path("job"), work.path("class_inbox"))
+    job = _new_job(work, OrphanClassNumbers, "current_student", work.path("class_inbox"))
     enrollments = deliver(work.raw("current_student"), job.inbox)
     return _follow(job, enrollments, deliver(work.raw("raw_class"), job.class_inbox))

@@ -1,12 +1,13 @@
 """The Spark session and the folders of raw tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 from uuid import uuid4
 
 import pytest
 
 from tablewright.schemas import small_frame
-from tablewright.session import build_session
+from tablewright.session import build_session, temporary_settings
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.raw import RAW_SCHEMAS, attach_raw, raw_path
 from tablewright.sources.run_folder import RunFolder
@@ -32,16 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as undo:
+        yield lambda settings: undo.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -118,7 +118,8 @@ class TestRefresh:
         assert reported("class/unreadable_credits", "credits") == {"3.5", "TBA", "", "9" * 20, "3\n"}
         assert reported("teacher/incomplete_names", "instructor") == {"cher", "", "kim\xa0McCoy"}
         assert reported("student/unreadable_dates", "sid") == {"s4", "S7", "S9", ""}
-        assert reported("takes/unmatched_classes", "cno") == {"C1-A", "C1-A-B", "C2-H-A", "X9", "X9-A", "-A", "C1–A", "n7"}
+        unmatched = {"C1-A", "C1-A-B", "C2-H-A", "X9", "X9-A", "-A", "C1–A", "n7"}
+        assert reported("takes/unmatched_classes", "cno") == unmatched
 
     def test_nothing_is_dropped_if_the_job_cannot_succeed(self, raw, dataset, new_dataset, run):
         dataset.create_table("student", raw.read("new_student"))

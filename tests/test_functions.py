@@ -52,7 +52,8 @@ def test_recode_replaces_once_and_exactly(check):
 
 
 def test_title_case_of_special_letters(check):
-    texts = ["o'neil day-ROSS", "McCoy", "3rd", "ΟΔΟΣ ΩΣ", "ßen", "ǄEM", "ǆem", "Ǆem", "İİ", "ﬁn", "ªb", "a\uffff b", "𐐨𐐀"]
+    texts = ["o'neil day-ROSS", "McCoy", "3rd", "ΟΔΟΣ ΩΣ", "ßen"]
+    texts += ["ǄEM", "ǆem", "Ǆem", "İİ", "ﬁn", "ªb", "a\uffff b", "𐐨𐐀"]
     check(title_case, {text: text.title() for text in texts} | {None: None})
 
 

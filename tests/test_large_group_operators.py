@@ -12,7 +12,8 @@ from tablewright.operators.components import connected_components, linked_groups
 from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.ordered import OrderedGroups, median_by, number_rows
 from tablewright.operators.pairs import co_occurrences, pairs_within
-from tablewright.operators.similarity import one_edit_pairs, similar_sets
+from tablewright.operators.reach import count_reached
+from tablewright.operators.similarity import one_edit_matches, one_edit_pairs, similar_sets
 from tests.support import bag
 
 
@@ -80,19 +81,25 @@ def one_edit_apart(left: str, right: str) -> bool:
     return any(longer[:index] + longer[index + 1 :] == shorter for index in range(len(longer)))
 
 
-def test_one_edit_pairs_finds_an_edit_anywhere_in_texts_of_any_length(frame, rng):
+@pytest.mark.parametrize("max_alike", [0, 3, 1000])
+def test_one_edit_joins_find_an_edit_anywhere_in_texts_of_any_length(frame, rng, max_alike):
     texts = {"".join(rng.choices("ab𐐨", k=rng.randrange(7))) for _ in range(200)}
     for length in (64, 65, 97):
         long = "".join(rng.choices("abcdef", k=length))
         texts |= {long, *(long[:at] + edit + long[at + 1 :] for at in range(length) for edit in ("", "z"))}
     rows = frame("block int, text string", [*((1, text) for text in texts), (2, "abz"), (1, None)])
     expected = [(1, *pair) for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
-    assert bag(one_edit_pairs(rows, ["block"], "text")) == bag(expected)
+    assert bag(one_edit_pairs(rows, ["block"], "text", max_alike)) == bag(expected)
+
+    some = set(rng.sample(sorted(texts), 100))
+    matches = one_edit_matches(rows.where(F.col("text").isin(*some)), rows, ["block"], "text", max_alike)
+    both_ways = [*expected, *((block, b, a) for block, a, b in expected)]
+    assert bag(matches) == bag(row for row in both_ways if row[1] in some)
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.8, 5), (0.6, 1), (1.0, 2)])
 def test_similar_sets_misses_no_pair_of_any_size(frame, rng, threshold, min_size):
-    sets = {}
+    sets = {0: set(range(400))}
     for size in (1, 4, 5, 10, 27, 34, 36, 170, 205):
         base = rng.sample(range(400), size)
         for kept in (size, size, *(rng.randint(size * 3 // 4, size) for _ in range(8))):
@@ -121,5 +128,14 @@ def test_connected_components_follow_a_long_chain_across_tasks(frame, rng, like_
 
 
 def test_linked_groups_keep_loners_and_ignore_null_links(frame):
-    rows = frame("member string, link int", [("c", 1), ("b", 1), ("b", 2), ("", 2), ("x", None), ("y", None), (None, 1)])
-    assert dict(linked_groups(rows, "member", "link", "least").collect()) == {"": "", "b": "", "c": "", "x": "x", "y": "y"}
+    links = [("c", 1), ("b", 1), ("b", 2), ("", 2), ("x", None), ("y", None), (None, 1)]
+    groups = linked_groups(frame("member string, link int", links), "member", "link", "least")
+    assert dict(groups.collect()) == {"": "", "b": "", "c": "", "x": "x", "y": "y"}
+
+
+def test_count_reached_with_more_labels_than_fit_in_a_word(frame, rng):
+    labels = {0: [None, *range(150)], None: [500], **{key: rng.choices(range(200), k=3) for key in range(1, 60)}}
+    members = {member: rng.choices([None, *range(70)], k=4) for member in range(100)}
+    expected = Counter(label for keys in members.values() for label in {x for key in keys for x in labels.get(key, [])})
+    labelled, linked = frame("key int, label int", as_rows(labels)), frame("member int, key int", as_rows(members))
+    assert dict(count_reached(labelled, ["label"], "key", linked, "member", "n").collect()) == expected

@@ -30,7 +30,8 @@ def sets_by_key(pairs) -> dict:
 
 def test_award_winners(spark, data_dir):
     rows = awards.estimate_award_winners(spark, data_dir).collect()
-    assert bag(row[:4] for row in rows) == bag(fetch(data_dir, "FROM academy_award WHERE winner IS NULL OR year % 5 = 0"))
+    not_for_training = fetch(data_dir, "SELECT * FROM academy_award WHERE winner IS NULL OR year % 5 = 0")
+    assert bag(row[:4] for row in rows) == bag(not_for_training)
     assert all(0 <= row.win_probability <= 1 for row in rows)
     won, lost = (np.array([row.win_probability for row in rows if row.winner is flag]) for flag in (True, False))
     if len(won) + len(lost) >= 1000:
@@ -46,7 +47,8 @@ def test_award_estimates_never_see_the_held_out_winners(spark, sample_dir):
 def test_departments(spark, data_dir):
     examples = fetch(
         data_dir,
-        f"""SELECT DISTINCT cno, cname, full_name FROM raw_class LEFT JOIN dept_alias ON full_name = {college_sql.FULL_DEPT}
+        f"""SELECT DISTINCT cno, cname, full_name FROM raw_class
+            LEFT JOIN dept_alias ON full_name = {college_sql.FULL_DEPT}
             WHERE cno IS NOT NULL AND cname IS NOT NULL""",
     )
     training = {row for row in examples if row[2] is not None and not row[0].endswith(("0", "5"))}
@@ -102,10 +104,22 @@ def test_recommendations(spark, data_dir):
         assert np.mean(found) >= 0.3
 
 
-def test_neighbouring_classes_come_before_merely_popular_ones(frame):
-    takes = [("me", "a"), *((sid, cno) for sid in "xy" for cno in "ab"), *((sid, "popular") for sid in "12345")]
-    mine = recommend(frame("sid string, cno string", takes)).where("sid = 'me'")
-    assert bag(mine) == bag([("me", 1, "b"), ("me", 2, "popular")])
+def test_recommendations_equal_those_of_applying_every_rule(frame):
+    rng = random.Random(1)
+    taken = {sid: set(rng.sample(range(80), size)) for sid, size in enumerate([78, 60, 30, *[5] * 100, *[1] * 10])}
+    students = sets_by_key((cno, sid) for sid, classes in taken.items() for cno in classes)
+
+    def score(sid, cno):
+        shared = {own: len(students[own] & students[cno]) for own in taken[sid]}
+        confidences = [count / len(students[own]) for own, count in shared.items() if count >= 2]
+        return max([len(students[cno]) / len(taken), *confidences])
+
+    expected = []
+    for sid, classes in taken.items():
+        ranked = sorted((-score(sid, cno), cno) for cno in students.keys() - classes)
+        expected += [(sid, place, cno) for place, (_, cno) in enumerate(ranked[:10], start=1)]
+    takes = frame("sid int, cno int", [(sid, cno) for sid, classes in taken.items() for cno in classes])
+    assert bag(recommend(takes)) == bag(expected)
 
 
 def test_menu_clusters(spark, data_dir):
@@ -114,7 +128,8 @@ def test_menu_clusters(spark, data_dir):
     rows = restaurants.menu_clusters(spark, data_dir).orderBy("id").collect()
     assert bag(row[:2] for row in rows) == bag((number, len(foods)) for number, foods in menus.items())
     assert {row.cluster_id for row in rows} <= set(range(8))
-    assert all(len(ids) == 1 for ids in sets_by_key((frozenset(menus[row.id]), row.cluster_id) for row in rows).values())
+    clusters_of_menu = sets_by_key((frozenset(menus[row.id]), row.cluster_id) for row in rows)
+    assert all(len(clusters) == 1 for clusters in clusters_of_menu.values())
     if rows:
         vectors = pd.crosstab(served.id, served.food, normalize="index") ** 0.5
         centres = vectors.groupby(np.array([row.cluster_id for row in rows])).transform("mean")
