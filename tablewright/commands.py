@@ -11,6 +11,7 @@ from tablewright.plans.awards import queries as award_queries
 from tablewright.plans.awards.reports import create_leaderboard
 from tablewright.plans.college import cleaning, refresh
 from tablewright.plans.college import queries as college_queries
+from tablewright.plans.college.constraints import check_constraints
 from tablewright.plans.college.publishing import PublishedCollege
 from tablewright.plans.college.records import RAW_TABLES
 from tablewright.plans.restaurants import menus, pay
@@ -97,6 +98,11 @@ def college_refresh(raw: Dataset, dataset: Dataset, output: RunFolder, resume: b
     (refresh.resume_refresh if resume else refresh.refresh)(raw, dataset, output)
 
 
+def college_check(dataset: Dataset) -> None:
+    """Show how many rows of the normalized dataset break each primary and foreign key."""
+    check_constraints(dataset).show(truncate=False)
+
+
 def college_publish(spark: SparkSession, raw: Dataset, name: str, folder: str, output: RunFolder) -> None:
     """Publish a new version of the normalized dataset without disturbing its readers, and print its name."""
     print(PublishedCollege(spark, name, folder).publish(raw, output).name)
@@ -157,6 +163,7 @@ COMMANDS = (
     college_stage,
     college_clean,
     college_refresh,
+    college_check,
     college_publish,
     class_count,
     dept_count_log,

@@ -1,4 +1,6 @@
-"""Dates written as text."""
+"""Dates written as text, and durations."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +22,8 @@ def normalize_date(text: ColumnOrName) -> Column:
     from_slashes = F.when(matches_whole(text, _WITH_SLASHES), F.regexp_replace(text, _WITH_SLASHES, "$3-$1-$2"))
     from_dashes = F.when(matches_whole(text, _WITH_DASHES), as_column(text))
     return F.when(as_column(text).contains("/"), from_slashes).otherwise(from_dashes).try_cast("date")
+
+
+def interval(duration: timedelta) -> Column:
+    """A duration, to compare with the difference of two timestamps."""
+    return F.make_dt_interval(secs=F.lit(duration.total_seconds()))

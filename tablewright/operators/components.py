@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_present
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 # A task joins up this many Arrow batches of edges at a time: two million edges at Spark's default.
 _BATCHES_IN_MEMORY = 200
@@ -24,7 +24,8 @@ def linked_groups(rows: DataFrame, member: str, link: str, alias: str) -> DataFr
     members costs n edges, not n squared. ``rows`` is read several times.
     """
     links = rows.where(all_present(member, link))
-    hubs = links.groupBy(link).agg(F.min(member).alias("_hub"), F.count("*").alias("_rows")).where("_rows > 1")
+    extremes = links.groupBy(link).agg(F.min(member).alias("_hub"), F.max(member).alias("_last"))
+    hubs = materialize(extremes.where("_hub != _last").drop("_last"))
     groups = connected_components(lookup(links, hubs, [link], "inner").select(member, "_hub"))
     members = rows.select(member).where(F.isnotnull(member)).distinct()
     return lookup(members, groups.toDF(member, alias), [member]).withColumn(alias, F.coalesce(alias, member))

@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.errors import LookupTooLargeError
 from tablewright.operators.grouping import oversized_groups
 from tablewright.operators.joins import MAX_BROADCAST_BYTES, lookup, measured_bytes, with_keys_in, with_keys_not_in
-from tablewright.schemas import Schema, as_struct
+from tablewright.schemas import Schema, as_struct, with_tag
 
 Record = dict[str, Any]
 Records = Iterable[Record] | None
@@ -36,10 +35,9 @@ def flat_map_tagged(
 ) -> DataFrame:
     """`flat_map` for logic that gives pairs of an output's name and a record; the name becomes ``tag``.
 
-    `tablewright.sources.text.write_records_by_tag` then delivers all outputs in one pass.
+    `tablewright.sources.text.write_outputs` then delivers all outputs in one pass.
     """
-    tagged_schema = StructType([StructField("tag", StringType()), *as_struct(schema)])
-    return flat_map(rows, lambda record: [{**out, "tag": tag} for tag, out in logic(record) or ()], tagged_schema)
+    return flat_map(rows, lambda record: [{**out, "tag": tag} for tag, out in logic(record) or ()], with_tag(schema))
 
 
 def map_with_lookup(

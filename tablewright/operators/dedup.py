@@ -1,8 +1,9 @@
 """Stacking tables, and reducing them to one record per key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,3 +70,17 @@ def most_frequent_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min(ranked).alias("_best"), F.max("votes").alias("votes"), F.sum("votes").alias("total_rows"))
         .select(*keys, *(F.col("_best")[name].alias(name) for name in values), "votes", "total_rows")
     )
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream without their later copies. ``keys`` identify a row, if fewer than all columns do.
+
+    Unlike a batch ``distinct``, a stream sends every copy to the task that remembers the row. Copies are
+    therefore thinned out first, within each Arrow batch, so that a flood of them cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys or stream.columns))

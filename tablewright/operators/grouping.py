@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName
 from tablewright.functions.numbers import exact_mean
 from tablewright.operators.joins import with_keys_not_in
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 MAX_LISTED_ROWS = 50_000
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.dedup import union_all
 from tablewright.operators.grouping import count_by, sum_by
 from tablewright.operators.joins import with_keys_in
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 
 def frequent_itemsets(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_of
+from tablewright.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
@@ -50,9 +51,10 @@ def lookup_in_stream(
 ) -> DataFrame:
     """A left `lookup` for stateful streams, whose plans Spark does not adapt at run time.
 
-    The table is measured now. A small one is broadcast; a larger one is repeated once per salt, so that
-    the rows of a hot key are spread over that many tasks.
+    The table is stored as it is now, and measured. A small one is broadcast; a larger one is repeated once
+    per salt, so that the rows of a hot key are spread over that many tasks.
     """
+    table = materialize(table)
     if measured_bytes(table) <= max_broadcast_bytes:
         return lookup(rows, F.broadcast(table), keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))

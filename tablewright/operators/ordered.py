@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.grouping import count_by, oversized_groups
 from tablewright.operators.joins import lookup
 from tablewright.schemas import small_frame
-from tablewright.sources.scratch import checkpoint
+from tablewright.scratch import checkpoint
 
 MAX_WINDOW_ROWS = 250_000
 
@@ -101,12 +101,16 @@ class OrderedGroups:
         rows = self._with_carry(first_of_slice, F.lead("_summary").over(self._across_slices()))
         return self._with(rows, name, F.coalesce(F.lead(value).over(self._within_slice()), "_carry"))
 
+    def with_latest(self, name: str, value: Column) -> Self:
+        """Add the last non-null value among the key's rows up to and including this one."""
+        last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
+        rows = self._with_carry(last_of_slice, F.last("_summary", ignorenulls=True).over(self._earlier_slices()))
+        return self._with(rows, name, F.coalesce(F.last(value, ignorenulls=True).over(self._rows_so_far()), "_carry"))
+
     def with_running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of the value over the key's rows up to and including this one."""
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_carry(F.sum(value), F.sum("_summary").over(earlier_slices))
-        so_far = F.sum(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
-        return self._with(rows, name, so_far + F.coalesce("_carry", F.lit(0)))
+        rows = self._with_carry(F.sum(value), F.sum("_summary").over(self._earlier_slices()))
+        return self._with(rows, name, F.sum(value).over(self._rows_so_far()) + F.zeroifnull("_carry"))
 
     def _is_sliced(self) -> bool:
         return _SLICE in self._rows.columns
@@ -117,6 +121,12 @@ class OrderedGroups:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(_SLICE)
 
+    def _rows_so_far(self) -> WindowSpec:
+        return self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def _earlier_slices(self) -> WindowSpec:
+        return self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+
     def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
         """Add ``_carry``, computed from the ``_summary`` of each of the key's slices."""
         if not self._is_sliced():
@@ -129,6 +139,26 @@ class OrderedGroups:
         return replace(self, _rows=rows.withColumn(name, value).drop("_carry"))
 
 
+def as_of_join(
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    clock: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Give each event the other columns of its key's last state up to and including the event's time.
+
+    Both tables have the ``clock`` columns; the first is the time and the others break ties between states.
+    The two are merged in time order, since a range join would pair all events and states of a key.
+    """
+    time, *tie_breaks = clock
+    state = F.struct(*(name for name in states.columns if name not in (*keys, *clock)))
+    timeline = states.select(*keys, *clock, state.alias("_state")).unionByName(events, allowMissingColumns=True)
+    timeline = timeline.withColumn("_is_event", F.isnull("_state"))
+    in_order = OrderedGroups.of(timeline, keys, [time, "_is_event", *tie_breaks], max_window_rows)
+    return in_order.with_latest("_state", F.col("_state")).rows.where("_is_event").select(*events.columns, "_state.*")
+
+
 def median_by(rows: DataFrame, keys: Sequence[str], value: Column, alias: str) -> DataFrame:
     """The exact median of the non-null values of each key that has some, however many there are.
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by, oversized_groups, sum_by
 from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
+from tablewright.scratch import materialize
 from tablewright.session import shuffle_partitions
-from tablewright.sources.scratch import materialize
 
 BLOCK_SIZE = 512
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.grouping import count_by, sum_by
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import number_rows
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 
 def count_reached(

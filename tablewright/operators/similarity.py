@@ -15,7 +15,7 @@ from tablewright.functions.numbers import whole_quotient
 from tablewright.operators.grouping import count_by, oversized_groups
 from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
 from tablewright.operators.pairs import pairs_within
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 MAX_ALIKE = 50
 _MIN_GAP = 2

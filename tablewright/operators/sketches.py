@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
 from tablewright.schemas import small_frame
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
+from tablewright.session import shuffle_partitions
 
 # 2^14 registers estimate a distinct count with a standard error below 1%.
 HLL_PRECISION = 14
@@ -32,7 +33,7 @@ def distinct_sketches(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def merge_distinct_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine `distinct_sketches` of several loads, or into coarser keys; with no keys, into one row."""
-    row_count = F.coalesce(F.sum("row_count"), F.lit(0))
+    row_count = F.zeroifnull(F.sum("row_count"))
     return sketches.groupBy(*keys).agg(row_count.alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
 
 
@@ -44,10 +45,13 @@ def quantiles_with_total(rows: DataFrame, keys: Sequence[str], value: str, ranks
     """
     decimal = rows.schema[value].dataType
     sketch = F.kll_sketch_agg_bigint((F.col(value) * 10**decimal.scale).cast("bigint"), KLL_SIZE)
-    summary = (F.count("*").alias("count"), sketch.alias("sketch"))
-    present = rows.where(F.isnotnull(value))
-    per_key = present.groupBy(*keys).agg(F.lit(False).alias("is_total"), *summary)
-    sketches = per_key.unionByName(present.agg(F.lit(True).alias("is_total"), *summary), allowMissingColumns=True)
+    per_key = rows.where(F.isnotnull(value)).groupBy(*keys).agg(F.count("*").alias("count"), sketch.alias("sketch"))
+    total = per_key.agg(
+        F.lit(True).alias("is_total"),
+        F.zeroifnull(F.sum("count")).alias("count"),
+        F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+    )
+    sketches = per_key.withColumn("is_total", F.lit(False)).unionByName(total, allowMissingColumns=True)
 
     units = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(ranks.values()))))
     unit = F.lit(Decimal(1).scaleb(-decimal.scale))
@@ -62,7 +66,8 @@ def heavy_hitters(rows: DataFrame, value: str, min_share: float) -> DataFrame:
     those. The long tail of values is never shuffled.
     """
     values = rows.select(value).where(F.isnotnull(value))
-    found = values.freqItems([value], min_share / 2).first()[0]
+    # One task merges the summaries of all partitions, so there should not be one per input file.
+    found = values.coalesce(shuffle_partitions(rows.sparkSession)).freqItems([value], min_share / 2).first()[0]
     candidates = small_frame(rows.sparkSession, ([candidate] for candidate in found), values.schema)
     marked = lookup(values, F.broadcast(candidates.withColumn("_candidate", F.col(value))), [value])
     counts = materialize(count_by(marked, [F.col("_candidate").alias(value)]))

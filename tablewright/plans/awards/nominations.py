@@ -1,5 +1,9 @@
-"""Jobs that extract, group and count acting nominations. Each returns what it stored."""
+"""Jobs that extract, group and count acting nominations.
 
+Each returns what it stored. Those that read an award file set its short lines aside in an output named ``rejected``.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +12,23 @@ from pyspark.sql import functions as F
 from tablewright.operators.dedup import stack
 from tablewright.operators.grouping import MAX_LISTED_ROWS, count_by, sum_by
 from tablewright.operators.routing import route
-from tablewright.plans.awards.records import REJECTED, ROLE_WORDS, acting, names_by_role, parse_award_lines, role_tests
+from tablewright.plans.awards.records import (
+    PAIR_SCHEMA,
+    REJECTED,
+    ROLE_WORDS,
+    count_per_role,
+    is_acting,
+    pairs_and_rejects,
+    parse_award_lines,
+    role_tests,
+    with_titled_entity,
+)
+from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.merged_table import MergedTable
 from tablewright.sources.run_folder import RunFolder
-from tablewright.sources.scratch import materialize
-from tablewright.sources.text import read_lines, read_records, write_records_by_tag
+from tablewright.sources.text import read_lines, read_outputs, read_records, write_outputs
 
 COUNT_TABLE = "nomination_count"
 COUNT_SCHEMA = "name string, count bigint"
@@ -24,19 +38,23 @@ ROLE_COUNT_SCHEMA = "name string, nominations bigint"
 
 def count_acting(awards: DataFrame) -> DataFrame:
     """The ``count`` of acting nominations per ``name``."""
-    return count_by(acting(awards), [F.col("entity").alias("name")])
+    return count_by(awards.where(is_acting()), [F.col("entity").alias("name")])
 
 
 def extract_acting(spark: SparkSession, input_path: str, run: RunFolder) -> DataFrame:
     """Write one (entity, 1) pair per acting nomination of an award file."""
-    awards, rejected = parse_award_lines(read_lines(spark, input_path))
-    return _write_result(run, "pairs", _pairs(acting(awards)), rejected)
+    return _write_pairs(read_lines(spark, input_path), {"acting": is_acting()}, run).drop("tag")
+
+
+def split_by_role(spark: SparkSession, input_path: str, run: RunFolder) -> DataFrame:
+    """Write the (entity, 1) pairs of an award file to one output per role."""
+    return _write_pairs(read_lines(spark, input_path), role_tests(), run)
 
 
 def group_acting(spark: SparkSession, input_path: str, run: RunFolder) -> DataFrame:
     """Write one line per nominee of an award file, listing a 1 for each acting nomination."""
     awards, rejected = parse_award_lines(read_lines(spark, input_path))
-    groups = count_by(acting(awards), ["entity"]).select("entity", _tallies("count").alias("tallies"))
+    groups = count_acting(awards).select(F.col("name").alias("entity"), _tallies("count").alias("tallies"))
     return _write_result(run, "groups", groups, rejected)
 
 
@@ -49,39 +67,30 @@ def count_from_file(spark: SparkSession, input_path: str, run: RunFolder) -> Dat
 def count_from_table(awards: DataFrame, dataset: Dataset, run: RunFolder) -> DataFrame:
     """Replace the table ``nomination_count`` from an award table, and write the counts as text too."""
     counts = dataset.create().overwrite_table(COUNT_TABLE, count_acting(awards), COUNT_SCHEMA)
-    stages = {"input": awards, "extracted": _pairs(acting(awards)), "grouped": _grouped_stage(counts, "count")}
+    stages = {"input": awards, "extracted": _pairs(awards.where(is_acting())), "grouped": _groups(counts, "count")}
     run_together(dataset.spark, run.writing("counts", counts), *run.dumping(stages))
     return counts
 
 
-def split_by_role(spark: SparkSession, input_path: str, run: RunFolder) -> DataFrame:
-    """Write the (entity, 1) pairs of an award file to one output per role."""
-    awards, rejected = parse_award_lines(read_lines(spark, input_path))
-    pairs, folder = _pairs(route(awards, role_tests()), "tag"), (run / "pairs").path
-    run_together(spark, partial(write_records_by_tag, pairs, folder, ROLE_WORDS), run.writing(REJECTED, rejected))
-    return read_records(spark, folder, pairs.schema).select(pairs.columns)
-
-
 def count_by_role(input_path: str, dataset: Dataset, run: RunFolder, *, merge_case: bool = False) -> DataFrame:
     """Replace the tables ``actor_nominations`` and ``actress_nominations`` from an award file.
 
-    Both roles are counted in one shuffle. Each role's counts are written as text as well. With
-    ``merge_case``, names are put in title case before they are counted.
+    Each role's counts are written as text as well. With ``merge_case``, names are put in title case
+    before they are counted.
     """
     awards, rejected = parse_award_lines(read_lines(dataset.spark, input_path))
-    names = names_by_role(awards, merge_case=merge_case).select("tag", "name")
-    counts = materialize(count_by(names, ["tag", "name"], "nominations"))
+    if merge_case:
+        awards = with_titled_entity(awards)
+    counts = materialize(count_per_role(awards))
 
-    steps = [run.writing(REJECTED, rejected)]
+    stages = {"extracted": _pairs(route(awards, role_tests()), "tag"), "grouped": _groups(counts, "nominations")}
+    steps = [run.writing(REJECTED, rejected), *run.dumping(stages)]
     for role, table in ROLE_TABLES.items():
-        role_names, role_counts = (rows.where(F.col("tag") == role).drop("tag") for rows in (names, counts))
-        stages = {
-            "extracted": role_names.withColumn("tally", F.lit(1)),
-            "grouped": _grouped_stage(role_counts, "nominations"),
-        }
+        role_counts = counts.where(F.col("tag") == role).drop("tag")
         steps.append(partial(dataset.overwrite_table, table, role_counts, ROLE_COUNT_SCHEMA))
-        steps += [(run / role).writing("counts", role_counts), *(run / role).dumping(stages)]
-    run_together(dataset.create().spark, *steps)
+        steps.append(run.writing(f"{role}_counts", role_counts))
+    dataset.create()
+    run_together(dataset.spark, *steps)
     return stack({role: dataset.read(table) for role, table in ROLE_TABLES.items()}, "tag")
 
 
@@ -110,11 +119,17 @@ def _tallies(count: str) -> Column:
     return F.array_repeat(F.lit(1), F.col(count).cast("int"))
 
 
-def _grouped_stage(counts: DataFrame, count: str) -> DataFrame:
+def _groups(counts: DataFrame, count: str) -> DataFrame:
     """Each group for the audit dump: its size, and its ones spelled out where they fit on a line."""
     return counts.withColumn("tallies", F.when(F.col(count) <= MAX_LISTED_ROWS, _tallies(count)))
 
 
+def _write_pairs(lines: DataFrame, tests: Mapping[str, Column], run: RunFolder) -> DataFrame:
+    folder = (run / "pairs").path
+    write_outputs(pairs_and_rejects(lines, tests), folder, [*tests, REJECTED])
+    return read_outputs(lines.sparkSession, folder, tests, PAIR_SCHEMA)
+
+
 def _write_result(run: RunFolder, name: str, result: DataFrame, rejected: DataFrame) -> DataFrame:
     run_together(result.sparkSession, run.writing(name, result), run.writing(REJECTED, rejected))
     return read_records(result.sparkSession, (run / name).path, result.schema)

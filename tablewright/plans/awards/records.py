@@ -1,12 +1,16 @@
 """What an award record looks like, and which categories count as acting."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import ColumnOrName
 from tablewright.functions.text import contains_any, title_case
+from tablewright.operators.grouping import count_by
 from tablewright.operators.routing import route
 from tablewright.schemas import Screened
-from tablewright.sources.text import parse_delimited, split_lines
+from tablewright.sources.text import as_record, parse_delimited, split_lines
 
 # The fields of a line of the award file, in order.
 AWARD_FIELDS = ("year", "category", "winner", "entity")
@@ -14,6 +18,8 @@ SEPARATOR = "\t"
 
 # Each role, and the word that a category must contain to belong to it.
 ROLE_WORDS = {"actor": "ACTOR", "actress": "ACTRESS"}
+
+PAIR_SCHEMA = "entity string, tally int"
 REJECTED = "rejected"
 
 
@@ -27,9 +33,9 @@ def parse_award_lines(lines: DataFrame) -> Screened:
     return parse_delimited(lines, SEPARATOR, AWARD_FIELDS)
 
 
-def acting(awards: DataFrame) -> DataFrame:
-    """The nominations of either role, each once."""
-    return awards.where(contains_any("category", ROLE_WORDS.values()))
+def is_acting() -> Column:
+    """True for the nominations of either role."""
+    return contains_any("category", ROLE_WORDS.values())
 
 
 def role_tests() -> dict[str, Column]:
@@ -37,10 +43,19 @@ def role_tests() -> dict[str, Column]:
     return {role: F.col("category").contains(word) for role, word in ROLE_WORDS.items()}
 
 
-def names_by_role(awards: DataFrame, *, merge_case: bool) -> DataFrame:
-    """One row per nomination and role, with ``tag`` and ``name`` added.
+def with_titled_entity(awards: DataFrame) -> DataFrame:
+    """Put ``entity`` in title case, so that spellings which differ only in case count as one."""
+    return awards.withColumn("entity", title_case("entity"))
+
+
+def count_per_role(awards: DataFrame, *more_keys: ColumnOrName) -> DataFrame:
+    """The number of ``nominations`` per ``tag``, further keys and ``name``: both roles in one shuffle."""
+    return count_by(route(awards, role_tests()), ["tag", *more_keys, F.col("entity").alias("name")], "nominations")
+
 
-    With ``merge_case`` the name is in title case, so that spellings which differ in case count as one.
-    """
-    name = title_case("entity") if merge_case else F.col("entity")
-    return route(awards.withColumn("name", name), role_tests())
+def pairs_and_rejects(lines: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+    """Tagged records: an (entity, 1) pair for each test that a line passes, or the line if it is too short."""
+    complete = F.isnotnull("entity")
+    routes = {tag: complete & test for tag, test in tests.items()} | {REJECTED: ~complete}
+    record = F.when(complete, as_record("entity", F.lit(1).alias("tally"))).otherwise(as_record("line"))
+    return route(split_award_lines(lines), routes).select("tag", record.alias("record"))

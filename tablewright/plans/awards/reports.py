@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_present
 from tablewright.functions.text import title_case
-from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import ranks_by_score
 from tablewright.operators.sketches import heavy_hitters
-from tablewright.plans.awards.records import acting, names_by_role
+from tablewright.plans.awards.records import count_per_role, is_acting, with_titled_entity
 from tablewright.sources.dataset import Dataset
 
 LEADERBOARD_VIEW = "nomination_leaderboard"
@@ -47,8 +46,7 @@ def careers(awards: DataFrame) -> DataFrame:
     Rows are first reduced to one per name and year, so a window never holds more rows than there are years.
     """
     per_year = (
-        acting(awards)
-        .where(F.isnotnull("entity"))
+        awards.where(is_acting() & F.isnotnull("entity"))
         .groupBy(title_case("entity").alias("name"), "year")
         .agg(F.count("*").alias("nominations"), F.count_if("winner").alias("wins"))
     )
@@ -71,9 +69,8 @@ def careers(awards: DataFrame) -> DataFrame:
 
 def top_by_decade(awards: DataFrame, places: int = 10) -> DataFrame:
     """The most nominated names of each role and decade. Ties share a place and all stay."""
-    names = names_by_role(awards.where(all_present("year", "entity")), merge_case=True)
     decade = F.col("year") - F.pmod("year", F.lit(10))
-    counts = count_by(names, ["tag", decade.alias("decade"), "name"], "nominations")
+    counts = count_per_role(with_titled_entity(awards.where(all_present("year", "entity"))), decade.alias("decade"))
     ranks = ranks_by_score(counts, ["tag", "decade"], "nominations").where(F.col("rank") <= places)
     ranked = lookup(counts, ranks, ["tag", "decade", "nominations"], "inner")
     return ranked.select(*counts.columns, F.col("rank").cast("int").alias("place"))
@@ -81,4 +78,4 @@ def top_by_decade(awards: DataFrame, places: int = 10) -> DataFrame:
 
 def frequent_nominees(awards: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The nominees that hold at least ``min_share`` of all acting nominations."""
-    return heavy_hitters(acting(awards), "entity", min_share).withColumnRenamed("count", "nominations")
+    return heavy_hitters(awards.where(is_acting()), "entity", min_share).withColumnRenamed("count", "nominations")

@@ -9,7 +9,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import OrderedGroups
 from tablewright.operators.pairs import co_occurrences
 from tablewright.plans.college.records import GRADE_POINTS, best_points, listed_enrollments
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 # How many average grades are added to the record of a class, and of a student, to steady it.
 _EFFECT_PRIORS = {"cno": 1.0, "sid": 0.5}

@@ -13,7 +13,7 @@ from tablewright.functions.text import fold
 from tablewright.operators.custom import Record, map_with_lookup
 from tablewright.operators.integrity import mark_exists
 from tablewright.plans.college.records import with_full_department
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 RESOLVED_SCHEMA = "tid string, cno string, dept string, resolved_dept string, status string"
 # Words are hashed into this many features, which fixes the size of the model whatever the vocabulary.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups
+from tablewright.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups, as_of_join
 from tablewright.plans.college.records import STUDENT_COLUMNS, STUDENT_SCHEMA, UPDATE_ORDER, with_real_dob
 from tablewright.sources.merged_table import COMMIT, MergedTable
 
@@ -33,6 +33,11 @@ def versions(updates: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> Data
     )
 
 
+def with_student_at_the_time(enrollment_updates: DataFrame, student_updates: DataFrame) -> DataFrame:
+    """Each enrollment update once, with the name and birth date that the student feed had last sent by then."""
+    return as_of_join(enrollment_updates.distinct(), clean_updates(student_updates), ["sid"], UPDATE_ORDER)
+
+
 class StudentHistory:
     """A history table in a folder, which takes batches of updates in any order.
 

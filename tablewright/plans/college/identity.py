@@ -11,7 +11,7 @@ from tablewright.operators.components import linked_groups
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
 from tablewright.operators.similarity import one_edit_pairs
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 # Entered for students whose date of birth is not known.
 PLACEHOLDER_DOB = date(1900, 1, 1)

@@ -17,7 +17,7 @@ from tablewright.operators.similarity import one_edit_matches
 from tablewright.operators.sketches import is_sampled
 from tablewright.plans.college.identity import with_folded_names, with_full_name, without_placeholder_dob
 from tablewright.plans.college.records import STUDENT_COLUMNS, with_real_dob
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
 
 EXACT = "name and birth date"
 TYPO = "name but for a typo, and birth date"

@@ -10,10 +10,10 @@ from tablewright.functions.columns import all_present
 from tablewright.operators.dedup import dedup_by_key, newest_by_key
 from tablewright.operators.joins import lookup
 from tablewright.plans.college.records import STUDENT_COLUMNS, STUDENT_SCHEMA, TAKES_SCHEMA, UPDATE_ORDER, enrollments
+from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.merged_table import COMMIT, MergedTable
 from tablewright.sources.raw import RAW_SCHEMAS
-from tablewright.sources.scratch import materialize
 
 UPDATE_KINDS = ("add", "drop", "grade")
 

@@ -23,7 +23,7 @@ from tablewright.operators.sketches import KeyFilter
 from tablewright.plans.college.records import enrollments, repair_class_numbers, student_records, without_section
 
 # Each link between raw tables: the referring table and column, then the tables and column referred to.
-FOREIGN_KEYS = {
+RAW_LINKS = {
     "takes_class": ("current_student", "cno", ("raw_class",), "cno"),
     "update_class": ("enrollment_updates", "cno", ("raw_class",), "cno"),
     "update_student": ("enrollment_updates", "sid", ("current_student", "new_student"), "sid"),
@@ -67,9 +67,9 @@ def key_conflicts(current_student: DataFrame, new_student: DataFrame, raw_class:
 
 
 def audit_links(read_table: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per link of `FOREIGN_KEYS`, with its null keys, orphans and unused parents."""
+    """One row per link of `RAW_LINKS`, with its null keys, orphans and unused parents."""
     audits = {}
-    for link, (child, child_key, parents, parent_key) in FOREIGN_KEYS.items():
+    for link, (child, child_key, parents, parent_key) in RAW_LINKS.items():
         parent_keys = union_all(read_table(parent).select(parent_key) for parent in parents)
         audits[link] = audit_foreign_key(read_table(child).select(child_key), parent_keys)
     return stack(audits, "link")

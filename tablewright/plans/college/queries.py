@@ -1,5 +1,6 @@
 """The college jobs, each run from end to end on a folder of raw tables."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.sketches import KeyFilter, sample_by_key
 from tablewright.plans.college import advising, cleaning, departments, identity, quality, refresh, reports, staging
+from tablewright.plans.college.constraints import check_constraints
 from tablewright.plans.college.exports import export_enrollments
-from tablewright.plans.college.history import StudentHistory
+from tablewright.plans.college.feeds import feed_health
+from tablewright.plans.college.history import StudentHistory, with_student_at_the_time
 from tablewright.plans.college.linkage import StudentLinker
 from tablewright.plans.college.merges import StudentTable
 from tablewright.plans.college.publishing import PublishedCollege
@@ -121,6 +124,13 @@ def college_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_tables(college.current())
 
 
+def college_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the normalized dataset, and count the rows that still break a primary or foreign key."""
+    raw, college, run = _new_run(spark, data_dir)
+    refresh.refresh(raw, college, replace(run, dump_stages=False))
+    return check_constraints(college)
+
+
 def student_intake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the new students into the stored current ones, and say what became of each record."""
     work = Workspace(spark, data_dir)
@@ -139,6 +149,18 @@ def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def enrollment_updates_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each enrollment update with the student's record as it was at that moment."""
+    work = Workspace(spark, data_dir)
+    return with_student_at_the_time(work.raw("enrollment_updates"), work.raw("student_updates"))
+
+
+def update_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count late and repeated deliveries per update feed and day."""
+    feeds = ("student_updates", "enrollment_updates")
+    return stack({feed: feed_health(read_raw(spark, data_dir, feed)) for feed in feeds}, "feed")
+
+
 def takes_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all enrollments as text files in one global order."""
     work = Workspace(spark, data_dir)
@@ -243,6 +265,11 @@ def co_teaching_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.co_teaching_groups(read_raw(spark, data_dir, "raw_class"))
 
 
+def class_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle on one name and one number of credits per class, by the majority of its sections."""
+    return reports.class_catalog(read_raw(spark, data_dir, "raw_class"))
+
+
 def student_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each student's credit-weighted grade point average."""
     return reports.grade_point_averages(*_enrollment_tables(spark, data_dir))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import parse_integer
 from tablewright.functions.text import matches_whole
+from tablewright.operators.dedup import most_frequent_by_key
 from tablewright.operators.grouping import count_by
 from tablewright.operators.integrity import distinct_keys
 from tablewright.operators.joins import lookup
@@ -20,7 +22,13 @@ from tablewright.plans.college.records import (
     with_full_department,
 )
 from tablewright.schemas import small_frame
-from tablewright.sources.scratch import materialize
+from tablewright.scratch import materialize
+
+
+def class_catalog(raw_class: DataFrame) -> DataFrame:
+    """One row per class number: the name and credits that most of its sections have, and how many do."""
+    sections = raw_class.where(F.isnotnull("cno")).select("cno", "cname", parse_integer("credits").alias("credits"))
+    return most_frequent_by_key(sections, ["cno"]).withColumnRenamed("total_rows", "sections")
 
 
 def grade_point_averages(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:

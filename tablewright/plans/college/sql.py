@@ -60,6 +60,38 @@ SELECT table_name, sid, tid, cno, fname, lname, dob, dept, cname, credits, grade
 )
 """
 
+_KEY_CHECKS = [
+    f"""
+    SELECT '{table}' AS table_name, 'primary key ({key})' AS key, count(*) AS row_count,
+           count(*) - count(DISTINCT [{key}]) FILTER (list_count([{key}]) = len([{key}])) AS violating_rows
+    FROM {table}
+    """
+    for table, key in [
+        ("student", "sid"),
+        ("teacher", "tid"),
+        ("class", "cno"),
+        ("teaches", "tid, cno"),
+        ("takes", "sid, cno"),
+    ]
+] + [
+    f"""
+    SELECT '{table}', '{key} refers to {parent}', (SELECT count(*) FROM {table}), count(*)
+    FROM {table} ANTI JOIN {parent} USING ({key})
+    """
+    for table, key, parent in [
+        ("teaches", "tid", "teacher"),
+        ("teaches", "cno", "class"),
+        ("takes", "sid", "student"),
+        ("takes", "cno", "class"),
+    ]
+]
+
+KEY_VIOLATIONS = f"""
+WITH student AS ({CLEAN_STUDENTS}), teacher AS ({CLEAN_TEACHERS}), class AS ({CLASSES}),
+     teaches AS ({TEACHES}), takes AS ({CLEAN_TAKES})
+{" UNION ALL ".join(_KEY_CHECKS)}
+"""
+
 DUMP_LINE_COUNTS = f"""
 SELECT job, unnest(stages) AS stage, line_count FROM (
     SELECT 'student' AS job, ['input', 'formatted'] AS stages, count(*) AS line_count FROM ({STAGED_STUDENTS})
@@ -101,6 +133,23 @@ FROM changes
 WINDOW student AS (PARTITION BY sid ORDER BY updated_at, update_id)
 """
 
+UPDATES_WITH_STUDENT = f"""
+SELECT e.*, s.fname, s.lname, {date_of("s.dob")} AS dob
+FROM enrollment_updates e LEFT JOIN student_updates s ON e.sid = s.sid AND s.updated_at <= e.updated_at
+QUALIFY row_number() OVER (PARTITION BY e.update_id ORDER BY s.updated_at DESC, s.update_id DESC) = 1
+"""
+
+FEED_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, CAST(received_at AS DATE) AS received_day, count(DISTINCT update_id) AS updates,
+           count(*) - updates AS repeated_deliveries,
+           count(DISTINCT update_id) FILTER (received_at > updated_at + INTERVAL 24 HOURS) AS late_updates,
+           max(date_sub('second', updated_at, received_at)) AS max_delay_seconds
+    FROM {feed} GROUP BY received_day
+    """
+    for feed in ("student_updates", "enrollment_updates")
+)
+
 NUMBERED_TAKES = f"""
 SELECT row_number() OVER (ORDER BY sid, cno, grade NULLS FIRST) AS line_number, * FROM ({STAGED_TAKES})
 """
@@ -274,6 +323,13 @@ FROM grouped JOIN (
 ) USING (least_member)
 """
 
+CLASS_CATALOG = f"""
+SELECT cno, cname, credits, count(*) AS votes, CAST(sum(count(*)) OVER (PARTITION BY cno) AS BIGINT) AS sections
+FROM (SELECT cno, cname, {integer_of("credits")} AS credits FROM raw_class WHERE cno IS NOT NULL)
+GROUP BY cno, cname, credits
+QUALIFY row_number() OVER (PARTITION BY cno ORDER BY count(*) DESC, cname NULLS LAST, credits NULLS LAST) = 1
+"""
+
 BEST_POINTS = f"""
 SELECT sid, cno,
        CAST(max(instr('FDCBA', grade[1]) - 1) FILTER (regexp_full_match(grade, '[ABCDF][+-]?')) AS INTEGER) AS points

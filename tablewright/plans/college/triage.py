@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tablewright.operators.custom import Record, flat_map_tagged
-from tablewright.sources.text import read_records, write_records_by_tag
+from tablewright.sources.text import as_record, read_outputs, write_outputs
 
 # Each problem, and the columns of which one must be null or empty for a row to have it.
 PROBLEMS = {"no_student": ("sid",), "no_class": ("cno",), "no_name": ("fname", "lname"), "no_grade": ("grade",)}
@@ -18,6 +18,7 @@ def tag_problems(row: Record) -> list[tuple[str, Record]]:
 
 def sort_by_problem(current_student: DataFrame, folder: str) -> DataFrame:
     """Write one output per problem, and one of the complete rows; return what they hold, with ``tag``."""
-    tagged = flat_map_tagged(current_student, tag_problems, current_student.schema)
-    write_records_by_tag(tagged, folder, [*PROBLEMS, COMPLETE])
-    return read_records(tagged.sparkSession, folder, tagged.schema).select(tagged.columns)
+    schema, tags = current_student.schema, [*PROBLEMS, COMPLETE]
+    tagged = flat_map_tagged(current_student, tag_problems, schema)
+    write_outputs(tagged.select("tag", as_record(*schema.names)), folder, tags)
+    return read_outputs(tagged.sparkSession, folder, tags, schema)

@@ -10,8 +10,8 @@ from tablewright.operators.grouping import count_by
 from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.routing import explode_delimited
 from tablewright.operators.similarity import similar_sets
+from tablewright.scratch import materialize
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.scratch import materialize
 
 FOOD_TABLE = "restaurant_food"
 FOOD_SCHEMA = "id bigint, food string"

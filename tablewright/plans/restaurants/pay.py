@@ -13,8 +13,8 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import median_by
 from tablewright.operators.sketches import quantiles_with_total
 from tablewright.plans.restaurants.menus import foods_served
+from tablewright.scratch import materialize
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.scratch import materialize
 
 AVERAGE_TABLE = "average_salary"
 AVERAGE_SCHEMA = "employed_at bigint, avg_salary decimal(38,9)"

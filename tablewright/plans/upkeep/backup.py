@@ -9,9 +9,9 @@ from tablewright.errors import require_no_rows
 from tablewright.operators.compare import checksum, count_differences
 from tablewright.operators.dedup import stack
 from tablewright.operators.profiling import summarize_table
+from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.scratch import materialize
 
 
 def back_up(source: Dataset, backup: Dataset, tables: Sequence[str], *, overwrite: bool = False) -> DataFrame:

@@ -4,10 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.scratch import fresh_path
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.raw import attach_raw, read_raw
 from tablewright.sources.run_folder import RunFolder
-from tablewright.sources.scratch import fresh_path
 
 
 class Workspace:

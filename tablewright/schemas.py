@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructField, StructType
 
 from tablewright.errors import SchemaMismatchError
 from tablewright.functions.columns import any_of
@@ -29,6 +29,11 @@ def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def with_tag(schema: Schema) -> StructType:
+    """The schema with a leading column ``tag``, which names the output that a row belongs to."""
+    return StructType([StructField("tag", StringType()), *as_struct(schema)])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow spares the start of Python workers."""
     struct = as_struct(schema)

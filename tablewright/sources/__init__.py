@@ -1 +1 @@
-"""Where rows come from and go to: text files, catalog tables, merged tables and shared scratch space."""
+"""Where rows come from and go to: text files, catalog tables and tables that take merges."""

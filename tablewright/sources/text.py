@@ -6,12 +6,12 @@ No writer here replaces anything: the folder must be new.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import evaluated_once
+from tablewright.functions.columns import ColumnOrName, evaluated_once
 from tablewright.functions.text import split_literal, strip_whitespace
-from tablewright.schemas import Schema, Screened
+from tablewright.schemas import Schema, Screened, with_tag
 from tablewright.sources import files
 
 # Spark's default formats would cut timestamps to milliseconds.
@@ -47,25 +47,31 @@ def parse_delimited(lines: DataFrame, separator: str, names: Sequence[str]) -> S
 
 def write_records(rows: DataFrame, folder: str) -> None:
     """Write one line per row."""
-    _record_writer(rows).save(folder)
+    rows.write.options(**RECORD_FORMAT).json(folder)
 
 
-def write_records_by_tag(rows: DataFrame, folder: str, tags: Iterable[str]) -> None:
-    """Write each value of the column ``tag`` to its own subfolder ``tag=<value>``, in one pass.
+def read_records(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """Load written records under a declared schema. A damaged line fails the read."""
+    return spark.read.schema(schema).options(**RECORD_FORMAT, mode="FAILFAST").json(folder)
+
+
+def as_record(*fields: ColumnOrName) -> Column:
+    """Some columns as one line of text, in the column ``record``."""
+    return F.to_json(F.struct(*fields), RECORD_FORMAT).alias("record")
+
+
+def write_outputs(tagged: DataFrame, folder: str, tags: Iterable[str]) -> None:
+    """Write each ``record`` to the subfolder ``tag=<its tag>``, so that many outputs take only one pass.
 
     Each of ``tags`` gets its output even if no row carries it, so that readers never miss a folder.
     """
-    spark = rows.sparkSession
-    _record_writer(rows).partitionBy("tag").save(folder)
+    tagged.select("tag", "record").write.partitionBy("tag").text(folder)
     for tag in tags:
-        if not files.exists(spark, f"{folder}/tag={tag}"):
-            files.create_file(spark, f"{folder}/tag={tag}/part-00000.json")
-
-
-def read_records(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Load written records under a declared schema. A damaged line fails the read."""
-    return spark.read.schema(schema).options(**RECORD_FORMAT, mode="FAILFAST").json(folder)
+        if not files.exists(tagged.sparkSession, f"{folder}/tag={tag}"):
+            files.create_file(tagged.sparkSession, f"{folder}/tag={tag}/part-00000.txt")
 
 
-def _record_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("json").options(**RECORD_FORMAT)
+def read_outputs(spark: SparkSession, folder: str, tags: Iterable[str], schema: Schema) -> DataFrame:
+    """The ``tag`` and the records of those outputs in a folder that share a schema."""
+    records = read_records(spark, folder, with_tag(schema)).where(F.col("tag").isin(*tags))
+    return records.select(with_tag(schema).names)

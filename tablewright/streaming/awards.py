@@ -1,14 +1,19 @@
 """Streaming jobs on arriving award files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.operators.grouping import count_by
-from tablewright.operators.routing import route
-from tablewright.plans.awards.records import REJECTED, names_by_role, parse_award_lines, role_tests, split_award_lines
+from tablewright.plans.awards.records import (
+    REJECTED,
+    ROLE_WORDS,
+    count_per_role,
+    pairs_and_rejects,
+    parse_award_lines,
+    role_tests,
+    with_titled_entity,
+)
 from tablewright.sources.merged_table import MergedTable
-from tablewright.sources.text import read_records
+from tablewright.sources.text import read_outputs
 from tablewright.streaming.job import StreamJob, merging
 
 
@@ -19,21 +24,16 @@ class NominationsByRole(StreamJob):
     """
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        complete = F.isnotnull("entity")
-        routes = {role: complete & test for role, test in role_tests().items()} | {REJECTED: ~complete}
-        routed = route(split_award_lines(self._arriving_lines()), routes)
-        records = routed.select("tag", "entity", F.when(~complete, F.col("line")).alias("line"))
-        return {"routed": records.writeStream.format("json").partitionBy("tag").option("path", self._outputs)}
+        records = pairs_and_rejects(self._arriving_lines(), role_tests())
+        return {"routed": records.writeStream.format("text").partitionBy("tag").option("path", self._outputs)}
 
     def result(self) -> DataFrame:
         """The ``tag`` and ``entity`` of all nominations so far."""
-        routed = read_records(self.spark, self._outputs, "entity string, tag string")
-        return routed.where(F.col("tag") != REJECTED).select("tag", "entity")
+        return read_outputs(self.spark, self._outputs, ROLE_WORDS, "entity string")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, as they came."""
-        routed = read_records(self.spark, self._outputs, "line string, tag string")
-        return routed.where(F.col("tag") == REJECTED).select("line")
+        return read_outputs(self.spark, self._outputs, [REJECTED], "line string").drop("tag")
 
     @property
     def _outputs(self) -> str:
@@ -44,8 +44,8 @@ class RoleNominationCounts(StreamJob):
     """Keeps the number of nominations per role and name current, with case variants of a name merged."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        names = names_by_role(parse_award_lines(self._arriving_lines()).accepted, merge_case=True)
-        return {"counts": merging(count_by(names, ["tag", "name"], "nominations"), self._counts)}
+        awards = with_titled_entity(parse_award_lines(self._arriving_lines()).accepted)
+        return {"counts": merging(count_per_role(awards), self._counts)}
 
     def result(self) -> DataFrame:
         """The ``nominations`` per ``tag`` and ``name``."""

@@ -4,15 +4,17 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import all_present
-from tablewright.operators.dedup import newest_by_key, stack
+from tablewright.functions.dates import interval
+from tablewright.operators.dedup import first_arrivals, newest_by_key, stack
 from tablewright.operators.grouping import sum_by
 from tablewright.operators.integrity import repair_foreign_key
 from tablewright.operators.joins import lookup_in_stream
+from tablewright.plans.college.feeds import MAX_DELAY, is_late
 from tablewright.plans.college.history import UPDATE_SCHEMA, clean_updates
 from tablewright.plans.college.records import TAKES_SCHEMA, UPDATE_ORDER, enrollments, without_section
 from tablewright.sources.merged_table import COMMIT, MergedTable
@@ -27,7 +29,7 @@ class CleanTakes(StreamJob):
     classes: DataFrame
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        first_seen = enrollments(self._arriving_rows("current_student")).dropDuplicates()
+        first_seen = first_arrivals(enrollments(self._arriving_rows("current_student")))
         repaired = repair_foreign_key(first_seen, self.classes, "cno", without_section, join=lookup_in_stream)
         return {"takes": self._appending(repaired, "takes")}
 
@@ -99,15 +101,14 @@ class StudentUpsert(StreamJob):
 class DailyEnrollment(StreamJob):
     """Counts adds and drops per day and class. Updates received after ``max_delay`` are counted and kept apart."""
 
-    max_delay: timedelta = timedelta(hours=24)
+    max_delay: timedelta = MAX_DELAY
 
     def writers(self) -> dict[str, DataStreamWriter]:
         updates = self._arriving_rows("enrollment_updates")
         used = updates.where(F.isnotnull("cno") & F.col("kind").isin("add", "drop"))
-        return {
-            "counts": merging(used.dropDuplicates(["update_id"]), self._counts, self._count_batch),
-            "late": self._appending(used.where(self._is_late()).dropDuplicates(["update_id"]), "late"),
-        }
+        counted = first_arrivals(used.drop("sid", "grade"), ["update_id"])
+        late = first_arrivals(used.where(is_late(self.max_delay)), ["update_id"])
+        return {"counts": merging(counted, self._counts, self._count_batch), "late": self._appending(late, "late")}
 
     def result(self) -> DataFrame:
         """The ``adds``, ``drops`` and ``late_updates`` per ``update_day`` and class."""
@@ -117,14 +118,12 @@ class DailyEnrollment(StreamJob):
         """The updates that came late, each once."""
         return self._appended("late", RAW_SCHEMAS["enrollment_updates"])
 
-    def _is_late(self) -> Column:
-        return F.col("received_at") - F.col("updated_at") > _interval(self.max_delay)
-
     def _count_batch(self, updates: DataFrame) -> DataFrame:
+        late = is_late(self.max_delay)
         return updates.groupBy(F.to_date("updated_at").alias("update_day"), "cno").agg(
-            F.count_if(~self._is_late() & (F.col("kind") == "add")).alias("adds"),
-            F.count_if(~self._is_late() & (F.col("kind") == "drop")).alias("drops"),
-            F.count_if(self._is_late()).alias("late_updates"),
+            F.count_if(~late & (F.col("kind") == "add")).alias("adds"),
+            F.count_if(~late & (F.col("kind") == "drop")).alias("drops"),
+            F.count_if(late).alias("late_updates"),
         )
 
     @property
@@ -149,7 +148,7 @@ class QuickDrops(StreamJob):
         time_between = F.col("dropped_at") - F.col("added_at")
         pairs = (
             adds.join(drops, ["sid", "cno", "day"])
-            .where(time_between.between(_interval(timedelta(0)), _interval(timedelta(days=1))))
+            .where(time_between.between(interval(timedelta(0)), interval(timedelta(days=1))))
             .select("add_id", "drop_id", "sid", "cno", "added_at", "dropped_at")
         )
         return {"pairs": self._appending(pairs, "pairs")}
@@ -161,9 +160,5 @@ class QuickDrops(StreamJob):
 
     def _updates(self, kind: str, id_name: str, time_name: str) -> DataFrame:
         updates = self._arriving_rows("enrollment_updates").where(all_present("sid", "cno") & (F.col("kind") == kind))
-        once = updates.select("update_id", "sid", "cno", "updated_at").dropDuplicates(["update_id"])
+        once = first_arrivals(updates.select("update_id", "sid", "cno", "updated_at"), ["update_id"])
         return once.toDF(id_name, "sid", "cno", time_name)
-
-
-def _interval(duration: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(duration.total_seconds()))

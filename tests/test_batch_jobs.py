@@ -46,7 +46,8 @@ class TestAwards:
     )
     def test_short_lines_are_set_aside_as_they_came(self, spark, award_file, run, job):
         job(spark, award_file, run)
-        assert sorted(record["line"] for record in written_records(f"{run.path}/rejected")) == SHORT_LINES
+        (rejected,) = Path(run.path).rglob("*rejected")
+        assert sorted(record["line"] for record in written_records(str(rejected))) == SHORT_LINES
 
     def test_role_counts_can_be_rerun_and_keep_the_dumps_of_both_runs(self, award_file, dataset, tmp_path):
         runs = [RunFolder.start(str(tmp_path)) for _ in range(2)]
@@ -54,9 +55,9 @@ class TestAwards:
         assert first == second
         assert dataset.tables() == ["actor_nominations", "actress_nominations"]
         for run in runs:
-            assert {"name": "Ann Lee", "nominations": 3} in written_records(f"{run.path}/actor/counts")
-            assert [1, 1, 1] in [group["tallies"] for group in written_records(f"{run.path}/actor/grouped")]
-            assert len(written_records(f"{run.path}/actress/extracted")) == 2
+            assert {"name": "Ann Lee", "nominations": 3} in written_records(f"{run.path}/actor_counts")
+            assert [1, 1, 1] in [group["tallies"] for group in written_records(f"{run.path}/grouped")]
+            assert [pair["tag"] for pair in written_records(f"{run.path}/extracted")].count("actress") == 2
 
     @pytest.mark.parametrize(("dump_stages", "stages"), [(True, {"input", "extracted", "grouped"}), (False, set())])
     def test_stage_dumps_can_be_switched_off(self, raw, dataset, tmp_path, dump_stages, stages):
@@ -205,6 +206,8 @@ class TestUpkeep:
         backed_up = data_files(copies.location())
         assert backup.restore(live, copies, "raw_class").count() == len(set(RAW_CLASS))
         live.insert("raw_class", raw.read("raw_class").where("tid = 'T3'"))
+        with pytest.raises(BadRowsError, match="cher"):
+            backup.verify(live, copies, "raw_class")
         assert backup.restore(live, copies, "raw_class").collect() == [("T3", "cher", "Geo", "M3", None, "TBA", 1, 2)]
         assert bag(live.read("raw_class")) == bag(RAW_CLASS)
         assert data_files(copies.location()) == backed_up

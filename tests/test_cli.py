@@ -22,6 +22,7 @@ def test_college_and_upkeep_commands(new_dataset, odd_dir, tmp_path):
         f"--no-dumps college-clean --dataset {college.name} --output {tmp_path} --table teacher",
         f"--no-dumps college-refresh {both} --resume",
         f"--no-dumps college-publish --raw {raw.name} --name college --folder {tmp_path} --output {tmp_path}",
+        f"college-check --dataset {college.name}",
         f"class-count --dataset {raw.name}",
         f"dept-count-log --dataset {raw.name} --dept Math",
         f"backup --source {college.name} --to {copies.name} --tables student takes",

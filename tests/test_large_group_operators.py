@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.components import connected_components, linked_groups
 from tablewright.operators.itemsets import frequent_itemsets
-from tablewright.operators.ordered import OrderedGroups, median_by, number_rows
+from tablewright.operators.ordered import OrderedGroups, as_of_join, median_by, number_rows
 from tablewright.operators.pairs import co_occurrences, pairs_within
 from tablewright.operators.reach import count_reached
 from tablewright.operators.similarity import one_edit_matches, one_edit_pairs, similar_sets
@@ -52,6 +52,17 @@ def test_ordered_groups_equal_plain_windows(frame, rng, like_a_cluster, max_wind
     assert bag(result.rows.drop("time")) == bag(expected)
 
 
+@pytest.mark.parametrize("max_window_rows", [10, 10_000])
+def test_as_of_join_finds_a_state_that_lies_many_slices_back(frame, like_a_cluster, max_window_rows):
+    events = [(key, time, 0) for key, times in [("hot", range(300)), ("hot", [5] * 50), ("new", [9])] for time in times]
+    states = [("hot", 5, 1, "replaced at once"), ("hot", 5, 2, "first"), ("hot", 290, 3, None), ("gone", 1, 4, "other")]
+    schema = "key string, time int, id int"
+    joined = as_of_join(
+        frame(schema, events), frame(f"{schema}, value string", states), ["key"], ["time", "id"], max_window_rows
+    )
+    assert bag(joined) == bag((*row, "first" if row[0] == "hot" and 5 <= row[1] < 290 else None) for row in events)
+
+
 def test_median_by_is_exact(frame, rng, like_a_cluster):
     groups = {key: rng.choices(range(-50, 50), k=size) for key, size in [(None, 400), (1, 301), (2, 2), (3, 1), (4, 6)]}
     rows = frame("key int, value bigint", [*as_rows(groups), (1, None), (5, None)])

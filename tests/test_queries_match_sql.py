@@ -65,6 +65,10 @@ EXPECTED = {
     college.department_summary: college_sql.DEPARTMENT_SIZES,
     college.co_enrolled_classes: college_sql.CO_ENROLLED_CLASSES,
     college.custom_lookup_departments: college_sql.RESOLVED_DEPARTMENTS,
+    college.college_constraint_check: college_sql.KEY_VIOLATIONS,
+    college.enrollment_updates_with_student: college_sql.UPDATES_WITH_STUDENT,
+    college.update_feed_health: college_sql.FEED_HEALTH,
+    college.class_catalog: college_sql.CLASS_CATALOG,
     upkeep.class_copy: upkeep_sql.ALL_CLASS_ROWS,
     upkeep.class_count: upkeep_sql.CLASS_ROW_COUNT,
     upkeep.dept_count_log: upkeep_sql.CS_ROW_COUNT_TWICE,

@@ -18,12 +18,12 @@ from tablewright.errors import (
     TablewrightError,
 )
 from tablewright.operators.grouping import sum_by
+from tablewright.scratch import materialize, shared_folder
 from tablewright.session import run_together
 from tablewright.sources.journal import Journal
 from tablewright.sources.merged_table import MergedTable
 from tablewright.sources.replay import batches_by
-from tablewright.sources.scratch import materialize, shared_folder
-from tablewright.sources.text import parse_delimited, read_lines, read_records, write_records, write_records_by_tag
+from tablewright.sources.text import as_record, parse_delimited, read_lines, read_records, write_outputs, write_records
 from tests.support import bag, data_files, failing, written_records
 
 
@@ -46,7 +46,8 @@ class TestText:
             write_records(frame("n int", [[1]]), str(tmp_path))
 
     def test_a_tag_without_rows_still_gets_its_output(self, frame, tmp_path):
-        write_records_by_tag(frame("tag string, n int", [("a", 1)]), f"{tmp_path}/out", ["a", "b"])
+        tagged = frame("tag string, n int", [("a", 1)]).select("tag", as_record("n"))
+        write_outputs(tagged, f"{tmp_path}/out", ["a", "b"])
         assert written_records(f"{tmp_path}/out/tag=a") == [{"n": 1}]
         assert data_files(f"{tmp_path}/out/tag=b") and not written_records(f"{tmp_path}/out/tag=b")
 
