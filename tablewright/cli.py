@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tablewright {options.command.__name__}")
     try:
         for name, folder in options.attach:
-            attach_raw(Dataset(spark, name), folder, *delivered_tables(spark, folder))
+            attach_raw(Dataset.open(spark, name), folder, *delivered_tables(spark, folder))
         parameters = inspect.signature(options.command).parameters.values()
         options.command(*(_argument(spark, options, parameter) for parameter in parameters))
     except TablewrightError as error:
@@ -69,7 +69,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
         return spark
     value = getattr(options, parameter.name)
     if parameter.annotation is Dataset:
-        return Dataset(spark, value)
+        return Dataset.open(spark, value)
     if parameter.annotation is RunFolder:
         return RunFolder.start(value, dump_stages=not options.no_dumps)
     return value

@@ -24,7 +24,7 @@ class BadRowsError(TablewrightError):
 
 
 class ProtectedDatasetError(TablewrightError):
-    """A job was about to destroy its own input."""
+    """A job was about to destroy its own input, or to change files that a dataset only borrows."""
 
 
 class PublicationError(TablewrightError):

@@ -31,7 +31,7 @@ class PublishedCollege:
 
     def current(self) -> Dataset:
         """The dataset to read now. Keep it for as long as the tables have to agree with each other."""
-        return Dataset(self.spark, self._entry(self.version())["dataset"], self.folder)
+        return Dataset.open(self.spark, self._entry(self.version())["dataset"], self.folder)
 
     def publish(self, raw: Dataset, run: RunFolder, *, max_shrinkage: float = 0.5) -> Dataset:
         """Build a new version from the raw tables and make it current.

@@ -1,7 +1,7 @@
 """Menus: as a table of foods, and compared with each other."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +66,8 @@ def cluster_menus(restaurants: DataFrame, clusters: int = 8, seed: int = 0) -> D
     clusters = min(clusters, different.count())
     if clusters < 2:
         return menus.select("id", "foods", F.lit(0).alias("cluster_id"))
-    k_means = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="restaurants", predictionCol="cluster_id")
-    return k_means.fit(_with_features(different)).transform(_with_features(menus)).select("id", "foods", "cluster_id")
-
-
-def _with_features(menus: DataFrame) -> DataFrame:
-    """Add the ``menu`` as a vector of length 1 in which every food weighs the same."""
-    hashed = HashingTF(inputCol="menu", outputCol="served", numFeatures=FOOD_FEATURES, binary=True).transform(menus)
-    return Normalizer(inputCol="served", outputCol="features").transform(hashed)
+    vectors = HashingTF(inputCol="menu", outputCol="features", numFeatures=FOOD_FEATURES, binary=True).transform
+    # By plain distance, a centre that starts on an unusual menu attracts no other; by angle it does.
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", tol=0.01, seed=seed, weightCol="restaurants")
+    clustered = k_means.fit(vectors(different)).transform(vectors(menus))
+    return clustered.select("id", "foods", F.col("prediction").alias("cluster_id"))

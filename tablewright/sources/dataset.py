@@ -1,8 +1,11 @@
 """Datasets: databases of Parquet tables in the session's catalog."""
 
+import json
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import (
@@ -23,9 +26,19 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _stored_schema(spark: SparkSession, folder: str) -> Schema:
+    """The schema of the Parquet files in a folder; a stand-in if their writer died before it finished any."""
+    try:
+        return spark.read.parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return "unwritten string"
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """A named group of tables. The catalog owns their files, and it alone removes them.
+    """A named group of tables. Nothing outside the dataset's own folder is ever written or dropped.
 
     A new dataset is placed in ``<parent_folder>/<name>.db``, by default under the warehouse folder.
     """
@@ -34,17 +47,32 @@ class Dataset:
     name: str
     parent_folder: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, parent_folder: str | None = None) -> Self:
+        """The dataset as an earlier process left it, if one did.
+
+        Without a metastore each process starts with an empty catalog, so the tables found in the
+        dataset's folder are registered again.
+        """
+        dataset = cls(spark, name, parent_folder)
+        folder = dataset._default_location()
+        if not dataset.exists() and files.exists(spark, folder):
+            dataset.create()
+            for table in files.visible_subfolders(spark, folder):
+                dataset.attach(table, f"{folder}/{table}", _stored_schema(spark, f"{folder}/{table}"))
+        return dataset
+
     def exists(self) -> bool:
         """Whether the catalog knows the dataset."""
         return self.spark.catalog.databaseExists(_quoted(self.name))
 
     def location(self) -> str:
         """The folder of an existing dataset."""
-        return self.spark.catalog.getDatabase(_quoted(self.name)).locationUri
+        return unquote(self.spark.catalog.getDatabase(_quoted(self.name)).locationUri)
 
     def create(self) -> Self:
         """Create the dataset unless it exists."""
-        self._create_at(self.parent_folder and f"{self.parent_folder}/{self.name}.db")
+        self._create_at(self._default_location())
         return self
 
     def reset(self, *, protect: "Dataset") -> None:
@@ -54,7 +82,8 @@ class Dataset:
             self.create()
             return
         location = self.location()
-        if any(files.is_within(self.spark, path, location) for path in protect._locations()):
+        protected_paths = filter(None, [protect.location(), *map(protect._table_location, protect.tables())])
+        if any(files.is_within(self.spark, path, location) for path in protected_paths):
             raise ProtectedDatasetError(f"dropping {self.name} would remove files of {protect.name}")
         self.spark.sql(f"DROP DATABASE {_quoted(self.name)} CASCADE")
         self._create_at(location)
@@ -98,8 +127,11 @@ class Dataset:
         return stack({table: count_rows(self.read(table), "row_count") for table in self.tables()}, "table_name")
 
     def attach(self, table: str, path: str, schema: Schema) -> None:
-        """Register Parquet files as a table without copying them. Dropping the table leaves them."""
+        """Register Parquet files as a table, unless they are already. Outside the dataset they stay read-only."""
         location = files.qualified(self.spark, path)
+        if self.has(table) and self._table_location(table) == location:
+            return
+        self.require_absent(table)
         self.spark.catalog.createTable(self.qualified(table), location, "parquet", as_struct(schema))
 
     def create_view(self, view: str, query: str) -> None:
@@ -115,17 +147,15 @@ class Dataset:
         name = self.qualified(table)
         if not overwrite:
             self.require_absent(table)
-        if not self.has(table):
-            self.spark.catalog.createTable(name, source="parquet", schema=rows.schema)
-            try:
-                rows.write.insertInto(name)
-            except Exception:
-                self.spark.sql(f"DROP TABLE {name}")
-                raise
-        elif self.read(table).dtypes == rows.dtypes:
-            rows.write.insertInto(name, overwrite=True)
-        else:
-            rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+        if self.has(table):
+            self._replace(table, rows)
+            return self.read(table)
+        self.spark.catalog.createTable(name, source="parquet", schema=rows.schema)
+        try:
+            rows.write.insertInto(name)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {name}")
+            raise
         return self.read(table)
 
     def overwrite_table(
@@ -145,6 +175,7 @@ class Dataset:
 
     def insert(self, table: str, rows: DataFrame) -> DataFrame:
         """Append rows into the columns of the same names and return the table. Other columns are null."""
+        self._require_own(table)
         unknown = sorted(set(rows.columns) - set(self.read(table).columns))
         if unknown:
             raise SchemaMismatchError(f"{table} has no columns {unknown}")
@@ -155,14 +186,27 @@ class Dataset:
         """Add rows to a table that is created on first use, and return it."""
         return self.insert(table, rows) if self.has(table) else self.create_table(table, rows)
 
-    def _create_at(self, location: str | None) -> None:
-        clause = "" if location is None else " LOCATION :location"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}{clause}", {"location": location})
-
-    def _locations(self) -> list[str]:
-        """The dataset's folder and those of its tables, which may lie elsewhere."""
-        locations = [self.location()]
-        for table in self.tables():
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-            locations += [row.data_type for row in details if row.col_name == "Location"]
-        return locations
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        self._require_own(table)
+        if self.read(table).dtypes == rows.dtypes:
+            rows.write.insertInto(self.qualified(table), overwrite=True)
+        else:
+            rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self._table_location(table))
+
+    def _require_own(self, table: str) -> None:
+        location = self._table_location(table)
+        if location is None or not files.is_within(self.spark, location, self.location()):
+            raise ProtectedDatasetError(f"{table} is not stored in {self.name} and can only be read")
+
+    def _default_location(self) -> str:
+        parent = self.parent_folder or self.spark.conf.get("spark.sql.warehouse.dir")
+        return files.qualified(self.spark, f"{parent}/{self.name.lower()}.db")
+
+    def _create_at(self, location: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION :folder", {"folder": location})
+
+    def _table_location(self, table: str) -> str | None:
+        """Where a table's files lie; None for a view."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0]
+        location = json.loads(details).get("location")
+        return location and files.qualified(self.spark, location)

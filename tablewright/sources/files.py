@@ -33,6 +33,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def visible_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's subfolders, without those that Spark treats as hidden."""
+    file_system, target = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(target) if status.isDirectory())
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, target = _resolve(spark, folder)

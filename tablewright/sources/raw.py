@@ -38,7 +38,7 @@ def delivered_tables(spark: SparkSession, folder: str) -> list[str]:
 
 def attach_raw(dataset: Dataset, folder: str, *tables: str) -> Dataset:
     """Make raw tables available in a dataset without copying them."""
-    dataset.create().require_absent(*tables)
+    dataset.create()
     for table in tables:
         dataset.attach(table, raw_path(folder, table), RAW_SCHEMAS[table])
     return dataset

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
@@ -20,8 +21,10 @@ from tablewright.errors import (
 from tablewright.operators.grouping import sum_by
 from tablewright.scratch import materialize, shared_folder
 from tablewright.session import run_together
+from tablewright.sources.dataset import Dataset
 from tablewright.sources.journal import Journal
 from tablewright.sources.merged_table import MergedTable
+from tablewright.sources.raw import attach_raw
 from tablewright.sources.replay import batches_by
 from tablewright.sources.text import as_record, parse_delimited, read_lines, read_records, write_outputs, write_records
 from tests.support import bag, data_files, failing, written_records
@@ -96,6 +99,29 @@ class TestDataset:
             dataset.create_or_append("log", failing(numbers(1)))
         assert dataset.create_or_append("log", numbers(0)).collect() == [(0,), (0,)]
 
+    def test_attached_files_can_only_be_read(self, raw, odd_dir):
+        before, rows = data_files(odd_dir), materialize(raw.read("dept_alias"))
+        for write in (raw.insert, partial(raw.create_table, overwrite=True)):
+            with pytest.raises(ProtectedDatasetError):
+                write("dept_alias", rows)
+        attach_raw(raw, odd_dir, "dept_alias")
+        with pytest.raises(TableExistsError):
+            attach_raw(raw, f"{odd_dir}/elsewhere", "dept_alias")
+        assert data_files(odd_dir) == before
+
+    def test_open_finds_the_tables_that_another_process_left(self, spark, dataset, raw, numbers, frame, tmp_path):
+        dataset.create_table("t", numbers(1))
+        name = f"{dataset.name}_left"
+        folder = copytree(tmp_path / f"{dataset.name}.db", tmp_path / "with space" / f"{name}.db")
+        (folder / "killed" / "_temporary").mkdir(parents=True)
+
+        left = Dataset.open(spark, name, str(folder.parent))
+        assert left.create_or_append("t", numbers(1)).collect() == [(1,), (1,)]
+        assert left.create_table("t", frame("s string", [["x"]]), overwrite=True).collect() == [("x",)]
+        assert left.create_table("killed", numbers(2), overwrite=True).collect() == [(2,)]
+        left.reset(protect=raw)
+        assert list(folder.iterdir()) == []
+
     def test_reset_empties_the_dataset_in_place(self, dataset, raw, numbers):
         dataset.create_table("t", numbers(1))
         location = dataset.location()
