@@ -75,7 +75,9 @@ class StreamJob(ABC):
         return self._reader().text(self.inbox).toDF("line")
 
     def _reader(self) -> DataStreamReader:
-        return self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch)
+        # By default, Spark would skip a file that is a week older than the newest.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
 
     def _appending(self, rows: DataFrame, output: str) -> DataStreamWriter:
         """Append to a Parquet table. The sink's own log hides the files of failed attempts from readers."""

@@ -1,5 +1,7 @@
 """The streaming jobs between batches, after crashes, and on their side outputs."""
 
+import os
+import time
 from decimal import Decimal
 from pathlib import Path
 
@@ -98,6 +100,16 @@ def test_updates_without_a_student_are_quarantined(folders, arrive):
     assert bag(job.quarantine()) == bag(STUDENT_UPDATES[-1:])
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(folders):
+    job = NominationsByRole(*folders)
+    for name, days_old in [("new", 0), ("old", 400)]:
+        path = Path(job.inbox, f"{name}.tsv")
+        path.write_text(f"1990\tACTOR\tTrue\t{name}")
+        os.utime(path, (0, time.time() - days_old * 86_400))
+        job.run()
+    assert bag(job.result()) == bag([("actor", "new"), ("actor", "old")])
+
+
 def test_short_lines_are_quarantined(folders):
     job = NominationsByRole(*folders)
     Path(job.inbox, "awards.tsv").write_text("1990\tACTOR AND ACTRESS\tTrue\tDuo\n 1990\tACTOR\n")
