@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from typing import Literal, get_args, get_origin
@@ -19,6 +20,8 @@ from tablewright.sources.run_folder import RunFolder
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 if the job refused to go on."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(f"tablewright {options.command.__name__}")
     try:
         for name, folder in options.attach:

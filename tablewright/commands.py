@@ -12,6 +12,8 @@ from tablewright.plans.awards.reports import create_leaderboard
 from tablewright.plans.college import cleaning, refresh
 from tablewright.plans.college import queries as college_queries
 from tablewright.plans.college.constraints import check_constraints
+from tablewright.plans.college.history import StudentHistory
+from tablewright.plans.college.merges import EnrollmentTable, StudentTable
 from tablewright.plans.college.publishing import PublishedCollege
 from tablewright.plans.college.records import RAW_TABLES
 from tablewright.plans.restaurants import menus, pay
@@ -19,7 +21,9 @@ from tablewright.plans.restaurants import queries as restaurant_queries
 from tablewright.plans.upkeep import backup as backups
 from tablewright.plans.upkeep import queries as upkeep_queries
 from tablewright.plans.upkeep import tables as upkeep
+from tablewright.sources import files
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.raw import RAW_SCHEMAS
 from tablewright.sources.run_folder import RunFolder
 from tablewright.streaming import queries as stream_queries
 from tablewright.streaming.awards import NominationsByRole, RoleNominationCounts
@@ -39,6 +43,13 @@ _FILE_JOBS = {
     "counts": nominations.count_from_file,
     "roles": nominations.split_by_role,
 }
+# The tables that take batches, each with the raw table whose schema its batches have.
+_MERGED_TABLES = {
+    "nomination-counts": (nominations.RunningCounts, "academy_award"),
+    "students": (StudentTable, "new_student"),
+    "student-history": (StudentHistory, "student_updates"),
+    "enrollments": (EnrollmentTable, "enrollment_updates"),
+}
 _STREAMS = {
     "nominations-by-role": NominationsByRole,
     "role-counts": RoleNominationCounts,
@@ -83,9 +94,9 @@ def leaderboard(dataset: Dataset) -> None:
     create_leaderboard(dataset).show()
 
 
-def college_stage(raw: Dataset, dataset: Dataset, output: RunFolder, reset: bool = True) -> None:
+def college_stage(raw: Dataset, dataset: Dataset, output: RunFolder, reset: bool = True, strict: bool = False) -> None:
     """Reset a dataset and fill it with the five staging tables."""
-    refresh.rebuild_staging(raw, dataset, output, reset=reset)
+    refresh.rebuild_staging(raw, dataset, output, reset=reset, strict=strict)
 
 
 def college_clean(dataset: Dataset, output: RunFolder, table: Literal["all", *cleaning.CLEANERS] = "all") -> None:
@@ -93,9 +104,12 @@ def college_clean(dataset: Dataset, output: RunFolder, table: Literal["all", *cl
     cleaning.CLEANERS.get(table, cleaning.run_cleaners)(dataset, output)
 
 
-def college_refresh(raw: Dataset, dataset: Dataset, output: RunFolder, resume: bool = False) -> None:
+def college_refresh(
+    raw: Dataset, dataset: Dataset, output: RunFolder, resume: bool = False, strict: bool = False
+) -> None:
     """Rebuild the whole normalized dataset, or resume a rebuild that stopped."""
-    (refresh.resume_refresh if resume else refresh.refresh)(raw, dataset, output)
+    job = refresh.resume_refresh if resume else refresh.refresh
+    job(raw, dataset, output, strict=strict)
 
 
 def college_check(dataset: Dataset) -> None:
@@ -138,6 +152,22 @@ def average_salary(dataset: Dataset) -> None:
     pay.store_average_salary(dataset.read("employee"), dataset)
 
 
+def merge(
+    spark: SparkSession, into: Literal[*_MERGED_TABLES], folder: str, batch: str, save_to: str | None = None
+) -> None:
+    """Merge a Parquet batch, which is known by its path and counts only once, into the table kept in a folder."""
+    table_type, raw_table = _MERGED_TABLES[into]
+    table = table_type(spark, folder)
+    table.merge(files.qualified(spark, batch), spark.read.schema(RAW_SCHEMAS[raw_table]).parquet(batch))
+    if save_to is not None:
+        table.read().write.parquet(save_to)
+
+
+def load_enrollments(spark: SparkSession, raw: Dataset, folder: str) -> None:
+    """Store the raw enrollments in a folder, as the start for merging updates into them."""
+    EnrollmentTable(spark, folder).load(raw.read("current_student"))
+
+
 def stream(spark: SparkSession, job: Literal[*_STREAMS], inbox: str, folder: str, every: str | None = None) -> None:
     """Let a streaming job catch up with its inbox, or keep it running at an interval."""
     _STREAMS[job](spark, inbox, folder).run(every)
@@ -171,6 +201,8 @@ COMMANDS = (
     restore,
     restaurant_foods,
     average_salary,
+    merge,
+    load_enrollments,
     stream,
     stream_takes,
     stream_orphans,

@@ -25,8 +25,8 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A decimal or integer total over a count, to nine decimals, halves away from zero; null for count 0.
 
-    Decimal division rounds once to its own scale and a cast would round again, which can move the last
-    digit. Long division on the remainder rounds only once.
+    A decimal quotient is rounded to its own scale and would be rounded again by a cast, which can move the
+    last digit. Long division on the remainder avoids that.
     """
     total, count = as_column(total), F.nullif(as_column(count), F.lit(0))
     remainder = F.abs(total % count)

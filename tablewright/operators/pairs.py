@@ -1,4 +1,4 @@
-"""Pairs of things that occur together, for reports whose rows are such pairs."""
+"""Many-to-many joins, for reports whose rows are pairs of things that occur together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,61 +12,37 @@ from tablewright.session import shuffle_partitions
 BLOCK_SIZE = 512
 
 
-def pairs_within(rows: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row (``a`` < ``b``) for every two members of a group, given distinct rows of group and member.
+def salted_join(left: DataFrame, right: DataFrame, key: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``left`` is read twice.
 
-    A group of more than ``block_size`` members is hashed into blocks of about that size, and every two
-    blocks meet in a task of their own. No task holds or pairs a whole large group.
+    Spark judges skew by the size of the input, so it would leave the whole product of such a key to one
+    task. Here its left rows are salted into blocks of about ``block_size``, and each block meets a copy of
+    the right rows. Other keys are not copied.
     """
-    rows = rows.select(group, member)
-    large = oversized_groups(rows, [group], block_size)
+    large = oversized_groups(left, [key], block_size)
     if large.isEmpty():
-        return _pairs_in_small_groups(rows, group, member)
-
-    blocks = materialize(
-        lookup(rows, large, [group])
-        .withColumn("blocks", F.coalesce(F.ceil(F.col("group_rows") / block_size), F.lit(1)))
-        .groupBy(group, "blocks", F.pmod(F.xxhash64(member), "blocks").alias("block"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    return _pairs_inside(blocks).union(_pairs_between(blocks.where("blocks > 1"), group))
-
-
-def _pairs_in_small_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
-    return _pairs_inside(rows.groupBy(group).agg(F.collect_list(member).alias("members")))
-
-
-def _pairs_inside(lists: DataFrame) -> DataFrame:
-    later_members = F.slice("members", F.col("index") + 2, F.size("members"))
-    return (
-        lists.where(F.size("members") > 1)
-        .select(F.sort_array("members").alias("members"))
-        .select("members", F.posexplode("members").alias("index", "a"))
-        .select("a", F.explode(later_members).alias("b"))
+        return lookup(left, right, [key], "inner")
+
+    blocks = F.coalesce(F.ceil(F.col("group_rows") / block_size), F.lit(1))
+    own_block, every_block = F.pmod(F.xxhash64(*left.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    salted, copied = (
+        lookup(side, large, [key])
+        .withColumn("_salt", salt)
+        .select(*side.columns, F.struct(key, "_salt").alias("_block"))
+        # A stated number of partitions is not coalesced, however few bytes they hold.
+        .repartition(shuffle_partitions(side.sparkSession), "_block")
+        for side, salt in ((left, own_block), (right, every_block))
     )
+    return copied.drop(key).join(salted.hint("merge"), "_block").select(*left.columns, *right.drop(key).columns)
 
 
-def _pairs_between(blocks: DataFrame, group: str) -> DataFrame:
-    meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-    def side(low: str, high: str, name: str) -> DataFrame:
-        tile = F.struct(group, F.col(low).alias("low"), F.col(high).alias("high"))
-        chosen = meetings.where(F.col(low) < F.col(high)).select(tile, "members").toDF("tile", name)
-        # A stated number of partitions is not coalesced: these rows are few, but each gives many pairs.
-        return chosen.repartition(shuffle_partitions(blocks.sparkSession), "tile")
-
-    return (
-        side("block", "other", "left")
-        .join(side("other", "block", "right").hint("merge"), "tile")
-        .select(F.explode("left").alias("x"), "right")
-        .select("x", F.explode("right").alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    )
+def pairs_within(rows: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One row (``a`` < ``b``) for every two members of a group, for results that consist of just those."""
+    ends = (rows.select(group, F.col(member).alias(end)) for end in "ab")
+    return salted_join(*ends, group, block_size).where("a < b").drop(group)
 
 
-def co_occurrences(
-    rows: DataFrame, basket: str, item: str, min_shared: int, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def co_occurrences(rows: DataFrame, basket: str, item: str, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The item pairs (``a`` < ``b``) found in at least ``min_shared`` baskets, with that exact number.
 
     ``rows`` must be distinct and cheap to read again. Pairing all items of a huge basket would be
@@ -76,19 +52,18 @@ def co_occurrences(
     rows = rows.select(basket, item)
     huge = oversized_groups(rows, [basket], block_size)
     if huge.isEmpty():
-        counts = count_by(_pairs_in_small_groups(rows, basket, item), ["a", "b"], "shared")
-        return counts.where(F.col("shared") >= min_shared)
+        pairs = lookup(rows.toDF(basket, "a"), rows.toDF(basket, "b").hint("merge"), [basket], "inner").where("a < b")
+        return count_by(pairs, ["a", "b"], "shared").where(F.col("shared") >= min_shared)
 
+    in_huge = lookup(rows, huge, [basket], "inner")
     largest_first = [F.desc("group_rows"), F.asc(basket)]
-    left_out = materialize(
-        top_per_key(lookup(rows, huge, [basket], "inner"), [item], largest_first, min_shared - 1).select(basket, item)
-    )
+    left_out = materialize(top_per_key(in_huge, [item], largest_first, min_shared - 1).select(basket, item))
     paired = with_keys_not_in(rows, left_out, [basket, item])
     found = materialize(count_by(pairs_within(paired, basket, item, block_size), ["a", "b"], "shared"))
 
     def left_out_by(end: str, other_end: str) -> DataFrame:
         probes = lookup(found.select("a", "b"), left_out.toDF(basket, end), [end], "inner")
-        return with_keys_in(probes, with_keys_in(rows, huge, [basket]).toDF(basket, other_end), [basket, other_end])
+        return with_keys_in(probes, in_huge.withColumnRenamed(item, other_end), [basket, other_end])
 
     missed = left_out_by("a", "b").union(left_out_by("b", "a")).distinct()
     counts = sum_by(found.union(missed.select("a", "b", F.lit(1))), ["a", "b"], ["shared"])

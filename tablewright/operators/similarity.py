@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import whole_quotient
 from tablewright.operators.grouping import count_by, oversized_groups
 from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
-from tablewright.operators.pairs import pairs_within
+from tablewright.operators.pairs import pairs_within, salted_join
 from tablewright.scratch import materialize
 
 MAX_ALIKE = 50
@@ -90,20 +90,26 @@ def similar_sets(rows: DataFrame, owner: str, item: str, min_similarity: float,
     owners = materialize(_sets_with_rarest_first(rows, owner, item).where(F.size("items") >= min_size))
     sets = materialize(owners.select("set_id", "items").distinct())
 
-    candidates = pairs_within(_prefix_signatures(sets, threshold, min_size), "signature", "set_id").distinct()
+    candidates = _candidate_sets(sets, threshold, min_size)
     for end in "ab":
-        candidates = lookup(candidates, sets.toDF(end, f"items_{end}"), [end], "inner")
+        candidates = lookup(candidates, sets.toDF(f"set_{end}", f"items_{end}"), [f"set_{end}"], "inner")
+    shared, size_a, size_b = F.col("shared"), F.size("items_a"), F.size("items_b")
     similar = (
-        candidates.withColumn("both", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
-        .withColumn("either", F.size("items_a") + F.size("items_b") - F.col("both"))
-        .where(F.col("both") * threshold.denominator >= F.col("either") * threshold.numerator)
-        .select("a", "b", (F.col("both") / F.col("either")).alias("similarity"))
+        candidates.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
+        .where(_reaches(threshold, shared, size_a, size_b))
+        .select("set_a", "set_b", (shared / (size_a + size_b - shared)).alias("similarity"))
     )
-    for end in "ab":
-        similar = lookup(similar, owners.select("set_id", owner).toDF(end, f"owner_{end}"), [end], "inner")
 
+    owners_a, owners_b = (owners.select("set_id", owner).toDF(f"set_{end}", end) for end in "ab")
+    similar = salted_join(materialize(lookup(owners_a, similar, ["set_a"], "inner")), owners_b, "set_b")
     equal = pairs_within(owners, "set_id", owner).withColumn("similarity", F.lit(1.0))
-    return equal.union(similar.select(F.least("owner_a", "owner_b"), F.greatest("owner_a", "owner_b"), "similarity"))
+    return equal.union(similar.select(F.least("a", "b"), F.greatest("a", "b"), "similarity"))
+
+
+def _reaches(threshold: Fraction, shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether two sets with that many shared items are similar enough, in whole numbers."""
+    shared = shared.cast("bigint")
+    return shared * threshold.denominator >= (size_a - shared + size_b) * threshold.numerator
 
 
 def _without_outsize_set(rows: DataFrame, owner: str, threshold: Fraction) -> DataFrame:
@@ -121,11 +127,33 @@ def _sets_with_rarest_first(rows: DataFrame, owner: str, item: str) -> DataFrame
     return counted.groupBy(owner).agg(items.alias("items")).withColumn("set_id", digest)
 
 
+def _candidate_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The pairs of sets with a common signature that leaves them enough items to share.
+
+    The smaller set of a similar pair can lack fewer of its items than the larger, so it offers only some of
+    its signatures. Thus a crowd of sets that are alike, but not alike enough, never meets.
+    """
+    signatures = _prefix_signatures(sets, threshold, min_size)
+    as_smaller = signatures.where(_reaches(threshold, F.col("at_most"), F.col("size"), F.col("size")))
+    smaller, larger = (
+        side.toDF("signature", f"set_{end}", f"size_{end}", f"at_most_{end}")
+        for side, end in ((as_smaller, "a"), (signatures, "b"))
+    )
+    return (
+        salted_join(smaller, larger.hint("merge"), "signature")
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(_reaches(threshold, F.least("at_most_a", "at_most_b"), F.col("size_a"), F.col("size_b")))
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
 def _prefix_signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Every choice of ``width`` items among the ``spare + width`` rarest of a set.
 
     ``spare`` is how many of its items a similar set can lack, so the ``width`` rarest items that two
-    similar sets share are such a choice in both.
+    similar sets share are such a choice in both. The items that this choice skips are not shared, which
+    leaves ``at_most`` that can be.
     """
     size, width, spare = F.size("items").cast("bigint"), F.col("width"), F.col("spare")
     next_limits = [limit for limit, _ in _SIGNATURE_WIDTHS[1:]] + [math.inf]
@@ -146,4 +174,5 @@ def _prefix_signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> D
         indexes = F.when(width > step, F.sequence(F.col("index") + 1, spare + step)).otherwise(F.array("index"))
         chosen = chosen.withColumn("index", F.explode(indexes))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("items", "index")))
-    return chosen.select("signature", "set_id")
+    skipped = F.col("index") + 1 - width
+    return chosen.select("signature", "set_id", size.alias("size"), (size - skipped).alias("at_most"))

@@ -26,11 +26,11 @@ def type_award_lines(lines: DataFrame) -> Screened:
         .when(~matches_whole("year", "[0-9]{4}"), "bad_year")
         .when(~matches_whole("winner", "(?i:true|false)?"), "bad_winner")
     )
-    judged = split_award_lines(lines).withColumn("reason", reason)
-    typed = judged.where(F.isnull("reason")).select(
+    checked = split_award_lines(lines).withColumn("reason", reason)
+    typed = checked.where(F.isnull("reason")).select(
         F.col("year").try_cast("bigint"), "category", F.col("winner").try_cast("boolean"), "entity"
     )
-    return Screened(typed, judged.where(F.isnotnull("reason")).select("reason", "line"))
+    return Screened(typed, checked.where(F.isnotnull("reason")).select("reason", "line"))
 
 
 def load_award_file(input_path: str, dataset: Dataset) -> Screened:

@@ -101,7 +101,7 @@ class RunningCounts:
         add_up = partial(sum_by, keys=["name"], values=["count"])
         self._table = MergedTable(spark, folder, COUNT_SCHEMA, ["name"], add_up)
 
-    def add(self, batch_id: str, awards: DataFrame) -> bool:
+    def merge(self, batch_id: str, awards: DataFrame) -> bool:
         """Add the nominations of a batch. False, and no change, if that batch was added before."""
         return self._table.merge(batch_id, count_acting(awards))
 

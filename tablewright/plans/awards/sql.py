@@ -37,7 +37,7 @@ GROUP BY entity
 """
 
 LOADED_AND_QUARANTINED = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN entity IS NULL THEN 'short'
                    WHEN NOT regexp_full_match(year, '[0-9]{{4}}') THEN 'bad_year'
                    WHEN lower(winner) NOT IN ('', 'true', 'false') THEN 'bad_winner' END AS reason
@@ -45,9 +45,9 @@ WITH judged AS (
 )
 SELECT try_cast(year AS BIGINT) AS year, category, nullif(lower(winner), '') = 'true' AS winner, entity,
        reason, NULL AS line
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 UNION ALL
-SELECT NULL, NULL, NULL, NULL, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT NULL, NULL, NULL, NULL, reason, line FROM checked WHERE reason IS NOT NULL
 """
 
 FILE_TABLE_DIFFERENCES = f"""

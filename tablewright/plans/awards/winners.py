@@ -42,7 +42,7 @@ class WinRates:
 
 
 def estimate_with_holdout(awards: DataFrame) -> DataFrame:
-    """Score the rows without a winner, and every fifth year, which is held out to judge the estimates."""
+    """Score the rows without a winner, and every fifth year, which is held out to evaluate the estimates."""
     trains = F.isnotnull("winner") & ~(F.col("year") % 5).eqNullSafe(0)
     return WinRates.fit(awards.where(trains)).score(awards.where(~trains))
 

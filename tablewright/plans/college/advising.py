@@ -10,6 +10,7 @@ from tablewright.operators.ordered import OrderedGroups
 from tablewright.operators.pairs import co_occurrences
 from tablewright.plans.college.records import GRADE_POINTS, best_points, listed_enrollments
 from tablewright.scratch import materialize
+from tablewright.session import shuffle_partitions
 
 # How many average grades are added to the record of a class, and of a student, to steady it.
 _EFFECT_PRIORS = {"cno": 1.0, "sid": 0.5}
@@ -17,10 +18,11 @@ _LOWEST, _HIGHEST = float(min(GRADE_POINTS.values())), float(max(GRADE_POINTS.va
 
 MIN_SHARED_STUDENTS = 2
 _FIRST_PAGE_RULES = 24
+_CLASSES_PER_SALT = 128
 
 
 def is_held_out() -> Column:
-    """The enrollments kept from training to judge a model: those whose two keys end in the same character."""
+    """The enrollments kept from training to evaluate a model: those whose two keys end in the same character."""
     return (F.col("sid") != "") & (F.right("sid", F.lit(1)) == F.right("cno", F.lit(1)))
 
 
@@ -66,6 +68,9 @@ def recommend(takes: DataFrame, places: int = 10) -> DataFrame:
     # Later rules cannot make the list, so leaving them out changes nothing.
     depth = F.col("classes") + places
     wanted = conditions.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+    # Rules repeat each other's suggestions, which merge before the shuffle if a student's rows lie together.
+    salt = F.pmod(F.hash("cno"), F.ceil(F.col("classes") / _CLASSES_PER_SALT))
+    wanted = wanted.repartition(shuffle_partitions(takes.sparkSession), "sid", salt)
     suggestions = lookup(wanted, _ranked_rules(takes, students.count()), ["cno", "page"], "inner")
     scored = (
         suggestions.where(F.col("rank") <= depth)

@@ -52,7 +52,7 @@ class StudentHistory:
         )
         self._versions = MergedTable.upserted(spark, f"{folder}/versions", HISTORY_SCHEMA, ["sid", "version_number"])
 
-    def apply(self, batch_id: str, student_updates: DataFrame) -> None:
+    def merge(self, batch_id: str, student_updates: DataFrame) -> None:
         """Apply a batch once. After a failure, offer the same batch again."""
         batch = clean_updates(student_updates)
         self._updates.merge(batch_id, batch.distinct())

@@ -36,9 +36,9 @@ class StudentTable:
         outcome = (
             F.when(F.isnull("stored"), "inserted").when(F.col("stored") == record, "unchanged").otherwise("updated")
         )
-        judged = materialize(lookup(intake, stored, ["sid"]).select(*STUDENT_COLUMNS, outcome.alias("outcome")))
-        self._table.merge(batch_id, judged.where(F.col("outcome") != "unchanged"))
-        return judged.select("sid", "outcome")
+        compared = materialize(lookup(intake, stored, ["sid"]).select(*STUDENT_COLUMNS, outcome.alias("outcome")))
+        self._table.merge(batch_id, compared.where(F.col("outcome") != "unchanged"))
+        return compared.select("sid", "outcome")
 
     def read(self) -> DataFrame:
         """The stored records."""
@@ -63,7 +63,7 @@ class EnrollmentTable:
         never_updated = dict.fromkeys(["update_id", "updated_at", "kind"], F.lit(None))
         self._table.merge("initial load", enrollments(current_student).distinct().withColumns(never_updated))
 
-    def apply(self, batch_id: str, updates: DataFrame) -> None:
+    def merge(self, batch_id: str, updates: DataFrame) -> None:
         """Apply a batch once. Updates without a student, a class or a known kind go to the quarantine."""
         usable = all_present("sid", "cno", "kind") & F.col("kind").isin(*UPDATE_KINDS)
         decisive = newest_by_key(updates.where(usable), ["sid", "cno"], UPDATE_ORDER)

@@ -145,7 +145,7 @@ def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     history = StudentHistory(spark, work.path("history"))
     for batch_id, updates in batches_by_arrival(work.raw("student_updates")).items():
-        history.apply(batch_id, updates)
+        history.merge(batch_id, updates)
     return history.read()
 
 

@@ -16,10 +16,11 @@ STAGING_TABLES = ("student_temp", "teacher_temp", "class", "teaches", "takes_tem
 FINAL_TABLES = ("student", "teacher", "class", "teaches", "takes")
 
 
-def rebuild_staging(raw: Dataset, output: Dataset, run: RunFolder, *, reset: bool = True) -> None:
+def rebuild_staging(raw: Dataset, output: Dataset, run: RunFolder, *, reset: bool = True, strict: bool = False) -> None:
     """Fill the output dataset with the five staging tables.
 
     With ``reset`` it is first dropped with all it holds; without, an existing staging table is an error.
+    With ``strict``, credits that are no integer stop the job instead of being reported.
     """
     raw.require_present(*RAW_TABLES)
     if reset:
@@ -27,17 +28,17 @@ def rebuild_staging(raw: Dataset, output: Dataset, run: RunFolder, *, reset: boo
     else:
         output.create().require_absent(*STAGING_TABLES)
     progress = _Progress(output)
-    progress.restart_with([])
-    progress.complete(_staging_steps(raw, output, run))
+    progress.record([])
+    progress.complete(_staging_steps(raw, output, run, strict))
 
 
-def refresh(raw: Dataset, output: Dataset, run: RunFolder) -> None:
+def refresh(raw: Dataset, output: Dataset, run: RunFolder, *, strict: bool = False) -> None:
     """Drop the output dataset and build all its tables anew. Cleaning starts once staging is complete."""
-    rebuild_staging(raw, output, run)
+    rebuild_staging(raw, output, run, strict=strict)
     _Progress(output).complete(_cleaning_steps(output, run))
 
 
-def resume_refresh(raw: Dataset, output: Dataset, run: RunFolder) -> set[str]:
+def resume_refresh(raw: Dataset, output: Dataset, run: RunFolder, *, strict: bool = False) -> set[str]:
     """Finish a refresh that stopped, and return the names of the tables that did not need writing again.
 
     A table is reused only if its step is on record as complete; a partly written one is replaced.
@@ -47,17 +48,17 @@ def resume_refresh(raw: Dataset, output: Dataset, run: RunFolder) -> set[str]:
     reused = {table for table in progress.completed() if output.has(table)}
     if not reused.issuperset(STAGING_TABLES):
         reused -= CLEANERS.keys()
-    progress.restart_with(reused)
-    progress.complete(_staging_steps(raw, output, run))
+    progress.record(reused)
+    progress.complete(_staging_steps(raw, output, run, strict))
     progress.complete(_cleaning_steps(output, run))
     return reused
 
 
-def _staging_steps(raw: Dataset, output: Dataset, run: RunFolder) -> dict[str, Step]:
+def _staging_steps(raw: Dataset, output: Dataset, run: RunFolder, strict: bool) -> dict[str, Step]:
     return {
         "student_temp": partial(staging.stage_students, raw, output, overwrite=True),
         "teacher_temp": partial(staging.stage_teachers, raw, output, overwrite=True),
-        "class": partial(staging.stage_classes, raw, output, run, overwrite=True),
+        "class": partial(staging.stage_classes, raw, output, run, overwrite=True, strict=strict),
         "teaches": partial(staging.stage_teaches, raw, output, overwrite=True),
         "takes_temp": partial(staging.stage_takes, raw, output, overwrite=True),
     }
@@ -78,7 +79,7 @@ class _Progress:
         number = self._journal.last_number()
         return self._journal.read(number)["completed"] if number else []
 
-    def restart_with(self, completed: Iterable[str]) -> None:
+    def record(self, completed: Iterable[str]) -> None:
         self._journal.write(self._journal.last_number() + 1, {"completed": sorted(completed)})
 
     def complete(self, steps: Mapping[str, Step]) -> None:
@@ -87,7 +88,7 @@ class _Progress:
         def run_and_record(table: str) -> None:
             steps[table]()
             with self._lock:
-                self.restart_with([*self.completed(), table])
+                self.record([*self.completed(), table])
 
         completed = self.completed()
         pending = [table for table in steps if table not in completed]

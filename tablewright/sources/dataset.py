@@ -1,6 +1,7 @@
 """Datasets: databases of Parquet tables in the session's catalog."""
 
 import json
+import logging
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
@@ -21,6 +22,8 @@ from tablewright.schemas import Schema, as_struct, conform
 from tablewright.sources import files
 from tablewright.sources.text import write_records
 
+_log = logging.getLogger(__name__)
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -85,6 +88,7 @@ class Dataset:
         protected_paths = filter(None, [protect.location(), *map(protect._table_location, protect.tables())])
         if any(files.is_within(self.spark, path, location) for path in protected_paths):
             raise ProtectedDatasetError(f"dropping {self.name} would remove files of {protect.name}")
+        _log.info("Dropping and recreating dataset %s", self.name)
         self.spark.sql(f"DROP DATABASE {_quoted(self.name)} CASCADE")
         self._create_at(location)
 
@@ -139,23 +143,14 @@ class Dataset:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
     def create_table(self, table: str, rows: DataFrame, *, overwrite: bool = False) -> DataFrame:
-        """Store rows as a table and return it. An existing table is an error unless ``overwrite`` is set.
-
-        The table is registered before it is filled. A run that is killed midway thus leaves a table
-        that the next run can overwrite, not stray files that block the name.
-        """
-        name = self.qualified(table)
+        """Store rows as a table and return it. An existing table is an error unless ``overwrite`` is set."""
         if not overwrite:
             self.require_absent(table)
         if self.has(table):
             self._replace(table, rows)
-            return self.read(table)
-        self.spark.catalog.createTable(name, source="parquet", schema=rows.schema)
-        try:
-            rows.write.insertInto(name)
-        except Exception:
-            self.spark.sql(f"DROP TABLE {name}")
-            raise
+        else:
+            self._add(table, rows)
+        _log.info("Stored table %s.%s", self.name, table)
         return self.read(table)
 
     def overwrite_table(
@@ -186,6 +181,15 @@ class Dataset:
         """Add rows to a table that is created on first use, and return it."""
         return self.insert(table, rows) if self.has(table) else self.create_table(table, rows)
 
+    def _add(self, table: str, rows: DataFrame) -> None:
+        """Register first and fill then, so that a killed run leaves a table to overwrite, not stray files."""
+        self.spark.catalog.createTable(self.qualified(table), source="parquet", schema=rows.schema)
+        try:
+            rows.write.insertInto(self.qualified(table))
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            raise
+
     def _replace(self, table: str, rows: DataFrame) -> None:
         self._require_own(table)
         if self.read(table).dtypes == rows.dtypes:

@@ -1,10 +1,11 @@
 """A Parquet table that takes batches of changes, each exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from hashlib import sha256
 from typing import Self
-from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tablewright.sources.journal import Journal
 
 COMMIT = "_commit"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -89,30 +92,34 @@ class MergedTable:
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge a batch that is already combined within itself. False if it had been merged before."""
         if self.has_merged(batch_id):
+            _log.info("Skipped batch %s, which %s already holds", batch_id, self.folder)
             return False
-        old, columns = self._current(), as_struct(self.schema).names
-        number = old.number + 1
-        part, commit = f"data/{number:010d}-{uuid4().hex}", F.lit(number).cast("bigint").alias(COMMIT)
-        rows = batch.select(columns).to(as_struct(self.schema)).select(*columns, commit)
-
-        if old.change_bytes < self.rewrite_share * old.base_bytes and len(old.changes) < self.max_changes:
-            new = replace(old, changes=[*old.changes, part], change_bytes=old.change_bytes + self._store(rows, part))
-        else:
-            if old.base is not None:
-                combined = self.combine(self._load(old.parts()).unionByName(rows))
-                rows = combined.select(*columns, commit)
-            new = _Version(base=part, base_bytes=self._store(rows, part))
-
+        old = self._current()
+        new = self._write_next_version(old, batch)
         # The newest entry names only its own batch, so the one before needs a receipt first.
         if old.batch_id is not None and not files.exists(self.spark, self._receipt(old.batch_id)):
             files.create_file(self.spark, self._receipt(old.batch_id))
-        self._journal().write(number, asdict(replace(new, number=number, batch_id=batch_id)))
+        self._journal().write(new.number, asdict(replace(new, batch_id=batch_id)))
+        _log.info("Merged batch %s into %s", batch_id, self.folder)
         return True
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current version. Older ones may go once their readers have finished."""
         return [f"{self.folder}/{part}" for part in self._current().parts()]
 
+    def _write_next_version(self, old: _Version, batch: DataFrame) -> _Version:
+        number, schema = old.number + 1, as_struct(self.schema)
+        part = f"data/{number:010d}-{uuid4().hex}"
+        commit = F.lit(number).cast("bigint").alias(COMMIT)
+        rows = batch.select(schema.names).to(schema).select("*", commit)
+
+        if old.change_bytes < self.rewrite_share * old.base_bytes and len(old.changes) < self.max_changes:
+            change_bytes = old.change_bytes + self._store(rows, part)
+            return replace(old, number=number, changes=[*old.changes, part], change_bytes=change_bytes)
+        if old.base is not None:
+            rows = self.combine(self._load(old.parts()).unionByName(rows)).select(*schema.names, commit)
+        return _Version(number, base=part, base_bytes=self._store(rows, part))
+
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/commits")
 
@@ -121,7 +128,7 @@ class MergedTable:
         return _Version(**self._journal().read(number)) if number else _Version()
 
     def _receipt(self, batch_id: str) -> str:
-        return f"{self.folder}/merged/batch-{quote(batch_id, safe='')}"
+        return f"{self.folder}/merged/{sha256(batch_id.encode()).hexdigest()}"
 
     def _load(self, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{part}" for part in parts]

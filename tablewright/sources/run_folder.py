@@ -1,5 +1,6 @@
 """The folder in which one run of a job leaves its text outputs, reports and stage dumps."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -14,6 +15,8 @@ from tablewright.sources.text import write_records
 # A stage that takes work even to define is given as a function, which is called only if it is dumped.
 Stage = DataFrame | Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunFolder:
@@ -29,7 +32,9 @@ class RunFolder:
     @classmethod
     def start(cls, output_folder: str, *, dump_stages: bool = True) -> Self:
         """The folder of a run that starts now."""
-        return cls(f"{output_folder.rstrip('/')}/output/{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}", dump_stages)
+        path = f"{output_folder.rstrip('/')}/output/{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}"
+        _log.info("Text outputs of this run go to %s", path)
+        return cls(path, dump_stages)
 
     def __truediv__(self, name: str) -> Self:
         return replace(self, path=f"{self.path}/{name}")

@@ -55,7 +55,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12) if floats else left == right
 
     extra, missing = in_order(actual - expected), in_order(expected - actual)
-    message = f"{len(extra)} extra rows such as {extra[:3]}, {len(missing)} missing such as {missing[:3]}"
+    message = f"{data_dir}: {len(extra)} extra rows such as {extra[:3]}, {len(missing)} missing such as {missing[:3]}"
     assert len(extra) == len(missing), message
     assert all(all(map(close, left, right)) for left, right in zip(extra, missing, strict=True)), message
 

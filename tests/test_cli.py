@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from tablewright.cli import main
+from tablewright.plans.awards.sql import NOMINATION_COUNTS
 from tablewright.sources.raw import raw_path
 from tests.odd_rows import AWARD_LINES
+from tests.support import assert_matches_sql
 
 
 def run_all(*commands: str) -> None:
@@ -62,7 +64,25 @@ def test_query_and_stream_commands(spark, raw, odd_dir, tmp_path):
     assert {path.name for path in Path(tmp_path, "jobs").iterdir()} == {"progress", "means", "takes", "orphans"}
 
 
-def test_a_refusal_gives_status_1_and_a_message(raw, tmp_path, capsys):
+def test_merge_commands_count_a_batch_once(spark, raw, odd_dir, tmp_path):
+    batches = {
+        "nomination-counts": "academy_award",
+        "students": "new_student",
+        "student-history": "student_updates",
+        "enrollments": "enrollment_updates",
+    }
+    merges = [
+        f"merge --into {into} --folder {tmp_path}/{into} --batch {raw_path(odd_dir, table)}"
+        for into, table in batches.items()
+    ]
+    run_all(f"load-enrollments --raw {raw.name} --folder {tmp_path}/enrollments", *merges)
+    run_all(f"{merges[0]}/ --save-to {tmp_path}/counts")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), odd_dir, NOMINATION_COUNTS)
+
+
+def test_a_refusal_gives_status_1_and_a_message(raw, dataset, tmp_path, capsys):
+    assert main(f"college-refresh --raw {raw.name} --dataset {dataset.name} --output {tmp_path} --strict".split()) == 1
+    assert "credits are not an integer" in capsys.readouterr().err
     assert main(f"college-refresh --raw {raw.name} --dataset {raw.name} --output {tmp_path}".split()) == 1
     assert "cannot be its output" in capsys.readouterr().err
 

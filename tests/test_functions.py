@@ -101,7 +101,7 @@ def test_parse_integer(check):
 
 @in_batches
 @given(st.lists(st.tuples(st.integers(-(10**18), 10**18), st.integers(1, 10**12)), min_size=50))
-def test_exact_mean_rounds_once_and_away_from_zero(frame, sums):
+def test_exact_mean_is_rounded_once_and_away_from_zero(frame, sums):
     halves_and_near_misses = [(1, 20_000_000), (-1, 20_000_000), (10**5, 2 * 10**12 + 1), (400, 3)]
     rows = [(Decimal(cents).scaleb(-2), count) for cents, count in sums + halves_and_near_misses]
     means = frame("total decimal(28,2), n bigint", rows).withColumn("mean", exact_mean("total", "n"))

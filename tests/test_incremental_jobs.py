@@ -20,7 +20,7 @@ in_both_orders = pytest.mark.parametrize("order", [[0, 1, 2, 0], [2, 1, 1, 0]])
 def test_running_counts_never_count_a_batch_twice(spark, frame, odd_dir, tmp_path):
     for number, is_new in [(0, True), (1, True), (0, False), (2, True), (2, False)]:
         batch = frame("academy_award", ACADEMY_AWARD[number::3])
-        assert RunningCounts(spark, str(tmp_path)).add(str(number), batch) is is_new
+        assert RunningCounts(spark, str(tmp_path)).merge(str(number), batch) is is_new
     assert_matches_sql(RunningCounts(spark, str(tmp_path)).read(), odd_dir, NOMINATION_COUNTS)
 
 
@@ -40,7 +40,7 @@ def test_a_late_update_never_undoes_a_newer_one(spark, frame, tmp_path, order):
     EnrollmentTable(spark, str(tmp_path)).load(frame("current_student", start))
     for number in order:
         table = EnrollmentTable(spark, str(tmp_path))
-        table.apply(str(number), frame("enrollment_updates", ENROLLMENT_UPDATES[number::3]))
+        table.merge(str(number), frame("enrollment_updates", ENROLLMENT_UPDATES[number::3]))
     assert bag(table.read()) == bag(
         [("S2", "C1", "B", BIG_ID), ("S3", "C1", "A", None), ("S3", "C1", None, None), ("N9", "Z1-A", None, 7)]
     )
@@ -51,7 +51,7 @@ def test_a_late_update_never_undoes_a_newer_one(spark, frame, tmp_path, order):
 def test_a_late_update_takes_its_place_in_history(spark, frame, odd_dir, tmp_path, order):
     for number in order:
         versions = history.StudentHistory(spark, str(tmp_path))
-        versions.apply(str(number), frame("student_updates", STUDENT_UPDATES[number::3]))
+        versions.merge(str(number), frame("student_updates", STUDENT_UPDATES[number::3]))
     assert_matches_sql(versions.read(), odd_dir, STUDENT_VERSIONS)
 
 
@@ -59,8 +59,8 @@ def test_history_recovers_from_a_stop_between_its_two_writes(spark, frame, odd_d
     versions, updates = history.StudentHistory(spark, str(tmp_path)), frame("student_updates", STUDENT_UPDATES)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(history, "versions", lambda _: 1 / 0)
-        versions.apply("all", updates)
-    versions.apply("all", updates)
+        versions.merge("all", updates)
+    versions.merge("all", updates)
     assert_matches_sql(versions.read(), odd_dir, STUDENT_VERSIONS)
 
 

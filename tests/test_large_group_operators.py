@@ -123,6 +123,13 @@ def test_similar_sets_misses_no_pair_of_any_size(frame, rng, threshold, min_size
     assert bag(found) == bag(row for row in similarities if row[2] >= threshold)
 
 
+def test_a_crowd_of_sets_that_are_not_quite_similar_costs_no_comparisons(spark):
+    # All 5 billion pairs share 8 of 12 items, so comparing them would never finish.
+    items = F.array(*(F.lit(-n).cast("bigint") for n in range(1, 9)), 2 * F.col("id"), 2 * F.col("id") + 1)
+    rows = spark.range(100_000).withColumn("item", F.explode(items))
+    assert similar_sets(rows, "id", "item", 0.8, 5).isEmpty()
+
+
 def test_frequent_itemsets_equal_brute_force(frame, rng):
     baskets = {number: sorted(rng.sample(range(12), rng.randint(1, 8))) for number in range(100)}
     counts = Counter(items for basket in baskets.values() for size in (1, 2, 3) for items in combinations(basket, size))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on the sample tables, odd rows and no rows."""
 
+from functools import partial
+
 import pytest
 
 from tablewright.plans.awards import queries as awards
@@ -10,6 +12,7 @@ from tablewright.plans.restaurants import queries as restaurants
 from tablewright.plans.restaurants import sql as restaurant_sql
 from tablewright.plans.upkeep import queries as upkeep
 from tablewright.plans.upkeep import sql as upkeep_sql
+from tablewright.session import run_together
 from tablewright.streaming import queries as streaming
 from tablewright.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
@@ -94,5 +97,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_query_matches_sql(spark, query, sample_dir, odd_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, EXPECTED[query])
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
