@@ -1,6 +1,7 @@
 """Stacking tables, and reducing them to one record per key."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -72,8 +73,11 @@ def most_frequent_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The rows of a stream without their later copies. ``keys`` identify a row, if fewer than all columns do.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], remember_for: timedelta | None = None) -> DataFrame:
+    """The rows of a stream without their later copies, which ``keys`` identify.
+
+    A row is remembered for good, or for at least ``remember_for``; then the time at which it was first seen
+    is added as ``seen_at``. That clock is the job's own, so no row is ever dropped for being late.
 
     Unlike a batch ``distinct``, a stream sends every copy to the task that remembers the row. Copies are
     therefore thinned out first, within each Arrow batch, so that a flood of them cannot swamp that task.
@@ -83,4 +87,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> Data
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys or stream.columns))
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if remember_for is None:
+        return thinned.dropDuplicates(list(keys))
+    seen = thinned.withColumn("seen_at", F.current_timestamp())
+    delay = f"{remember_for.total_seconds()} seconds"
+    return seen.withWatermark("seen_at", delay).dropDuplicatesWithinWatermark(list(keys))

@@ -1,82 +1,26 @@
-"""Exact similarity joins.
+"""An exact join of sets by Jaccard similarity.
 
-Both operators derive signatures that any two similar values are certain to share, join on those, and
-verify the few candidates. Nothing is missed, and values that are not alike are not compared.
+This is prefix filtering with a positional filter (Xiao, Wang, Lin and Yu, 2008). A signature holds several
+of a set's rarest items, not one, since with few different items even the rarest is shared by many sets.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import whole_quotient
-from tablewright.operators.grouping import count_by, oversized_groups
-from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
+from tablewright.operators.grouping import count_by
+from tablewright.operators.joins import lookup
 from tablewright.operators.pairs import pairs_within, salted_join
 from tablewright.scratch import materialize
 
-MAX_ALIKE = 50
-_MIN_GAP = 2
-_ROUGH_GAPS = 3
-_FINE_GAPS = 32
-
 # (size of the larger set of a pair from which it applies, items per signature). Wide signatures are the
 # most selective, but their number grows quickly with the size of a set.
 _SIGNATURE_WIDTHS = ((0, 4), (35, 2), (200, 1))
 
 
-def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str, max_alike: int = MAX_ALIKE) -> DataFrame:
-    """The texts ``a`` < ``b`` of one block that differ by inserting, deleting or replacing one code point."""
-    matches = _one_edit_join(rows, rows, block, text, [0], max_alike)
-    return matches.select(*block, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def one_edit_matches(
-    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_alike: int = MAX_ALIKE
-) -> DataFrame:
-    """Each text ``a`` of ``left`` with each text ``b`` of ``right`` in its block that is one edit away."""
-    return _one_edit_join(left, right, block, text, [0, 1], max_alike).distinct()
-
-
-def _one_edit_join(
-    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, right_stretches: list[int], max_alike: int
-) -> DataFrame:
-    """Tile each text with gaps and join on what is left without one, since an edit lies within one gap.
-
-    Three wide gaps are cheap and tell nearly all texts apart. Where more than ``max_alike`` texts still
-    look alike, they are not compared with each other but tiled again, with short gaps.
-    """
-
-    def signatures(sides: Sequence[DataFrame], gaps: int) -> Iterator[DataFrame]:
-        for side, stretches, name in zip(sides, ([0, 1], right_stretches), "ab", strict=True):
-            yield _without_one_gap(side, block, text, gaps, stretches).withColumnRenamed(text, name)
-
-    rough_a, rough_b = signatures([left, right], _ROUGH_GAPS)
-    rough_a = materialize(rough_a)
-    crowded = oversized_groups(rough_a, ["signature"], max_alike)
-    candidates = with_keys_not_in(rough_a, crowded, ["signature"]).join(rough_b, ["signature", *block])
-    if not crowded.isEmpty():
-        alike = [with_keys_in(side, crowded, ["signature"]).drop("signature").distinct() for side in (rough_a, rough_b)]
-        fine_a, fine_b = signatures([side.toDF(*block, text) for side in alike], _FINE_GAPS)
-        candidates = candidates.union(fine_a.join(fine_b.hint("merge"), ["signature", *block]))
-    return candidates.where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select(*block, "a", "b")
-
-
-def _without_one_gap(rows: DataFrame, block: Sequence[str], text: str, gaps: int, stretches: list[int]) -> DataFrame:
-    """Up to ``gaps`` signatures for each of ``stretches``, laid out as for a text that much longer."""
-    length, gap, start = F.col("_length"), F.col("_gap"), F.col("_start")
-    before, after = F.left(text, start), F.right(text, length - start - gap)
-    return (
-        rows.withColumn("_length", F.explode(F.array(*(F.length(text) + stretch for stretch in stretches))))
-        .where(length > 0)
-        .withColumn("_gap", F.greatest(F.lit(_MIN_GAP), F.ceil(length / gaps).cast("int")))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, gap)))
-        .select(*block, text, F.xxhash64(*block, length, start, before, after).alias("signature"))
-    )
-
-
 def similar_sets(rows: DataFrame, owner: str, item: str, min_similarity: float, min_size: int) -> DataFrame:
     """The owners ``a`` < ``b`` whose sets of items reach a Jaccard ``similarity``, given distinct rows.
 

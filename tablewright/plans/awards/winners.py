@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.scratch import materialize
 
 # How many nominations a nominee, or a category, needs before its own record weighs as much as the average.
 NOMINEE_PRIOR = 5
@@ -25,10 +26,11 @@ class WinRates:
     def fit(cls, awards: DataFrame) -> Self:
         """Learn from the rows whose winner is known."""
         known = awards.where(F.isnotnull("winner"))
-        wins, rows = known.agg(F.count_if("winner"), F.count("*")).first()
+        by_category = materialize(known.groupBy("category").agg(_record().alias("_category_record")))
+        wins, rows = by_category.select("_category_record.*").groupBy().sum().fillna(0).first()
         return cls(
             overall=(wins + 1) / (rows + 2),
-            by_category=known.groupBy("category").agg(_record().alias("_category_record")),
+            by_category=by_category,
             by_nominee=known.groupBy(_nominee()).agg(_record().alias("_nominee_record")),
         )
 

@@ -4,16 +4,15 @@ Each cleaner replaces its table and returns it. In the run's folder it leaves a
 it could not make sense of, and a dump of each stage.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.names import split_person_name
-from tablewright.operators.dedup import dedup_by_key, stack
-from tablewright.operators.grouping import count_by, count_rows, group_overview
+from tablewright.operators.dedup import dedup_by_key
+from tablewright.operators.grouping import count_by, group_overview
 from tablewright.operators.integrity import foreign_key_violations
 from tablewright.plans.college.records import (
     STUDENT_SCHEMA,
@@ -24,45 +23,50 @@ from tablewright.plans.college.records import (
     with_real_dob,
     without_section,
 )
-from tablewright.session import run_together
+from tablewright.session import Step, run_together
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.run_folder import RunFolder, Stage
-from tablewright.sources.text import read_lines
-
-DUMPED_STAGES = {
-    "student": ("input", "formatted", "grouped", "deduplicated"),
-    "teacher": ("input", "formatted", "grouped", "deduplicated"),
-    "takes": ("input", "classes", "repaired"),
-}
 
 
 def clean_students(dataset: Dataset, run: RunFolder) -> DataFrame:
     """``student``: one whole record per student, with a real date of birth."""
-    staged = dataset.read("student_temp")
+    staged, folder = dataset.read("student_temp"), run / "student"
     formatted = with_real_dob(staged)
-    students = dedup_by_key(formatted, ["sid"], [_gaps("fname", "lname", "dob")])
-    unreadable = staged.where(F.isnotnull("dob") & normalize_date("dob").isNull())
-    stages = [staged, formatted, partial(group_overview, formatted, ["sid"]), students]
-    return _store(dataset, "student", STUDENT_SCHEMA, stages, run, {"unreadable_dates": unreadable})
+    run_together(
+        dataset.spark,
+        _storing(dataset, "student", _most_complete(formatted, "sid"), STUDENT_SCHEMA, folder, "deduplicated"),
+        folder.writing("unreadable_dates", staged.where(F.isnotnull("dob") & normalize_date("dob").isNull())),
+        *folder.dumping({"input": staged, "formatted": formatted, "grouped": _grouped(formatted, "sid")}),
+    )
+    return dataset.read("student")
 
 
 def clean_teachers(dataset: Dataset, run: RunFolder, *, trim_names: bool = False) -> DataFrame:
     """``teacher``: one whole record per teacher, with first and last name apart and the department in full."""
-    staged = dataset.read("teacher_temp")
+    staged, folder = dataset.read("teacher_temp"), run / "teacher"
     named = staged.withColumn("name", split_person_name("instructor", trim=trim_names))
     formatted = with_full_department(named.select("tid", "name.*", "dept"))
-    teachers = dedup_by_key(formatted, ["tid"], [_gaps("fname", "lname", "dept")])
-    one_piece = named.where(F.isnotnull("instructor") & F.isnull("name.lname")).drop("name")
-    stages = [staged, formatted, partial(group_overview, formatted, ["tid"]), teachers]
-    return _store(dataset, "teacher", TEACHER_SCHEMA, stages, run, {"incomplete_names": one_piece})
+    run_together(
+        dataset.spark,
+        _storing(dataset, "teacher", _most_complete(formatted, "tid"), TEACHER_SCHEMA, folder, "deduplicated"),
+        folder.writing("incomplete_names", named.where("instructor IS NOT NULL AND name.lname IS NULL").drop("name")),
+        *folder.dumping({"input": staged, "formatted": formatted, "grouped": _grouped(formatted, "tid")}),
+    )
+    return dataset.read("teacher")
 
 
 def clean_takes(dataset: Dataset, run: RunFolder) -> DataFrame:
     """``takes``: every staged enrollment, with the section cut off class numbers that are not listed."""
-    staged, classes = dataset.read("takes_temp"), dataset.read("class").select("cno")
-    unmatched = foreign_key_violations(count_by(staged, ["cno"], "enrollments"), classes, "cno", without_section)
-    stages = [staged, classes, repair_class_numbers(staged, classes)]
-    return _store(dataset, "takes", TAKES_SCHEMA, stages, run, {"unmatched_classes": unmatched})
+    staged, folder = dataset.read("takes_temp"), run / "takes"
+    classes = dataset.read("class").select("cno")
+    per_class = count_by(staged, ["cno"], "enrollments")
+    run_together(
+        dataset.spark,
+        _storing(dataset, "takes", repair_class_numbers(staged, classes), TAKES_SCHEMA, folder, "repaired"),
+        folder.writing("unmatched_classes", foreign_key_violations(per_class, classes, "cno", without_section)),
+        *folder.dumping({"input": staged, "classes": classes}),
+    )
+    return dataset.read("takes")
 
 
 CLEANERS = {"student": clean_students, "teacher": clean_teachers, "takes": clean_takes}
@@ -73,34 +77,22 @@ def run_cleaners(dataset: Dataset, run: RunFolder) -> None:
     run_together(dataset.spark, *(partial(cleaner, dataset, run) for cleaner in CLEANERS.values()))
 
 
-def count_dumped_lines(spark: SparkSession, run: RunFolder) -> DataFrame:
-    """The ``line_count`` of each ``job`` and ``stage`` that a run of the cleaners dumped."""
-
-    def of_job(job: str) -> DataFrame:
-        lines = {stage: read_lines(spark, (run / job / stage).path) for stage in DUMPED_STAGES[job]}
-        return stack({stage: count_rows(rows, "line_count") for stage, rows in lines.items()}, "stage")
-
-    return stack({job: of_job(job) for job in DUMPED_STAGES}, "job")
+def _most_complete(records: DataFrame, key: str) -> DataFrame:
+    """Of each person's records, the one with the fewest null or empty fields."""
+    gaps = sum((F.isnull(name) | (F.col(name).cast("string") == "")).cast("int") for name in records.columns)
+    return dedup_by_key(records, [key], [gaps])
 
 
-def _gaps(*columns: str) -> Column:
-    """How many of the columns are null or empty. Of a person's records, the most complete is kept."""
-    return sum((F.isnull(name) | (F.col(name).cast("string") == "")).cast("int") for name in columns)
+def _grouped(records: DataFrame, key: str) -> Stage:
+    return partial(group_overview, records, [key])
 
 
-def _store(
-    dataset: Dataset, table: str, schema: str, stages: list[Stage], run: RunFolder, reports: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Store the last stage as the table, and write the reports and dumps at the same time."""
-    *earlier_names, last_name = DUMPED_STAGES[table]
-    *earlier_stages, result = stages
-    folder = run / table
+def _storing(dataset: Dataset, table: str, rows: DataFrame, schema: str, folder: RunFolder, stage: str) -> Step:
+    """A step that replaces the table and then dumps it as the last stage, which is thus computed only once."""
 
-    def store_result() -> DataFrame:
-        stored = dataset.overwrite_table(table, result, schema)
-        run_together(dataset.spark, *folder.dumping({last_name: stored}))
-        return stored
+    def store() -> None:
+        stored = dataset.overwrite_table(table, rows, schema)
+        for dump in folder.dumping({stage: stored}):
+            dump()
 
-    writes = [folder.writing(name, rows) for name, rows in reports.items()]
-    dumps = folder.dumping(dict(zip(earlier_names, earlier_stages, strict=True)))
-    return run_together(dataset.spark, store_result, *writes, *dumps)[0]
+    return store

@@ -10,7 +10,7 @@ from tablewright.functions.text import fold
 from tablewright.operators.components import linked_groups
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
-from tablewright.operators.similarity import one_edit_pairs
+from tablewright.operators.similar_texts import one_edit_pairs
 from tablewright.scratch import materialize
 
 # Entered for students whose date of birth is not known.

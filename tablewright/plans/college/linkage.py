@@ -13,7 +13,7 @@ from tablewright.functions.columns import all_present
 from tablewright.operators.dedup import dedup_by_key
 from tablewright.operators.grouping import count_by, sum_by
 from tablewright.operators.joins import lookup, with_keys_not_in
-from tablewright.operators.similarity import one_edit_matches
+from tablewright.operators.similar_texts import one_edit_matches
 from tablewright.operators.sketches import is_sampled
 from tablewright.plans.college.identity import with_folded_names, with_full_name, without_placeholder_dob
 from tablewright.plans.college.records import STUDENT_COLUMNS, with_real_dob

@@ -113,7 +113,7 @@ def college_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, college, run = _new_run(spark, data_dir)
     refresh.rebuild_staging(raw, college, run)
     cleaning.run_cleaners(college, run)
-    return cleaning.count_dumped_lines(spark, run)
+    return stack({job: (run / job).count_dumped_lines(spark) for job in cleaning.CLEANERS}, "job")
 
 
 def college_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:

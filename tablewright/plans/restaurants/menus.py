@@ -9,7 +9,7 @@ from tablewright.functions.text import fold
 from tablewright.operators.grouping import count_by
 from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.routing import explode_delimited
-from tablewright.operators.similarity import similar_sets
+from tablewright.operators.similar_sets import similar_sets
 from tablewright.scratch import materialize
 from tablewright.sources.dataset import Dataset
 

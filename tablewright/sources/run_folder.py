@@ -7,14 +7,19 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.dedup import stack
+from tablewright.operators.grouping import count_rows
 from tablewright.session import Step
-from tablewright.sources.text import write_records
+from tablewright.sources import files
+from tablewright.sources.text import read_lines, write_records
 
 # A stage that takes work even to define is given as a function, which is called only if it is dumped.
 Stage = DataFrame | Callable[[], DataFrame]
 
+_STAGES = "stages"
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,9 +49,15 @@ class RunFolder:
         return partial(write_records, rows, (self / name).path)
 
     def dumping(self, stages: Mapping[str, Stage]) -> list[Step]:
-        """One step per named stage that writes it as text; none if dumps are off."""
+        """One step per named stage that writes it as text under ``stages``; none if dumps are off."""
 
         def dump(name: str, stage: Stage) -> None:
-            write_records(stage() if callable(stage) else stage, (self / name).path)
+            write_records(stage() if callable(stage) else stage, (self / _STAGES / name).path)
 
         return [partial(dump, name, stage) for name, stage in stages.items()] if self.dump_stages else []
+
+    def count_dumped_lines(self, spark: SparkSession) -> DataFrame:
+        """The ``line_count`` of each ``stage`` that was dumped here."""
+        stages = self / _STAGES
+        lines = {name: read_lines(spark, (stages / name).path) for name in files.visible_subfolders(spark, stages.path)}
+        return stack({name: count_rows(rows, "line_count") for name, rows in lines.items()}, "stage")

@@ -1,5 +1,5 @@
 """The batch jobs' counterparts for files that keep arriving, on Structured Streaming.
 
-Results do not depend on batch borders, arrival order or restarts. No watermark is set, because a feed
-may be late by any amount and a watermark would drop such rows; state is kept on disk instead.
+Results do not depend on batch borders, arrival order or restarts. A feed may be late by any amount, so
+no watermark is set on its own times, which would drop such rows; state is kept on disk instead.
 """

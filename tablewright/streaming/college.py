@@ -17,10 +17,15 @@ from tablewright.operators.joins import lookup_in_stream
 from tablewright.plans.college.feeds import MAX_DELAY, is_late
 from tablewright.plans.college.history import UPDATE_SCHEMA, clean_updates
 from tablewright.plans.college.records import TAKES_SCHEMA, UPDATE_ORDER, enrollments, without_section
+from tablewright.schemas import as_struct
 from tablewright.sources.merged_table import COMMIT, MergedTable
 from tablewright.sources.raw import RAW_SCHEMAS
 from tablewright.streaming.job import StreamJob, merging
 
+QUICK_DROP_SCHEMA = (
+    "add_id bigint, drop_id bigint, sid string, cno string, added_at timestamp_ntz, dropped_at timestamp_ntz"
+)
+
 
 @dataclass(frozen=True)
 class CleanTakes(StreamJob):
@@ -29,7 +34,7 @@ class CleanTakes(StreamJob):
     classes: DataFrame
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        first_seen = first_arrivals(enrollments(self._arriving_rows("current_student")))
+        first_seen = first_arrivals(enrollments(self._arriving_rows("current_student")), ["sid", "cno", "grade"])
         repaired = repair_foreign_key(first_seen, self.classes, "cno", without_section, join=lookup_in_stream)
         return {"takes": self._appending(repaired, "takes")}
 
@@ -99,15 +104,19 @@ class StudentUpsert(StreamJob):
 
 @dataclass(frozen=True)
 class DailyEnrollment(StreamJob):
-    """Counts adds and drops per day and class. Updates received after ``max_delay`` are counted and kept apart."""
+    """Counts adds and drops per day and class. Updates received after ``max_delay`` are counted and kept apart.
+
+    ``remember_for`` bounds the state; an update that is delivered again after that long may count again.
+    """
 
     max_delay: timedelta = MAX_DELAY
+    remember_for: timedelta | None = None
 
     def writers(self) -> dict[str, DataStreamWriter]:
         updates = self._arriving_rows("enrollment_updates")
         used = updates.where(F.isnotnull("cno") & F.col("kind").isin("add", "drop"))
-        counted = first_arrivals(used.drop("sid", "grade"), ["update_id"])
-        late = first_arrivals(used.where(is_late(self.max_delay)), ["update_id"])
+        counted = first_arrivals(used.drop("sid", "grade"), ["update_id"], self.remember_for)
+        late = first_arrivals(used.where(is_late(self.max_delay)), ["update_id"], self.remember_for).drop("seen_at")
         return {"counts": merging(counted, self._counts, self._count_batch), "late": self._appending(late, "late")}
 
     def result(self) -> DataFrame:
@@ -134,31 +143,35 @@ class DailyEnrollment(StreamJob):
         return MergedTable(self.spark, f"{self.folder}/counts", schema, keys, add_up)
 
 
+@dataclass(frozen=True)
 class QuickDrops(StreamJob):
     """Appends each pair of an add and a drop of one student and class that are at most a day apart.
 
     Whichever of the two arrives second makes the pair. They are joined on the day of the add too, so an
     update meets only those of its own and the neighbouring day, however busy a student and class are.
+    ``remember_for`` bounds the state; updates that arrive further apart than that are not paired.
     """
 
+    remember_for: timedelta | None = None
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        adds = self._updates("add", "add_id", "added_at").withColumn("day", F.to_date("added_at"))
+        adds = self._updates("add", "added_at").withColumn("day", F.to_date("added_at"))
         days_of_add = F.array(F.to_date("dropped_at"), F.date_sub("dropped_at", 1))
-        drops = self._updates("drop", "drop_id", "dropped_at").withColumn("day", F.explode(days_of_add))
-        time_between = F.col("dropped_at") - F.col("added_at")
-        pairs = (
-            adds.join(drops, ["sid", "cno", "day"])
-            .where(time_between.between(interval(timedelta(0)), interval(timedelta(days=1))))
-            .select("add_id", "drop_id", "sid", "cno", "added_at", "dropped_at")
-        )
-        return {"pairs": self._appending(pairs, "pairs")}
+        drops = self._updates("drop", "dropped_at").withColumn("day", F.explode(days_of_add))
+
+        is_pair = F.col("dropped_at").between(F.col("added_at"), F.col("added_at") + interval(timedelta(days=1)))
+        if self.remember_for is not None:
+            add_seen, memory = F.col("add_seen_at"), interval(self.remember_for)
+            is_pair &= F.col("drop_seen_at").between(add_seen - memory, add_seen + memory)
+        pairs = adds.join(drops, ["sid", "cno", "day"]).where(is_pair)
+        return {"pairs": self._appending(pairs.select(as_struct(QUICK_DROP_SCHEMA).names), "pairs")}
 
     def result(self) -> DataFrame:
         """The pairs found so far."""
-        times = "added_at timestamp_ntz, dropped_at timestamp_ntz"
-        return self._appended("pairs", f"add_id bigint, drop_id bigint, sid string, cno string, {times}")
+        return self._appended("pairs", QUICK_DROP_SCHEMA)
 
-    def _updates(self, kind: str, id_name: str, time_name: str) -> DataFrame:
+    def _updates(self, kind: str, time_name: str) -> DataFrame:
         updates = self._arriving_rows("enrollment_updates").where(all_present("sid", "cno") & (F.col("kind") == kind))
-        once = first_arrivals(updates.select("update_id", "sid", "cno", "updated_at"), ["update_id"])
-        return once.toDF(id_name, "sid", "cno", time_name)
+        once = first_arrivals(updates.select("update_id", "sid", "cno", "updated_at"), ["update_id"], self.remember_for)
+        names = {"update_id": f"{kind}_id", "updated_at": time_name, "seen_at": f"{kind}_seen_at"}
+        return once.withColumnsRenamed(names)

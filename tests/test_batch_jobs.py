@@ -56,14 +56,14 @@ class TestAwards:
         assert dataset.tables() == ["actor_nominations", "actress_nominations"]
         for run in runs:
             assert {"name": "Ann Lee", "nominations": 3} in written_records(f"{run.path}/actor_counts")
-            assert [1, 1, 1] in [group["tallies"] for group in written_records(f"{run.path}/grouped")]
-            assert [pair["tag"] for pair in written_records(f"{run.path}/extracted")].count("actress") == 2
+            assert [1, 1, 1] in [group["tallies"] for group in written_records(f"{run.path}/stages/grouped")]
+            assert [pair["tag"] for pair in written_records(f"{run.path}/stages/extracted")].count("actress") == 2
 
     @pytest.mark.parametrize(("dump_stages", "stages"), [(True, {"input", "extracted", "grouped"}), (False, set())])
     def test_stage_dumps_can_be_switched_off(self, raw, dataset, tmp_path, dump_stages, stages):
         run = RunFolder.start(str(tmp_path), dump_stages=dump_stages)
         nominations.count_from_table(raw.read("academy_award"), dataset, run)
-        assert {folder.name for folder in Path(run.path).iterdir()} == {"counts", *stages}
+        assert {path.parent.name for path in data_files(run.path)} == {"counts", *stages}
 
     def test_leaderboard_is_sorted_and_follows_its_table(self, dataset, frame):
         dataset.create_table("academy_award", frame("academy_award", [(1990, "ACTRESS", True, "A")]))

@@ -13,7 +13,8 @@ from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.ordered import OrderedGroups, as_of_join, median_by, number_rows
 from tablewright.operators.pairs import co_occurrences, pairs_within
 from tablewright.operators.reach import count_reached
-from tablewright.operators.similarity import one_edit_matches, one_edit_pairs, similar_sets
+from tablewright.operators.similar_sets import similar_sets
+from tablewright.operators.similar_texts import one_edit_matches, one_edit_pairs
 from tests.support import bag
 
 

@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tablewright.streaming.awards import NominationsByRole
 from tablewright.streaming.college import CleanTakes, DailyEnrollment, OrphanClassNumbers, QuickDrops, StudentUpsert
 from tablewright.streaming.job import STATE_SETTINGS
 from tablewright.streaming.restaurants import AverageSalary
-from tablewright.streaming.sql import DAILY_ENROLLMENT_COUNTS
+from tablewright.streaming.sql import DAILY_ENROLLMENT_COUNTS, QUICK_DROPS
 from tests.odd_rows import ENROLLMENT_UPDATES, RAW_CLASS, STUDENT_UPDATES, at
 from tests.support import assert_matches_sql, bag
 
@@ -92,6 +93,26 @@ def test_a_drop_waits_for_its_add_however_late_that_comes(folders, arrive):
         assert job.result().count() == pairs
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"), [(DailyEnrollment, DAILY_ENROLLMENT_COUNTS), (QuickDrops, QUICK_DROPS)], ids=["daily", "drops"]
+)
+def test_bounded_state_expires_without_changing_the_result(folders, arrive, odd_dir, configure, job_type, sql):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    job = job_type(*folders, remember_for=timedelta(milliseconds=100), state_partitions=1)
+
+    def state_rows_after(updates):
+        arrive(job.inbox, "enrollment_updates", updates)
+        queries = job.start()
+        for query in queries:
+            query.awaitTermination()
+        return max(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
+
+    assert state_rows_after(ENROLLMENT_UPDATES) >= 7
+    assert_matches_sql(job.result(), odd_dir, sql)
+    later = [(20 + n, f"S{n}", "C9", None, kind, at(200), at(200)) for n, kind in enumerate(["add", "drop"])]
+    assert state_rows_after(later) <= 3
+
+
 def test_updates_without_a_student_are_quarantined(folders, arrive):
     job = StudentUpsert(*folders)
     arrive(job.inbox, "student_updates", STUDENT_UPDATES)
