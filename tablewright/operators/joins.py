@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows. Null keys equal each other."""
+"""Joins that stay balanced when one key holds a large share of the left side's rows.
+
+The right side should have few rows per key. Null keys equal each other.
+"""
 
 from collections.abc import Sequence
 

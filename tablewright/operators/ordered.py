@@ -33,8 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], alias: str, *, s
     sliced = checkpoint(
         ranges.sortWithinPartitions(*order).withColumns({_SLICE: F.spark_partition_id(), "_position": position})
     )
-    sizes = dict(sorted(count_by(sliced, [_SLICE]).collect()))
-    first_numbers = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
+    rows_per_slice = dict(sorted(count_by(sliced, [_SLICE]).collect()))
+    first_numbers = zip(rows_per_slice, accumulate(rows_per_slice.values(), initial=1), strict=False)
     offsets = small_frame(rows.sparkSession, first_numbers, f"{_SLICE} int, _first bigint")
     numbered = sliced.join(F.broadcast(offsets), _SLICE)
     return numbered.select((F.col("_first") + F.col("_position")).alias(alias), *rows.columns)

@@ -35,7 +35,7 @@ def versions(updates: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> Data
 
 def with_student_at_the_time(enrollment_updates: DataFrame, student_updates: DataFrame) -> DataFrame:
     """Each enrollment update once, with the name and birth date that the student feed had last sent by then."""
-    return as_of_join(enrollment_updates.distinct(), clean_updates(student_updates), ["sid"], UPDATE_ORDER)
+    return as_of_join(enrollment_updates.distinct(), clean_updates(student_updates).distinct(), ["sid"], UPDATE_ORDER)
 
 
 class StudentHistory:

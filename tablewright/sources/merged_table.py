@@ -45,10 +45,10 @@ class MergedTable:
     sums, the newest record, or nothing. It must give the same whether batches are combined one by one
     or together. Its input has the extra column `COMMIT`, which grows from batch to batch.
 
-    A merge normally writes only the batch, and readers combine it with the rows that it touches. Once
-    the changes reach ``rewrite_share`` of the table's size, or ``max_changes`` folders, the next merge
-    rewrites the table. Either becomes visible through one journal entry, so a failed merge changes
-    nothing, and a DataFrame that was read earlier keeps showing the table as it was.
+    A merge normally writes only the batch, and readers combine it with the rows that it touches. At
+    ``max_changes`` folders the changes are packed into one, and only when they reach ``rewrite_share`` of
+    the table's size is the table rewritten. Each merge becomes visible through one journal entry, so a
+    failed one changes nothing, and a DataFrame that was read earlier keeps showing the table as it was.
     """
 
     spark: SparkSession
@@ -75,15 +75,17 @@ class MergedTable:
         if not version.changes:
             return base.select(columns)
         changes = self._load(version.changes)
-        touched = self.combine(with_keys_in(base, changes, self.keys).unionByName(changes))
-        return with_keys_not_in(base, changes, self.keys).select(columns).union(touched.select(columns))
+        changed_keys = changes.select(*self.keys).distinct()
+        touched = self.combine(with_keys_in(base, changed_keys, self.keys).unionByName(changes))
+        return with_keys_not_in(base, changed_keys, self.keys).select(columns).union(touched.select(columns))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``. Other keys are dropped before anything is combined."""
         parts = self._current().parts()
         if not parts:
             return self.read()
-        return self.combine(with_keys_in(self._load(parts), wanted, self.keys)).select(as_struct(self.schema).names)
+        rows = with_keys_in(self._load(parts), wanted.select(*self.keys).distinct(), self.keys)
+        return self.combine(rows).select(as_struct(self.schema).names)
 
     def has_merged(self, batch_id: str) -> bool:
         """Whether a batch of that id was ever merged, by this process or an earlier one."""
@@ -113,12 +115,15 @@ class MergedTable:
         commit = F.lit(number).cast("bigint").alias(COMMIT)
         rows = batch.select(schema.names).to(schema).select("*", commit)
 
-        if old.change_bytes < self.rewrite_share * old.base_bytes and len(old.changes) < self.max_changes:
-            change_bytes = old.change_bytes + self._store(rows, part)
-            return replace(old, number=number, changes=[*old.changes, part], change_bytes=change_bytes)
-        if old.base is not None:
-            rows = self.combine(self._load(old.parts()).unionByName(rows)).select(*schema.names, commit)
-        return _Version(number, base=part, base_bytes=self._store(rows, part))
+        if old.change_bytes >= self.rewrite_share * old.base_bytes:
+            if old.base is not None:
+                rows = self.combine(self._load(old.parts()).unionByName(rows)).select(*schema.names, commit)
+            return _Version(number, base=part, base_bytes=self._store(rows, part))
+        if len(old.changes) >= self.max_changes:
+            packed = self._load(old.changes).unionByName(rows)
+            return replace(old, number=number, changes=[part], change_bytes=self._store(packed, part))
+        change_bytes = old.change_bytes + self._store(rows, part)
+        return replace(old, number=number, changes=[*old.changes, part], change_bytes=change_bytes)
 
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/commits")

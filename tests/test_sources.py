@@ -144,7 +144,7 @@ class TestMergedTable:
         add_up = partial(sum_by, keys=["key"], values=["n"])
         return MergedTable(spark, str(tmp_path / "totals"), "key string, n bigint", ["key"], add_up)
 
-    @pytest.mark.parametrize(("rewrite_share", "max_changes", "folders"), [(0, 9, 1), (99, 9, 5), (99, 2, 2)])
+    @pytest.mark.parametrize(("rewrite_share", "max_changes", "folders"), [(0, 9, 1), (99, 9, 5), (99, 3, 2)])
     def test_result_does_not_depend_on_when_it_is_rewritten(self, totals, frame, rewrite_share, max_changes, folders):
         totals = replace(totals, rewrite_share=rewrite_share, max_changes=max_changes)
         assert totals.read().isEmpty()
