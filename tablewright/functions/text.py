@@ -17,6 +17,7 @@ WHITE_SPACE = (
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _PLAIN_TITLE_CASE = "[A-Z][a-z]*+(?:[ ,'-]++[A-Z][a-z]*+){0,20}+"
 _WORD_BREAK = "\uffff "
+_SHORT_TEXT = 80
 
 
 def strip_whitespace(text: ColumnOrName) -> Column:
@@ -72,3 +73,19 @@ def title_case(text: ColumnOrName) -> Column:
     broken = F.regexp_replace(text, f"{_CASED_LETTER}+| ", _WORD_BREAK + "$0")
     titled = F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
     return F.when(matches_whole(text, _PLAIN_TITLE_CASE), as_column(text)).otherwise(titled)
+
+
+def one_edit_apart(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """True where inserting, deleting or replacing exactly one code point turns one text into the other.
+
+    ``levenshtein`` takes quadratic time even with a threshold, so long texts are instead compared from
+    their first difference on.
+    """
+    agreeing = F.zip_with(F.split(left, ""), F.split(right, ""), lambda one, other: one.eqNullSafe(other))
+    first_difference = F.array_position(agreeing, False).cast("int")
+    rests_agree = any_of(
+        F.substr(left, first_difference + skip_left) == F.substr(right, first_difference + skip_right)
+        for skip_left, skip_right in ((1, 1), (0, 1), (1, 0))
+    )
+    if_short = F.levenshtein(left, right, 1) == 1
+    return F.when(F.length(left) <= _SHORT_TEXT, if_short).otherwise((first_difference > 0) & rests_agree)

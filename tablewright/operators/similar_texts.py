@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import one_edit_apart
 from tablewright.operators.grouping import oversized_groups
 from tablewright.operators.joins import with_keys_in, with_keys_not_in
 from tablewright.scratch import materialize
@@ -54,7 +55,7 @@ def _one_edit_join(
         alike = [with_keys_in(side, crowded, ["signature"]).drop("signature").distinct() for side in (rough_a, rough_b)]
         fine_a, fine_b = signatures([side.toDF(*block, text) for side in alike], _FINE_GAPS)
         candidates = candidates.union(fine_a.join(fine_b.hint("merge"), ["signature", *block]))
-    return candidates.where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select(*block, "a", "b")
+    return candidates.where((F.col("a") != F.col("b")) & one_edit_apart("a", "b")).select(*block, "a", "b")
 
 
 def _without_one_gap(rows: DataFrame, block: Sequence[str], text: str, gaps: int, stretches: list[int]) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.names import split_person_name
 from tablewright.functions.numbers import exact_mean, parse_integer
-from tablewright.functions.text import contains_any, prefix_before, recode, split_field, strip_whitespace, title_case
+from tablewright.functions.text import (
+    contains_any,
+    one_edit_apart,
+    prefix_before,
+    recode,
+    split_field,
+    strip_whitespace,
+    title_case,
+)
 from tests.support import plain
 
 # Each example is a whole batch of values, since every example costs a Spark job.
@@ -63,6 +71,16 @@ def test_title_case_equals_python(check, texts):
     check(title_case, {text: text.title() for text in texts})
 
 
+@pytest.mark.parametrize("length", [3, 100_000])
+def test_one_edit_apart(frame, length):
+    text = "𐐨" + "ab" * length
+    one_edit = [text[1:], text[:-1], text + "x", "x" + text[1:], text[:4] + "𐐨" + text[4:], text[:4] + "x" + text[5:]]
+    others = [text, text[2:], text + "xy", "x" + text[1:-1] + "x", "𐐨ba" + text[3:], ""]
+    rows = frame("a string, b string", [(text, other) for other in one_edit + others])
+    verdicts = rows.select(one_edit_apart("a", "b"), one_edit_apart("b", "a")).collect()
+    assert verdicts == [(True, True)] * len(one_edit) + [(False, False)] * len(others)
+
+
 def test_split_person_name(check):
     expected = {
         "lee,ann": ("Ann", "Lee"),
