@@ -1,7 +1,8 @@
 """Running a caller's own Python logic over rows or groups, for what no column expression can say.
 
 Logic takes and gives records, which are plain dicts. They travel in Arrow batches rather than through
-pandas, so a null stays None and a large integer keeps its value.
+pandas, so a null stays None and a large integer keeps its value. A record that logic gives must have
+every field of the declared schema; further fields are dropped.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -103,8 +104,8 @@ def reduce_groups(
 
     if for_large_groups is None or (large := oversized_groups(rows, keys, max_group_rows)).isEmpty():
         return in_python(rows)
-    in_spark = for_large_groups(with_keys_in(rows, large, keys)).to(as_struct(schema))
-    return in_python(with_keys_not_in(rows, large, keys)).union(in_spark)
+    in_spark = for_large_groups(with_keys_in(rows, large, keys)).select(as_struct(schema).names)
+    return in_python(with_keys_not_in(rows, large, keys)).union(in_spark.to(as_struct(schema)))
 
 
 def _transform(rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[Record]], schema: Schema) -> DataFrame:
@@ -114,8 +115,10 @@ def _transform(rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = function(record for batch in batches for record in _records(batch))
-        for some_results in batched(results, _OUTPUT_BATCH_ROWS):
-            yield pa.RecordBatch.from_struct_array(pa.array(some_results, pa.struct(arrow_schema)))
+        # Values are taken at once, because logic may change a record and yield it again.
+        values = (tuple([result[name] for name in declared.names]) for result in results)
+        for some_values in batched(values, _OUTPUT_BATCH_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(some_values, pa.struct(arrow_schema)))
 
     return rows.mapInArrow(run, declared)
 

@@ -28,14 +28,13 @@ class StudentTable:
         """Upsert students and return each sid's ``outcome``: inserted, updated or unchanged.
 
         Of several records of a sid, the first by ``order`` counts; by default the least name and date.
-        Only records that change something are written.
+        Only records that change something are written, and a batch that was merged before changes nothing.
         """
         intake = dedup_by_key(students.select(*STUDENT_COLUMNS).where(F.isnotnull("sid")), ["sid"], order)
         record = F.struct(*STUDENT_COLUMNS)
         stored = self._table.read_keys(students).select("sid", record.alias("stored"))
-        outcome = (
-            F.when(F.isnull("stored"), "inserted").when(F.col("stored") == record, "unchanged").otherwise("updated")
-        )
+        changes_nothing = F.lit(self._table.has_merged(batch_id)) | (F.col("stored") == record)
+        outcome = F.when(changes_nothing, "unchanged").when(F.isnull("stored"), "inserted").otherwise("updated")
         compared = materialize(lookup(intake, stored, ["sid"]).select(*STUDENT_COLUMNS, outcome.alias("outcome")))
         self._table.merge(batch_id, compared.where(F.col("outcome") != "unchanged"))
         return compared.select("sid", "outcome")

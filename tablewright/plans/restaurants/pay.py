@@ -75,7 +75,7 @@ def salary_spread(employees: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
 def _spread_of_one_employer(employer: Record, staff: Iterator[Record]) -> list[Record]:
     salaries = [row["salary"] for row in staff if row["salary"] is not None]
     if not salaries:
-        return [{**employer, "salaries": 0}]
+        return [{**employer, "salaries": 0, "median_salary": None, "median_deviation": None}]
     middle = median(salaries)
     deviation = median(abs(salary - middle) for salary in salaries)
     spread = {"salaries": len(salaries), "median_salary": float(middle), "median_deviation": float(deviation)}

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablewright.errors import LookupTooLargeError
@@ -29,6 +30,20 @@ def test_flat_map_gives_zero_one_or_many_rows(frame):
     assert bag(result) == bag(zip([0, *range(25_000)]))
 
 
+def test_logic_may_change_one_record_and_yield_it_again(frame):
+    def reuse(row):
+        for letter in "ab":
+            row["letter"] = letter
+            yield row
+
+    assert bag(flat_map(frame("n int", [[1]]), reuse, "letter string")) == bag(zip("ab"))
+
+
+def test_a_misnamed_field_fails_instead_of_becoming_null(frame):
+    with pytest.raises(PythonException, match="KeyError: 'id'"):
+        flat_map(frame("n int", [[1]]), lambda row: [{"restaurant_id": row["n"]}], "id int").collect()
+
+
 def test_flat_map_tagged_names_the_output_of_each_row(frame):
     def divisors(row):
         return [(f"by_{divisor}", row) for divisor in (2, 3) if row["n"] % divisor == 0]

@@ -26,11 +26,13 @@ def test_running_counts_never_count_a_batch_twice(spark, frame, odd_dir, tmp_pat
 
 def test_merging_the_same_intake_again_changes_no_record(spark, frame, tmp_path):
     students = StudentTable(spark, str(tmp_path))
-    students.merge("current", frame("new_student", [("S1", "A", "B", date(2000, 1, 1)), ("S2", "C", "D", None)]))
+    current = frame("new_student", [("S1", "A", "B", date(2000, 1, 1)), ("S2", "C", "D", None)])
+    students.merge("current", current)
     intake = frame("new_student", [("S1", "A", None, None), ("S3", "E", "F", None), ("S3", "G", "H", None)])
     by_last_name = [F.desc("lname")]
     assert dict(students.merge("intake", intake, by_last_name).collect()) == {"S1": "updated", "S3": "inserted"}
     assert dict(students.merge("again", intake, by_last_name).collect()) == {"S1": "unchanged", "S3": "unchanged"}
+    assert dict(students.merge("current", current).collect()) == {"S1": "unchanged", "S2": "unchanged"}
     assert bag(students.read()) == bag([("S1", "A", None, None), ("S2", "C", "D", None), ("S3", "G", "H", None)])
 
 
