@@ -158,3 +158,20 @@ def test_count_reached_with_more_labels_than_fit_in_a_word(frame, rng):
     expected = Counter(label for keys in members.values() for label in {x for key in keys for x in labels.get(key, [])})
     labelled, linked = frame("key int, label int", as_rows(labels)), frame("member int, key int", as_rows(members))
     assert dict(count_reached(labelled, ["label"], "key", linked, "member", "n").collect()) == expected
+
+
+def test_results_can_be_read_again_after_everything_on_the_executors_is_lost(spark, frame):
+    edges = frame("one int, other int", pairwise(range(100)))
+    results = [
+        connected_components(edges),
+        number_rows(edges, ["one"], "number", slices=4),
+        median_by(edges, ["one"], F.col("other"), "median"),
+    ]
+    before = [bag(result) for result in results]
+
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert [bag(result) for result in results] == before
