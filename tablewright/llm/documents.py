@@ -11,17 +11,23 @@ A table of documents has an integer ``doc_id``, a ``text`` and any other columns
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.steps import broadcast_if_small
 from tablewright.operators.joins import lookup
+from tablewright.sources.raw import raw_path
 
 # What tells rows apart, since ids may repeat.
 KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of a folder's tables ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    return spark.read.parquet(raw_path(data_dir, table))
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Just the `KEY` columns and the ``text``, which is never null."""
     return documents.select(

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import measured_bytes
 from tablewright.scratch import fresh_path
+from tablewright.session import temporary_settings
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _COUNTERS_PER_ROW = 1 << 15
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, compressed tightly because they may be as large as the corpus."""
+    """Compute rows once into the shared folder, where they outlive any executor, and return the stored table.
+
+    Steps may be as large as the corpus. So the rows are compressed tightly, and Spark is told to free the shuffle
+    files that led to them at once instead of at some later garbage collection.
+    """
     path = fresh_path(rows.sparkSession, "corpus-step")
-    rows.write.parquet(path, compression="zstd")
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
