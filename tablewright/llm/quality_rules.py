@@ -22,7 +22,7 @@ SAMPLE_ROWS = 2000
 # Timings that differ by less are noise.
 _LEAST_SECONDS = 0.005
 
-log = logging.getLogger(__name__)
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,43 +59,45 @@ def apply_rules(
 ) -> DataFrame:
     """Add ``kept``, ``rejected_by`` (the first rule that fired) and each ``report`` measure, under its own name.
 
-    The rules are timed on about ``sample_rows`` documents and then run in order of rejections per second; a
-    document meets no rule after the one that rejects it. The sample decides only the order. ``kept`` never depends
-    on it, but of several rules that would reject a document, another may be named in another run. Reported measures
-    are computed once for every document, and are free for the rules.
+    Costs and rejections are measured on about ``sample_rows`` documents, and the rules then run in order of
+    rejections per second. A document meets no rule after the one that rejects it, and a measure is computed when the
+    first rule needs it. The sample decides only the order: ``kept`` never depends on it, but of several rules that
+    would reject a document, another may be named in another run. Reported measures are computed for every document.
 
-    A null text counts as empty, so the default rules reject it as too short. A rule that gives null does not
-    reject. Otherwise the rules of `tablewright.llm.documents` hold.
+    A null text counts as empty, so the default rules reject it. A rule that gives null does not reject. Otherwise
+    the rules of `tablewright.llm.documents` hold.
     """
-    reported = {measure.__name__: _measured(measure) for measure in report}
     rows = working_rows(documents)
-    verdicts = {rule.name: _verdict(rule, report) for rule in rules}
-    if len(verdicts) != len(rules):
-        raise ValueError("every rule needs a name of its own")
-
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = store(rows.select("text").sample(share, seed=0).withColumns(reported))
-    order = cascade_order(_costs(sample, verdicts), _rejections(sample, verdicts))
-    log.info("quality rules run in the order %s", ", ".join(order))
-
-    first_fired = F.coalesce(*(F.when(verdicts[name], name) for name in order), F.lit(None).cast("string"))
-    judged = rows.withColumns(reported).withColumn("rejected_by", first_fired)
-    results = {name: F.col(name) for name in (*reported, "rejected_by")}
-    return with_results(documents, judged, {**results, "kept": F.isnull("rejected_by")})
-
-
-def cascade_order(costs: Mapping[str, float], rejections: Mapping[frozenset[str], int]) -> list[str]:
-    """Order rules by rejections per cost, each judged on the documents that the rules before it let through.
-
-    ``rejections`` counts documents by the set of rules that reject them. Ties go to the cheaper rule.
+    sample = store(rows.select("text").sample(min(1.0, sample_rows / max(rows.count(), 1)), seed=0))
+    to_pay_for = dict.fromkeys(measure for rule in rules for measure in rule.needs if measure not in report)
+    order = cascade_order(rules, _costs(sample, list(to_pay_for)), _rejections(sample, rules))
+    _log.info("Quality rules run in the order %s", ", ".join(rule.name for rule in order))
+
+    measured = rows.withColumns({measure.__name__: _measured(measure) for measure in report})
+    reported = {measure: F.col(measure.__name__) for measure in report}
+    judged = measured.withColumn("rejected_by", _first_to_reject(order, reported))
+    verdict = {"rejected_by": F.col("rejected_by"), "kept": F.isnull("rejected_by")}
+    return with_results(documents, judged, {measure.__name__: value for measure, value in reported.items()} | verdict)
+
+
+def cascade_order(
+    rules: Sequence[Rule], costs: Mapping[Measure, float], rejections: Mapping[frozenset[str], int]
+) -> list[Rule]:
+    """Order rules by rejections per cost, given the ``costs`` of the measures that are not free.
+
+    ``rejections`` counts documents by the names of the rules that reject them. A rule is credited only with the
+    documents that the rules before it let through, and charged only for the measures that they did not need.
+    Ties go to the cheaper rule, and then to the one listed first.
     """
-    order: list[str] = []
+    order: list[Rule] = []
 
-    def merit(rule: str) -> tuple[float, float]:
-        caught = sum(count for fired, count in rejections.items() if rule in fired and fired.isdisjoint(order))
-        return caught / costs[rule], -costs[rule]
+    def merit(rule: Rule) -> tuple[float, float]:
+        earlier, paid = {each.name for each in order}, {measure for each in order for measure in each.needs}
+        caught = sum(count for fired, count in rejections.items() if rule.name in fired and fired.isdisjoint(earlier))
+        cost = _LEAST_SECONDS + sum(costs.get(measure, 0) for measure in set(rule.needs) - paid)
+        return caught / cost, -cost
 
-    while waiting := [rule for rule in costs if rule not in order]:
+    while waiting := [rule for rule in rules if rule not in order]:
         order.append(max(waiting, key=merit))
     return order
 
@@ -104,24 +106,30 @@ def _measured(measure: Measure) -> Column:
     return measure(text_or_empty()).cast("bigint")
 
 
-def _verdict(rule: Rule, report: Sequence[Measure]) -> Column:
-    values = [F.col(measure.__name__) if measure in report else _measured(measure) for measure in rule.needs]
-    return let(F.array(*values), lambda known: rule.rejects(*(known[place] for place in range(len(values)))))
+def _first_to_reject(rules: Sequence[Rule], known: Mapping[Measure, Column]) -> Column:
+    """The cascade as one nested expression, of which Spark evaluates only the branches that a row takes."""
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+    if missing := [measure for measure in rule.needs if measure not in known]:
+        return let(_measured(missing[0]), lambda value: _first_to_reject(rules, {**known, missing[0]: value}))
+    rejects = rule.rejects(*(known[measure] for measure in rule.needs))
+    return F.when(rejects, rule.name).otherwise(_first_to_reject(later, known))
 
 
-def _rejections(sample: DataFrame, verdicts: Mapping[str, Column]) -> dict[frozenset[str], int]:
-    fired = F.array_compact(F.array(*(F.when(verdict, name) for name, verdict in verdicts.items())))
+def _rejections(sample: DataFrame, rules: Sequence[Rule]) -> dict[frozenset[str], int]:
+    fired = F.array_compact(F.array(*(_first_to_reject([rule], {}) for rule in rules)))
     patterns = sample.select(fired.alias("fired")).groupBy("fired").count()
     return {frozenset(names): count for names, count in patterns.collect()}
 
 
-def _costs(sample: DataFrame, verdicts: Mapping[str, Column]) -> dict[str, float]:
-    """The seconds that each rule adds to a scan of the sample; the better of two runs, as the first compiles code."""
+def _costs(sample: DataFrame, wanted: Sequence[Measure]) -> dict[Measure, float]:
+    """The seconds that each measure adds to a scan of the sample; the better of two runs, as the first compiles."""
 
-    def seconds(value: Column) -> float:
+    def seconds(measure: Measure) -> float:
         started = time.perf_counter()
-        sample.select(value).write.format("noop").mode("append").save()
+        sample.select(_measured(measure)).write.format("noop").mode("append").save()
         return time.perf_counter() - started
 
-    scan, *timed = (min(seconds(value), seconds(value)) for value in (F.octet_length("text"), *verdicts.values()))
-    return {name: max(total - scan, _LEAST_SECONDS) for name, total in zip(verdicts, timed, strict=True)}
+    scan, *timed = (min(seconds(measure), seconds(measure)) for measure in (F.octet_length, *wanted))
+    return {measure: max(total - scan, 0) for measure, total in zip(wanted, timed, strict=True)}
