@@ -3,15 +3,95 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import evaluated_once
 from tablewright.llm import text_measures as measures
+from tablewright.llm.decontamination import find_benchmark_items
+from tablewright.llm.documents import read_table, text_or_empty
+from tablewright.llm.expressions import words_of
+from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.line_dedup import drop_common_lines
+from tablewright.llm.packing import pack_documents
+from tablewright.llm.quality_classifier import NeighbourClassifier
 from tablewright.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
-from tablewright.sources.raw import raw_path
+from tablewright.llm.sharding import Shards
+from tablewright.llm.steps import store
+from tablewright.llm.substring_dedup import drop_repeated_passages
+from tablewright.llm.token_store import TokenStore
+from tablewright.llm.tokenizing import Encoder, tokenizer_path
+from tablewright.llm.warc_reader import read_warc
+from tablewright.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from tablewright.operators.joins import lookup
+from tablewright.scratch import fresh_path
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``pages``, ``labels`` and ``benchmark``."""
-    return spark.read.parquet(raw_path(data_dir, table))
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read them back. Per record: its payload's size and digest, and what a revisit refers to."""
+    folder = fresh_path(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    page_id = F.try_element_at("fields", F.lit(PAGE_ID_FIELD.lower())).cast("bigint").alias("page_id")
+    size = F.length("payload").cast("bigint").alias("size")
+    summary = [page_id, size, "payload_digest", "record_type", "record_id", "refers_to"]
+    records = store(read_warc(spark, folder).select(summary))
+    responses = records.where("record_type = 'response'").select("record_id", "page_id", "size").distinct()
+    payloads = responses.toDF("holder", "holder_page", "payload_bytes")
+    resolved = lookup(records.withColumn("holder", F.coalesce("refers_to", "record_id")), payloads, ["holder"])
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("holder_page")).alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that has not seen the labels of the ``held_out`` third."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = NeighbourClassifier.fit(documents, labels).score(documents)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those in a run of 13 that an earlier document has, and a digest of the rest."""
+    cleaned = drop_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
+    words = cleaned.withColumn("kept_words", evaluated_once(words_of(F.col("kept_text"))))
+    n_kept = F.size("kept_words").cast("bigint")
+    n_words = F.when(F.size("repeats") == 0, n_kept).otherwise(measures.n_words(F.col("text")))
+    digest = F.sha2(F.array_join("kept_words", " "), 256).alias("kept_sha256")
+    counted = words.select("doc_id", n_words.alias("n_words"), n_kept.alias("n_kept"), digest)
+    return counted.select("doc_id", "n_words", (F.col("n_words") - F.col("n_kept")).alias("n_removed"), "kept_sha256")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as bit-packed token ids and read them back. Per document: its place and a checksum."""
+    encoder = Encoder.load(spark, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    tokens = TokenStore.write(read_table(spark, data_dir, "documents"), fresh_path(spark, "tokens"), encoder)
+    return tokens.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def resharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents in 16 shards, turn those into 24 of equal size, and read back where each document lies."""
+    old = Shards.write(read_table(spark, data_dir, "documents"), fresh_path(spark, "shards"), 16)
+    new = old.reshard(old.equal_capacities(24), fresh_path(spark, "shards"))
+    return new.read().select(
+        "doc_id",
+        "size",
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which, and with how many edited words each."""
+    judged = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return judged.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.col("leaks.edits").alias("edits"),
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +100,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shingles of four words, and its component and links at a similarity of 0.85."""
+    joined = JaccardJoin(shingle_words=4, threshold=0.85).components(read_table(spark, data_dir, "documents"))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: five measures, whether it is too short or repetitive, and the verdict of all rules."""
     report = [measures.n_words, measures.word_chars, measures.n_symbols, measures.n_dup_lines, measures.n_repeat_words]
@@ -27,3 +113,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = TOO_SHORT.rejects(words) | REPETITIVE.rejects(repeats, words)
     return judged.select("doc_id", *(measure.__name__ for measure in report), base_failed.alias("base_failed"), "kept")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens. Per piece: where it comes from, a checksum, and its place."""
+    encoder = Encoder.load(spark, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), encoder, window=1024)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
