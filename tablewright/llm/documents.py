@@ -58,8 +58,9 @@ def with_results(documents: DataFrame, rows: DataFrame, results: Mapping[str, Co
     """The columns of ``documents`` and then the results, all taken from its working ``rows``."""
     replaced = {name.lower() for name in results}
     names = zip(_working_names(documents), documents.columns, strict=True)
-    passed = [F.col(working).alias(name) for working, name in names if name.lower() not in replaced]
-    return rows.select(*passed, *(value.alias(name) for name, value in results.items()))
+    passed = {working: name for working, name in names if name.lower() not in replaced}
+    # Names are given only afterwards, or a result could take a restored column for one of its own inputs.
+    return rows.select(*passed, *results.values()).toDF(*passed.values(), *results)
 
 
 def _working_names(documents: DataFrame) -> list[str]:
