@@ -19,6 +19,8 @@ from tablewright.llm.tokenizing import Encoder
 from tablewright.schemas import small_frame
 from tablewright.sources import files
 
+PART_BYTES = 256 << 20
+
 _INDEX_SCHEMA = "doc_id bigint, part bigint, offset bigint, n_tokens bigint"
 _IDS_PER_READ = 1 << 20
 
@@ -31,12 +33,14 @@ class TokenStore:
     folder: str
 
     @classmethod
-    def write(cls, documents: DataFrame, folder: str, encoder: Encoder) -> Self:
+    def write(cls, documents: DataFrame, folder: str, encoder: Encoder, *, part_bytes: int = PART_BYTES) -> Self:
         """Encode all documents into a new folder, in ascending order of ``doc_id``.
 
-        Texts are shuffled once, into ranges of ids, and each range becomes one file. A null text is empty and gives
-        just the end id. Null ids come first, rows with one id are ordered by a hash of their text, and a repeated
-        row is written again. Other columns are ignored. No rows give an empty store.
+        Texts are shuffled once, into ranges of ids with about ``part_bytes`` of text, or one per core if that is
+        more. Each range becomes one file.
+
+        A null text is empty and gives just the end id. Null ids come first, rows with one id are ordered by a hash of
+        their text, and a repeated row is written again. Other columns are ignored. No rows give an empty store.
         """
         spark = documents.sparkSession
         if files.exists(spark, folder):
@@ -58,7 +62,9 @@ class TokenStore:
                     yield pa.record_batch({"doc_id": rows["doc_id"], **places, "n_tokens": np.diff(bounds)})
                 writer.finish()
 
-        in_order = keyed_texts(documents).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+        text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(text_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
+        in_order = keyed_texts(documents).repartitionByRange(parts, *KEY).sortWithinPartitions(*KEY)
         in_order.mapInArrow(write_part, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
         written = cls(spark, folder)
         ids_per_part = sorted(written._stored_index().groupBy("part").sum("n_tokens").collect())
