@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewright.schemas import small_frame
 from tablewright.session import build_session, temporary_settings
@@ -12,6 +13,12 @@ from tablewright.sources.dataset import Dataset
 from tablewright.sources.raw import RAW_SCHEMAS, attach_raw, raw_path
 from tablewright.sources.run_folder import RunFolder
 from tests.odd_rows import ODD_ROWS
+from tests.support import physical_plan
+
+
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +51,19 @@ def like_a_cluster(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written as Parquet during the test, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Build a DataFrame from rows and a schema, given as DDL or as the name of a raw table."""

@@ -9,15 +9,12 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sources.raw import RAW_SCHEMAS, raw_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each raw table."""
+    """An in-memory DuckDB with a view of each table of a folder."""
     connection = duckdb.connect()
-    for table in RAW_SCHEMAS:
-        path = raw_path(data_dir, table)
-        connection.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
@@ -76,6 +73,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans deliver when ``rows`` is computed. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, except that any task which computes them fails."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())

@@ -40,9 +40,13 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("query", REPORTS)
-def test_reports_need_no_python_no_broadcast_and_no_single_task(spark, odd_dir, like_a_cluster, query):
-    plan = physical_plan(query(spark, odd_dir))
-    assert not re.search("Python|InArrow|InPandas|Broadcast|Cartesian|SinglePartition", plan)
+def test_reports_need_no_python_no_broadcast_and_no_single_task(spark, odd_dir, like_a_cluster, written_plans, query):
+    plans = [physical_plan(query(spark, odd_dir)), *written_plans]
+    assert not re.search("Python|InArrow|InPandas|Broadcast|Cartesian|SinglePartition", "".join(plans))
+
+
+def test_recommending_wastes_no_shuffle(spark, odd_dir, like_a_cluster):
+    assert not re.search(r"Exchange.*\n.*Exchange", physical_plan(college.recommend_classes(spark, odd_dir)))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, configure):
