@@ -97,7 +97,7 @@ class NeighbourClassifier:
         """The scores of a few texts that are not null."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        points = _unit(_term_vectors(texts) @ self.projection)
+        points = _unit(term_vectors(texts) @ self.projection)
         scores = [self._vote(points[first : first + _BLOCK_ROWS]) for first in range(0, len(points), _BLOCK_ROWS)]
         # The last bits of a product depend on the block that a text happens to be in.
         return np.concatenate(scores).round(9)
@@ -112,7 +112,7 @@ class NeighbourClassifier:
         return np.divide(in_favour, cast, out=np.full(len(points), self.labels.mean()), where=cast > 0)
 
 
-def _term_vectors(texts: pa.Array) -> np.ndarray:
+def term_vectors(texts: pa.Array) -> np.ndarray:
     """Per text, the square root of each term's count, which keeps frequent terms from drowning the others."""
     words = Words.of(texts)
     hashes = words.hashes()
@@ -146,11 +146,11 @@ def _echoes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _terms_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for rows in in_slices(batches):
-        yield np.flatnonzero(_term_vectors(rows["text"]) > 0) % _TERMS
+        yield np.flatnonzero(term_vectors(rows["text"]) > 0) % _TERMS
 
 
 def _packed_vectors(texts: pa.Array) -> pa.Array:
-    vectors = np.concatenate([_term_vectors(texts[some]) for some in text_chunks(texts)])
+    vectors = np.concatenate([term_vectors(texts[some]) for some in text_chunks(texts)])
     return binary_array(vectors.ravel(), np.arange(len(texts) + 1) * _TERMS)
 
 
