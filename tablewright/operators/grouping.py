@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName
 from tablewright.functions.numbers import exact_mean
-from tablewright.operators.joins import with_keys_not_in
 from tablewright.scratch import materialize
 
-MAX_LISTED_ROWS = 50_000
-
 
 def count_by(rows: DataFrame, keys: Sequence[ColumnOrName], alias: str = "count") -> DataFrame:
     """The number of rows per key."""
@@ -42,22 +39,9 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Dat
 
 
 def group_collect(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: ``records``, the sorted list of its rows, repeats included, and ``record_count``.
+    """One row per key: ``records``, the list of its rows in no order, repeats included, and ``record_count``.
 
-    A list has to fit in one row. Use `group_overview` where the size of a group has no bound.
+    A list has to fit in one row. `tablewright.sources.grouped_text` writes groups of any size.
     """
     record = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(record)).alias("records"), F.count("*").alias("record_count")
-    )
-
-
-def group_overview(rows: DataFrame, keys: Sequence[str], max_listed_rows: int = MAX_LISTED_ROWS) -> DataFrame:
-    """`group_collect` for audit dumps that lie next to a dump of the ungrouped rows.
-
-    A group too large for one line has its exact ``record_count`` and null ``records``. Its rows are
-    never brought together; the reader finds them all in the ungrouped dump.
-    """
-    oversized = oversized_groups(rows, keys, max_listed_rows).withColumnRenamed("group_rows", "record_count")
-    listed = group_collect(with_keys_not_in(rows, oversized, keys), keys)
-    return listed.unionByName(oversized, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(F.collect_list(record).alias("records"), F.count("*").alias("record_count"))

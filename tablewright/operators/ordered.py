@@ -25,10 +25,15 @@ _SLICE = "_slice"
 _POSITION_BITS = 33
 
 
+def position_in_partition() -> Column:
+    """The number of rows before this one in its partition."""
+    return F.monotonically_increasing_id() % (1 << _POSITION_BITS)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], alias: str, *, slices: int | None = None) -> DataFrame:
     """Sort rows and number them from 1 without gaps. The partitions of the result are in that order."""
     ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
+    position = position_in_partition()
     # Range borders come from a sample, so they are pinned before anything is counted.
     sliced = checkpoint(
         ranges.sortWithinPartitions(*order).withColumns({_SLICE: F.spark_partition_id(), "_position": position})

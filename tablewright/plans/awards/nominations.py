@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import stack
-from tablewright.operators.grouping import MAX_LISTED_ROWS, count_by, sum_by
+from tablewright.operators.grouping import count_by, sum_by
 from tablewright.operators.routing import route
 from tablewright.plans.awards.records import (
     PAIR_SCHEMA,
@@ -26,8 +26,9 @@ from tablewright.plans.awards.records import (
 from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.grouped_text import write_counted_groups
 from tablewright.sources.merged_table import MergedTable
-from tablewright.sources.run_folder import RunFolder
+from tablewright.sources.run_folder import RunFolder, Stage
 from tablewright.sources.text import read_lines, read_outputs, read_records, write_outputs
 
 COUNT_TABLE = "nomination_count"
@@ -119,9 +120,9 @@ def _tallies(count: str) -> Column:
     return F.array_repeat(F.lit(1), F.col(count).cast("int"))
 
 
-def _groups(counts: DataFrame, count: str) -> DataFrame:
-    """Each group for the audit dump: its size, and its ones spelled out where they fit on a line."""
-    return counts.withColumn("tallies", F.when(F.col(count) <= MAX_LISTED_ROWS, _tallies(count)))
+def _groups(counts: DataFrame, count: str) -> Stage:
+    """The dump that lists each name's nominations. They are all alike, so their number is enough to write them."""
+    return partial(write_counted_groups, counts.withColumn("tally", F.lit(1)), count)
 
 
 def _write_pairs(lines: DataFrame, tests: Mapping[str, Column], run: RunFolder) -> DataFrame:

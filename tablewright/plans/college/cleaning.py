@@ -11,31 +11,33 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.names import split_person_name
-from tablewright.operators.dedup import dedup_by_key
-from tablewright.operators.grouping import count_by, group_overview
+from tablewright.operators.grouping import count_by
 from tablewright.operators.integrity import foreign_key_violations
 from tablewright.plans.college.records import (
     STUDENT_SCHEMA,
     TAKES_SCHEMA,
     TEACHER_SCHEMA,
+    most_complete,
     repair_class_numbers,
     with_full_department,
-    with_real_dob,
     without_section,
 )
+from tablewright.scratch import materialize
 from tablewright.session import Step, run_together
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.grouped_text import write_groups
 from tablewright.sources.run_folder import RunFolder, Stage
 
 
 def clean_students(dataset: Dataset, run: RunFolder) -> DataFrame:
     """``student``: one whole record per student, with a real date of birth."""
     staged, folder = dataset.read("student_temp"), run / "student"
-    formatted = with_real_dob(staged)
+    parsed = materialize(staged.withColumn("date", normalize_date("dob")))
+    formatted = parsed.withColumn("dob", F.col("date")).drop("date")
     run_together(
         dataset.spark,
-        _storing(dataset, "student", _most_complete(formatted, "sid"), STUDENT_SCHEMA, folder, "deduplicated"),
-        folder.writing("unreadable_dates", staged.where(F.isnotnull("dob") & normalize_date("dob").isNull())),
+        _storing(dataset, "student", most_complete(formatted, "sid"), STUDENT_SCHEMA, folder, "deduplicated"),
+        folder.writing("unreadable_dates", parsed.where("dob IS NOT NULL AND date IS NULL").drop("date")),
         *folder.dumping({"input": staged, "formatted": formatted, "grouped": _grouped(formatted, "sid")}),
     )
     return dataset.read("student")
@@ -48,7 +50,7 @@ def clean_teachers(dataset: Dataset, run: RunFolder, *, trim_names: bool = False
     formatted = with_full_department(named.select("tid", "name.*", "dept"))
     run_together(
         dataset.spark,
-        _storing(dataset, "teacher", _most_complete(formatted, "tid"), TEACHER_SCHEMA, folder, "deduplicated"),
+        _storing(dataset, "teacher", most_complete(formatted, "tid"), TEACHER_SCHEMA, folder, "deduplicated"),
         folder.writing("incomplete_names", named.where("instructor IS NOT NULL AND name.lname IS NULL").drop("name")),
         *folder.dumping({"input": staged, "formatted": formatted, "grouped": _grouped(formatted, "tid")}),
     )
@@ -77,14 +79,8 @@ def run_cleaners(dataset: Dataset, run: RunFolder) -> None:
     run_together(dataset.spark, *(partial(cleaner, dataset, run) for cleaner in CLEANERS.values()))
 
 
-def _most_complete(records: DataFrame, key: str) -> DataFrame:
-    """Of each person's records, the one with the fewest null or empty fields."""
-    gaps = sum((F.isnull(name) | (F.col(name).cast("string") == "")).cast("int") for name in records.columns)
-    return dedup_by_key(records, [key], [gaps])
-
-
 def _grouped(records: DataFrame, key: str) -> Stage:
-    return partial(group_overview, records, [key])
+    return partial(write_groups, records, [key])
 
 
 def _storing(dataset: Dataset, table: str, rows: DataFrame, schema: str, folder: RunFolder, stage: str) -> Step:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import all_present
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.text import prefix_before, recode
-from tablewright.operators.dedup import stack
+from tablewright.operators.dedup import dedup_by_key, stack
 from tablewright.operators.integrity import distinct_keys, repair_foreign_key
 from tablewright.operators.joins import with_keys_in
 
@@ -39,6 +39,12 @@ def with_full_department(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dept", recode("dept", DEPARTMENT_NAMES))
 
 
+def most_complete(records: DataFrame, key: str) -> DataFrame:
+    """Of each person's records, the one with the fewest null or empty fields."""
+    gaps = sum((F.isnull(name) | (F.col(name).cast("string") == "")).cast("int") for name in records.columns)
+    return dedup_by_key(records, [key], [gaps])
+
+
 def student_records(current_student: DataFrame, new_student: DataFrame) -> DataFrame:
     """The student of every row of both tables, repeats included, with a real date of birth."""
     return with_real_dob(current_student.select(*STUDENT_COLUMNS)).unionByName(new_student.select(*STUDENT_COLUMNS))

@@ -15,8 +15,8 @@ from tablewright.session import Step
 from tablewright.sources import files
 from tablewright.sources.text import read_lines, write_records
 
-# A stage that takes work even to define is given as a function, which is called only if it is dumped.
-Stage = DataFrame | Callable[[], DataFrame]
+# Rows to dump with one line each, or a function that writes the dump to the folder that it is given.
+Stage = DataFrame | Callable[[str], None]
 
 _STAGES = "stages"
 
@@ -52,12 +52,17 @@ class RunFolder:
         """One step per named stage that writes it as text under ``stages``; none if dumps are off."""
 
         def dump(name: str, stage: Stage) -> None:
-            write_records(stage() if callable(stage) else stage, (self / _STAGES / name).path)
+            write = stage if callable(stage) else partial(write_records, stage)
+            write(self.dump_path(name))
 
         return [partial(dump, name, stage) for name, stage in stages.items()] if self.dump_stages else []
 
+    def dump_path(self, stage: str) -> str:
+        """The folder of a stage's dump."""
+        return (self / _STAGES / stage).path
+
     def count_dumped_lines(self, spark: SparkSession) -> DataFrame:
         """The ``line_count`` of each ``stage`` that was dumped here."""
-        stages = self / _STAGES
-        lines = {name: read_lines(spark, (stages / name).path) for name in files.visible_subfolders(spark, stages.path)}
+        stages = files.visible_subfolders(spark, (self / _STAGES).path)
+        lines = {name: read_lines(spark, self.dump_path(name)) for name in stages}
         return stack({name: count_rows(rows, "line_count") for name, rows in lines.items()}, "stage")
