@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.errors import LookupTooLargeError
-from tablewright.operators.grouping import oversized_groups
-from tablewright.operators.joins import MAX_BROADCAST_BYTES, lookup, measured_bytes, with_keys_in, with_keys_not_in
+from tablewright.operators.grouping import count_by
+from tablewright.operators.joins import MAX_BROADCAST_BYTES, lookup, measured_bytes
 from tablewright.schemas import Schema, as_struct, with_tag
 
 Record = dict[str, Any]
 Records = Iterable[Record] | None
 
-MAX_GROUP_ROWS = 250_000
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -48,64 +47,74 @@ def map_with_lookup(
     schema: Schema,
     *,
     prepare: Callable[[list[Record]], Any] = list,
-    match_on: tuple[Column, Column] | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """`flat_map` for logic that also sees a lookup table, as ``prepare`` has indexed its records.
+    """`flat_map` for logic that also sees a whole lookup table, as ``prepare`` has indexed its records.
 
-    The table is measured and, if small, sent whole to every task. A larger one needs ``match_on``, a key
-    of the rows and a key of the table: it is then joined, and the logic sees just the records with the
-    row's key.
+    The table is measured and sent to every task. One that is too large for that raises `LookupTooLargeError`;
+    `map_with_matches` takes a table of any size.
     """
     size = measured_bytes(table)
-    if size <= max_broadcast_bytes:
-        shared = rows.sparkSession.sparkContext.broadcast(table.toArrow())
+    if size > max_broadcast_bytes:
+        raise LookupTooLargeError(f"the lookup table has about {size} bytes; join it with map_with_matches instead")
+    shared = rows.sparkSession.sparkContext.broadcast(table.toArrow())
 
-        def with_whole_table(records: Iterator[Record]) -> Iterator[Record]:
-            prepared = prepare(shared.value.to_pylist())
-            return (out for record in records for out in logic(record, prepared) or ())
+    def with_whole_table(records: Iterator[Record]) -> Iterator[Record]:
+        prepared = prepare(shared.value.to_pylist())
+        return (out for record in records for out in logic(record, prepared) or ())
 
-        return _transform(rows, with_whole_table, schema)
+    return _transform(rows, with_whole_table, schema)
 
-    if match_on is None:
-        raise LookupTooLargeError(f"the lookup table has about {size} bytes; pass match_on to join it instead")
 
-    def with_matches(record: Record) -> Records:
-        matches = record.pop("_matches") or []
-        return logic(record, prepare(matches))
+def map_with_matches(
+    rows: DataFrame,
+    table: DataFrame,
+    match_on: tuple[Column, Column],
+    logic: Callable[[Record, Record | None], Records],
+    schema: Schema,
+) -> DataFrame:
+    """`flat_map` for logic that sees a row with each table record of the same key in turn, or once with None.
 
-    row_key, table_key = match_on
-    by_key = table.groupBy(table_key.alias("_key")).agg(F.collect_list(F.struct(*table.columns)).alias("_matches"))
-    return flat_map(lookup(rows.withColumn("_key", row_key), by_key, ["_key"]).drop("_key"), with_matches, schema)
+    ``match_on`` is a key of the rows and a key of the table. Null keys equal each other.
+    """
+    left, right = (
+        side.select(key.alias("key"), F.struct("*").alias(name))
+        for side, key, name in zip((rows, table), match_on, ("row", "match"), strict=True)
+    )
+    return flat_map(lookup(left, right, ["key"]).drop("key"), lambda pair: logic(pair["row"], pair["match"]), schema)
 
 
 def reduce_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    logic: Callable[[Record, Iterator[Record]], Records],
-    schema: Schema,
-    *,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], logic: Callable[[Record, Iterator[Record]], Records], schema: Schema
 ) -> DataFrame:
-    """Replace each group by the records that ``logic`` gives for its key and an iterator over its rows.
+    """Replace each group by the records that ``logic`` gives for its key and an iterator over all its rows.
 
-    Rows stream past the logic from a sort that can spill, but a group is the work of one task. Where a
-    key may be hot, pass ``for_large_groups``: the same computation on DataFrames, which then receives the
-    rows of all groups above ``max_group_rows``.
+    Rows stream past the logic from a sort that can spill, but a group is the work of one task. Where a key may be
+    hot, prefer `reduce_counted_groups`.
     """
 
     def per_group(records: Iterator[Record]) -> Iterator[Record]:
         for key, group in groupby(records, lambda record: {name: record[name] for name in keys}):
             yield from logic(key, group) or ()
 
-    def in_python(some_rows: DataFrame) -> DataFrame:
-        return _transform(some_rows.repartition(*keys).sortWithinPartitions(*keys), per_group, schema)
+    return _transform(rows.repartition(*keys).sortWithinPartitions(*keys), per_group, schema)
+
+
+def reduce_counted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    logic: Callable[[Record, Iterator[tuple[Record, int]]], Records],
+    schema: Schema,
+) -> DataFrame:
+    """`reduce_groups` for logic that sees each different row of its group once, with the number of its copies.
+
+    Equal rows are counted in parallel first, so the task of a hot key gets only as many rows as it has values.
+    """
+
+    def with_copies(key: Record, group: Iterator[Record]) -> Records:
+        return logic(key, ((record, record.pop("_copies")) for record in group))
 
-    if for_large_groups is None or (large := oversized_groups(rows, keys, max_group_rows)).isEmpty():
-        return in_python(rows)
-    in_spark = for_large_groups(with_keys_in(rows, large, keys)).select(as_struct(schema).names)
-    return in_python(with_keys_not_in(rows, large, keys)).union(in_spark.to(as_struct(schema)))
+    return reduce_groups(count_by(rows, rows.columns, "_copies"), keys, with_copies, schema)
 
 
 def _transform(rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[Record]], schema: Schema) -> DataFrame:

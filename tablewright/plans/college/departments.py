@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_present
-from tablewright.functions.text import fold
 from tablewright.operators.custom import Record, map_with_lookup
 from tablewright.operators.integrity import mark_exists
 from tablewright.plans.college.records import with_full_department
 from tablewright.scratch import materialize
 
 RESOLVED_SCHEMA = "tid string, cno string, dept string, resolved_dept string, status string"
-# Words are hashed into this many features, which fixes the size of the model whatever the vocabulary.
-WORD_FEATURES = 1 << 14
 
 
 def resolve_departments(raw_class: DataFrame, dept_alias: DataFrame) -> DataFrame:
@@ -28,7 +25,6 @@ def resolve_departments(raw_class: DataFrame, dept_alias: DataFrame) -> DataFram
         _resolve_department,
         RESOLVED_SCHEMA,
         prepare=_index_aliases,
-        match_on=(fold("dept"), fold("spelling")),
     )
 
 
@@ -47,17 +43,18 @@ def _resolve_department(row: Record, meanings: dict[str, set[str]]) -> list[Reco
     return [{**row, "resolved_dept": dept, "status": "ambiguous" if names else "unknown"}]
 
 
-def predict_departments(training: DataFrame, classes: DataFrame) -> DataFrame:
+def predict_departments(training: DataFrame, classes: DataFrame, word_features: int = 1 << 14) -> DataFrame:
     """Add ``predicted_dept`` to classes, by naive Bayes on the words of ``cname``.
 
-    ``training`` has ``cname`` and ``known_dept``. Without any such row, the predictions are null.
+    ``training`` has ``cname`` and ``known_dept``. Without any such row, the predictions are null. Words are hashed
+    into ``word_features`` features, which fixes the size of the model; words that collide count as one.
     """
     if training.isEmpty():
         return classes.withColumn("predicted_dept", F.lit(None).cast("string"))
     words = F.regexp_extract_all(F.lower("cname"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     stages = [
         StringIndexer(inputCol="known_dept", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_features, binary=True),
         NaiveBayes(smoothing=0.01, rawPredictionCol="", probabilityCol=""),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("words", words))

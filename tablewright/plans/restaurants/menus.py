@@ -15,9 +15,6 @@ from tablewright.sources.dataset import Dataset
 
 FOOD_TABLE = "restaurant_food"
 FOOD_SCHEMA = "id bigint, food string"
-# Clustering hashes foods to codes and codes to features, which bounds the size of a menu and of a centre.
-FOOD_CODES = 1 << 18
-FOOD_FEATURES = 1 << 13
 
 
 def menu_pieces(restaurants: DataFrame) -> DataFrame:
@@ -55,18 +52,22 @@ def similar_menus(restaurants: DataFrame, min_similarity: float = 0.8, min_foods
     return similar_sets(served, "id", "food", min_similarity, min_foods).toDF("id_a", "id_b", "similarity")
 
 
-def cluster_menus(restaurants: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def cluster_menus(
+    restaurants: DataFrame, clusters: int = 8, seed: int = 0, food_codes: int = 1 << 18, food_features: int = 1 << 13
+) -> DataFrame:
     """Each restaurant with its number of ``foods`` and a ``cluster_id``, by k-means on what it serves.
 
-    Equal menus, such as those of a chain, enter the fit once, with their number as weight.
+    Equal menus, such as those of a chain, enter the fit once, with their number as weight. Foods are hashed to
+    ``food_codes`` codes and those to ``food_features`` features, which bounds the size of a menu and of a centre;
+    foods that collide count as one in the distances.
     """
-    codes = F.sort_array(F.collect_set(F.pmod(F.hash("food"), F.lit(FOOD_CODES))))
+    codes = F.sort_array(F.collect_set(F.pmod(F.hash("food"), F.lit(food_codes))))
     menus = materialize(foods_served(restaurants).groupBy("id").agg(F.count("*").alias("foods"), codes.alias("menu")))
     different = materialize(count_by(menus, ["menu"], "restaurants"))
     clusters = min(clusters, different.count())
     if clusters < 2:
         return menus.select("id", "foods", F.lit(0).alias("cluster_id"))
-    vectors = HashingTF(inputCol="menu", outputCol="features", numFeatures=FOOD_FEATURES, binary=True).transform
+    vectors = HashingTF(inputCol="menu", outputCol="features", numFeatures=food_features, binary=True).transform
     # By plain distance, a centre that starts on an unusual menu attracts no other; by angle it does.
     k_means = KMeans(k=clusters, distanceMeasure="cosine", tol=0.01, seed=seed, weightCol="restaurants")
     clustered = k_means.fit(vectors(different)).transform(vectors(menus))

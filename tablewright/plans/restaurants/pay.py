@@ -1,19 +1,19 @@
 """Salaries: per employer, per restaurant and per food served."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
-from statistics import median
+from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.custom import MAX_GROUP_ROWS, Record, reduce_groups
+from tablewright.operators.custom import Record, reduce_counted_groups
 from tablewright.operators.grouping import count_by, mean_by
 from tablewright.operators.integrity import distinct_keys
 from tablewright.operators.joins import lookup
-from tablewright.operators.ordered import median_by
 from tablewright.operators.sketches import quantiles_with_total
 from tablewright.plans.restaurants.menus import foods_served
-from tablewright.scratch import materialize
 from tablewright.sources.dataset import Dataset
 
 AVERAGE_TABLE = "average_salary"
@@ -60,35 +60,27 @@ def salary_by_food(restaurants: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def salary_spread(employees: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def salary_spread(employees: DataFrame) -> DataFrame:
     """Each employer's exact median salary, and the median distance of its salaries from that."""
-    return reduce_groups(
-        employees.select("employed_at", "salary"),
-        ["employed_at"],
-        _spread_of_one_employer,
-        SPREAD_SCHEMA,
-        for_large_groups=_spread_of_large_employers,
-        max_group_rows=max_group_rows,
-    )
+    salaries = employees.select("employed_at", "salary")
+    return reduce_counted_groups(salaries, ["employed_at"], _spread_of_one_employer, SPREAD_SCHEMA)
 
 
-def _spread_of_one_employer(employer: Record, staff: Iterator[Record]) -> list[Record]:
-    salaries = [row["salary"] for row in staff if row["salary"] is not None]
+def _spread_of_one_employer(employer: Record, staff: Iterator[tuple[Record, int]]) -> list[Record]:
+    salaries = [(row["salary"], copies) for row, copies in staff if row["salary"] is not None]
     if not salaries:
         return [{**employer, "salaries": 0, "median_salary": None, "median_deviation": None}]
-    middle = median(salaries)
-    deviation = median(abs(salary - middle) for salary in salaries)
-    spread = {"salaries": len(salaries), "median_salary": float(middle), "median_deviation": float(deviation)}
-    return [{**employer, **spread}]
-
-
-def _spread_of_large_employers(staff: DataFrame) -> DataFrame:
-    employer = ["employed_at"]
-    middles = materialize(median_by(staff, employer, F.col("salary"), "median_salary"))
-    distance = F.abs(F.col("salary") - F.col("median_salary"))
-    deviations = median_by(lookup(staff, middles, employer), employer, distance, "median_deviation")
-    counts = staff.groupBy(*employer).agg(F.count("salary").alias("salaries"))
-    return lookup(lookup(counts, middles, employer), deviations, employer)
+    middle = _median(salaries)
+    deviation = _median([(abs(salary - middle), copies) for salary, copies in salaries])
+    count = sum(copies for _, copies in salaries)
+    return [{**employer, "salaries": count, "median_salary": float(middle), "median_deviation": float(deviation)}]
+
+
+def _median(counted: list[tuple[Decimal, int]]) -> Decimal:
+    """The median of values that are given with the numbers of their copies."""
+    values, copies = zip(*sorted(counted), strict=True)
+    ends = list(accumulate(copies))
+    return sum(values[bisect_right(ends, place)] for place in ((ends[-1] - 1) // 2, ends[-1] // 2)) / 2
 
 
 def _staff(employees: DataFrame) -> DataFrame:

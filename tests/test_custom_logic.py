@@ -8,12 +8,17 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablewright.errors import LookupTooLargeError
-from tablewright.operators.custom import flat_map, flat_map_tagged, map_with_lookup, reduce_groups
+from tablewright.operators.custom import (
+    flat_map,
+    flat_map_tagged,
+    map_with_lookup,
+    map_with_matches,
+    reduce_counted_groups,
+    reduce_groups,
+)
 from tablewright.plans.restaurants.pay import salary_spread
-from tablewright.plans.restaurants.sql import SALARY_SPREADS
-from tablewright.sources.raw import read_raw
 from tests.odd_rows import BIG_ID
-from tests.support import assert_matches_sql, bag
+from tests.support import bag
 
 
 def test_values_reach_the_logic_and_come_back_unchanged(frame):
@@ -52,23 +57,25 @@ def test_flat_map_tagged_names_the_output_of_each_row(frame):
     assert bag(result) == bag([("by_2", 2), ("by_2", 6), ("by_3", 6)])
 
 
-class TestMapWithLookup:
+class TestLookups:
     @pytest.fixture
-    def count_matches(self, frame):
-        def logic(row, table):
-            return [{**row, "matches": sum(entry["code"] == row["key"] for entry in table)}]
+    def tables(self, frame):
+        return frame("key int", zip([1, 1, 2, None])), frame("code int", zip([1, 1, 3, None]))
 
-        rows, table = frame("key int", zip([1, 1, 2, None])), frame("code int", zip([1, 1, 3, None]))
-        return lambda **options: map_with_lookup(rows, table, logic, "key int, matches int", **options)
+    def test_logic_sees_the_whole_table_or_is_refused(self, tables):
+        def count(row, table):
+            return [{**row, "seen": len(table)}]
 
-    @pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
-    def test_broadcast_and_join_agree(self, count_matches, max_broadcast_bytes):
-        result = count_matches(match_on=(F.col("key"), F.col("code")), max_broadcast_bytes=max_broadcast_bytes)
-        assert bag(result) == bag([(1, 2), (1, 2), (2, 0), (None, 1)])
-
-    def test_a_large_table_without_a_key_is_refused(self, count_matches):
+        assert bag(map_with_lookup(*tables, count, "key int, seen int")) == bag((key, 4) for key in (1, 1, 2, None))
         with pytest.raises(LookupTooLargeError):
-            count_matches(max_broadcast_bytes=10)
+            map_with_lookup(*tables, count, "key int, seen int", max_broadcast_bytes=10)
+
+    def test_keyed_logic_sees_each_match_in_turn(self, tables):
+        def note(row, match):
+            return [{**row, "matched": match == {"code": row["key"]}}]
+
+        result = map_with_matches(*tables, (F.col("key"), F.col("code")), note, "key int, matched boolean")
+        assert bag(result) == {(1, True): 4, (2, False): 1, (None, True): 1}
 
 
 def test_a_group_stays_whole_across_arrow_batches(frame, configure):
@@ -78,6 +85,16 @@ def test_a_group_stays_whole_across_arrow_batches(frame, configure):
     assert bag(sizes) == bag((a, b, 20) for a in (None, 1) for b in range(3))
 
 
-def test_large_employers_get_the_same_spread_without_python(spark, data_dir):
-    spread = salary_spread(read_raw(spark, data_dir, "employee"), max_group_rows=1)
-    assert_matches_sql(spread, data_dir, SALARY_SPREADS)
+def test_logic_sees_all_of_a_hot_group_but_each_value_only_once(spark):
+    def count(key, group):
+        copies = [number for _, number in group]
+        return [{**key, "calls": len(copies), "rows": sum(copies)}]
+
+    rows = spark.range(400_002).selectExpr("if(id < 2, NULL, 1) AS key", "nullif(id % 3, 0) AS value")
+    counted = reduce_counted_groups(rows, ["key"], count, "key int, calls int, rows int")
+    assert bag(counted) == bag([(None, 2, 2), (1, 3, 400_000)])
+
+
+def test_a_very_large_employer_gets_its_exact_spread(spark):
+    staff = spark.range(400_000).selectExpr("1L AS employed_at", "CAST(id % 4 * 10 AS decimal(18,2)) AS salary")
+    assert salary_spread(staff).collect() == [(1, 400_000, 15.0, 10.0)]
