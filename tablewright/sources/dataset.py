@@ -5,6 +5,7 @@ import logging
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,12 @@ from tablewright.operators.dedup import stack
 from tablewright.operators.grouping import count_rows
 from tablewright.schemas import Schema, as_struct, conform
 from tablewright.sources import files
+from tablewright.sources.journal import Journal
 from tablewright.sources.text import write_records
 
+_REPLACEMENTS = "_replacements"
+_VERSIONS = "_versions"
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,6 +49,9 @@ class Dataset:
     """A named group of tables. Nothing outside the dataset's own folder is ever written or dropped.
 
     A new dataset is placed in ``<parent_folder>/<name>.db``, by default under the warehouse folder.
+
+    A table is replaced by writing a new version beside it and then pointing the catalog there. So a failed write
+    changes nothing, and running readers are not disturbed. Earlier versions stay; see `folders_in_use`.
     """
 
     spark: SparkSession
@@ -61,8 +69,8 @@ class Dataset:
         folder = dataset._default_location()
         if not dataset.exists() and files.exists(spark, folder):
             dataset.create()
-            for table in files.visible_subfolders(spark, folder):
-                dataset.attach(table, f"{folder}/{table}", _stored_schema(spark, f"{folder}/{table}"))
+            for table, path in dataset._stored_tables().items():
+                dataset.attach(table, path, _stored_schema(spark, path))
         return dataset
 
     def exists(self) -> bool:
@@ -86,7 +94,7 @@ class Dataset:
             self.create()
             return
         location = self.location()
-        protected_paths = filter(None, [protect.location(), *map(protect._table_location, protect.tables())])
+        protected_paths = [protect.location(), *protect.folders_in_use()]
         if any(files.is_within(self.spark, path, location) for path in protected_paths):
             raise ProtectedDatasetError(f"dropping {self.name} would remove files of {protect.name}")
         _log.info("Dropping and recreating dataset %s", self.name)
@@ -131,6 +139,10 @@ class Dataset:
         """The ``row_count`` of each ``table_name`` that it holds."""
         return stack({table: count_rows(self.read(table), "row_count") for table in self.tables()}, "table_name")
 
+    def folders_in_use(self) -> list[str]:
+        """The folders that its tables are read from now. Earlier versions may go once their readers have finished."""
+        return list(filter(None, map(self._table_location, self.tables())))
+
     def attach(self, table: str, path: str, schema: Schema) -> None:
         """Register Parquet files as a table, unless they are already. Outside the dataset they stay read-only."""
         location = files.qualified(self.spark, path)
@@ -147,7 +159,7 @@ class Dataset:
         """Store rows as a table and return it. An existing table is an error unless ``overwrite`` is set."""
         if not overwrite:
             self.require_absent(table)
-        if self.has(table):
+        if self.has(table) or self._replacements(table).last_number():
             self._replace(table, rows)
         else:
             self._add(table, rows)
@@ -160,7 +172,7 @@ class Dataset:
         """Create the table if it is missing, replace all its rows under a declared schema and return it.
 
         Rows that cannot be converted go to the new folder ``quarantine``; without one they refuse the
-        write, as a missing column always does. A refused write leaves the table as it was.
+        write, as a missing column always does. A refused or failed write leaves the table as it was.
         """
         fit, unfit = conform(rows, schema)
         if quarantine is None:
@@ -192,11 +204,34 @@ class Dataset:
             raise
 
     def _replace(self, table: str, rows: DataFrame) -> None:
-        self._require_own(table)
-        if self.read(table).dtypes == rows.dtypes:
-            rows.write.insertInto(self.qualified(table), overwrite=True)
+        if is_listed := self.has(table):
+            self._require_own(table)
+        version = f"{_VERSIONS}/{uuid4().hex}/{table.lower()}"
+        folder = f"{self.location()}/{version}"
+        rows.write.parquet(folder)
+
+        journal = self._replacements(table)
+        journal.write(journal.last_number() + 1, {"folder": version})
+        if is_listed and self.read(table).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION :folder", {"folder": folder})
         else:
-            rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self._table_location(table))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+            self.attach(table, folder, rows.schema)
+
+    def _replacements(self, table: str) -> Journal:
+        """The versions that took a table's place, which is how a process without a metastore finds the last."""
+        return Journal(self.spark, f"{self.location()}/{_REPLACEMENTS}/{table.lower()}")
+
+    def _stored_tables(self) -> dict[str, str]:
+        """The current folder of each table that lies in the dataset's folder."""
+        home = self.location()
+        folders = {table: f"{home}/{table}" for table in files.visible_subfolders(self.spark, home)}
+        if files.exists(self.spark, f"{home}/{_REPLACEMENTS}"):
+            for table in files.visible_subfolders(self.spark, f"{home}/{_REPLACEMENTS}"):
+                journal = self._replacements(table)
+                if last := journal.last_number():
+                    folders[table] = f"{home}/{journal.read(last)['folder']}"
+        return {table: folder for table, folder in folders.items() if files.exists(self.spark, folder)}
 
     def _require_own(self, table: str) -> None:
         location = self._table_location(table)
