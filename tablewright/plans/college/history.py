@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups, as_of_join
-from tablewright.plans.college.records import STUDENT_COLUMNS, STUDENT_SCHEMA, UPDATE_ORDER, with_real_dob
+from tablewright.plans.college.records import (
+    STUDENT_COLUMNS,
+    STUDENT_SCHEMA,
+    UPDATE_ORDER,
+    most_complete,
+    with_real_dob,
+)
 from tablewright.sources.merged_table import COMMIT, MergedTable
 
 UPDATE_SCHEMA = f"{STUDENT_SCHEMA}, updated_at timestamp_ntz, update_id bigint"
@@ -33,9 +39,16 @@ def versions(updates: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> Data
     )
 
 
-def with_student_at_the_time(enrollment_updates: DataFrame, student_updates: DataFrame) -> DataFrame:
-    """Each enrollment update once, with the name and birth date that the student feed had last sent by then."""
-    return as_of_join(enrollment_updates.distinct(), clean_updates(student_updates).distinct(), ["sid"], UPDATE_ORDER)
+def with_student_at_the_time(
+    enrollment_updates: DataFrame, student_updates: DataFrame, students: DataFrame
+) -> DataFrame:
+    """Each enrollment update once, with the student's name and birth date as they were when it was made.
+
+    That is what the student feed had last sent by then, or else the most complete of the records in ``students``.
+    """
+    before_the_feed = most_complete(students.where(F.isnotnull("sid")), "sid")
+    states = clean_updates(student_updates).distinct().unionByName(before_the_feed, allowMissingColumns=True)
+    return as_of_join(enrollment_updates.distinct(), states, ["sid"], UPDATE_ORDER)
 
 
 class StudentHistory:

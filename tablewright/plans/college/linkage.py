@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_present
-from tablewright.operators.dedup import dedup_by_key
+from tablewright.operators.dedup import dedup_by_key, top_per_key
 from tablewright.operators.grouping import count_by, sum_by
 from tablewright.operators.joins import lookup, with_keys_not_in
 from tablewright.operators.similar_texts import one_edit_matches
@@ -38,7 +38,11 @@ _MANY_RIVALS = 2
 
 
 class StudentLinker:
-    """Links rows with the columns ``sid``, ``fname``, ``lname`` and a text ``dob``."""
+    """Links rows with the columns ``sid``, ``fname``, ``lname`` and a text ``dob``.
+
+    Every row is searched and can be matched. Only the probabilities are learned from a sample: ``trial_share`` of
+    the rows with an id, chosen by a hash of their content. Hiding more would leave fewer records to be found by.
+    """
 
     def __init__(self, rows: DataFrame, trial_share: float = 0.1) -> None:
         trial = F.isnotnull("sid") & is_sampled(F.struct(*rows.columns), trial_share)
@@ -60,12 +64,13 @@ class StudentLinker:
         """Each row without an id, with what it ``matched_on``, the ``match_probability`` and the ``sid``.
 
         The sid stays null where no student agrees or the probability is below ``min_probability``.
-        Evidence that no trial came across counts as an even chance.
+        Evidence that no trial came across counts as an even chance, and a student who is tied with a rival
+        never gets more than that.
         """
         rated = lookup(self._proposals.where("NOT trial"), self.reliability(), _EVIDENCE)
         unidentified = self._rows.where(F.isnull("sid")).drop("sid")
         probes = _comparable(unidentified.withColumns({"row": F.struct("*"), "trial": F.lit(False)}))
-        probability = F.zeroifnull("match_probability")
+        probability = F.least(F.zeroifnull("match_probability"), F.when(F.col("tied"), 0.5))
         return lookup(probes, rated.fillna({"match_probability": 0.5}), _PROBE).select(
             "row.*",
             "matched_on",
@@ -108,15 +113,14 @@ def _best_candidates(probes: DataFrame, known: DataFrame) -> DataFrame:
     """Each probe's student on its strictest level with any. A trial does not see the rows that are hidden."""
     wanted = probes.select(*_LEVEL_KEY, "trial").distinct()
     visible = lookup(known, wanted, _LEVEL_KEY, "inner").where("NOT (trial AND hidden)")
-    index = (
-        sum_by(visible, [*wanted.columns, "sid"], ["rows"])
-        .groupBy(*wanted.columns)
-        .agg(
-            F.min(F.struct(-F.col("rows"), "sid"))["sid"].alias("proposed_sid"),
-            F.max("rows").alias("votes"),
-            F.least(F.count("*") - 1, F.lit(_MANY_RIVALS)).alias("rivals"),
-        )
+    votes = sum_by(visible, [*wanted.columns, "sid"], ["rows"])
+    leaders = top_per_key(votes, wanted.columns, [F.desc("rows"), F.asc("sid")], _MANY_RIVALS + 1)
+    # A name can be respelled in several ways, and the students of all of them are rivals.
+    students = sum_by(lookup(probes, leaders, wanted.columns, "inner"), [*_PROBE, "matched_on", "sid"], ["rows"])
+    standing = F.struct(-F.col("rows"), "sid")
+    per_level = students.groupBy(*_PROBE, "matched_on").agg(
+        F.min(standing)["sid"].alias("proposed_sid"),
+        (F.min(standing)["sid"] != F.max(F.struct("rows", "sid"))["sid"]).alias("tied"),
+        F.least(F.count("*") - 1, F.lit(_MANY_RIVALS)).alias("rivals"),
     )
-    strictest_first = [F.array_position(F.lit(list(LEVELS)), F.col("matched_on")), F.desc("votes")]
-    best = dedup_by_key(lookup(probes, index, wanted.columns, "inner"), _PROBE, strictest_first)
-    return materialize(best.select(*_PROBE, "proposed_sid", *_EVIDENCE))
+    return materialize(dedup_by_key(per_level, _PROBE, [F.array_position(F.lit(list(LEVELS)), F.col("matched_on"))]))

@@ -11,7 +11,7 @@ from tablewright.plans.college import history
 from tablewright.plans.college.merges import EnrollmentTable, StudentTable
 from tablewright.plans.college.sql import STUDENT_VERSIONS
 from tablewright.sources.raw import read_raw
-from tests.odd_rows import ACADEMY_AWARD, BIG_ID, ENROLLMENT_UPDATES, STUDENT_UPDATES
+from tests.odd_rows import ACADEMY_AWARD, BIG_ID, ENROLLMENT_UPDATES, STUDENT_UPDATES, at
 from tests.support import assert_matches_sql, bag
 
 in_both_orders = pytest.mark.parametrize("order", [[0, 1, 2, 0], [2, 1, 1, 0]])
@@ -69,3 +69,21 @@ def test_history_recovers_from_a_stop_between_its_two_writes(spark, frame, odd_d
 def test_versions_are_the_same_when_students_span_slices(spark, data_dir, like_a_cluster):
     updates = history.clean_updates(read_raw(spark, data_dir, "student_updates")).distinct()
     assert_matches_sql(history.versions(updates, max_window_rows=1), data_dir, STUDENT_VERSIONS)
+
+
+def test_an_enrollment_update_shows_the_base_record_until_the_feed_changes_it(frame):
+    born = date(2000, 1, 2)
+    students = [("S1", "Ann", None, None), ("S1", "Ann", "Lee", born), ("S2", "Bo", "Ek", None), (None, "N", "N", born)]
+    married = (1, "S1", "Ann", "Wed", None, at(10), at(10))
+    moments = [("S1", 9), ("S1", 10), ("S2", 11), ("S3", 11), (None, 11)]
+    updates = [(number, sid, "C1", None, "add", at(hour), at(hour)) for number, (sid, hour) in enumerate(moments)]
+    shown = history.with_student_at_the_time(
+        frame("enrollment_updates", updates), frame("student_updates", [married]), frame("new_student", students)
+    )
+    assert shown.orderBy("update_id").select("fname", "lname", "dob").collect() == [
+        ("Ann", "Lee", born),
+        ("Ann", "Wed", None),
+        ("Bo", "Ek", None),
+        (None, None, None),
+        (None, None, None),
+    ]

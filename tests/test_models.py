@@ -14,7 +14,7 @@ from tablewright.plans.college import queries as college
 from tablewright.plans.college import sql as college_sql
 from tablewright.plans.college.advising import recommend
 from tablewright.plans.college.departments import predict_departments
-from tablewright.plans.college.linkage import StudentLinker
+from tablewright.plans.college.linkage import TYPO, StudentLinker
 from tablewright.plans.restaurants import queries as restaurants
 from tablewright.plans.restaurants import sql as restaurant_sql
 from tablewright.sources.raw import read_raw
@@ -171,10 +171,15 @@ def test_linkage_sees_through_typos_and_changed_names_but_does_not_guess(frame):
         (None, fname, "Remarried", dob, "changed name"),
         (None, "Unknown", "Unknown", "1/1/1900", "placeholder"),
         (None, "No", "Body", dob, "stranger"),
+        ("T1", "Kim", "Lee", "1980-01-01", "one twin"),
+        ("T2", "Kim", "Lea", "1980-01-01", "other twin"),
+        (None, "Kim", "Lex", "1980-01-01", "either twin"),
     ]
     links = StudentLinker(frame("sid string, fname string, lname string, dob string, note string", rows)).assign()
-    expected = {"typo": "S299", "changed name": "S299", "placeholder": None, "stranger": None}
-    assert dict(links.select("note", "sid").collect()) == expected
+    expected = {"typo": "S299", "changed name": "S299", "placeholder": None, "stranger": None, "either twin": None}
+    found = {row.note: row for row in links.collect()}
+    assert {note: row.sid for note, row in found.items()} == expected
+    assert found["either twin"].matched_on == TYPO and found["either twin"].match_probability <= 0.5
 
 
 def test_a_full_match_is_learned_to_be_reliable_only_without_a_rival(spark, sample_dir):
