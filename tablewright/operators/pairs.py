@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.compare import count_sides
 from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by, oversized_groups, sum_by
 from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
@@ -13,27 +14,34 @@ BLOCK_SIZE = 512
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides. ``left`` is read twice.
+    """An inner join in which a key may have many rows on either side or both. Both sides are read twice.
 
-    Spark judges skew by the size of the input, so it would leave the whole product of such a key to one
-    task. Here its left rows are salted into blocks of about ``block_size``, and each block meets a copy of
-    the right rows. Other keys are not copied.
+    Spark judges skew by the size of the input, so it would leave the whole product of such a key to one task. Here
+    its rows on each side are salted into blocks of about ``block_size``, and every two blocks meet in a tile of their
+    own. Other keys are not copied.
     """
-    large = oversized_groups(left, [key], block_size)
+    sizes = count_sides({"_left_rows": left.select(key), "_right_rows": right.select(key)})
+    on_both_sides = F.least("_left_rows", "_right_rows") > 0
+    large = materialize(sizes.where(on_both_sides & (F.greatest("_left_rows", "_right_rows") > block_size)))
     if large.isEmpty():
         return lookup(left, right, [key], "inner")
 
-    blocks = F.coalesce(F.ceil(F.col("group_rows") / block_size), F.lit(1))
-    own_block, every_block = F.pmod(F.xxhash64(*left.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    salted, copied = (
-        lookup(side, large, [key])
-        .withColumn("_salt", salt)
-        .select(*side.columns, F.struct(key, "_salt").alias("_block"))
-        # A stated number of partitions is not coalesced, however few bytes they hold.
-        .repartition(shuffle_partitions(side.sparkSession), "_block")
-        for side, salt in ((left, own_block), (right, every_block))
-    )
-    return copied.drop(key).join(salted.hint("merge"), "_block").select(*left.columns, *right.drop(key).columns)
+    # Unless both sides agree even on what may be null, the join would cast the tiles and shuffle them again.
+    tile_type = f"struct<key:{left.schema[key].dataType.simpleString()},left:bigint,right:bigint>"
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {end: F.coalesce(F.ceil(F.col(f"{end}_rows") / block_size), F.lit(1)) for end in (own, other)}
+        return (
+            lookup(side, large, [key])
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            .select(*side.columns, F.struct(key, "_left", "_right").cast(tile_type).alias("_tile"))
+            # A stated number of partitions is not coalesced, however few bytes they hold.
+            .repartition(shuffle_partitions(side.sparkSession), "_tile")
+        )
+
+    joined = tiled(right, "_right", "_left").drop(key).join(tiled(left, "_left", "_right").hint("merge"), "_tile")
+    return joined.select(*left.columns, *right.drop(key).columns)
 
 
 def pairs_within(rows: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE) -> DataFrame:

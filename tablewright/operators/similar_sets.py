@@ -11,26 +11,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import whole_quotient
-from tablewright.operators.grouping import count_by
-from tablewright.operators.joins import lookup
+from tablewright.operators.grouping import count_by, oversized_groups
+from tablewright.operators.joins import lookup, with_keys_not_in
 from tablewright.operators.pairs import pairs_within, salted_join
 from tablewright.scratch import materialize
 
+MAX_LISTED_ITEMS = 10_000
 # (size of the larger set of a pair from which it applies, items per signature). Wide signatures are the
 # most selective, but their number grows quickly with the size of a set.
 _SIGNATURE_WIDTHS = ((0, 4), (35, 2), (200, 1))
 
 
-def similar_sets(rows: DataFrame, owner: str, item: str, min_similarity: float, min_size: int) -> DataFrame:
+def similar_sets(
+    rows: DataFrame, owner: str, item: str, min_similarity: float, min_size: int, max_listed: int = MAX_LISTED_ITEMS
+) -> DataFrame:
     """The owners ``a`` < ``b`` whose sets of items reach a Jaccard ``similarity``, given distinct rows.
 
-    Sets with fewer than ``min_size`` items take no part. Equal sets are searched only once and their
-    owners are put back at the end.
+    Sets with fewer than ``min_size`` items take no part. A set of more than ``max_listed`` items is never gathered
+    in one row; its pairs are found by counting rows instead, with the same result.
     """
     if not 0 < min_similarity <= 1 or min_size < 1:
         raise ValueError("min_similarity must be in (0, 1] and min_size at least 1")
     threshold = Fraction(str(min_similarity))
-    rows = _without_outsize_set(rows, owner, threshold)
+    large = oversized_groups(rows, [owner], math.floor(threshold * max_listed))
+    if large.isEmpty():
+        return _similar_as_lists(rows, owner, item, threshold, min_size)
+    listed = with_keys_not_in(rows, large.where(F.col("group_rows") > max_listed), [owner])
+    sized = lookup(rows, large.where(F.col("group_rows") >= min_size), [owner], "inner")
+    by_rows = _similar_as_rows(materialize(sized.select(item, owner, "group_rows")), threshold, max_listed)
+    return _similar_as_lists(listed, owner, item, threshold, min_size).union(by_rows)
+
+
+def _similar_as_rows(sized: DataFrame, threshold: Fraction, max_listed: int) -> DataFrame:
+    """The pairs whose larger set is too large to list, from rows of an item, its owner and the size of that set."""
+    smaller, larger = (sized.toDF("item", end, f"size_{end}") for end in "ab")
+    meetings = salted_join(smaller, larger.where(F.col("size_b") > max_listed), "item")
+    in_order = meetings.where("size_a < size_b OR size_a = size_b AND a < b")
+    shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
+    return (
+        count_by(in_order, ["a", "b", "size_a", "size_b"], "shared")
+        .where(_reaches(threshold, shared, size_a, size_b))
+        .select(F.least("a", "b"), F.greatest("a", "b"), shared / (size_a + size_b - shared))
+    )
+
+
+def _similar_as_lists(rows: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int) -> DataFrame:
+    """Equal sets are searched only once, and their owners are put back at the end."""
     owners = materialize(_sets_with_rarest_first(rows, owner, item).where(F.size("items") >= min_size))
     sets = materialize(owners.select("set_id", "items").distinct())
 
@@ -56,14 +82,6 @@ def _reaches(threshold: Fraction, shared: Column, size_a: Column, size_b: Column
     return shared * threshold.denominator >= (size_a - shared + size_b) * threshold.numerator
 
 
-def _without_outsize_set(rows: DataFrame, owner: str, threshold: Fraction) -> DataFrame:
-    """A set far larger than all others can be similar to none, so its items need not be brought together."""
-    largest = count_by(rows, [owner], "items").orderBy(F.desc("items")).take(2)
-    if len(largest) == 2 and largest[1]["items"] < threshold * largest[0]["items"]:
-        return rows.where(~F.col(owner).eqNullSafe(largest[0][owner]))
-    return rows
-
-
 def _sets_with_rarest_first(rows: DataFrame, owner: str, item: str) -> DataFrame:
     counted = lookup(rows, count_by(rows, [item], "owners"), [item], "inner")
     items = F.sort_array(F.collect_list(F.struct("owners", item)))[item]
@@ -77,7 +95,7 @@ def _candidate_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> Data
     The smaller set of a similar pair can lack fewer of its items than the larger, so it offers only some of
     its signatures. Thus a crowd of sets that are alike, but not alike enough, never meets.
     """
-    signatures = _prefix_signatures(sets, threshold, min_size)
+    signatures = materialize(_prefix_signatures(sets, threshold, min_size))
     as_smaller = signatures.where(_reaches(threshold, F.col("at_most"), F.col("size"), F.col("size")))
     smaller, larger = (
         side.toDF("signature", f"set_{end}", f"size_{end}", f"at_most_{end}")

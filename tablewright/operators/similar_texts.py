@@ -5,20 +5,21 @@ replacement share the signature of the gap that holds it. For an insertion, the
 as if it were stretched by one character. No pair is missed, and texts that are not alike never meet.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import one_edit_apart
+from tablewright.operators.dedup import union_all
 from tablewright.operators.grouping import oversized_groups
 from tablewright.operators.joins import with_keys_in, with_keys_not_in
+from tablewright.operators.pairs import salted_join
 from tablewright.scratch import materialize
 
 MAX_ALIKE = 50
-_MIN_GAP = 2
 _ROUGH_GAPS = 3
-_FINE_GAPS = 32
+_REFINEMENT = 12
 
 
 def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str, max_alike: int = MAX_ALIKE) -> DataFrame:
@@ -37,25 +38,35 @@ def one_edit_matches(
 def _one_edit_join(
     left: DataFrame, right: DataFrame, block: Sequence[str], text: str, right_stretches: list[int], max_alike: int
 ) -> DataFrame:
-    """Join on signatures and verify the candidates.
+    candidates = one_edit_candidates(left, right, block, text, right_stretches, max_alike)
+    return candidates.where((F.col("a") != F.col("b")) & one_edit_apart("a", "b"))
 
-    Three wide gaps are cheap and tell nearly all texts apart. Where more than ``max_alike`` texts still
-    look alike, they are not compared with each other but tiled again, with short gaps.
-    """
 
-    def signatures(sides: Sequence[DataFrame], gaps: int) -> Iterator[DataFrame]:
-        for side, stretches, name in zip(sides, ([0, 1], right_stretches), "ab", strict=True):
-            yield _without_one_gap(side, block, text, gaps, stretches).withColumnRenamed(text, name)
+def one_edit_candidates(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, right_stretches: list[int], max_alike: int
+) -> DataFrame:
+    """The texts ``a`` and ``b`` of one block that share a signature, once for each.
 
-    rough_a, rough_b = signatures([left, right], _ROUGH_GAPS)
-    rough_a = materialize(rough_a)
-    crowded = oversized_groups(rough_a, ["signature"], max_alike)
-    candidates = with_keys_not_in(rough_a, crowded, ["signature"]).join(rough_b, ["signature", *block])
-    if not crowded.isEmpty():
-        alike = [with_keys_in(side, crowded, ["signature"]).drop("signature").distinct() for side in (rough_a, rough_b)]
-        fine_a, fine_b = signatures([side.toDF(*block, text) for side in alike], _FINE_GAPS)
-        candidates = candidates.union(fine_a.join(fine_b.hint("merge"), ["signature", *block]))
-    return candidates.where((F.col("a") != F.col("b")) & one_edit_apart("a", "b")).select(*block, "a", "b")
+    Three wide gaps are cheap and tell nearly all texts apart. Where more than ``max_alike`` texts still look alike,
+    they are not compared but tiled again with shorter gaps, down to single characters. Texts that are alike even
+    then are all results, and their pairs are spread over tasks.
+    """
+    found, gaps = [], _ROUGH_GAPS
+    while True:
+        of_a = materialize(_without_one_gap(left, block, text, gaps, [0, 1]).withColumnRenamed(text, "a"))
+        of_b = _without_one_gap(right, block, text, gaps, right_stretches).withColumnRenamed(text, "b")
+        crowded = oversized_groups(of_a, ["signature"], max_alike)
+        found.append(with_keys_not_in(of_a, crowded, ["signature"]).join(of_b, ["signature", *block]))
+        if crowded.isEmpty():
+            break
+        of_a, of_b = (with_keys_in(side, crowded, ["signature"]) for side in (of_a, of_b))
+        if of_a.where(F.length("a") >= gaps).isEmpty():
+            key = F.struct("signature", *block).alias("_key")
+            found.append(salted_join(of_a.select(key, *block, "a"), of_b.select(key, "b"), "_key"))
+            break
+        left, right = (materialize(side.drop("signature").toDF(*block, text).distinct()) for side in (of_a, of_b))
+        gaps *= _REFINEMENT
+    return union_all(pairs.select(*block, "a", "b") for pairs in found)
 
 
 def _without_one_gap(rows: DataFrame, block: Sequence[str], text: str, gaps: int, stretches: list[int]) -> DataFrame:
@@ -65,7 +76,7 @@ def _without_one_gap(rows: DataFrame, block: Sequence[str], text: str, gaps: int
     return (
         rows.withColumn("_length", F.explode(F.array(*(F.length(text) + stretch for stretch in stretches))))
         .where(length > 0)
-        .withColumn("_gap", F.greatest(F.lit(_MIN_GAP), F.ceil(length / gaps).cast("int")))
+        .withColumn("_gap", F.ceil(length / gaps).cast("int"))
         .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, gap)))
         .select(*block, text, F.xxhash64(*block, length, start, before, after).alias("signature"))
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tablewright.operators.components import connected_components, linked_groups
 from tablewright.operators.itemsets import frequent_itemsets
 from tablewright.operators.ordered import OrderedGroups, as_of_join, median_by, number_rows
-from tablewright.operators.pairs import co_occurrences, pairs_within
+from tablewright.operators.pairs import co_occurrences, pairs_within, salted_join
 from tablewright.operators.reach import count_reached
 from tablewright.operators.similar_sets import similar_sets
-from tablewright.operators.similar_texts import one_edit_matches, one_edit_pairs
-from tests.support import bag
+from tablewright.operators.similar_texts import one_edit_candidates, one_edit_matches, one_edit_pairs
+from tests.support import bag, largest_partition
 
 
 @pytest.fixture
@@ -78,6 +78,14 @@ def test_pairs_within_gives_each_pair_once(frame, block_size):
     assert bag(pairs) == Counter(pair for members in groups.values() for pair in combinations(members, 2))
 
 
+@pytest.mark.parametrize("sizes", [(500, 20_000), (20_000, 500)])
+def test_a_hot_key_is_spread_whichever_side_is_large(spark, sizes):
+    left, right = (spark.range(size).selectExpr("0 AS key", f"id AS side_{size}") for size in sizes)
+    joined = salted_join(left, right, "key")
+    assert joined.count() == 10_000_000
+    assert largest_partition(joined) < 3_000_000
+
+
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_co_occurrences_count_huge_baskets_exactly(frame, rng, min_shared):
     baskets = {number: sorted(rng.sample(range(40), size)) for number, size in enumerate([40, 25, 25, 12, *[4] * 60])}
@@ -109,8 +117,18 @@ def test_one_edit_joins_find_an_edit_anywhere_in_texts_of_any_length(frame, rng,
     assert bag(matches) == bag(row for row in both_ways if row[1] in some)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.8, 5), (0.6, 1), (1.0, 2)])
-def test_similar_sets_misses_no_pair_of_any_size(frame, rng, threshold, min_size):
+def test_a_crowd_of_short_first_names_is_not_compared_pair_by_pair(frame, rng, like_a_cluster):
+    names = {"".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2)) + " lee" for _ in range(8000)}
+    rows = frame("block int, name string", [(1, name) for name in names])
+    candidates = one_edit_candidates(rows, rows, ["block"], "name", [0], max_alike=50)
+    assert candidates.count() < 20 * len(names)
+    assert largest_partition(candidates) < 3 * len(names)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "max_listed"), [(0.8, 5, 1000), (0.6, 1, 1000), (1.0, 2, 1000), (0.8, 5, 30)]
+)
+def test_similar_sets_misses_no_pair_of_any_size(frame, rng, threshold, min_size, max_listed):
     sets = {0: set(range(400))}
     for size in (1, 4, 5, 10, 27, 34, 36, 170, 205):
         base = rng.sample(range(400), size)
@@ -120,7 +138,7 @@ def test_similar_sets_misses_no_pair_of_any_size(frame, rng, threshold, min_size
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations([owner for owner in sets if len(sets[owner]) >= min_size], 2)
     )
-    found = similar_sets(frame("owner int, item int", as_rows(sets)), "owner", "item", threshold, min_size)
+    found = similar_sets(frame("owner int, item int", as_rows(sets)), "owner", "item", threshold, min_size, max_listed)
     assert bag(found) == bag(row for row in similarities if row[2] >= threshold)
 
 
