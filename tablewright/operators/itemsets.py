@@ -28,16 +28,28 @@ def frequent_itemsets(
 
     contents = with_keys_in(rows, levels[0].withColumnRenamed("item_1", item), [item]).groupBy(basket)
     baskets = contents.agg(F.sort_array(F.collect_list(item)).alias("rest"))
-    grown = _take_one(materialize(count_by(baskets, ["rest"], "baskets")), "item_1")
+    different = count_by(baskets, ["rest"], "baskets").withColumn("content", F.monotonically_increasing_id())
+    branches = materialize(different)
     for size in range(2, max_size + 1):
         members = [f"item_{number}" for number in range(1, size + 1)]
-        grown = _take_one(grown, members[-1])
-        levels.append(materialize(sum_by(grown, members, ["baskets"]).where(is_frequent)))
-        grown = with_keys_in(grown, levels[-1], members)
+        candidates = _take_two(branches, *members[-2:])
+        levels.append(materialize(sum_by(candidates, members, ["baskets"]).where(is_frequent)))
+        if size < max_size:
+            branches = materialize(_branches(with_keys_in(candidates, levels[-1], members), members[-1]))
     return union_all(level.select(F.array(*level.columns[:-1]).alias("items"), "baskets") for level in levels)
 
 
-def _take_one(partial_sets: DataFrame, name: str) -> DataFrame:
-    """One row per item of ``rest``, with that item as ``name`` and the later ones as the new ``rest``."""
-    taken = partial_sets.select("*", F.posexplode("rest").alias("index", name))
-    return taken.withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest"))).drop("index")
+def _take_two(branches: DataFrame, first: str, second: str) -> DataFrame:
+    """One row for every two items of ``rest``, in order."""
+    later = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    taken = branches.select("*", F.posexplode("rest").alias("index", first))
+    return taken.withColumn(second, F.explode(later)).drop("index", "rest")
+
+
+def _branches(frequent: DataFrame, last: str) -> DataFrame:
+    """The frequent sets of a basket that differ only in their last item, as one row with those items as ``rest``.
+
+    Only two such sets can make a larger one, so an item that is in no frequent set goes no further.
+    """
+    siblings = frequent.groupBy(frequent.drop(last).columns).agg(F.sort_array(F.collect_list(last)).alias("rest"))
+    return siblings.where(F.size("rest") > 1)

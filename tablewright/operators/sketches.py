@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
-from tablewright.schemas import small_frame
-from tablewright.scratch import materialize
-from tablewright.session import shuffle_partitions
 
 # 2^14 registers estimate a distinct count with a standard error below 1%.
 HLL_PRECISION = 14
@@ -62,18 +59,11 @@ def quantiles_with_total(rows: DataFrame, keys: Sequence[str], value: str, ranks
 def heavy_hitters(rows: DataFrame, value: str, min_share: float) -> DataFrame:
     """The values with at least ``min_share`` of the non-null rows, with their ``count`` and the ``total``.
 
-    A first pass finds at most ``2 / min_share`` candidates in constant memory, and a second counts only
-    those. The long tail of values is never shuffled.
+    Both are exact. Every task counts its own values before the shuffle, so the frequent ones are no hot keys.
     """
     values = rows.select(value).where(F.isnotnull(value))
-    # One task merges the summaries of all partitions, so there should not be one per input file.
-    found = values.coalesce(shuffle_partitions(rows.sparkSession)).freqItems([value], min_share / 2).first()[0]
-    candidates = small_frame(rows.sparkSession, ([candidate] for candidate in found), values.schema)
-    marked = lookup(values, F.broadcast(candidates.withColumn("_candidate", F.col(value))), [value])
-    counts = materialize(count_by(marked, [F.col("_candidate").alias(value)]))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.isnotnull(value) & (F.try_divide("count", F.lit(total)) >= min_share))
-    return frequent.withColumn("total", F.lit(total).cast("bigint"))
+    total = F.lit(values.count()).cast("bigint")
+    return count_by(values, [value]).where(F.try_divide("count", total) >= min_share).withColumn("total", total)
 
 
 def is_sampled(value: Column, share: float, seed: int = 0) -> Column:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, with_keys_not_in
 from tablewright.operators.ordered import OrderedGroups
 from tablewright.operators.pairs import co_occurrences
 from tablewright.plans.college.records import GRADE_POINTS, best_points, listed_enrollments
 from tablewright.scratch import materialize
-from tablewright.session import shuffle_partitions
 
 # How many average grades are added to the record of a class, and of a student, to steady it.
 _EFFECT_PRIORS = {"cno": 1.0, "sid": 0.5}
@@ -18,7 +17,6 @@ _LOWEST, _HIGHEST = float(min(GRADE_POINTS.values())), float(max(GRADE_POINTS.va
 
 MIN_SHARED_STUDENTS = 2
 _FIRST_PAGE_RULES = 24
-_CLASSES_PER_SALT = 128
 
 
 def is_held_out() -> Column:
@@ -63,23 +61,42 @@ def recommend(takes: DataFrame, places: int = 10) -> DataFrame:
     as the most confident rule that suggests it. ``takes`` is read several times.
     """
     students = materialize(count_by(takes, ["sid"], "classes"))
-    conditions = lookup(takes, students, ["sid"]).unionByName(students, allowMissingColumns=True)
+    rules = _ranked_rules(takes, students.count())
     # Whichever n classes a student has, the first n + places rules of a condition suggest enough others.
     # Later rules cannot make the list, so leaving them out changes nothing.
-    depth = F.col("classes") + places
-    wanted = conditions.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
-    # Rules repeat each other's suggestions, which merge before the shuffle if a student's rows lie together.
-    salt = F.pmod(F.hash("cno"), F.ceil(F.col("classes") / _CLASSES_PER_SALT))
-    wanted = wanted.repartition(shuffle_partitions(takes.sparkSession), "sid", salt)
-    suggestions = lookup(wanted, _ranked_rules(takes, students.count()), ["cno", "page"], "inner")
+    deep = materialize(students.select("sid", (F.col("classes") + places).alias("depth")).where(_page_of("depth") > 0))
+    return _from_first_pages(with_keys_not_in(takes, deep, ["sid"]), rules, places).union(
+        _from_all_pages(lookup(takes, deep, ["sid"], "inner"), deep, rules, places)
+    )
+
+
+def _from_first_pages(takes: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """For students with so few classes that one page of rules each is enough: those pages are merged as arrays."""
+    first_pages, rule = rules.where("page = 0"), F.struct("doubt", "suggested")
+    pages = first_pages.where(F.isnotnull("cno")).groupBy("cno").agg(F.collect_list(rule).alias("rules"))
+    # The one page that holds for everyone travels with the plan, so that no join key is shared by all students.
+    for_everyone = first_pages.where(F.isnull("cno")).agg(F.to_json(F.collect_list(rule))).first()[0]
+    popular = F.from_json(F.lit(for_everyone), pages.schema["rules"].dataType)
+
+    best_first = F.sort_array(F.concat(F.flatten(F.collect_list("rules")), popular))["suggested"]
+    best = F.slice(F.array_except(best_first, F.collect_list("cno")), 1, places)
+    lists = lookup(takes, pages, ["cno"]).groupBy("sid").agg(best.alias("best"))
+    return lists.select("sid", F.posexplode("best").alias("place", "cno")).withColumn("place", F.col("place") + 1)
+
+
+def _from_all_pages(takes: DataFrame, students: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """For the few long transcripts: suggestions stay rows, since no array could be trusted to hold them."""
+    conditions = takes.unionByName(students, allowMissingColumns=True)
+    wanted = conditions.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
     scored = (
-        suggestions.where(F.col("rank") <= depth)
-        .select("sid", F.col("suggested").alias("cno"), "confidence")
-        .unionByName(takes, allowMissingColumns=True)
+        lookup(wanted, rules, ["cno", "page"], "inner")
+        .where("rank <= depth")
+        .select("sid", F.col("suggested").alias("cno"), "doubt")
+        .unionByName(takes.drop("depth"), allowMissingColumns=True)
         .groupBy("sid", "cno")
-        .agg(F.max("confidence").alias("score"), F.bool_or(F.isnull("confidence")).alias("taken"))
+        .agg(F.min("doubt").alias("doubt"), F.bool_or(F.isnull("doubt")).alias("taken"))
     )
-    best = top_per_key(scored.where("NOT taken"), ["sid"], [F.desc("score"), F.asc("cno")], places)
+    best = top_per_key(scored.where("NOT taken"), ["sid"], [F.asc("doubt"), F.asc("cno")], places)
     return best.select("sid", "place", "cno")
 
 
@@ -89,18 +106,20 @@ def recommend_with_holdout(current_student: DataFrame, raw_class: DataFrame) ->
 
 
 def _ranked_rules(takes: DataFrame, student_count: int) -> DataFrame:
-    """The ``suggested`` classes of each ``cno``, by ``rank``. Those of a null cno hold for every student."""
+    """The ``suggested`` classes of each ``cno``, by ``rank``. Those of a null cno hold for every student.
+
+    ``doubt`` is the negated confidence of a rule, so that the best sorts first.
+    """
     sizes = count_by(takes, ["cno"], "students")
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("cno", "suggested")
     pairs = co_occurrences(takes, "sid", "cno", MIN_SHARED_STUDENTS).select(both_ways, "shared")
-    by_class = lookup(pairs, sizes, ["cno"]).select("cno", "suggested", F.col("shared") / F.col("students"))
-    by_popularity = sizes.select(F.lit(None), "cno", F.try_divide("students", F.lit(student_count)))
-    rules = materialize(by_class.union(by_popularity).toDF("cno", "suggested", "confidence"))
-    best_first = OrderedGroups.of(rules.withColumn("doubt", -F.col("confidence")), ["cno"], ["doubt", "suggested"])
-    ranked = best_first.with_running_sum("rank", F.lit(1)).rows.drop("doubt")
-    return materialize(ranked.withColumn("page", _page_of(F.col("rank"))))
+    by_class = lookup(pairs, sizes, ["cno"]).select("cno", "suggested", -F.col("shared") / F.col("students"))
+    by_popularity = sizes.select(F.lit(None), "cno", -F.try_divide("students", F.lit(student_count)))
+    rules = materialize(by_class.union(by_popularity).toDF("cno", "suggested", "doubt"))
+    ranked = OrderedGroups.of(rules, ["cno"], ["doubt", "suggested"]).with_running_sum("rank", F.lit(1)).rows
+    return materialize(ranked.withColumn("page", _page_of("rank")))
 
 
-def _page_of(rank: Column) -> Column:
+def _page_of(rank: str) -> Column:
     """Rules are joined in pages that double in size, so nobody meets all rules of a popular class."""
-    return F.floor(F.log2(F.ceil(rank / _FIRST_PAGE_RULES)))
+    return F.floor(F.log2(F.ceil(F.col(rank) / _FIRST_PAGE_RULES)))
