@@ -30,6 +30,6 @@ def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """
     total, count = as_column(total), F.nullif(as_column(count), F.lit(0))
     remainder = F.abs(total % count)
-    decimals = whole_quotient(remainder * (2 * 10**MEAN_DECIMALS) + count, 2 * count)
+    decimals = whole_quotient(remainder * Decimal(2 * 10**MEAN_DECIMALS) + count, 2 * count)
     fraction = F.when(total < 0, -decimals).otherwise(decimals) * F.lit(Decimal(1).scaleb(-MEAN_DECIMALS))
     return (whole_quotient(total, count) + fraction).cast(MEAN_TYPE)

@@ -128,6 +128,11 @@ def test_exact_mean_is_rounded_once_and_away_from_zero(frame, sums):
             assert mean == (total / count).quantize(Decimal("1e-9"), ROUND_HALF_UP)
 
 
+def test_exact_mean_of_billions_of_integers_does_not_overflow(frame):
+    rows = frame("total bigint, n bigint", [(15_000_000_000, 10_000_000_000)])
+    assert rows.select(exact_mean("total", "n")).collect() == [(Decimal("1.5"),)]
+
+
 def test_exact_mean_of_nothing_is_null(frame):
     rows = frame("total decimal(28,2), n bigint", [(None, 0), (Decimal(0), 0)])
     assert rows.select(exact_mean("total", "n")).collect() == [(None,), (None,)]
