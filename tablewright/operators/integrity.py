@@ -1,6 +1,6 @@
 """Checking and repairing foreign keys. Null or repeated parent keys neither hide nor multiply rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from tablewright.operators.compare import count_sides
 from tablewright.operators.joins import lookup, with_keys_in
 
 Fix = Callable[[Column], Column]
-Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 def distinct_keys(table: DataFrame, key: str) -> DataFrame:
@@ -18,15 +17,15 @@ def distinct_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).where(F.isnotnull(key)).distinct()
 
 
-def mark_exists(child: DataFrame, parent: DataFrame, key: str, flag: str, *, join: Join = lookup) -> DataFrame:
+def mark_exists(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column ``flag``, true where the parent has the row's key and otherwise false."""
-    marked = join(child, distinct_keys(parent, key).withColumn(flag, F.lit(True)), [key])
+    marked = lookup(child, distinct_keys(parent, key).withColumn(flag, F.lit(True)), [key])
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
-def repair_foreign_key(child: DataFrame, parent: DataFrame, key: str, fix: Fix, *, join: Join = lookup) -> DataFrame:
+def repair_foreign_key(child: DataFrame, parent: DataFrame, key: str, fix: Fix) -> DataFrame:
     """Apply ``fix`` to the keys that the parent lacks. Every row stays; a fixed key is not checked again."""
-    marked = mark_exists(child, parent, key, "_listed", join=join)
+    marked = mark_exists(child, parent, key, "_listed")
     return marked.withColumn(key, F.when(F.col("_listed"), F.col(key)).otherwise(fix(F.col(key)))).drop("_listed")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_of
-from tablewright.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
@@ -42,24 +41,3 @@ def measured_bytes(table: DataFrame) -> int:
     """Roughly what a table takes in memory, measured by a pass over its rows."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def lookup_in_stream(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    salts: int = 32,
-) -> DataFrame:
-    """A left `lookup` for stateful streams, whose plans Spark does not adapt at run time.
-
-    The table is stored as it is now, and measured. A small one is broadcast; a larger one is repeated once
-    per salt, so that the rows of a hot key are spread over that many tasks.
-    """
-    table = materialize(table)
-    if measured_bytes(table) <= max_broadcast_bytes:
-        return lookup(rows, F.broadcast(table), keys)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return lookup(salted, repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -8,7 +8,7 @@ from hashlib import sha256
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import newest_by_key
@@ -19,9 +19,18 @@ from tablewright.sources.journal import Journal
 
 COMMIT = "_commit"
 
+_BUCKET = "_bucket"
+_HASH_BUCKETS = 1 << 16
+# A batch that touches more buckets than this scans the table instead of naming them all.
+_MAX_NAMED_BUCKETS = 2000
+
 _log = logging.getLogger(__name__)
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class _Version:
     """The folders that make up the table after one commit."""
@@ -32,6 +41,8 @@ class _Version:
     base_bytes: int = 0
     changes: list[str] = field(default_factory=list)
     change_bytes: int = 0
+    # False for a table from before there were buckets, which is scanned whole until it is rewritten.
+    has_buckets: bool = False
 
     def parts(self) -> list[str]:
         return [] if self.base is None else [self.base, *self.changes]
@@ -49,6 +60,9 @@ class MergedTable:
     ``max_changes`` folders the changes are packed into one, and only when they reach ``rewrite_share`` of
     the table's size is the table rewritten. Each merge becomes visible through one journal entry, so a
     failed one changes nothing, and a DataFrame that was read earlier keeps showing the table as it was.
+
+    Rows are stored together by bucket: a hash of the key, or the integer that the SQL expression ``bucket_by`` makes
+    of the key's columns, such as a day. Looking keys up reads only the Parquet row groups of their buckets.
     """
 
     spark: SparkSession
@@ -58,6 +72,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     rewrite_share: float = 0.25
     max_changes: int = 100
+    bucket_by: str | None = None
 
     @classmethod
     def upserted(
@@ -66,25 +81,31 @@ class MergedTable:
         """A table with one row per key: the newest by ``clock``, which by default is the one merged last."""
         return cls(spark, folder, schema, keys, partial(newest_by_key, keys=keys, clock=clock))
 
+    @classmethod
+    def appended(
+        cls, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], bucket_by: str | None = None
+    ) -> Self:
+        """A table that keeps every row of every batch."""
+        return cls(spark, folder, schema, keys, _keep_all, bucket_by=bucket_by)
+
     def read(self) -> DataFrame:
         """The table as of the last merge; empty before the first."""
         version, columns = self._current(), as_struct(self.schema).names
         if version.base is None:
             return small_frame(self.spark, [], self.schema)
-        base = self._load([version.base])
-        if not version.changes:
-            return base.select(columns)
-        changes = self._load(version.changes)
-        changed_keys = changes.select(*self.keys).distinct()
-        touched = self.combine(with_keys_in(base, changed_keys, self.keys).unionByName(changes))
-        return with_keys_not_in(base, changed_keys, self.keys).select(columns).union(touched.select(columns))
+        if not version.changes or self.combine is _keep_all:
+            return self._load(version.parts()).select(columns)
+        base, changes = self._load([version.base]), self._load(version.changes)
+        touched = self.combine(self._matching(version, base, changes).unionByName(changes))
+        untouched = with_keys_not_in(base, changes.select(*self.keys).distinct(), self.keys)
+        return untouched.select(columns).union(touched.select(columns))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. Other keys are dropped before anything is combined."""
-        parts = self._current().parts()
-        if not parts:
+        """The rows whose key occurs in ``wanted``, which is read twice. Other keys are dropped before combining."""
+        version = self._current()
+        if version.base is None:
             return self.read()
-        rows = with_keys_in(self._load(parts), wanted.select(*self.keys).distinct(), self.keys)
+        rows = self._matching(version, self._load(version.parts()), wanted)
         return self.combine(rows).select(as_struct(self.schema).names)
 
     def has_merged(self, batch_id: str) -> bool:
@@ -113,18 +134,32 @@ class MergedTable:
         number, schema = old.number + 1, as_struct(self.schema)
         part = f"data/{number:010d}-{uuid4().hex}"
         commit = F.lit(number).cast("bigint").alias(COMMIT)
-        rows = batch.select(schema.names).to(schema).select("*", commit)
+        rows = batch.select(schema.names).to(schema).select("*", commit, self._bucket())
 
         if old.change_bytes >= self.rewrite_share * old.base_bytes:
             if old.base is not None:
-                rows = self.combine(self._load(old.parts()).unionByName(rows)).select(*schema.names, commit)
-            return _Version(number, base=part, base_bytes=self._store(rows, part))
+                rows = self.combine(self._load(old.parts()).unionByName(rows))
+                rows = rows.select(*schema.names, commit, self._bucket())
+            return _Version(number, base=part, base_bytes=self._store(rows, part), has_buckets=True)
         if len(old.changes) >= self.max_changes:
             packed = self._load(old.changes).unionByName(rows)
             return replace(old, number=number, changes=[part], change_bytes=self._store(packed, part))
         change_bytes = old.change_bytes + self._store(rows, part)
         return replace(old, number=number, changes=[*old.changes, part], change_bytes=change_bytes)
 
+    def _bucket(self) -> Column:
+        bucket = F.expr(self.bucket_by) if self.bucket_by else F.pmod(F.xxhash64(*self.keys), F.lit(_HASH_BUCKETS))
+        return F.zeroifnull(bucket.cast("int")).alias(_BUCKET)
+
+    def _matching(self, version: _Version, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        schema = as_struct(self.schema)
+        keys = wanted.select([F.col(key).cast(schema[key].dataType) for key in self.keys])
+        buckets = keys.select(self._bucket()).distinct().take(_MAX_NAMED_BUCKETS + 1)
+        if len(buckets) <= _MAX_NAMED_BUCKETS and version.has_buckets:
+            named = ", ".join(str(bucket) for (bucket,) in buckets) or "NULL"
+            stored = stored.where(f"{_BUCKET} IN ({named})")
+        return with_keys_in(stored, keys.distinct(), self.keys)
+
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/commits")
 
@@ -137,8 +172,8 @@ class MergedTable:
 
     def _load(self, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{part}" for part in parts]
-        return self.spark.read.schema(f"{self.schema}, {COMMIT} bigint").parquet(*paths)
+        return self.spark.read.schema(f"{self.schema}, {COMMIT} bigint, {_BUCKET} int").parquet(*paths)
 
     def _store(self, rows: DataFrame, part: str) -> int:
-        rows.write.parquet(f"{self.folder}/{part}")
+        rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET).write.parquet(f"{self.folder}/{part}")
         return files.size_in_bytes(self.spark, f"{self.folder}/{part}")

@@ -10,22 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import all_present
 from tablewright.functions.dates import interval
-from tablewright.operators.dedup import first_arrivals, newest_by_key, stack
+from tablewright.operators.dedup import newest_by_key, stack
 from tablewright.operators.grouping import sum_by
 from tablewright.operators.integrity import repair_foreign_key
-from tablewright.operators.joins import lookup_in_stream
+from tablewright.operators.pairs import salted_join
 from tablewright.plans.college.feeds import MAX_DELAY, is_late
 from tablewright.plans.college.history import UPDATE_SCHEMA, clean_updates
 from tablewright.plans.college.records import TAKES_SCHEMA, UPDATE_ORDER, enrollments, without_section
 from tablewright.schemas import as_struct
+from tablewright.scratch import materialize
+from tablewright.session import run_together
 from tablewright.sources.merged_table import COMMIT, MergedTable
 from tablewright.sources.raw import RAW_SCHEMAS
-from tablewright.streaming.job import StreamJob, merging
+from tablewright.streaming.job import StreamJob, handling_new_rows, merging
 
 QUICK_DROP_SCHEMA = (
     "add_id bigint, drop_id bigint, sid string, cno string, added_at timestamp_ntz, dropped_at timestamp_ntz"
 )
 
+# Updates are stored by the day on which they were made, so a batch of any size touches few buckets.
+_DAY_NUMBER = "unix_date(update_day)"
+
 
 @dataclass(frozen=True)
 class CleanTakes(StreamJob):
@@ -34,13 +39,20 @@ class CleanTakes(StreamJob):
     classes: DataFrame
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        first_seen = first_arrivals(enrollments(self._arriving_rows("current_student")), ["sid", "cno", "grade"])
-        repaired = repair_foreign_key(first_seen, self.classes, "cno", without_section, join=lookup_in_stream)
-        return {"takes": self._appending(repaired, "takes")}
+        arriving = enrollments(self._arriving_rows("current_student")).withColumnRenamed("cno", "raw_cno")
+        return {"takes": handling_new_rows(arriving, self._takes, self._repair)}
 
     def result(self) -> DataFrame:
         """The cleaned enrollments."""
-        return self._appended("takes", TAKES_SCHEMA)
+        return self._takes.read().drop("raw_cno")
+
+    def _repair(self, _: str, takes: DataFrame) -> DataFrame:
+        return repair_foreign_key(takes.withColumn("cno", F.col("raw_cno")), self.classes, "cno", without_section)
+
+    @property
+    def _takes(self) -> MergedTable:
+        schema = f"{TAKES_SCHEMA}, raw_cno string"
+        return MergedTable.appended(self.spark, f"{self.folder}/takes", schema, ["sid", "raw_cno", "grade"])
 
 
 @dataclass(frozen=True)
@@ -104,20 +116,14 @@ class StudentUpsert(StreamJob):
 
 @dataclass(frozen=True)
 class DailyEnrollment(StreamJob):
-    """Counts adds and drops per day and class. Updates received after ``max_delay`` are counted and kept apart.
-
-    ``remember_for`` bounds the state; an update that is delivered again after that long may count again.
-    """
+    """Counts adds and drops per day and class. Updates received after ``max_delay`` are counted and kept apart."""
 
     max_delay: timedelta = MAX_DELAY
-    remember_for: timedelta | None = None
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        updates = self._arriving_rows("enrollment_updates")
+        updates = self._arriving_rows("enrollment_updates").withColumn("update_day", F.to_date("updated_at"))
         used = updates.where(F.isnotnull("cno") & F.col("kind").isin("add", "drop"))
-        counted = first_arrivals(used.drop("sid", "grade"), ["update_id"], self.remember_for)
-        late = first_arrivals(used.where(is_late(self.max_delay)), ["update_id"], self.remember_for).drop("seen_at")
-        return {"counts": merging(counted, self._counts, self._count_batch), "late": self._appending(late, "late")}
+        return {"counts": handling_new_rows(used, self._counted, self._count)}
 
     def result(self) -> DataFrame:
         """The ``adds``, ``drops`` and ``late_updates`` per ``update_day`` and class."""
@@ -125,53 +131,76 @@ class DailyEnrollment(StreamJob):
 
     def late_updates(self) -> DataFrame:
         """The updates that came late, each once."""
-        return self._appended("late", RAW_SCHEMAS["enrollment_updates"])
+        return self._late.read()
 
-    def _count_batch(self, updates: DataFrame) -> DataFrame:
+    def _count(self, batch_id: str, updates: DataFrame) -> DataFrame:
         late = is_late(self.max_delay)
-        return updates.groupBy(F.to_date("updated_at").alias("update_day"), "cno").agg(
+        counts = updates.groupBy("update_day", "cno").agg(
             F.count_if(~late & (F.col("kind") == "add")).alias("adds"),
             F.count_if(~late & (F.col("kind") == "drop")).alias("drops"),
             F.count_if(late).alias("late_updates"),
         )
+        run_together(
+            self.spark,
+            partial(self._counts.merge, batch_id, counts),
+            partial(self._late.merge, batch_id, updates.where(late)),
+        )
+        return updates
 
     @property
     def _counts(self) -> MergedTable:
         schema = "update_day date, cno string, adds bigint, drops bigint, late_updates bigint"
         keys = ["update_day", "cno"]
         add_up = partial(sum_by, keys=keys, values=["adds", "drops", "late_updates"])
-        return MergedTable(self.spark, f"{self.folder}/counts", schema, keys, add_up)
+        return MergedTable(self.spark, f"{self.folder}/counts", schema, keys, add_up, bucket_by=_DAY_NUMBER)
+
+    @property
+    def _late(self) -> MergedTable:
+        return MergedTable.appended(self.spark, f"{self.folder}/late", RAW_SCHEMAS["enrollment_updates"], ["update_id"])
+
+    @property
+    def _counted(self) -> MergedTable:
+        schema = "update_day date, update_id bigint"
+        return MergedTable.appended(self.spark, f"{self.folder}/counted", schema, as_struct(schema).names, _DAY_NUMBER)
 
 
-@dataclass(frozen=True)
 class QuickDrops(StreamJob):
     """Appends each pair of an add and a drop of one student and class that are at most a day apart.
 
-    Whichever of the two arrives second makes the pair. They are joined on the day of the add too, so an
-    update meets only those of its own and the neighbouring day, however busy a student and class are.
-    ``remember_for`` bounds the state; updates that arrive further apart than that are not paired.
+    Whichever of the two arrives second makes the pair. An update meets only the stored ones of its own and the
+    neighbouring day, and the pairs of a very busy student and class are spread over tasks.
     """
 
-    remember_for: timedelta | None = None
-
     def writers(self) -> dict[str, DataStreamWriter]:
-        adds = self._updates("add", "added_at").withColumn("day", F.to_date("added_at"))
-        days_of_add = F.array(F.to_date("dropped_at"), F.date_sub("dropped_at", 1))
-        drops = self._updates("drop", "dropped_at").withColumn("day", F.explode(days_of_add))
-
-        is_pair = F.col("dropped_at").between(F.col("added_at"), F.col("added_at") + interval(timedelta(days=1)))
-        if self.remember_for is not None:
-            add_seen, memory = F.col("add_seen_at"), interval(self.remember_for)
-            is_pair &= F.col("drop_seen_at").between(add_seen - memory, add_seen + memory)
-        pairs = adds.join(drops, ["sid", "cno", "day"]).where(is_pair)
-        return {"pairs": self._appending(pairs.select(as_struct(QUICK_DROP_SCHEMA).names), "pairs")}
+        updates = self._arriving_rows("enrollment_updates").withColumn("update_day", F.to_date("updated_at"))
+        used = updates.where(all_present("sid", "cno") & F.col("kind").isin("add", "drop")).drop("grade", "received_at")
+        return {"pairs": handling_new_rows(used, self._updates("update_id"), self._pair)}
 
     def result(self) -> DataFrame:
         """The pairs found so far."""
-        return self._appended("pairs", QUICK_DROP_SCHEMA)
+        return self._pairs.read()
+
+    def _pair(self, batch_id: str, new: DataFrame) -> DataFrame:
+        day, is_add = F.col("update_day"), F.col("kind") == "add"
+        partner_days = F.explode(F.array(day, F.date_add(day, F.when(is_add, 1).otherwise(-1))))
+        stored = self._updates("sid", "cno").read_keys(new.withColumn("update_day", partner_days))
+        updates = materialize(stack({"new": new, "stored": stored}, "age"))
+
+        # A stored add meets only new drops, so no pair is made twice.
+        ages_met = F.explode(F.when(F.col("age") == "new", F.lit(["new", "stored"])).otherwise(F.lit(["new"])))
+        meeting = F.struct("sid", "cno", "update_day", "age")
+        adds = updates.where(is_add).withColumn("age", ages_met).select(meeting, "update_id", "updated_at")
+        drops = updates.where(~is_add).withColumn("update_day", partner_days).select(meeting, "update_id", "updated_at")
+        met = salted_join(adds.toDF("key", "add_id", "added_at"), drops.toDF("key", "drop_id", "dropped_at"), "key")
+        is_pair = F.col("dropped_at").between(F.col("added_at"), F.col("added_at") + interval(timedelta(days=1)))
+        self._pairs.merge(batch_id, met.where(is_pair).select("*", "key.sid", "key.cno"))
+        return new
 
-    def _updates(self, kind: str, time_name: str) -> DataFrame:
-        updates = self._arriving_rows("enrollment_updates").where(all_present("sid", "cno") & (F.col("kind") == kind))
-        once = first_arrivals(updates.select("update_id", "sid", "cno", "updated_at"), ["update_id"], self.remember_for)
-        names = {"update_id": f"{kind}_id", "updated_at": time_name, "seen_at": f"{kind}_seen_at"}
-        return once.withColumnsRenamed(names)
+    def _updates(self, *keys: str) -> MergedTable:
+        """All adds and drops so far, to be looked up by their day and some other keys."""
+        schema = "update_id bigint, sid string, cno string, kind string, updated_at timestamp_ntz, update_day date"
+        return MergedTable.appended(self.spark, f"{self.folder}/updates", schema, ["update_day", *keys], _DAY_NUMBER)
+
+    @property
+    def _pairs(self) -> MergedTable:
+        return MergedTable.appended(self.spark, f"{self.folder}/pairs", QUICK_DROP_SCHEMA, ["add_id", "drop_id"])

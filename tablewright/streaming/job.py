@@ -7,6 +7,8 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tablewright.operators.joins import with_keys_not_in
+from tablewright.scratch import materialize
 from tablewright.session import temporary_settings
 from tablewright.sources.merged_table import MergedTable
 from tablewright.sources.raw import RAW_SCHEMAS
@@ -98,3 +100,22 @@ def merging(
             batch.write.format("noop").mode("append").save()
 
     return rows.writeStream.outputMode("update").foreachBatch(merge)
+
+
+def handling_new_rows(
+    rows: DataFrame, seen: MergedTable, handle: Callable[[str, DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Call ``handle`` with the id of each batch and its different rows whose keys ``seen`` lacks, however old.
+
+    What it returns is added to ``seen``. That table is the only state, and a batch reads only its own buckets of it.
+    It is written last, so after a crash ``handle`` gets the same id and the same rows again.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        batch_id = f"stream-{number}"
+        if not seen.has_merged(batch_id):
+            arrived = materialize(batch.distinct())
+            new = materialize(with_keys_not_in(arrived, seen.read_keys(arrived), seen.keys))
+            seen.merge(batch_id, handle(batch_id, new))
+
+    return rows.writeStream.foreachBatch(process)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tablewright.errors import SchemaMismatchError
 from tablewright.operators.compare import count_differences
 from tablewright.operators.dedup import dedup_by_key, most_frequent_by_key, union_distinct
-from tablewright.operators.grouping import group_collect, group_overview, mean_by
+from tablewright.operators.grouping import group_collect, mean_by
 from tablewright.operators.integrity import foreign_key_violations, mark_exists, repair_foreign_key
-from tablewright.operators.joins import lookup, lookup_in_stream
 from tablewright.operators.routing import explode_delimited, route
 from tablewright.plans.college.records import without_section
 from tablewright.schemas import conform
@@ -36,12 +35,8 @@ def test_mean_by_ignores_nulls(frame):
 
 def test_group_collect_keeps_repeats_and_nulls(frame):
     rows = frame("key int, value string", [(None, "a"), (None, None), (None, "a")])
-    assert bag(group_collect(rows, ["key"])) == bag([(None, [[None], ["a"], ["a"]], 3)])
-
-
-def test_group_overview_counts_a_large_group_without_listing_it(frame):
-    rows = frame("key int, value int", [(1, 7), (1, 8), *((None, n) for n in range(3))])
-    assert bag(group_overview(rows, ["key"], max_listed_rows=2)) == bag([(1, [[7], [8]], 2), (None, None, 3)])
+    ((key, records, count),) = group_collect(rows, ["key"]).collect()
+    assert (key, bag(records), count) == (None, bag([[None], ["a"], ["a"]]), 3)
 
 
 def test_union_distinct_matches_columns_by_name(frame):
@@ -90,14 +85,6 @@ class TestForeignKeys:
         )
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
-def test_lookup_in_stream_gives_the_same_rows_salted_or_broadcast(frame, max_broadcast_bytes):
-    rows = frame("key int, n int", [(n % 3 or None, n) for n in range(100)])
-    table = frame("key int, label string", [(1, "one"), (None, "none"), (7, "unused")])
-    joined = lookup_in_stream(rows, table, ["key"], max_broadcast_bytes=max_broadcast_bytes)
-    assert bag(joined) == bag(lookup(rows, table, ["key"]))
-
-
 def test_count_differences_sees_repeats_and_nulls(frame):
     sides = {"old": frame("n int", zip([1, 1, None, 2])), "new": frame("n int", zip([1, None, 2, 3]))}
     assert bag(count_differences(sides)) == bag([(1, 2, 1), (3, 0, 1)])

@@ -19,15 +19,17 @@ from tablewright.errors import (
     TablewrightError,
 )
 from tablewright.operators.grouping import sum_by
+from tablewright.schemas import as_struct
 from tablewright.scratch import materialize, shared_folder
 from tablewright.session import run_together
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.grouped_text import read_members, write_counted_groups, write_groups
 from tablewright.sources.journal import Journal
 from tablewright.sources.merged_table import MergedTable
 from tablewright.sources.raw import attach_raw
 from tablewright.sources.replay import batches_by
 from tablewright.sources.text import as_record, parse_delimited, read_lines, read_records, write_outputs, write_records
-from tests.support import bag, data_files, failing, written_records
+from tests.support import bag, data_files, failing, rows_scanned, written_records
 
 
 class TestText:
@@ -44,6 +46,19 @@ class TestText:
         assert bag(read_records(spark, folder, rows.schema)) == bag(records)
         assert len(written_records(folder)) == len(records)
 
+    def test_each_group_is_one_line_whatever_its_records_hold(self, spark, frame, tmp_path, like_a_cluster):
+        records = [(key, text) for key in (None, "", "a\n]", *"bcdef") for text in (None, "],\t[\r", "],\t[\r")]
+        rows, folder = frame("key string, text string", records), str(tmp_path / "groups")
+        write_groups(rows, ["key"], folder)
+        assert bag(read_members(spark, folder, rows.schema)) == bag(records)
+        keys_per_line = [[record["key"] for record in line] for line in written_records(folder)]
+        assert bag(keys_per_line) == bag([key] * 3 for key in dict(records))
+
+    def test_counted_groups_list_every_copy(self, frame, tmp_path):
+        counts = {"a": 1, None: 1000, "": 1001, "z": 2000}
+        write_counted_groups(frame("key string, n bigint", counts.items()).coalesce(1), "n", f"{tmp_path}/groups")
+        assert written_records(f"{tmp_path}/groups") == [[{"key": key}] * count for key, count in counts.items()]
+
     def test_an_existing_folder_is_never_replaced(self, frame, tmp_path):
         with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
             write_records(frame("n int", [[1]]), str(tmp_path))
@@ -72,6 +87,32 @@ class TestDataset:
             dataset.create_table("t", failing(numbers(1)))
         assert dataset.create_table("t", numbers(2)).collect() == [(2,)]
 
+    @pytest.mark.parametrize("schema", ["n bigint", "n string"])
+    def test_a_failed_overwrite_leaves_the_old_rows(self, dataset, numbers, schema):
+        dataset.create_table("t", numbers(1))
+        with pytest.raises(Exception, match="made-up failure"):
+            dataset.overwrite_table("t", failing(numbers(2).to(as_struct(schema))), schema)
+        assert dataset.read("t").collect() == [(1,)]
+        assert dataset.overwrite_table("t", numbers(3, 4), schema).count() == 2
+
+    def test_an_overwrite_disturbs_no_reader_and_may_read_the_table_itself(self, dataset, numbers):
+        first = dataset.create_table("t", numbers(1))
+        second = dataset.create_table("t", first.selectExpr("n + 1 AS n"), overwrite=True)
+        dataset.create_table("t", numbers(), overwrite=True)
+        third = dataset.insert("t", numbers(3))
+        assert [table.collect() for table in (first, second, third)] == [[(1,)], [(2,)], [(3,)]]
+        assert len(dataset.folders_in_use()) == 1
+
+    def test_another_process_finds_the_last_version_that_succeeded(self, spark, dataset, numbers, tmp_path):
+        for value in (1, 2, 3):
+            dataset.create_table("t", numbers(value), overwrite=True)
+        spark.sql(f"DROP TABLE {dataset.qualified('t')}")
+        dataset.create_table("t", numbers(4))
+        with pytest.raises(Exception, match="made-up failure"):
+            dataset.create_table("t", failing(numbers(5)), overwrite=True)
+        copytree(tmp_path / f"{dataset.name}.db", tmp_path / f"{dataset.name}_left.db")
+        assert Dataset.open(spark, f"{dataset.name}_left", str(tmp_path)).read("t").collect() == [(4,)]
+
     def test_a_refused_overwrite_leaves_the_table_intact(self, dataset, frame):
         dataset.overwrite_table("t", frame("n string", [["1"]]), "n bigint")
         with pytest.raises(SchemaMismatchError):
@@ -154,6 +195,17 @@ class TestMergedTable:
         assert bag(totals.read_keys(frame("key string", zip([None, None, "x"])))) == bag([(None, 2)])
         assert len(totals.folders_in_use()) == folders
 
+    @pytest.mark.parametrize(("bucket_by", "wanted"), [(None, 2), ("int(key) div 100", 100)])
+    def test_a_small_batch_skips_most_stored_files(self, spark, totals, configure, bucket_by, wanted):
+        configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        totals, rows = replace(totals, bucket_by=bucket_by), spark.range(800_000).selectExpr("string(id) key", "id n")
+        totals.merge("all", rows)
+        configure({"spark.sql.adaptive.enabled": "false"})
+        found = totals.read_keys(rows.where(F.col("n") < wanted))
+        assert len(data_files(totals.folder)) == 20
+        assert rows_scanned(found) < 100_000
+        assert bag(found) == bag((str(n), n) for n in range(wanted))
+
     def test_no_batch_is_merged_twice(self, totals, frame):
         batch = frame(totals.schema, [("a", 1)])
         assert [replace(totals).merge(name, batch) for name in "xxyzxyz"] == [1, 0, 1, 1, 0, 0, 0]

@@ -1,8 +1,8 @@
 """The streaming jobs between batches, after crashes, and on their side outputs."""
 
 import os
+import re
 import time
-from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -93,24 +93,35 @@ def test_a_drop_waits_for_its_add_however_late_that_comes(folders, arrive):
         assert job.result().count() == pairs
 
 
-@pytest.mark.parametrize(
-    ("job_type", "sql"), [(DailyEnrollment, DAILY_ENROLLMENT_COUNTS), (QuickDrops, QUICK_DROPS)], ids=["daily", "drops"]
-)
-def test_bounded_state_expires_without_changing_the_result(folders, arrive, odd_dir, configure, job_type, sql):
-    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    job = job_type(*folders, remember_for=timedelta(milliseconds=100), state_partitions=1)
+def test_a_crash_between_storing_pairs_and_updates_doubles_nothing(folders, arrive, odd_dir, monkeypatch):
+    job, merge = QuickDrops(*folders), MergedTable.merge
 
-    def state_rows_after(updates):
-        arrive(job.inbox, "enrollment_updates", updates)
-        queries = job.start()
-        for query in queries:
-            query.awaitTermination()
-        return max(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
-
-    assert state_rows_after(ENROLLMENT_UPDATES) >= 7
-    assert_matches_sql(job.result(), odd_dir, sql)
-    later = [(20 + n, f"S{n}", "C9", None, kind, at(200), at(200)) for n, kind in enumerate(["add", "drop"])]
-    assert state_rows_after(later) <= 3
+    def merge_and_crash(*arguments):
+        merge(*arguments)
+        raise RuntimeError("made-up failure")
+
+    arrive(job.inbox, "enrollment_updates", ENROLLMENT_UPDATES[:3])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(MergedTable, "merge", merge_and_crash)
+        job.run()
+    arrive(job.inbox, "enrollment_updates", ENROLLMENT_UPDATES)
+    job.run()
+    assert_matches_sql(job.result(), odd_dir, QUICK_DROPS)
+
+
+@pytest.mark.parametrize("job_type", [CleanTakes, DailyEnrollment, QuickDrops])
+def test_repeats_are_dropped_in_one_adaptive_query_without_python(folders, arrive, frame, written_plans, job_type):
+    if job_type is CleanTakes:
+        job = CleanTakes(*folders, frame("raw_class", RAW_CLASS))
+        arrive(job.inbox, "current_student", enrolled("C1"))
+    else:
+        job = job_type(*folders)
+        arrive(job.inbox, "enrollment_updates", ENROLLMENT_UPDATES)
+    (query,) = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert all("AdaptiveSparkPlan" in plan for plan in written_plans if "Exchange" in plan)
+    assert not re.search("Python|InArrow|InPandas", "".join([query._jsq.explainInternal(False), *written_plans]))
 
 
 def test_updates_without_a_student_are_quarantined(folders, arrive):
