@@ -60,6 +60,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     if parameter.annotation is bool:
         option["action"] = argparse.BooleanOptionalAction
+    elif parameter.annotation is float:
+        option["type"] = float
     elif get_origin(parameter.annotation) is Literal:
         option["choices"] = get_args(parameter.annotation)
     elif get_origin(parameter.annotation) is tuple:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans.awards import loading, nominations
 from tablewright.plans.awards import queries as award_queries
 from tablewright.plans.awards.reports import create_leaderboard
-from tablewright.plans.college import cleaning, refresh
+from tablewright.plans.college import accounting, cleaning, refresh, rosters
 from tablewright.plans.college import queries as college_queries
 from tablewright.plans.college.constraints import check_constraints
 from tablewright.plans.college.history import StudentHistory
@@ -117,9 +117,24 @@ def college_check(dataset: Dataset) -> None:
     check_constraints(dataset).show(truncate=False)
 
 
-def college_publish(spark: SparkSession, raw: Dataset, name: str, folder: str, output: RunFolder) -> None:
+def college_account(raw: Dataset, dataset: Dataset, save_to: str | None = None) -> None:
+    """Show what became of the raw rows per final table, and fail if a stored table disagrees."""
+    accounts = accounting.account_for_rows(raw, dataset)
+    accounting.totals(accounts, dataset).show()
+    if save_to is not None:
+        accounts.write.parquet(save_to)
+
+
+def college_rosters(dataset: Dataset, output: RunFolder) -> None:
+    """Store the teachers and students of each class of the normalized dataset."""
+    rosters.store_rosters(dataset, output)
+
+
+def college_publish(
+    spark: SparkSession, raw: Dataset, name: str, folder: str, output: RunFolder, max_shrinkage: float = 1.0
+) -> None:
     """Publish a new version of the normalized dataset without disturbing its readers, and print its name."""
-    print(PublishedCollege(spark, name, folder).publish(raw, output).name)
+    print(PublishedCollege(spark, name, folder).publish(raw, output, max_shrinkage=max_shrinkage).name)
 
 
 def class_count(dataset: Dataset, overwrite: bool = False) -> None:
@@ -153,12 +168,17 @@ def average_salary(dataset: Dataset) -> None:
 
 
 def merge(
-    spark: SparkSession, into: Literal[*_MERGED_TABLES], folder: str, batch: str, save_to: str | None = None
+    spark: SparkSession,
+    into: Literal[*_MERGED_TABLES],
+    folder: str,
+    batch: str,
+    batch_id: str | None = None,
+    save_to: str | None = None,
 ) -> None:
-    """Merge a Parquet batch, which is known by its path and counts only once, into the table kept in a folder."""
+    """Merge a Parquet batch into the table kept in a folder, once per batch id; by default that is its path."""
     table_type, raw_table = _MERGED_TABLES[into]
     table = table_type(spark, folder)
-    table.merge(files.qualified(spark, batch), spark.read.schema(RAW_SCHEMAS[raw_table]).parquet(batch))
+    table.merge(batch_id or files.qualified(spark, batch), spark.read.schema(RAW_SCHEMAS[raw_table]).parquet(batch))
     if save_to is not None:
         table.read().write.parquet(save_to)
 
@@ -194,6 +214,8 @@ COMMANDS = (
     college_clean,
     college_refresh,
     college_check,
+    college_account,
+    college_rosters,
     college_publish,
     class_count,
     dept_count_log,

@@ -33,11 +33,11 @@ class PublishedCollege:
         """The dataset to read now. Keep it for as long as the tables have to agree with each other."""
         return Dataset.open(self.spark, self._entry(self.version())["dataset"], self.folder)
 
-    def publish(self, raw: Dataset, run: RunFolder, *, max_shrinkage: float = 0.5) -> Dataset:
+    def publish(self, raw: Dataset, run: RunFolder, *, max_shrinkage: float = 1.0) -> Dataset:
         """Build a new version from the raw tables and make it current.
 
-        It is held back if a table lost more than ``max_shrinkage`` of its rows, which usually means that
-        a raw table was delivered incomplete.
+        By default any version is published. To guard against raw tables that were delivered incomplete, lower
+        ``max_shrinkage``: a version is held back if a table lost more than that share of its rows.
         """
         previous = self.version()
         candidate = Dataset(self.spark, f"{self.name}_v{previous + 1}_{uuid4().hex[:8]}", self.folder)

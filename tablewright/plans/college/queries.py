@@ -11,6 +11,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.sketches import KeyFilter, sample_by_key
 from tablewright.plans.college import advising, cleaning, departments, identity, quality, refresh, reports, staging
+from tablewright.plans.college.accounting import account_for_rows
 from tablewright.plans.college.constraints import check_constraints
 from tablewright.plans.college.exports import export_enrollments
 from tablewright.plans.college.feeds import feed_health
@@ -19,6 +20,7 @@ from tablewright.plans.college.linkage import StudentLinker
 from tablewright.plans.college.merges import StudentTable
 from tablewright.plans.college.publishing import PublishedCollege
 from tablewright.plans.college.records import RAW_TABLES, raw_student_rows, student_records, with_real_dob
+from tablewright.plans.college.rosters import store_rosters
 from tablewright.plans.college.triage import sort_by_problem
 from tablewright.plans.workspace import Workspace
 from tablewright.session import run_together
@@ -36,6 +38,13 @@ def _new_run(spark: SparkSession, data_dir: str) -> tuple[Dataset, Dataset, RunF
     return work.raw_dataset(*RAW_TABLES), work.dataset("college"), work.start_run()
 
 
+def _after_refresh(spark: SparkSession, data_dir: str) -> tuple[Dataset, Dataset, RunFolder]:
+    """A new run whose output dataset has been built, without stage dumps."""
+    raw, college, run = _new_run(spark, data_dir)
+    refresh.refresh(raw, college, replace(run, dump_stages=False))
+    return raw, college, run
+
+
 def _student_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_raw(spark, data_dir, "current_student"), read_raw(spark, data_dir, "new_student")
 
@@ -126,11 +135,22 @@ def college_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def college_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the normalized dataset, and count the rows that still break a primary or foreign key."""
-    raw, college, run = _new_run(spark, data_dir)
-    refresh.refresh(raw, college, replace(run, dump_stages=False))
+    _, college, _ = _after_refresh(spark, data_dir)
     return check_constraints(college)
 
 
+def college_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the normalized dataset, and account for every raw row per final table and key."""
+    raw, college, _ = _after_refresh(spark, data_dir)
+    return account_for_rows(raw, college)
+
+
+def class_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the normalized dataset, and store each class's teachers and students by name."""
+    _, college, run = _after_refresh(spark, data_dir)
+    return store_rosters(college, run)
+
+
 def student_intake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the new students into the stored current ones, and say what became of each record."""
     work = Workspace(spark, data_dir)
@@ -152,7 +172,8 @@ def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_updates_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each enrollment update with the student's record as it was at that moment."""
     work = Workspace(spark, data_dir)
-    return with_student_at_the_time(work.raw("enrollment_updates"), work.raw("student_updates"))
+    students = student_records(*_student_tables(spark, data_dir))
+    return with_student_at_the_time(work.raw("enrollment_updates"), work.raw("student_updates"), students)
 
 
 def update_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

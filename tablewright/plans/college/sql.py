@@ -26,21 +26,23 @@ TEACHES = "SELECT DISTINCT tid, cno FROM raw_class WHERE tid IS NOT NULL AND cno
 
 STAGED_TAKES = "SELECT DISTINCT sid, cno, grade FROM current_student WHERE sid IS NOT NULL AND cno IS NOT NULL"
 
-_FORMATTED_STUDENTS = f"SELECT sid, fname, lname, {date_of('dob')} AS dob FROM ({STAGED_STUDENTS})"
+FORMATTED_STUDENTS = f"SELECT sid, fname, lname, {date_of('dob')} AS dob FROM ({STAGED_STUDENTS})"
 
 CLEAN_STUDENTS = f"""
-SELECT * FROM ({_FORMATTED_STUDENTS})
+SELECT * FROM ({FORMATTED_STUDENTS})
 QUALIFY row_number() OVER (
     PARTITION BY sid
     ORDER BY if(fname <> '', 0, 1) + if(lname <> '', 0, 1) + if(dob IS NULL, 1, 0), {_BY_NAME_AND_DATE}
 ) = 1
 """
 
+FORMATTED_TEACHERS = f"""
+SELECT tid, {title_of("first_piece")} AS fname, {title_of("last_piece")} AS lname, {FULL_DEPT} AS dept
+FROM (SELECT *, {_NAME_PIECES} FROM ({STAGED_TEACHERS}))
+"""
+
 CLEAN_TEACHERS = f"""
-SELECT * FROM (
-    SELECT tid, {title_of("first_piece")} AS fname, {title_of("last_piece")} AS lname, {FULL_DEPT} AS dept
-    FROM (SELECT *, {_NAME_PIECES} FROM ({STAGED_TEACHERS}))
-)
+SELECT * FROM ({FORMATTED_TEACHERS})
 QUALIFY row_number() OVER (
     PARTITION BY tid
     ORDER BY if(fname <> '', 0, 1) + if(lname <> '', 0, 1) + if(dept <> '', 0, 1),
@@ -134,8 +136,11 @@ WINDOW student AS (PARTITION BY sid ORDER BY updated_at, update_id)
 """
 
 UPDATES_WITH_STUDENT = f"""
-SELECT e.*, s.fname, s.lname, {date_of("s.dob")} AS dob
-FROM enrollment_updates e LEFT JOIN student_updates s ON e.sid = s.sid AND s.updated_at <= e.updated_at
+SELECT e.*, if(s.sid IS NULL, base.fname, s.fname) AS fname, if(s.sid IS NULL, base.lname, s.lname) AS lname,
+       if(s.sid IS NULL, base.dob, {date_of("s.dob")}) AS dob
+FROM enrollment_updates e
+LEFT JOIN student_updates s ON e.sid = s.sid AND s.updated_at <= e.updated_at
+LEFT JOIN ({CLEAN_STUDENTS}) base ON e.sid = base.sid
 QUALIFY row_number() OVER (PARTITION BY e.update_id ORDER BY s.updated_at DESC, s.update_id DESC) = 1
 """
 
@@ -258,7 +263,7 @@ STUDENT_RECORD_LISTS = f"""
 SELECT sid,
        list(struct_pack(fname, lname, dob) ORDER BY fname NULLS FIRST, lname NULLS FIRST, dob NULLS FIRST) AS records,
        count(*) AS record_count
-FROM ({_FORMATTED_STUDENTS})
+FROM ({FORMATTED_STUDENTS})
 GROUP BY sid
 """
 
@@ -404,3 +409,32 @@ FROM raw_class LEFT JOIN (
     FROM dept_alias GROUP BY alias
 ) ON alias = {folded("dept")}
 """
+
+ROSTERS = f"""
+SELECT cno, cname, role, person_id, fname, lname
+FROM (SELECT cno, min(cname) AS cname FROM ({CLASSES}) GROUP BY cno)
+LEFT JOIN (
+    SELECT cno, 'teacher' AS role, tid AS person_id, fname, lname FROM ({TEACHES}) JOIN ({CLEAN_TEACHERS}) USING (tid)
+    UNION SELECT cno, 'student', sid, fname, lname FROM ({CLEAN_TAKES}) JOIN ({CLEAN_STUDENTS}) USING (sid)
+) USING (cno)
+"""
+
+ROW_ACCOUNTS = f"""
+WITH fed(table_name, sid, tid, cno, rest, has_key) AS (
+    SELECT 'student', sid, NULL, NULL, [fname, lname, dob], true FROM current_student
+    UNION ALL SELECT 'student', sid, NULL, NULL, [fname, lname, CAST(dob AS VARCHAR)], true FROM new_student
+    UNION ALL SELECT 'teacher', NULL, tid, NULL, [instructor, dept], tid NOTNULL FROM raw_class
+    UNION ALL SELECT 'class', NULL, NULL, cno, [cname, CAST({integer_of("credits")} AS VARCHAR)], cno NOTNULL
+              FROM raw_class
+    UNION ALL SELECT 'teaches', NULL, tid, cno, [], tid NOTNULL AND cno NOTNULL FROM raw_class
+    UNION ALL SELECT 'takes', sid, NULL, cno, [grade], sid NOTNULL AND cno NOTNULL FROM current_student
+), counted AS (
+    SELECT table_name, sid, tid, cno, has_key, count(*) AS raw_rows, count(DISTINCT rest) AS records,
+           if(table_name IN ('student', 'teacher'), 1, records) AS kept
+    FROM fed GROUP BY table_name, sid, tid, cno, has_key
+)
+SELECT table_name, sid, tid, cno, raw_rows, kept AS stored_rows, raw_rows - records AS repeated_rows,
+       records - kept AS superseded_rows, 0 AS dropped_rows
+FROM counted WHERE has_key
+UNION ALL SELECT table_name, sid, tid, cno, raw_rows, 0, 0, 0, raw_rows FROM counted WHERE NOT has_key
+"""

@@ -1,10 +1,16 @@
 """The upkeep jobs, each run from end to end on a folder of raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans.awards import nominations
+from tablewright.plans.college import cleaning, staging
 from tablewright.plans.college.records import RAW_TABLES, with_text_dob
 from tablewright.plans.upkeep import backup, tables
+from tablewright.plans.upkeep.dumps import list_grouped_members
 from tablewright.plans.workspace import Workspace
+from tablewright.session import run_together
 from tablewright.sources.raw import RAW_SCHEMAS
 from tablewright.sources.text import read_records, write_records
 
@@ -46,3 +52,18 @@ def record_dump_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     write_records(work.raw("current_student"), work.path("dump"))
     return read_records(spark, work.path("dump"), RAW_SCHEMAS["current_student"])
+
+
+def grouped_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the student, teacher and award jobs, and list every member of every group from their dumps."""
+    work = Workspace(spark, data_dir)
+    raw, output, run = work.raw_dataset(*RAW_TABLES), work.dataset("audited"), work.start_run()
+    run_together(spark, partial(staging.stage_students, raw, output), partial(staging.stage_teachers, raw, output))
+    run_together(
+        spark,
+        partial(cleaning.clean_students, output, run),
+        partial(cleaning.clean_teachers, output, run),
+        partial(nominations.count_from_table, work.raw("academy_award"), output, run / "counts"),
+        partial(nominations.count_by_role, work.raw_text("award_lines"), output, run / "roles", merge_case=True),
+    )
+    return list_grouped_members(spark, run, run / "counts", run / "roles")

@@ -1,5 +1,8 @@
 """What the upkeep queries return, in DuckDB's SQL over the raw tables."""
 
+from tablewright.plans.awards.sql import NOMINATION_COUNTS, TITLED_ROLE_COUNTS
+from tablewright.plans.college.sql import FORMATTED_STUDENTS, FORMATTED_TEACHERS
+
 ALL_CLASS_ROWS = "SELECT * FROM raw_class"
 
 ALL_STUDENT_ROWS = "SELECT * FROM current_student"
@@ -22,3 +25,11 @@ RAW_TABLE_SUMMARIES = " UNION ALL ".join(
     """
     for table in ("raw_class", "current_student", "new_student")
 )
+
+GROUPED_MEMBERS = f"""
+SELECT 'student' AS job, sid AS group_key, fname, lname, dob, NULL AS dept, count(*) AS copies
+FROM ({FORMATTED_STUDENTS}) GROUP BY ALL
+UNION ALL SELECT 'teacher', tid, fname, lname, NULL, dept, count(*) FROM ({FORMATTED_TEACHERS}) GROUP BY ALL
+UNION ALL SELECT 'nomination', name, NULL, NULL, NULL, NULL, count FROM ({NOMINATION_COUNTS})
+UNION ALL SELECT tag, name, NULL, NULL, NULL, NULL, nominations FROM ({TITLED_ROLE_COUNTS})
+"""

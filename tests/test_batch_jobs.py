@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and how they behave on reruns and failures. All rows here are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,11 +16,12 @@ from tablewright.errors import (
 )
 from tablewright.plans.awards import nominations
 from tablewright.plans.awards.reports import create_leaderboard
-from tablewright.plans.college import cleaning, quality, sql, staging
+from tablewright.plans.college import accounting, cleaning, quality, sql, staging
 from tablewright.plans.college.exports import export_enrollments
 from tablewright.plans.college.publishing import PublishedCollege
 from tablewright.plans.college.records import RAW_TABLES
 from tablewright.plans.college.refresh import STAGING_TABLES, rebuild_staging, refresh, resume_refresh
+from tablewright.plans.college.rosters import store_rosters
 from tablewright.plans.upkeep import backup, tables
 from tablewright.sources.raw import attach_raw, read_raw
 from tablewright.sources.run_folder import RunFolder
@@ -56,7 +58,7 @@ class TestAwards:
         assert dataset.tables() == ["actor_nominations", "actress_nominations"]
         for run in runs:
             assert {"name": "Ann Lee", "nominations": 3} in written_records(f"{run.path}/actor_counts")
-            assert [1, 1, 1] in [group["tallies"] for group in written_records(f"{run.path}/stages/grouped")]
+            assert [{"tag": "actor", "name": "Ann Lee", "tally": 1}] * 3 in written_records(run.dump_path("grouped"))
             assert [pair["tag"] for pair in written_records(f"{run.path}/stages/extracted")].count("actress") == 2
 
     @pytest.mark.parametrize(("dump_stages", "stages"), [(True, {"input", "extracted", "grouped"}), (False, set())])
@@ -65,6 +67,12 @@ class TestAwards:
         nominations.count_from_table(raw.read("academy_award"), dataset, run)
         assert {path.parent.name for path in data_files(run.path)} == {"counts", *stages}
 
+    def test_the_grouped_dump_lists_every_nomination_of_a_huge_group(self, frame, dataset, run):
+        awards = frame("academy_award", [(1990, "ACTOR", True, name) for name in ["Busy"] * 60_000 + ["Idle"]])
+        nominations.count_from_table(awards, dataset, run)
+        lines = sorted(written_records(run.dump_path("grouped")), key=len)
+        assert lines == [[{"name": "Idle", "tally": 1}], [{"name": "Busy", "tally": 1}] * 60_000]
+
     def test_leaderboard_is_sorted_and_follows_its_table(self, dataset, frame):
         dataset.create_table("academy_award", frame("academy_award", [(1990, "ACTRESS", True, "A")]))
         assert create_leaderboard(dataset).collect() == [("A", 1)]
@@ -84,6 +92,14 @@ class TestStagingAndCleaning:
         numbers = [record["line_number"] for record in written_records(f"{tmp_path}/export")]
         assert len(data_files(f"{tmp_path}/export")) > 1 and numbers == list(range(1, len(numbers) + 1))
 
+    def test_the_grouped_dump_lists_every_record_of_a_huge_group(self, frame, dataset, run):
+        records = [("S1", "Ann", "Lee", "1/2/2000"), *((None, str(n), None, None) for n in range(60_000))]
+        dataset.create_table("student_temp", frame("sid string, fname string, lname string, dob string", records))
+        cleaning.clean_students(dataset, run)
+        small, huge = sorted(written_records((run / "student").dump_path("grouped")), key=len)
+        assert small == [{"sid": "S1", "fname": "Ann", "lname": "Lee", "dob": "2000-01-02"}]
+        assert bag(huge) == bag(records[1:])
+
     def test_strict_modes_fail_before_anything_is_written(self, raw, dataset, run):
         with pytest.raises(BadRowsError, match="credits"):
             staging.stage_classes(raw, dataset, run, strict=True)
@@ -122,6 +138,20 @@ class TestRefresh:
         unmatched = {"C1-A", "C1-A-B", "C2-H-A", "X9", "X9-A", "-A", "C1–A", "n7"}
         assert reported("takes/unmatched_classes", "cno") == unmatched
 
+    def test_rosters_and_accounts_change_no_table_and_notice_a_wrong_one(self, raw, dataset, run):
+        refresh(raw, dataset, replace(run, dump_stages=False))
+        stored = data_files(dataset.location())
+        store_rosters(dataset, run)
+        unlisted = {record["cno"] for record in written_records(f"{run.path}/unlisted_enrollments")}
+        assert unlisted == {"C2", "X9", "C1–A", "n7"}
+        sums = accounting.totals(accounting.account_for_rows(raw, dataset), dataset)
+        assert ("teacher", 7, 14, 7, 1, 4, 2) in sums.collect()
+        assert stored.items() < data_files(dataset.location()).items()
+
+        dataset.insert("takes", dataset.read("takes_temp").limit(1))
+        with pytest.raises(BadRowsError, match="takes"):
+            accounting.account_for_rows(raw, dataset)
+
     def test_nothing_is_dropped_if_the_job_cannot_succeed(self, raw, dataset, new_dataset, run):
         dataset.create_table("student", raw.read("new_student"))
         with pytest.raises(ProtectedDatasetError):
@@ -174,8 +204,9 @@ class TestRefresh:
         assert_matches_sql(open_reader, odd_dir, sql.CLEAN_TAKES)
 
         with pytest.raises(PublicationError, match="held back"):
-            college.publish(raw, run / "shrunk")
+            college.publish(raw, run / "guarded", max_shrinkage=0.5)
         assert college.current() == second
+        assert college.publish(raw, run / "shrunk") == college.current()
         college.roll_back_to(1)
         assert college.current() == first
 
@@ -200,6 +231,15 @@ class TestUpkeep:
         with pytest.raises(ProtectedDatasetError):
             backup.back_up(raw, raw, RAW_TABLES, overwrite=True)
 
+    def test_a_damaged_source_does_not_erase_its_backup(self, frame, dataset, new_dataset, tmp_path):
+        copies, delivered = new_dataset(), tmp_path / "raw_class.parquet"
+        frame("raw_class", RAW_CLASS).write.parquet(str(delivered))
+        backup.back_up(attach_raw(dataset, str(tmp_path), "raw_class"), copies, ["raw_class"])
+        (delivered / "part-damaged.parquet").write_text("made-up bytes that are not Parquet")
+        with pytest.raises(Exception, match="part-damaged"):
+            backup.back_up(attach_raw(new_dataset(), str(tmp_path), "raw_class"), copies, ["raw_class"], overwrite=True)
+        assert bag(copies.read("raw_class")) == bag(RAW_CLASS)
+
     def test_restore_brings_back_a_lost_or_damaged_table(self, raw, new_dataset):
         copies, live = new_dataset(), new_dataset()
         backup.back_up(raw, copies, ["raw_class"])

@@ -23,7 +23,9 @@ def test_college_and_upkeep_commands(new_dataset, odd_dir, tmp_path):
         f"--attach {raw.name} {odd_dir} college-stage {both} --no-reset",
         f"--no-dumps college-clean --dataset {college.name} --output {tmp_path} --table teacher",
         f"--no-dumps college-refresh {both} --resume",
-        f"--no-dumps college-publish --raw {raw.name} --name college --folder {tmp_path} --output {tmp_path}",
+        f"--no-dumps college-publish --raw {raw.name} --name college --folder {tmp_path} --output {tmp_path}"
+        " --max-shrinkage 0.1",
+        f"college-account --raw {raw.name} --dataset {college.name}",
         f"college-check --dataset {college.name}",
         f"class-count --dataset {raw.name}",
         f"dept-count-log --dataset {raw.name} --dept Math",
@@ -31,6 +33,8 @@ def test_college_and_upkeep_commands(new_dataset, odd_dir, tmp_path):
         f"restore --dataset {college.name} --table takes --from-backup {copies.name}",
     )
     assert len(college.tables()) == 8 and copies.tables() == ["student", "takes"]
+    run_all(f"college-rosters --dataset {college.name} --output {tmp_path}")
+    assert college.has("roster")
     assert raw.read("dept_count_log").collect() == [(3,)]
     assert not list(tmp_path.glob("output/*/*/input"))
 
@@ -78,6 +82,9 @@ def test_merge_commands_count_a_batch_once(spark, raw, odd_dir, tmp_path):
     run_all(f"load-enrollments --raw {raw.name} --folder {tmp_path}/enrollments", *merges)
     run_all(f"{merges[0]}/ --save-to {tmp_path}/counts")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), odd_dir, NOMINATION_COUNTS)
+    run_all(f"{merges[0]} --batch-id second-delivery --save-to {tmp_path}/doubled")
+    doubled = f"SELECT name, 2 * count AS count FROM ({NOMINATION_COUNTS})"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/doubled"), odd_dir, doubled)
 
 
 def test_a_refusal_gives_status_1_and_a_message(raw, dataset, tmp_path, capsys):

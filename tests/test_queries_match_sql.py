@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans.awards import queries as awards
 from tablewright.plans.awards import sql as award_sql
@@ -69,6 +70,8 @@ EXPECTED = {
     college.co_enrolled_classes: college_sql.CO_ENROLLED_CLASSES,
     college.custom_lookup_departments: college_sql.RESOLVED_DEPARTMENTS,
     college.college_constraint_check: college_sql.KEY_VIOLATIONS,
+    college.college_row_accounting: college_sql.ROW_ACCOUNTS,
+    college.class_rosters: college_sql.ROSTERS,
     college.enrollment_updates_with_student: college_sql.UPDATES_WITH_STUDENT,
     college.update_feed_health: college_sql.FEED_HEALTH,
     college.class_catalog: college_sql.CLASS_CATALOG,
@@ -78,6 +81,7 @@ EXPECTED = {
     upkeep.college_backup: upkeep_sql.RAW_TABLE_SUMMARIES,
     upkeep.append_new_students: upkeep_sql.CURRENT_AND_NEW_STUDENTS,
     upkeep.record_dump_round_trip: upkeep_sql.ALL_STUDENT_ROWS,
+    upkeep.grouped_stage_audit: upkeep_sql.GROUPED_MEMBERS,
     restaurants.restaurant_foods: restaurant_sql.MENU_PIECES,
     restaurants.frequent_food_sets: restaurant_sql.FREQUENT_FOOD_SETS,
     restaurants.similar_menus: restaurant_sql.SIMILAR_MENUS,
@@ -99,6 +103,9 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, query, sample_dir, odd_dir, empty_dir):
     def check(data_dir):
-        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, EXPECTED[query])
+        result = query(spark.newSession(), data_dir)
+        if query is college.group_student_records:
+            result = result.withColumn("records", F.sort_array("records"))
+        assert_matches_sql(result, data_dir, EXPECTED[query])
 
     run_together(spark, *(partial(check, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
