@@ -5,19 +5,26 @@ columns that they were given. Nulls, repeated rows and further columns are treat
 and each operator say, and no documents give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import evaluated_once
 from tablewright.llm.decontamination import find_benchmark_items
 from tablewright.llm.documents import read_table, with_results, working_rows
-from tablewright.llm.expressions import strip_blanks
+from tablewright.llm.expressions import lines_of, strip_blanks
 from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.line_dedup import drop_common_lines
-from tablewright.llm.packing import pack_documents
+from tablewright.llm.packing import assemble_sequences, pack_documents
 from tablewright.llm.quality_rules import apply_rules
 from tablewright.llm.steps import store
+from tablewright.llm.text_measures import n_words
 from tablewright.llm.tokenizing import Encoder, tokenizer_path
+from tablewright.session import build_session
+
+MIN_LINE_LENGTH = 20
+MIN_REMNANT_WORDS = 13
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +35,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that three documents share, and update ``n_chars``. A document that loses every word goes."""
     outcome = evaluated_once(F.struct("n_dropped", "kept_text"))
-    rows = drop_common_lines(working_rows(docs)).withColumn("outcome", outcome)
+    rows = drop_common_lines(working_rows(docs), min_length=MIN_LINE_LENGTH).withColumn("outcome", outcome)
     is_unchanged, kept_text = F.col("outcome.n_dropped") == 0, F.col("outcome.kept_text")
     rows = rows.where(is_unchanged | (strip_blanks(kept_text) != ""))
     cleaned = with_results(docs, rows.withColumn("text", F.when(is_unchanged, F.col("text")).otherwise(kept_text)), {})
@@ -43,11 +50,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the folder's ``benchmark`` table."""
-    judged = find_benchmark_items(working_rows(docs), read_table(spark, sf_dir, "benchmark"))
+    """Keep the documents that hold neither an item of the folder's ``benchmark`` table nor a long remnant of one."""
+    items = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    judged = find_benchmark_items(working_rows(docs), items.union(_remnants(items)))
     return with_results(docs, judged.where("NOT contaminated"), {})
 
 
+def _remnants(items: DataFrame) -> DataFrame:
+    """What removing common lines can leave of a much quoted item: single lines, or all but its long inner ones."""
+    lines = lines_of(F.col("text"))
+
+    def stays(line: Column, place: Column) -> Column:
+        return place.isin(0, F.size(lines) - 1) | (F.length(strip_blanks(line)) < MIN_LINE_LENGTH)
+
+    remnants = F.array_append(lines, F.array_join(F.filter(lines, stays), "\n"))
+    return items.withColumn("text", F.explode(remnants)).where(n_words(F.col("text")) >= MIN_REMNANT_WORDS)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids, each with its place in a sequence of 1,024 tokens."""
     return pack_documents(docs, Encoder.load(spark, tokenizer_path("byte_bpe_50k.json"), end_id=0), window=1024)
@@ -68,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

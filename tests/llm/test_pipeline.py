@@ -37,6 +37,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, documents
     assert packed == sum(ids_of("byte_bpe_50k.json", kept.values(), 0), [])
 
 
+def test_an_item_is_still_found_after_its_common_inner_line_was_removed(spark, documents, frame, tmp_path):
+    item = prose(20, 36)
+    frame("item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    quoting = [(number, f"{prose(number, 60)} {item} {prose(10 + number, 5)}") for number in range(3)]
+    docs = store(corpus_pipeline.drop_boilerplate(spark, documents([*quoting, (3, item[:40])]), str(tmp_path)))
+    assert sum(item in row.text for row in docs.collect()) == 1
+    assert corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect() == [(3, item[:40])]
+
+
 @pytest.mark.parametrize(("corpus", "has_rows"), [("unkeyed", True), ("empty", False)])
 def test_the_whole_pipeline_takes_odd_tables(spark, corpus_dirs, corpus, has_rows):
     pieces = corpus_pipeline.run(spark, corpus_dirs[corpus]).collect()
