@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import measured_bytes
+from tablewright.operators.joins import MAX_BROADCAST_BYTES, measured_bytes
 from tablewright.scratch import fresh_path
 from tablewright.session import temporary_settings
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _COUNTERS_PER_ROW = 1 << 15
 
 
