@@ -51,7 +51,8 @@ class Dataset:
     A new dataset is placed in ``<parent_folder>/<name>.db``, by default under the warehouse folder.
 
     A table is replaced by writing a new version beside it and then pointing the catalog there. So a failed write
-    changes nothing, and running readers are not disturbed. Earlier versions stay; see `folders_in_use`.
+    changes nothing. Earlier versions stay for running readers (see `folders_in_use`), except that a change of
+    schema makes the catalog drop the old table.
     """
 
     spark: SparkSession
