@@ -73,7 +73,10 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each ``node`` with the lowest-ranked node that the task's edges connect it to."""
+    """Label both ends of each edge with the lowest-ranked node that the task's edges connect them to.
+
+    So the task of a hub merges all its neighbours at once, whatever the hub's own rank.
+    """
     for some_batches in batched(batches, _BATCHES_IN_MEMORY):
         edges = pa.Table.from_batches(some_batches)
         ends = pa.concat_arrays(edges["node"].chunks + edges["neighbour"].chunks).dictionary_encode()
@@ -83,9 +86,8 @@ def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_rank = np.argsort(ranks)
         names = ends.dictionary.take(by_rank)
         nodes, neighbours = np.split(np.argsort(by_rank)[codes], 2)
-        own = np.unique(nodes)
-        labels = _least_connected(nodes, neighbours, len(names))[own]
-        yield pa.record_batch([names.take(own), names.take(labels)], names=["node", "label"])
+        labels = _least_connected(nodes, neighbours, len(names))
+        yield pa.record_batch([names, names.take(labels)], names=["node", "label"])
 
 
 def _least_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
