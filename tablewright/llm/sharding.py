@@ -1,7 +1,7 @@
 """A corpus stored in shards, and changing their number or their sizes by moving as few bytes as possible.
 
 Rows are hashed into blocks, blocks lie in files, and files make up shards. The list of blocks is all that planning
-needs, and its length is fixed by the parameters of the first write, whatever the size of the corpus.
+needs. It has a fixed number of entries per shard, or one per file if that is more.
 """
 
 import json
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.llm.documents import with_results, working_rows
-from tablewright.llm.steps import store
+from tablewright.llm.steps import broadcast_if_small, store
 from tablewright.llm.transfer_plan import assign_blocks, cheapest_flow
+from tablewright.operators.joins import lookup
 from tablewright.schemas import small_frame
 from tablewright.sources import files
 
@@ -50,11 +51,11 @@ class Shards:
 
     @classmethod
     def write(cls, documents: DataFrame, folder: str, count: int, *, blocks_per_shard: int = BLOCKS_PER_SHARD) -> Self:
-        """Hash documents into ``count`` shards in a new folder.
+        """Hash documents into ``count`` shards of at least ``blocks_per_shard`` blocks, in a new folder.
 
         A row's ``size`` is the UTF-8 length of its text, 0 for null, plus 8. Equal texts share a block, and so a
-        shard, unless they would fill half of one; then their ids spread them. Every row is stored with all its
-        columns, also a repeated one or one with a null id. Columns named ``size``, ``shard``, ``slot``,
+        shard, unless they would fill a file or half a shard; then their ids spread them. Every row is stored with all
+        its columns, also a repeated one or one with a null id. Columns named ``size``, ``shard``, ``slot``,
         ``shard_file``, ``shard_block`` or ``block_slot`` are replaced. No rows give empty shards.
         """
         spark = documents.sparkSession
@@ -62,12 +63,13 @@ class Shards:
         rows = working_rows(documents).withColumns({"size": size, "group": F.xxhash64("text")})
         groups = store(rows.groupBy("group").agg(F.sum("size").alias("size")))
         total = groups.agg(F.sum("size")).first()[0] or 0
-        # At most two such groups per shard can exist.
-        heavy = [row.group for row in groups.where(F.col("size") > total / count / 2).collect()]
+        heavy = store(groups.where(F.col("size") > min(FILE_BYTES, total / count / 2)).toDF("group", "group_size"))
+        rows = lookup(rows, broadcast_if_small(heavy), ["group"])
 
-        files_per_shard = min(max(total // count // FILE_BYTES + 1, _MIN_FILES_PER_SHARD), blocks_per_shard)
-        salt = F.when(F.col("group").isin(heavy), F.col("doc_id"))
-        block = F.pmod(F.xxhash64("group", salt), F.lit(count * blocks_per_shard)).cast("int")
+        files_per_shard = max(total // count // FILE_BYTES + 1, _MIN_FILES_PER_SHARD)
+        salt = F.when(F.isnotnull("group_size"), F.col("doc_id"))
+        block_count = count * files_per_shard * -(-blocks_per_shard // files_per_shard)
+        block = F.pmod(F.xxhash64("group", salt), F.lit(block_count)).cast("int")
         places = {"shard": block % count, "shard_file": block % (count * files_per_shard), "shard_block": block}
         by_file = rows.withColumns(places).repartitionById(count * files_per_shard, "shard_file")
         slot = F.row_number().over(Window.partitionBy(*places).orderBy("group", "doc_id")) - 1

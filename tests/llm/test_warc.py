@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tablewright.llm import warc_records
+from tablewright.llm import task_files, warc_records
 from tablewright.llm.warc_reader import read_warc
 from tablewright.llm.warc_writer import write_warc
 from tests.support import bag
@@ -77,6 +77,17 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
     assert bag(read_warc(spark, str(tmp_path), strict=False).selectExpr("string(payload)")) == {("whole",): 1}
 
 
+def test_a_task_that_is_lost_while_writing_leaves_nothing_for_readers(spark, tmp_path):
+    path = f"file:{tmp_path}/part.warc"
+    with pytest.raises(RuntimeError), task_files.creating(path) as first_attempt:
+        first_attempt.write(resource(b"half")[:-5])
+        raise RuntimeError("made-up failure")
+    for _ in range(2):
+        with task_files.creating(path) as later_attempt:
+            later_attempt.write(resource(b"whole"))
+    assert bag(read_warc(spark, str(tmp_path)).selectExpr("string(payload)")) == {("whole",): 1}
+
+
 def test_a_folded_header_line_continues_its_field(tmp_path):
     (tmp_path / "record").write_bytes(data := resource(b"x").replace(b"resource", b"two\r\n\twords"))
     with open(tmp_path / "record", "rb") as stream:
