@@ -1,7 +1,7 @@
-"""Turning texts into token ids with a given tokenizer, which meets each different word only once per task."""
+"""Turning texts into token ids with a given tokenizer, which is spared the words that it has met before."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from string import ascii_letters
@@ -9,6 +9,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,8 +17,9 @@ from tokenizers import Tokenizer
 from tablewright.llm.arrays import binary_array, in_slices, utf8_bytes
 
 _SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_BYTES = 12 << 20
-_PIECES_PER_CALL = 2000
+_MAX_REMEMBERED_BYTES = 20 << 20
+_SLOTS = 1 << 23
+_PIECES_PER_CALL = 1000
 _ID_LISTS = pa.list_(pa.uint32())
 # Made-up text with the kinds of places at which `_cuts` cuts.
 _PROBE = "It's one of the words.\n\nIn the  END, e.g. self.name: 1,000 !? \n x\ny é É\n(a) I'll pay 5% #1; ΟΔΟΣ end. "
@@ -40,7 +42,7 @@ def tokenizer_path(name: str) -> str:
 class Encoder:
     """A tokenizer that tasks can use, and the id that ends every document."""
 
-    tokenizer: Broadcast
+    shared: Broadcast
     end_id: int
     largest_id: int
     by_word: bool
@@ -59,27 +61,30 @@ class Encoder:
         word_by_word, _ = _Memory(tokenizer).encode(pa.array([probe]), by_word=True)
         by_word = word_by_word.tolist() == tokenizer.encode(probe, add_special_tokens=False).ids
         largest_id = max(end_id, *tokenizer.get_vocab().values())
-        return cls(spark.sparkContext.broadcast(tokenizer), end_id, largest_id, by_word)
+        return cls(spark.sparkContext.broadcast({"tokenizer": tokenizer}), end_id, largest_id, by_word)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For one slice of rows after the other: the rows, the ids of their ``text`` and each row's bounds in those."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        memory = _Memory(self.tokenizer.value)
+        # A Python worker keeps its copy of a broadcast from task to task, and so the memory that is left in it.
+        kept = self.shared.value
         for rows in in_slices(batches, _SLICE_BYTES):
-            if memory.pieces.nbytes > _MAX_REMEMBERED_BYTES:
-                memory = _Memory(self.tokenizer.value)
+            memory = kept.pop("memory", None) or _Memory(kept["tokenizer"])
             ids, bounds = memory.encode(rows["text"], self.by_word)
+            if memory.pieces.nbytes <= _MAX_REMEMBERED_BYTES:
+                kept["memory"] = memory
             yield rows, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 class _Memory:
-    """The pieces of text that a tokenizer has met, and their ids."""
+    """The pieces of text that a tokenizer has met and their ids, in a hash table where a newer piece wins a slot."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.pieces = pa.array([], pa.binary())
-        self.ids = pa.array([], _ID_LISTS)
+        self.pieces = pa.array([b""])
+        self._ids = pa.array([[]], _ID_LISTS)
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._tokenize = _PieceTokenizer(tokenizer)
 
     def encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = utf8_bytes(texts)
@@ -89,23 +94,62 @@ class _Memory:
             is_bound[_cuts(data)] = True
         piece_bounds = np.flatnonzero(is_bound)
 
-        known = len(self.pieces)
-        coded = pa.concat_arrays([self.pieces, binary_array(data, piece_bounds)]).dictionary_encode()
-        self.pieces = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, *self._tokenize(self.pieces[known:])])
-        found = self.ids.take(coded.indices[known:])
+        coded = binary_array(data, piece_bounds).dictionary_encode()
+        found = self._recall(coded.dictionary, by_word).take(coded.indices)
         bounds = found.offsets.to_numpy()[np.searchsorted(piece_bounds, text_bounds)]
         return found.values.to_numpy(), bounds.astype(np.int64)
 
-    def _tokenize(self, pieces: pa.Array) -> Iterator[pa.Array]:
-        texts = (piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False))
-        for some in batched(texts, _PIECES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def _recall(self, pieces: pa.Array, by_word: bool) -> pa.Array:
+        slots = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64) % _SLOTS
+        numbers = self._slots[slots]
+        is_new = pc.not_equal(self.pieces.take(numbers), pieces).to_numpy(zero_copy_only=False)
+        new = pieces.filter(is_new)
+        self._slots[slots[is_new]] = numbers[is_new] = len(self.pieces) + np.arange(len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new, by_word)])
+        return self._ids.take(numbers)
+
+
+class _PieceTokenizer:
+    """Tokenizes pieces. Plain words go in as one long text, which costs half as much as many short ones."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # A vocabulary marks either the last token of a word by a suffix, or the first by its sign for a space.
+        self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._marked_ids = np.array(
+            [
+                number
+                for token, number in tokenizer.get_vocab().items()
+                if (token.endswith(self._suffix) if self._suffix else token.startswith(("Ġ", "▁")))
+            ],
+            np.uint32,
+        )
+
+    def __call__(self, pieces: pa.Array, by_word: bool) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_word &= by_word
+        id_lists = [pa.array([], _ID_LISTS)]
+        for chosen, encode in ((is_word, self._in_one_text), (~is_word, self._one_by_one)):
+            id_lists += map(encode, batched(pieces.filter(chosen).to_numpy(zero_copy_only=False), _PIECES_PER_CALL))
+        return pa.concat_arrays(id_lists).take(np.argsort(np.argsort(~is_word, kind="stable")))
+
+    def _in_one_text(self, words: Sequence[bytes]) -> pa.Array:
+        ids = self._one_by_one([b"".join(words)]).values
+        marked = np.flatnonzero(np.isin(ids, self._marked_ids, kind="table"))
+        bounds = np.append(0, marked + 1) if self._suffix else np.append(marked, len(ids))
+        if (len(marked), bounds[0], bounds[-1]) != (len(words), 0, len(ids)):
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _one_by_one(self, pieces: Sequence[bytes]) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
     """The places between a printed character and a gap, and between a letter and a punctuation mark."""
-    gaps, marks = (np.flatnonzero(kind[data[2:]]) + 2 for kind in (_IS_GAP, _IS_MARK))
+    gaps, marks = (np.flatnonzero(kind.take(data[2:])) + 2 for kind in (_IS_GAP, _IS_MARK))
     after_printed = _IS_PRINTED[data[gaps - 1]] | _LEADS_PRINTED_PAIR[data[gaps - 2]]
     return np.concatenate([gaps[after_printed], marks[_IS_LETTER[data[marks - 1]]]])

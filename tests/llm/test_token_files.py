@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tablewright.llm import packed_ids, queries
+from tablewright.llm import packed_ids, queries, tokenizing
 from tablewright.llm.token_store import TokenStore
 from tablewright.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, UNKEYED_DOCUMENTS, age
@@ -32,6 +32,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, rng, ids_of,
     assert encoded(encoder, texts) == ids_of(name, texts, 1)
 
 
+@pytest.mark.parametrize("limit", ["_SLOTS", "_MAX_REMEMBERED_BYTES"])
+def test_forgetting_words_changes_no_id(spark, ids_of, monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 3)
+    encoder, texts = Encoder.load(spark, tokenizer_path("byte_bpe_50k.json"), end_id=0), ODD_TEXTS[13:20] * 2
+    assert encoded(encoder, texts) == ids_of("byte_bpe_50k.json", texts, 0)
+
+
 def test_a_tokenizer_that_minds_being_cut_gets_whole_texts(spark, ids_of, tmp_path):
     tokenizer, path = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), str(tmp_path / "prefixing.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
