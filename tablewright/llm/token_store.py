@@ -17,9 +17,10 @@ from tablewright.llm.arrays import binary_array, bounds_of, chunks, run_bounds
 from tablewright.llm.documents import KEY, keyed_texts
 from tablewright.llm.tokenizing import Encoder
 from tablewright.schemas import small_frame
+from tablewright.session import temporary_settings
 from tablewright.sources import files
 
-PART_BYTES = 256 << 20
+PART_BYTES = 64 << 20
 
 _INDEX_SCHEMA = "doc_id bigint, part bigint, offset bigint, n_tokens bigint"
 _IDS_PER_READ = 1 << 20
@@ -65,7 +66,9 @@ class TokenStore:
         text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         parts = max(text_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
         in_order = keyed_texts(documents).repartitionByRange(parts, *KEY).sortWithinPartitions(*KEY)
-        in_order.mapInArrow(write_part, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
+        # A task holds its sorted part and a tokenizer already, so the batches between the two are kept small.
+        with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+            in_order.mapInArrow(write_part, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
         written = cls(spark, folder)
         ids_per_part = sorted(written._stored_index().groupBy("part").sum("n_tokens").collect())
         manifest = {"bits_per_id": width, "end_id": encoder.end_id, "ids_per_part": ids_per_part}

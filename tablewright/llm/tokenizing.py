@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import binary_array, in_slices, utf8_bytes
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MAX_REMEMBERED_BYTES = 20 << 20
 _SLOTS = 1 << 23
 _PIECES_PER_CALL = 1000
