@@ -7,9 +7,11 @@ edit distance between the whole item and the best stretch of the document around
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tablewright.operators.dedup import union_all
 BLOCK_BYTES = 2 << 20
 
 _CELLS_AT_ONCE = 1 << 20
+_INVISIBLE = r"\p{Cf}"
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN\pS]"
 
 
 def find_benchmark_items(
@@ -37,8 +41,9 @@ def find_benchmark_items(
     """Add ``leaks``, the ``item_id`` and ``edits`` of each item of ``benchmark`` that occurs, and ``contaminated``.
 
     An item occurs if inserting, deleting or replacing at most ``max_edit_share`` of its words turns it into a
-    stretch of the text. ASCII punctuation and the case of A to Z are ignored. An unedited occurrence is always
-    found, one with the most edits with a probability of about ``recall``, and those between more surely.
+    stretch of the text. Case, punctuation, Unicode form and invisible characters are ignored in every script;
+    accents count. An unedited occurrence is always found, one with the most edits with a probability of about
+    ``recall``, and those between more surely.
 
     Items are sent to the executors in blocks of about ``block_bytes`` of text, with one pass over the documents
     per block. An item that is null or shorter than ``min_item_words`` is too common a phrase to prove anything, and
@@ -68,6 +73,13 @@ def find_benchmark_items(
     return with_results(documents, with_findings(documents, leaks), results)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """The words of some texts, without the differences that capitals or typesetting make to a quotation."""
+    visible = pc.replace_substring_regex(texts, _INVISIBLE, "")
+    caseless = pa.array([normalize("NFKC", text).casefold() for text in visible.to_pylist()], pa.large_string())
+    return Words.of(pc.replace_substring_regex(caseless, _SEPARATOR_BEYOND_ASCII, " "), CASELESS_UNPUNCTUATED)
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
     """The hashed words of some items, and the keys of their windows."""
@@ -81,7 +93,7 @@ class _ItemIndex:
     @classmethod
     def of(cls, items: pa.Table, edit_share: float, recall: float, min_words: int) -> Self:
         """Items up to twice as long as the shortest share its window size, and their windows cover all their words."""
-        words = Words.of(items["text"].combine_chunks(), CASELESS_UNPUNCTUATED)
+        words = _plain_words(items["text"].combine_chunks())
         hashes, counts = words.hashes(), words.counts
         terrain, repetitions = cgk.Terrain(hashes), []
         sizes = np.minimum(counts, cgk.MAX_WINDOW_WORDS)
@@ -103,7 +115,7 @@ class _ItemIndex:
 
     def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The verified occurrences in some documents."""
-        words = Words.of(rows["text"], CASELESS_UNPUNCTUATED)
+        words = _plain_words(rows["text"])
         text = cgk.Terrain(words.hashes())
         row, item, start = self._candidates(text, words.bounds)
 

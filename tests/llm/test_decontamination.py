@@ -1,5 +1,7 @@
 """Finding benchmark items, against brute-force edit distances."""
 
+from unicodedata import normalize
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -70,6 +72,16 @@ def test_odd_documents_and_items(documents, frame):
     assert bag(found) == bag((*row, *expected(row[1])) for row in rows)
 
 
+def test_case_unicode_form_and_typography_hide_no_item(documents, frame):
+    items = ["Qué año pasó allí él?", 'Die "große" Straße heißt Süßweg', "l'été - où l'élève va", "ένας δρόμος με φως"]
+    typeset = str.maketrans({" ": "\xa0", "'": "’", '"': "»", "-": "—", "?": "？", "é": "\xadé"})
+    respellings = [str.upper, str.title, lambda item: normalize("NFD", item), lambda item: item.translate(typeset)]
+    rows = [(number, f"{prose(1, 9)} {spell(item)} …") for number, item in enumerate(items) for spell in respellings]
+    unaccented = (9, "Que ano paso alli el?")
+    found = find_benchmark_items(documents([*rows, unaccented]), frame(ITEM_SCHEMA, enumerate(items)))
+    assert bag(found) == bag([*((*row, [(row[0], 0)], True) for row in rows), (*unaccented, [], False)])
+
+
 def test_the_sample_corpus_has_just_its_quoted_items(spark, sample_dir, sample_texts):
     items = sorted(read_table(spark, sample_dir, "benchmark").collect())
     quoted = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in sample_texts.items()}
