@@ -85,7 +85,7 @@ class MergedTable:
     def appended(
         cls, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], bucket_by: str | None = None
     ) -> Self:
-        """A table that keeps every row of every batch."""
+        """A table that keeps every row of every batch. It is rewritten only when it has too many folders."""
         return cls(spark, folder, schema, keys, _keep_all, bucket_by=bucket_by)
 
     def read(self) -> DataFrame:
@@ -136,12 +136,14 @@ class MergedTable:
         commit = F.lit(number).cast("bigint").alias(COMMIT)
         rows = batch.select(schema.names).to(schema).select("*", commit, self._bucket())
 
-        if old.change_bytes >= self.rewrite_share * old.base_bytes:
+        is_scattered = len(old.changes) >= self.max_changes
+        slows_readers = is_scattered or self.combine is not _keep_all
+        if old.base is None or (slows_readers and old.change_bytes >= self.rewrite_share * old.base_bytes):
             if old.base is not None:
                 rows = self.combine(self._load(old.parts()).unionByName(rows))
                 rows = rows.select(*schema.names, commit, self._bucket())
             return _Version(number, base=part, base_bytes=self._store(rows, part), has_buckets=True)
-        if len(old.changes) >= self.max_changes:
+        if is_scattered:
             packed = self._load(old.changes).unionByName(rows)
             return replace(old, number=number, changes=[part], change_bytes=self._store(packed, part))
         change_bytes = old.change_bytes + self._store(rows, part)

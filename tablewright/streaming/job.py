@@ -114,8 +114,9 @@ def handling_new_rows(
     def process(batch: DataFrame, number: int) -> None:
         batch_id = f"stream-{number}"
         if not seen.has_merged(batch_id):
-            arrived = materialize(batch.distinct())
-            new = materialize(with_keys_not_in(arrived, seen.read_keys(arrived), seen.keys))
+            new = materialize(batch.distinct())
+            if seen.folders_in_use():
+                new = materialize(with_keys_not_in(new, seen.read_keys(new), seen.keys))
             seen.merge(batch_id, handle(batch_id, new))
 
     return rows.writeStream.foreachBatch(process)

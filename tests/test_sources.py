@@ -222,6 +222,16 @@ class TestMergedTable:
         assert (earlier_reader.collect(), totals.read().collect()) == ([("a", 1)], [("a", 2)])
 
 
+def test_appended_rows_are_rewritten_only_to_bound_the_number_of_folders(spark, tmp_path):
+    table = replace(MergedTable.appended(spark, str(tmp_path), "id bigint", ["id"]), max_changes=3)
+    folder_counts = []
+    for number in range(5):
+        table.merge(str(number), spark.range(10 * number, 10 * number + 10))
+        folder_counts.append(len(table.folders_in_use()))
+    assert folder_counts == [1, 2, 3, 4, 1]
+    assert bag(table.read()) == bag(spark.range(50))
+
+
 def test_journal_finds_its_last_entry_and_refuses_a_taken_number(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     for number in range(10):
