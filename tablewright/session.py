@@ -11,11 +11,21 @@ Step = Callable[[], object]
 
 MAX_CONCURRENT_STEPS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job has many steps, and a stream repeats them in a new session at each start. These two settings let all
+    # of them reuse compiled code, which Spark otherwise keeps per session and for only 100 classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line of every column expression takes more calls to the JVM than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works in any session."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

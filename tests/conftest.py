@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("FATAL")
