@@ -7,7 +7,7 @@ from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup, with_keys_not_in
 from tablewright.operators.ordered import OrderedGroups
-from tablewright.operators.pairs import co_occurrences
+from tablewright.operators.pairs import co_occurrences, salted_join
 from tablewright.plans.college.records import GRADE_POINTS, best_points, listed_enrollments
 from tablewright.scratch import materialize
 
@@ -85,11 +85,15 @@ def _from_first_pages(takes: DataFrame, rules: DataFrame, places: int) -> DataFr
 
 
 def _from_all_pages(takes: DataFrame, students: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    """For the few long transcripts: suggestions stay rows, since no array could be trusted to hold them."""
+    """For long transcripts: suggestions stay rows, since no array could be trusted to hold them.
+
+    A page that many students need, such as one of the rules for everyone, meets them in tiles of bounded size.
+    """
     conditions = takes.unionByName(students, allowMissingColumns=True)
     wanted = conditions.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
+    page = F.struct("cno", "page").alias("page")
     scored = (
-        lookup(wanted, rules, ["cno", "page"], "inner")
+        salted_join(wanted.select(page, "sid", "depth"), rules.select(page, "suggested", "doubt", "rank"), "page")
         .where("rank <= depth")
         .select("sid", F.col("suggested").alias("cno"), "doubt")
         .unionByName(takes.drop("depth"), allowMissingColumns=True)

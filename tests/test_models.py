@@ -1,6 +1,7 @@
 """The learned queries: the shape of their results on any data, and their accuracy on held-out rows."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -18,7 +19,7 @@ from tablewright.plans.college.linkage import TYPO, StudentLinker
 from tablewright.plans.restaurants import queries as restaurants
 from tablewright.plans.restaurants import sql as restaurant_sql
 from tablewright.sources.raw import read_raw
-from tests.support import bag, fetch
+from tests.support import bag, fetch, physical_plan
 
 
 def sets_by_key(pairs) -> dict:
@@ -122,6 +123,15 @@ def test_recommendations_equal_those_of_applying_every_rule(frame):
     assert bag(recommend(takes)) == bag(expected)
 
 
+def test_many_long_transcripts_meet_the_popular_rules_in_tiles(frame, like_a_cluster):
+    long_transcripts = [(sid, 100 + 15 * sid + number) for sid in range(600) for number in range(15)]
+    popular = [(sid, cno) for sid in (-1, -2) for cno in range(10)]
+    recommended = recommend(frame("sid int, cno int", long_transcripts + popular))
+    plan = physical_plan(recommended)
+    assert "hashpartitioning(_tile" in plan and not re.search(r"Exchange.*\n.*Exchange", plan)
+    assert bag(recommended.where("sid >= 0")) == bag((sid, cno + 1, cno) for sid in range(600) for cno in range(10))
+
+
 def test_menu_clusters(spark, data_dir):
     served = pd.DataFrame(fetch(data_dir, restaurant_sql.FOODS_SERVED), columns=["id", "food"])
     menus = sets_by_key(served.itertuples(index=False))
