@@ -14,8 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.steps import broadcast_if_small
-from tablewright.operators.joins import lookup
+from tablewright.llm.text_joins import join_to_texts
 from tablewright.sources.raw import raw_path
 
 # What tells rows apart, since ids may repeat.
@@ -46,12 +45,9 @@ def working_rows(documents: DataFrame) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """The `working_rows`, joined to a stored table with at most one row per `KEY`.
-
-    Texts are shuffled only if that table is too large to broadcast.
-    """
+    """The `working_rows`, joined by `join_to_texts` to a stored table with at most one row per `KEY`."""
     rows = working_rows(documents).withColumn("text_hash", F.xxhash64("text"))
-    return lookup(rows, broadcast_if_small(findings), KEY, how)
+    return join_to_texts(rows, findings, KEY, how)
 
 
 def with_results(documents: DataFrame, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

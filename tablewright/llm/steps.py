@@ -26,9 +26,14 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures little enough to be broadcast."""
+    return measured_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for broadcasting if it is small. A larger one is joined by a shuffle."""
-    return F.broadcast(table) if measured_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def count_in_buckets(

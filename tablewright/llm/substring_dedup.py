@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import in_slices, owners, ranges, run_bounds
 from tablewright.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty, with_findings, with_results
 from tablewright.llm.expressions import let
-from tablewright.llm.steps import broadcast_if_small, store
+from tablewright.llm.steps import store
+from tablewright.llm.text_joins import join_to_texts
 from tablewright.llm.words import Words, gram_hashes
 from tablewright.operators.grouping import count_by
 from tablewright.operators.joins import lookup
@@ -54,7 +55,7 @@ def drop_repeated_passages(
     shared = store(_shared_seeds(texts, winnowing, seeds_per_group))
 
     open_seeds = store(shared.where("NOT matched").groupBy(*KEY).agg(F.collect_set("start").alias("open_seeds")))
-    to_extend = lookup(texts, broadcast_if_small(open_seeds), KEY, "inner")
+    to_extend = join_to_texts(texts, open_seeds, KEY, "inner")
     grown = store(to_extend.mapInArrow(winnowing.extensions, _STRETCH_SCHEMA))
     ages = grown.groupBy("anchor", "content").agg(F.min(_age()).alias("earliest"), F.max(_age()).alias("latest"))
     agreeing = lookup(grown, ages.where("earliest < latest"), ["anchor", "content"], "inner")

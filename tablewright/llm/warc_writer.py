@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import task_files, warc_records
 from tablewright.llm.arrays import text_chunks
-from tablewright.llm.steps import broadcast_if_small, store
-from tablewright.operators.joins import lookup
+from tablewright.llm.steps import store
+from tablewright.llm.text_joins import join_to_texts
 from tablewright.sources import files
 
 PAGE_ID_FIELD = "Page-ID"
@@ -62,7 +62,7 @@ def write_warc(pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0, com
                 written += 1
         yield pa.record_batch({"records": [written]})
 
-    linked = lookup(captures, broadcast_if_small(originals), ["content"])
+    linked = join_to_texts(captures, originals, ["content"])
     return linked.mapInArrow(write_partition, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
