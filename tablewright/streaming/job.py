@@ -114,9 +114,7 @@ def handling_new_rows(
     def process(batch: DataFrame, number: int) -> None:
         batch_id = f"stream-{number}"
         if not seen.has_merged(batch_id):
-            new = materialize(batch.distinct())
-            if seen.folders_in_use():
-                new = materialize(with_keys_not_in(new, seen.read_keys(new), seen.keys))
-            seen.merge(batch_id, handle(batch_id, new))
+            new = with_keys_not_in(batch, seen.read_keys(batch), seen.keys) if seen.folders_in_use() else batch
+            seen.merge(batch_id, handle(batch_id, materialize(new.distinct())))
 
     return rows.writeStream.foreachBatch(process)
