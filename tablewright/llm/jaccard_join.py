@@ -5,16 +5,20 @@
 3. A set that shares much of its prefix with one other set joins that set's family. A family has one entry per list
    and set size, so a thousand near copies make the index no longer than a few would.
 4. The lists are probed block by block, with skipping by position, for families that may hold similar sets.
-5. Within each family and each such pair of families, one set's overlaps are computed and the others' are derived
-   from them. A task reports only counts and who is connected, never pairs.
+5. A family too large for one task takes in the families around it. Those of its sets that are close to what most of
+   it shares are sure to be linked with each other (see `cliques`), so they never meet.
+6. Within the rest of each family, and each such pair of families, one set's overlaps are computed and the others'
+   are derived from them. A task reports only counts and who is connected, never pairs.
 
 Families and the order of shingles affect the cost alone: every link is found whatever they are. Shingles are
-compared by 64-bit hashes. Counting the links of n different near copies takes n squared steps, spread over tiles.
+compared by 64-bit hashes. Counting the links of n near copies takes n steps, and n more for each one outside their
+clique; those are spread over tiles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,10 +28,12 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import tiles
 from tablewright.llm.arrays import bounds_of, chunks, in_slices, mix, owners, ranges
+from tablewright.llm.cliques import clique_links, clique_members
 from tablewright.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings, with_results
 from tablewright.llm.set_relations import derived_overlaps, least_linked, probe_lists
 from tablewright.llm.shingles import Threshold, buckets_of, shingle_sets
-from tablewright.llm.steps import broadcast_if_small, count_in_buckets, store
+from tablewright.llm.steps import count_in_buckets, store
+from tablewright.llm.text_joins import join_to_texts
 from tablewright.operators.components import connected_components
 from tablewright.operators.dedup import top_per_key
 from tablewright.operators.grouping import count_by, sum_by
@@ -37,6 +43,7 @@ _CONTENT = ["size", "sum", "mixed_sum"]
 _PROFILE_SCHEMA = f"{KEY_SCHEMA}, size bigint, sum bigint, mixed_sum bigint, prefix array<bigint>"
 _WITNESS_SCHEMA = "family bigint, partner bigint, needed bigint"
 _LINK_SCHEMA = "set_id bigint, root bigint, links bigint"
+_IS_LARGE = "parts > 1"
 _SHINGLES_PER_PART = 500_000
 _PAIRS_AT_ONCE = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 18
@@ -104,7 +111,7 @@ class JaccardJoin:
         )
         entries = store(_shared_entries(sets))
         families = store(self._families(entries))
-        verified = store(self._verify(texts, sets, families, self._candidate_families(entries, families)))
+        verified = store(self._links(texts, sets, families, self._candidate_families(entries, families)))
 
         components = connected_components(verified.select("set_id", "root")).toDF("set_id", "component")
         linked = store(sets.select("set_id", "first").join(components, "set_id"))
@@ -182,21 +189,37 @@ class JaccardJoin:
             needed = self._bounds.witnesses(size[smaller[wanted]])
             yield pa.record_batch({"family": low, "partner": high, "needed": needed})
 
-    def _verify(self, texts: DataFrame, sets: DataFrame, families: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Per tile and linked set: its ``links`` there, and a ``root`` set that it is connected to."""
+    def _links(self, texts: DataFrame, sets: DataFrame, families: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Per set and each clique or tile in which it is linked: its ``links`` there, and a connected ``root`` set."""
+        measured = self._measured(families)
+        if measured.where(_IS_LARGE).isEmpty():
+            return self._verify(texts, sets, families, measured, _meetings(candidates, measured))
+
+        families, candidates = _merged_into_large(families, candidates, measured.where(_IS_LARGE))
+        measured = self._measured(families)
+        large = measured.where(_IS_LARGE).drop("members")
+        members = store(_with_texts(texts, sets, lookup(families, large, ["family"], "inner")))
+        cliques = store(clique_members(members, self.shingle_words, self._bounds))
+        families, meetings = _with_cliques_apart(families, _meetings(candidates, measured), cliques)
+        return self._verify(texts, sets, families, self._measured(families), meetings).union(clique_links(cliques))
+
+    def _measured(self, families: DataFrame) -> DataFrame:
+        """The ``members`` of each family, and the number of ``parts`` that it has to be cut into."""
         parts = F.ceil(F.greatest(F.count("*") / self.part_size, F.sum("size") / _SHINGLES_PER_PART)).alias("parts")
-        measured = store(families.groupBy("family").agg(F.count("*").alias("members"), parts))
-        with_itself = measured.where("members > 1").select("family", "family")
-        meetings = candidates.union(candidates.select("partner", "family")).union(with_itself)
+        return store(families.groupBy("family").agg(F.count("*").alias("members"), parts))
+
+    def _verify(
+        self, texts: DataFrame, sets: DataFrame, families: DataFrame, measured: DataFrame, meetings: DataFrame
+    ) -> DataFrame:
+        """Compare the sets of each ``family`` with those of its ``partner``, tile by tile."""
+        meetings = meetings.union(meetings.where("family != partner").select("partner", "family"))
         for end, name in (("family", "parts"), ("partner", "partner_parts")):
             meetings = lookup(meetings, measured.drop("members").toDF(end, name), [end], "inner")
         guests = lookup(families, meetings, ["family"], "inner")
         seats = store(tiles.seat(guests, "family", F.pmod(F.xxhash64("set_id"), "parts"), "partner", "partner_parts"))
 
-        seated = sets.join(seats, "set_id", "left_semi")
-        wanted = store(seated.select("first.doc_id", "first.text_hash", "set_id", "copies"))
         # A text is smaller than its hashed shingles, so that is what travels.
-        fetched = lookup(texts, broadcast_if_small(wanted), KEY, "inner").drop(*KEY).dropDuplicates(["set_id"])
+        fetched = _with_texts(texts, sets, seats.select("set_id").distinct())
         return tiles.map_tiles(fetched.join(seats, "set_id"), ["size", "set_id"], self._link, _LINK_SCHEMA)
 
     def _link(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -227,3 +250,45 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
     entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "shingle"))
     lists = entries.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("length"))
     return lookup(entries, lists.where("length > 1").drop("length"), ["shingle"], "inner")
+
+
+def _with_texts(texts: DataFrame, sets: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add to one row per ``set_id`` a ``text`` that has the set, and the number of its ``copies``."""
+    wanted = store(sets.select("first.doc_id", "first.text_hash", "set_id", "copies").join(chosen, "set_id"))
+    return join_to_texts(texts, wanted, KEY, "inner").drop(*KEY).dropDuplicates(["set_id"])
+
+
+def _meetings(candidates: DataFrame, measured: DataFrame) -> DataFrame:
+    """The candidate pairs, and each family of several sets as its own ``partner``."""
+    return candidates.union(measured.where("members > 1").select("family", "family"))
+
+
+def _merged_into_large(families: DataFrame, candidates: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each family join the largest of the ``large`` ones that it has to meet, unless it is larger itself.
+
+    A large family would otherwise be copied once for every stray set around it.
+    """
+    choices = candidates.union(candidates.select("partner", "family")).union(large.select("family", "family"))
+    sized = lookup(choices, large.withColumnRenamed("family", "partner"), ["partner"], "inner")
+    hosts = store(sized.groupBy("family").agg(F.max(F.struct("members", "partner"))["partner"].alias("host")))
+
+    def moved(rows: DataFrame, name: str) -> DataFrame:
+        hosted = lookup(rows, hosts.toDF(name, "host"), [name])
+        return hosted.withColumn(name, F.coalesce("host", name)).drop("host")
+
+    ends = ("family", "partner")
+    pairs = reduce(moved, ends, candidates).where("family != partner").select(F.least(*ends), F.greatest(*ends))
+    return store(moved(families, "family")), store(pairs.toDF(*ends).distinct())
+
+
+def _with_cliques_apart(families: DataFrame, meetings: DataFrame, cliques: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make each clique a family, which meets all that its old family met, but not itself.
+
+    It is named by the complement of the old name, which is negative and so never a set's id.
+    """
+    renamed = families.join(cliques.select("set_id", F.bitwise_not("family").alias("clique")), "set_id", "left")
+    for end in ("family", "partner"):
+        meetings = meetings.withColumn(end, F.explode(F.array(end, F.bitwise_not(end))))
+    # This also leaves just one of the two rows in which a clique meets the rest of its old family.
+    needed = meetings.where("family >= 0 OR partner NOT IN (family, ~family)")
+    return store(renamed.select("set_id", "size", F.coalesce("clique", "family").alias("family"))), needed

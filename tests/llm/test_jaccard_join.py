@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm import steps
+from tablewright.llm import steps, tiles
+from tablewright.llm.cliques import is_close
 from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.set_relations import derived_overlaps, least_linked, probe_lists
 from tablewright.llm.shingles import Threshold
@@ -59,6 +60,37 @@ def test_thousands_of_near_copies_have_all_their_links_counted(documents, rng):
     assert bag(JaccardJoin().components(documents(rows)).select("component_id", "n_links")) == {(0, 3999): 4000}
 
 
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts each join of the test sends to the tasks that compare them."""
+    counts, map_tiles = [], tiles.map_tiles
+
+    def count_and_map(seats, *arguments):
+        if "text" in seats.columns:
+            counts.append(seats.count())
+        return map_tiles(seats, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", count_and_map)
+    return counts
+
+
+def test_close_copies_meet_only_the_few_that_are_further_off(documents, rng, texts_sent):
+    base = some_words(rng, 200)
+    further_off = [edited(rng, base, edits) for edits in (1, 2, 3)] + [base + some_words(rng, 45) for _ in range(8)]
+    texts = [[*base, str(number)] for number in range(400)] + further_off
+    rows = list(enumerate(map(" ".join, texts)))
+    assert bag(JaccardJoin(part_size=20).components(documents(rows))) == bag(components_by_brute_force(rows, 5, 0.8))
+    assert texts_sent[0] < 2 * len(rows)
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(1, 2), Fraction(3, 5), Fraction(1)])
+def test_any_two_sets_that_are_close_to_a_pivot_are_similar(share):
+    sets = [each for size in range(1, 11) for each in combinations(range(10), size)]
+    close = [set(each) for each in sets if is_close(np.array(each), np.arange(8), Threshold(share))]
+    assert set(range(8)) in close
+    assert all(len(a & b) >= share * len(a | b) for a, b in combinations(close, 2))
+
+
 def test_exactly_one_row_of_each_component_stays(documents):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(3, text), (3, other), (None, "nameless"), (8, None), (9, ""), (9, "")]
