@@ -1,6 +1,7 @@
 """Counts, means and lists per key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,18 @@ from tablewright.functions.columns import ColumnOrName
 from tablewright.functions.numbers import exact_mean
 from tablewright.scratch import materialize
 
+ROWS_PER_TASK = 500_000
+
+
+def partitions_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many partitions keep each task's share of these rows bounded, if one weighs as much as ``weight`` small ones.
+
+    This is for groupings with about as many groups as rows. Spark would build all those groups once more before the
+    shuffle, in tasks as uneven as the step before left them, unless the rows are repartitioned first. They are counted
+    now, so they should be a stored table.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(weight * rows.count() / ROWS_PER_TASK))
+
 
 def count_by(rows: DataFrame, keys: Sequence[ColumnOrName], alias: str = "count") -> DataFrame:
     """The number of rows per key."""

@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def streamed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` in a much smaller table. A task holds its share of that, and neither sorts nor keeps the rows."""
+    return lookup(rows, table.hint("shuffle_hash"), keys, how)
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*keys), keys, "left_semi")

@@ -5,19 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.grouping import count_by, sum_by
-from tablewright.operators.joins import lookup
+from tablewright.operators.grouping import count_by, partitions_for, sum_by
+from tablewright.operators.joins import lookup, streamed_lookup
 from tablewright.operators.ordered import number_rows
 from tablewright.scratch import materialize
 
 
 def count_reached(
-    labelled: DataFrame, labels: Sequence[str], key: str, members: DataFrame, member: str, alias: str
+    labelled: DataFrame,
+    labels: Sequence[str],
+    key: str,
+    members: DataFrame,
+    member: str,
+    alias: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """For each label that reaches any: the number of different members that have a key with that label.
 
     A plain join would repeat all members of a popular key once for each of its labels. Labels are numbered
     and carried as bits instead, 64 to a row, and are taken apart only after the members have been counted.
+
+    The members are gathered in ``partitions`` tasks. Without that number, they are read once more to choose it.
     """
     numbered = number_rows(labelled.select(*labels).distinct(), labels, "_number")
     places = materialize(numbered.selectExpr(*labels, "_number div 64 AS _word", "int(_number % 64) AS _bit"))
@@ -26,8 +34,9 @@ def count_reached(
         .groupBy(key, "_word")
         .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     )
-    linked = lookup(members, bits_of_key, [key], "inner")
-    reached = linked.groupBy(member, "_word").agg(F.bit_or("_bits").alias("_bits"))
+    linked = streamed_lookup(members, bits_of_key, [key], "inner")
+    spread = linked.repartition(partitions or partitions_for(members), member, "_word")
+    reached = spread.groupBy(member, "_word").agg(F.bit_or("_bits").alias("_bits"))
     per_bit = (
         count_by(reached, ["_word", "_bits"], alias)
         .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import parse_integer
 from tablewright.functions.text import matches_whole
 from tablewright.operators.dedup import most_frequent_by_key
-from tablewright.operators.grouping import count_by
+from tablewright.operators.grouping import count_by, partitions_for
 from tablewright.operators.integrity import distinct_keys
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import ranks_by_score
@@ -103,7 +103,8 @@ def department_sizes(current_student: DataFrame, raw_class: DataFrame) -> DataFr
         .agg(F.count_distinct("tid").alias("teachers"), F.count_distinct("cno").alias("classes"))
     )
     takes = repair_class_numbers(enrollments(current_student), raw_class)
-    return lookup(staffing, count_reached(scoped, scope, "cno", takes, "sid", "students"), scope).fillna(0)
+    students = count_reached(scoped, scope, "cno", takes, "sid", "students", partitions_for(current_student))
+    return lookup(staffing, students, scope).fillna(0)
 
 
 def co_enrolled_classes(current_student: DataFrame, raw_class: DataFrame, min_shared: int = 3) -> DataFrame:
