@@ -7,6 +7,7 @@ from tablewright.functions.columns import all_present
 from tablewright.functions.dates import normalize_date
 from tablewright.functions.text import prefix_before, recode
 from tablewright.operators.dedup import dedup_by_key, stack
+from tablewright.operators.grouping import partitions_for
 from tablewright.operators.integrity import distinct_keys, repair_foreign_key
 from tablewright.operators.joins import with_keys_in
 
@@ -76,7 +77,9 @@ def best_points(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
     letter = F.when(F.col("grade").isin(letter_grades), F.substring("grade", 1, 1))
     points = F.coalesce(*(F.when(letter == name, value) for name, value in GRADE_POINTS.items()))
     takes = repair_class_numbers(enrollments(current_student), raw_class)
-    return takes.groupBy("sid", "cno").agg(F.max(points).alias("points"))
+    graded = takes.select("sid", "cno", points.alias("points"))
+    spread = graded.repartition(partitions_for(current_student), "sid", "cno")
+    return spread.groupBy("sid", "cno").agg(F.max("points").alias("points"))
 
 
 def listed_enrollments(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tablewright.functions.text import matches_whole
 from tablewright.operators.dedup import most_frequent_by_key
 from tablewright.operators.grouping import count_by, partitions_for
 from tablewright.operators.integrity import distinct_keys
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, streamed_lookup
 from tablewright.operators.ordered import ranks_by_score
 from tablewright.operators.pairs import co_occurrences
 from tablewright.operators.reach import count_reached
@@ -37,7 +37,8 @@ def grade_point_averages(current_student: DataFrame, raw_class: DataFrame) -> Da
     credits = readable.groupBy("cno").agg(F.max(F.col("credits").cast("bigint")).alias("credits"))
     graded_credits = F.sum(F.when(F.isnotnull("points"), F.col("credits")))
     return (
-        lookup(best_points(current_student, raw_class), credits, ["cno"])
+        streamed_lookup(best_points(current_student, raw_class), credits, ["cno"])
+        .repartition(partitions_for(current_student), "sid")
         .groupBy("sid")
         .agg(
             F.count("*").alias("classes"),

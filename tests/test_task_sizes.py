@@ -36,3 +36,10 @@ def test_departments_do_not_gather_the_students_of_a_class_in_one_task(college):
     assert_spread_before_grouping(sizes, "sid, _word")
     departments = [(False, "0", 5, 5, 500), (False, "1", 5, 5, 500), (False, "2", 1, 1, STUDENTS)]
     assert bag(sizes) == bag([*departments, (True, None, 11, 11, STUDENTS)])
+
+
+def test_averages_do_not_gather_the_students_of_a_class_in_one_task(college):
+    averages = reports.grade_point_averages(*college)
+    assert_spread_before_grouping(averages, "sid, cno")
+    assert_spread_before_grouping(averages, "sid")
+    assert bag(averages) == bag((str(sid), 2, 6, 3.0) for sid in range(STUDENTS))
