@@ -2,8 +2,9 @@
 
 1. Shingles are ordered by how many documents have them, rare ones first. Equal sets are searched once.
 2. Each set's first shingles are indexed. Similar sets are sure to share several of them.
-3. A set that shares much of its prefix with one other set joins that set's family. A family has one entry per list
-   and set size, so a thousand near copies make the index no longer than a few would.
+3. Each list is led by its most central set. A set that shares much of its prefix with one leader joins that leader's
+   family. A family has one entry per list and set size, so a thousand near copies make the index no longer than a
+   few would.
 4. The lists are probed block by block, with skipping by position, for families that may hold similar sets.
 5. A family too large for one task takes in the families around it. Those of its sets that are close to what most of
    it shares are sure to be linked with each other (see `cliques`), so they never meet.
@@ -159,7 +160,7 @@ class JaccardJoin:
 
     def _families(self, entries: DataFrame) -> DataFrame:
         """The ``family`` of each set that shares an entry: who leads most of its lists, if that is about a third."""
-        votes = count_by(entries, ["set_id", "size", "leader"], "votes")
+        votes = count_by(_with_leaders(entries), ["set_id", "size", "leader"], "votes")
         best = votes.groupBy("set_id", "size").agg(F.max(F.struct("votes", "leader")).alias("best"))
         is_close = F.col("best.votes") >= 0.4 * (1 - self.threshold) * F.col("size")
         family = F.when(is_close, F.col("best.leader")).otherwise(F.col("set_id"))
@@ -246,10 +247,20 @@ class JaccardJoin:
 
 
 def _shared_entries(sets: DataFrame) -> DataFrame:
-    """The entries of the index lists that hold several sets, with each list's least set as its ``leader``."""
+    """The entries of the index lists that hold several sets, with the ``length`` of their list."""
     entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("length"))
-    return lookup(entries, lists.where("length > 1").drop("length"), ["shingle"], "inner")
+    return lookup(entries, count_by(entries, ["shingle"], "length").where("length > 1"), ["shingle"], "inner")
+
+
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """Add each list's ``leader``: of its sets, the one whose lists are the longest in all.
+
+    Among near copies that is the one with the most of their common text, so it leads nearly all their lists. Arbitrary
+    leaders would split the votes, and the copies left without a family would be paired with each other.
+    """
+    weights = entries.groupBy("set_id").agg(F.sum("length").alias("weight"))
+    leader = F.max(F.struct("weight", "set_id"))["set_id"].alias("leader")
+    return lookup(entries, entries.join(weights, "set_id").groupBy("shingle").agg(leader), ["shingle"], "inner")
 
 
 def _with_texts(texts: DataFrame, sets: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm import steps, tiles
+from tablewright.llm import jaccard_join, steps, tiles
 from tablewright.llm.cliques import is_close
 from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.set_relations import derived_overlaps, least_linked, probe_lists
@@ -83,6 +83,18 @@ def test_close_copies_meet_only_the_few_that_are_further_off(documents, rng, tex
     assert texts_sent[0] < 2 * len(rows)
 
 
+def test_near_copies_are_one_family_even_if_the_most_edited_come_first(frame):
+    # Made-up prefixes: a copy's own shingles, and then as many of the common ones as still fit.
+    def prefix(set_id):
+        common = min(5 + 5 * set_id, 50)
+        return [1000 * (set_id + 1) + own for own in range(50 - common)] + list(range(common))
+
+    rows = [(set_id, 280, prefix(set_id)) for set_id in range(200)]
+    entries = jaccard_join._shared_entries(frame("set_id bigint, size bigint, prefix array<bigint>", rows))
+    families = JaccardJoin(4, 0.85)._families(entries).where("set_id >= 3").select("family")
+    assert list(bag(families).values()) == [197]
+
+
 @pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(1, 2), Fraction(3, 5), Fraction(1)])
 def test_any_two_sets_that_are_close_to_a_pivot_are_similar(share):
     sets = [each for size in range(1, 11) for each in combinations(range(10), size)]
