@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.compare import count_sides
 from tablewright.operators.dedup import top_per_key
-from tablewright.operators.grouping import count_by, oversized_groups, sum_by
+from tablewright.operators.grouping import count_by, oversized_groups, partitions_for, sum_by
 from tablewright.operators.joins import lookup, with_keys_in, with_keys_not_in
 from tablewright.scratch import materialize
 from tablewright.session import shuffle_partitions
@@ -60,7 +60,9 @@ def co_occurrences(rows: DataFrame, basket: str, item: str, min_shared: int, blo
     rows = rows.select(basket, item)
     huge = oversized_groups(rows, [basket], block_size)
     if huge.isEmpty():
-        pairs = lookup(rows.toDF(basket, "a"), rows.toDF(basket, "b").hint("merge"), [basket], "inner").where("a < b")
+        spread = rows.repartition(partitions_for(rows), basket)
+        baskets = spread.groupBy(basket).agg(F.collect_list(item).alias("_items"))
+        pairs = baskets.withColumn("a", F.explode("_items")).select("a", F.explode("_items").alias("b")).where("a < b")
         return count_by(pairs, ["a", "b"], "shared").where(F.col("shared") >= min_shared)
 
     in_huge = lookup(rows, huge, [basket], "inner")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import top_per_key
-from tablewright.operators.grouping import count_by
+from tablewright.operators.grouping import count_by, partitions_for
 from tablewright.operators.joins import lookup, with_keys_not_in
 from tablewright.operators.ordered import OrderedGroups
 from tablewright.operators.pairs import co_occurrences, salted_join
@@ -17,6 +17,8 @@ _LOWEST, _HIGHEST = float(min(GRADE_POINTS.values())), float(max(GRADE_POINTS.va
 
 MIN_SHARED_STUDENTS = 2
 _FIRST_PAGE_RULES = 24
+# An enrollment that carries its rules takes the memory of about this many bare ones.
+_PAGE_WEIGHT = 4
 
 
 def is_held_out() -> Column:
@@ -65,22 +67,40 @@ def recommend(takes: DataFrame, places: int = 10) -> DataFrame:
     # Whichever n classes a student has, the first n + places rules of a condition suggest enough others.
     # Later rules cannot make the list, so leaving them out changes nothing.
     deep = materialize(students.select("sid", (F.col("classes") + places).alias("depth")).where(_page_of("depth") > 0))
-    return _from_first_pages(with_keys_not_in(takes, deep, ["sid"]), rules, places).union(
+    shallow_takes = with_keys_not_in(takes, deep, ["sid"])
+    return _from_first_pages(shallow_takes, rules, places, partitions_for(takes, _PAGE_WEIGHT)).union(
         _from_all_pages(lookup(takes, deep, ["sid"], "inner"), deep, rules, places)
     )
 
 
-def _from_first_pages(takes: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    """For students with so few classes that one page of rules each is enough: those pages are merged as arrays."""
+def _from_first_pages(takes: DataFrame, rules: DataFrame, places: int, partitions: int) -> DataFrame:
+    """For students with so few classes that one page of rules each is enough: those pages are merged as arrays.
+
+    A page is copied for each student of its class, which makes this the largest shuffle. So it travels as two plain
+    arrays cut to the student's ``depth``, and is not sorted until it reaches a task small enough to do so in memory.
+    Students are dealt to tasks by their middle class, so that classmates tend to meet and their copies compress away.
+    """
     first_pages, rule = rules.where("page = 0"), F.struct("doubt", "suggested")
-    pages = first_pages.where(F.isnotnull("cno")).groupBy("cno").agg(F.collect_list(rule).alias("rules"))
+    in_order = F.sort_array(F.collect_list(rule)).alias("rules")
+    pages = first_pages.where(F.isnotnull("cno")).groupBy("cno").agg(in_order)
     # The one page that holds for everyone travels with the plan, so that no join key is shared by all students.
     for_everyone = first_pages.where(F.isnull("cno")).agg(F.to_json(F.collect_list(rule))).first()[0]
     popular = F.from_json(F.lit(for_everyone), pages.schema["rules"].dataType)
 
-    best_first = F.sort_array(F.concat(F.flatten(F.collect_list("rules")), popular))["suggested"]
+    taken = F.sort_array(F.collect_list("cno")).alias("taken")
+    transcripts = takes.repartition(partitions, "sid").groupBy("sid").agg(taken)
+    middle, depth = F.expr("get(taken, int(size(taken) / 2)) AS middle"), (F.size("taken") + places).alias("depth")
+    wanted = transcripts.select("sid", middle, depth, F.explode_outer("taken").alias("cno"))
+    needed = (F.slice(name, 1, F.col("depth")).alias(name) for name in ("doubt", "suggested"))
+    delivered = (
+        lookup(wanted, pages.select("cno", "rules.doubt", "rules.suggested").hint("merge"), ["cno"])
+        .select("middle", "sid", "cno", *needed)
+        .repartitionByRange(partitions, "middle", "sid")
+    )
+    own = F.flatten(F.collect_list(F.arrays_zip("doubt", "suggested")))
+    best_first = F.sort_array(F.concat(own, popular))["suggested"]
     best = F.slice(F.array_except(best_first, F.collect_list("cno")), 1, places)
-    lists = lookup(takes, pages, ["cno"]).groupBy("sid").agg(best.alias("best"))
+    lists = delivered.groupBy("middle", "sid").agg(best.alias("best"))
     return lists.select("sid", F.posexplode("best").alias("place", "cno")).withColumn("place", F.col("place") + 1)
 
 

@@ -9,7 +9,7 @@ from tablewright.functions.text import prefix_before, recode
 from tablewright.operators.dedup import dedup_by_key, stack
 from tablewright.operators.grouping import partitions_for
 from tablewright.operators.integrity import distinct_keys, repair_foreign_key
-from tablewright.operators.joins import with_keys_in
+from tablewright.operators.joins import streamed_lookup
 
 RAW_TABLES = ("raw_class", "current_student", "new_student")
 STUDENT_COLUMNS = ("sid", "fname", "lname", "dob")
@@ -85,4 +85,5 @@ def best_points(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
 def listed_enrollments(current_student: DataFrame, raw_class: DataFrame) -> DataFrame:
     """The different (sid, cno) whose class is listed once its number is repaired."""
     takes = repair_class_numbers(enrollments(current_student), raw_class)
-    return with_keys_in(takes, distinct_keys(raw_class, "cno"), ["cno"]).select("sid", "cno").distinct()
+    listed = streamed_lookup(takes, distinct_keys(raw_class, "cno"), ["cno"], "left_semi").select("sid", "cno")
+    return listed.repartition(partitions_for(current_student), "sid").distinct()

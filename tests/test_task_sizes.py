@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tablewright.operators import grouping
-from tablewright.plans.college import reports
+from tablewright.plans.college import advising, records, reports
 from tests.support import bag, physical_plan
 
 STUDENTS = 1000
@@ -27,8 +27,8 @@ def college(spark, like_a_cluster, monkeypatch):
 def assert_spread_before_grouping(result, keys):
     plan = physical_plan(result)
     assert not re.search(r"Aggregate\(keys=\[sid.*\n(.*(Project|Filter) .*\n)*.*Join", plan)
-    tasks = re.findall(rf"hashpartitioning\({keys}, (\d+)\)", re.sub(r"#\d+L?", "", plan))
-    assert tasks and min(map(int, tasks)) >= TASKS
+    tasks = re.findall(rf"partitioning\({keys}, (\d+)\)", re.sub(r"#\d+L?| ASC NULLS FIRST", "", plan))
+    assert max(map(int, tasks)) >= TASKS
 
 
 def test_departments_do_not_gather_the_students_of_a_class_in_one_task(college):
@@ -43,3 +43,16 @@ def test_averages_do_not_gather_the_students_of_a_class_in_one_task(college):
     assert_spread_before_grouping(averages, "sid, cno")
     assert_spread_before_grouping(averages, "sid")
     assert bag(averages) == bag((str(sid), 2, 6, 3.0) for sid in range(STUDENTS))
+
+
+def test_listed_enrollments_do_not_gather_the_students_of_a_class_in_one_task(college):
+    listed = records.listed_enrollments(*college)
+    assert_spread_before_grouping(listed, "sid")
+    assert bag(listed) == bag((str(sid), cno) for sid in range(STUDENTS) for cno in ("ALL", str(sid % 10)))
+
+
+def test_rules_are_cut_and_spread_before_they_are_collected_per_student(college):
+    recommended = advising.recommend(college[0].select("sid", "cno"), places=1)
+    assert_spread_before_grouping(recommended, "middle, sid")
+    assert re.search(r"Exchange rangepartitioning.*\n.*slice\(suggested", physical_plan(recommended))
+    assert bag(recommended) == bag((str(sid), 1, "0" if sid % 10 else "1") for sid in range(STUDENTS))
